@@ -1,0 +1,109 @@
+"""Serving that follows releases: a new model takes over between two batches, if it works."""
+
+import logging
+
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from textmon.errors import ModelError
+from textmon.functions.events import SENTIMENT_SERVICE
+from textmon.functions.statistics import is_probability
+from textmon.models.sentiment import SentimentModel
+from textmon.operators import runs
+from textmon.sources.storage import Location, commit_manifest, latest_manifest
+from textmon.sources.tables import read_table
+from textmon.sources.workspace import checkpoint, output_folder
+from textmon.streaming.runner import StreamOptions, read_appended, run_stream
+from textmon.streaming.serving import SENTIMENT_PREDICTIONS, serve_batch, service_calls
+
+log = logging.getLogger(__name__)
+
+# A package may be missing, have damaged settings, or have tables that Spark cannot read.
+_LOAD_FAILURES = (ValueError, KeyError, TypeError, PySparkException, Py4JError)
+
+
+def serve_with_model_swaps(
+    spark: SparkSession,
+    data_dir: str,
+    registry_dir: str,
+    deployment_id: int,
+    out_dir: str | None = None,
+    options: StreamOptions = StreamOptions(),
+    requests_dir: str | None = None,
+) -> DataFrame:
+    """Score sentiment requests as one deployment, switching to each newly released model.
+
+    The package of a run lies in ``registry_dir/<run_id>``. Before every batch the release of the
+    deployment's experiment is looked up; if its package does not load, the old model goes on and
+    the next batch tries again. Each attempt is noted in ``swaps``, and each prediction carries the
+    ``run_id`` of its model. Requests are read from ``requests_dir``, by default ``data_dir``.
+    """
+    folder = output_folder(spark, out_dir, "model-swaps")
+    slot = ModelSlot(spark, data_dir, registry_dir, deployment_id, folder)
+
+    def handle(calls: DataFrame, batch_id: int) -> None:
+        slot.refresh(batch_id)
+        serve_batch(checkpoint(calls), batch_id, folder, SENTIMENT_SERVICE, slot.predict)
+
+    stream = service_calls(spark, requests_dir or data_dir, SENTIMENT_SERVICE, options)
+    run_stream(stream, handle, folder, options)
+    return read_appended(spark, f"{folder}/predictions", f"{SENTIMENT_PREDICTIONS}, run_id string")
+
+
+class ModelSlot:
+    """The model that a deployment is serving. Which run that is survives a restart."""
+
+    def __init__(
+        self, spark: SparkSession, data_dir: str, registry_dir: str, deployment_id: int, folder: str
+    ):
+        self._spark = spark
+        self._data_dir = data_dir
+        self._registry_dir = registry_dir
+        self._folder = folder
+        deployments = read_table(spark, data_dir, "deployments")
+        deployment = deployments.where(F.col("deployment_id") == deployment_id).first()
+        if deployment is None or deployment.service != SENTIMENT_SERVICE:
+            raise ModelError(f"there is no {SENTIMENT_SERVICE} deployment {deployment_id}")
+        self._experiment_id = deployment.experiment_id
+        held = latest_manifest(spark, f"{folder}/serving") or deployment
+        self._run_id, self._start_ms = held["run_id"], held["run_start_ms"]
+        self._model: SentimentModel | None = None
+
+    def refresh(self, batch_id: int) -> None:
+        """Switch to the current release if it is another one and proves to work."""
+        release = self._current_release()
+        if release is None or release.target_start_ms == self._start_ms:
+            return
+        attempt = {"batch_id": batch_id, "from_run": self._run_id, "to_run": release.target_run_id}
+        try:
+            staged = self._staged(release.target_run_id)
+        except _LOAD_FAILURES as error:
+            log.warning("run %s stays in service: %s", self._run_id, error)
+            attempt["error"] = str(error).partition("\n")[0]
+        else:
+            held = {"run_id": release.target_run_id, "run_start_ms": release.target_start_ms}
+            commit_manifest(self._spark, f"{self._folder}/serving", held)
+            self._model, self._run_id, self._start_ms = staged, *held.values()
+        Location(self._spark, f"{self._folder}/swaps/{batch_id:08d}.json").write_json(attempt)
+
+    def predict(self, texts: DataFrame) -> DataFrame:
+        if self._model is None:
+            self._model = self._staged(self._run_id)
+        return self._model.predict(texts).withColumn("run_id", F.lit(self._run_id))
+
+    def _current_release(self) -> Row | None:
+        tracked = read_table(self._spark, self._data_dir, "tracking_runs")
+        own = tracked.where(F.col("experiment_id") == self._experiment_id)
+        stage = runs.SERVICE_STAGES[SENTIMENT_SERVICE]
+        return runs.production_targets(own).where(F.col("stage") == stage).first()
+
+    def _staged(self, run_id: str | None) -> SentimentModel:
+        """Load a run's package and try it on each of its own terms."""
+        model = SentimentModel.load(self._spark, f"{self._registry_dir}/{run_id}")
+        trial = model.score_cleaned(model.vectorizer.terms.select("term"), "term")
+        n_terms, n_sound = trial.agg(F.count("*"), F.count_if(is_probability("probability"))).first()
+        if n_terms == 0 or n_sound < n_terms:
+            raise ModelError(f"the model of run {run_id} scores {n_sound} of its {n_terms} terms")
+        return model
