@@ -15,6 +15,12 @@ def spark(tmp_path_factory):
         "local[4]",
         {
             "spark.driver.memory": "6g",
+            # Hundreds of tiny jobs never repay the optimising compiler or checksum files.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # Not UTC, and not even whole hours from it, so that no job can lean on the zone.
@@ -64,7 +70,8 @@ def many_slices(spark):
 
 @pytest.fixture
 def nothing_broadcast(monkeypatch):
-    """Make every table count as too large to be broadcast."""
+    """Make every table count as too large to be broadcast, and every group too large for a task."""
     monkeypatch.setattr("textmon.operators.lookups.MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr("textmon.operators.lookups.SALTS", 3)
     monkeypatch.setattr("textmon.operators.tfidf.MAX_BROADCAST_TERMS", 0)
+    monkeypatch.setattr("textmon.operators.ordering.MAX_ROWS_PER_GROUP", 0)

@@ -12,6 +12,8 @@ import numpy as np
 
 from tests.support.tables import in_time_order, table_rows
 
+csv.field_size_limit(2**30)
+
 
 def clean(text, lowercase=True, strip_tags=True, decode=True, spacing=True):
     text = text.lower() if lowercase else text
@@ -160,7 +162,7 @@ def valid_requests(data_dir, service):
 
 
 def replay_buffers(data_dir, size):
-    """The final buffer of (request, text) per sentiment replica, and the one at each drift check."""
+    """The final buffer of (request, text) per sentiment replica, and that at each check."""
     buffers, at_checks = defaultdict(lambda: deque(maxlen=size)), []
     for request in calls(data_dir, "sentiment-api"):
         buffer = buffers[request.replica_id]
@@ -204,7 +206,9 @@ def ks_test(reference, current):
         for side in (reference, current)
     )
     distance = float(np.abs(first - second).max())
-    return distance, kolmogorov_tail(distance * math.sqrt(1 / (1 / len(reference) + 1 / len(current))))
+    return distance, kolmogorov_tail(
+        distance * math.sqrt(1 / (1 / len(reference) + 1 / len(current)))
+    )
 
 
 def kolmogorov_tail(x):

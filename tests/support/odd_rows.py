@@ -105,7 +105,7 @@ def messages():
     rng = random.Random(2)
     labels = ["not_spam", "spam"]
     rows = [(s, text, labels[i % 2]) for s in ("train", "test") for i, text in enumerate(TEXTS)]
-    rows += [("test" if i % 5 else "train", _prose(rng, i % 2), labels[i % 2]) for i in range(50)]
+    rows += [("test" if i % 5 else "train", _prose(rng, i % 2), labels[i % 2]) for i in range(80)]
     rows += [("train", _prose(rng, i % 2), labels[i % 2]) for i in range(550)]
     rows += [("train", "BUY NOW", label) for label in (None, "", "ham", "Spam", "spam ")]
     rows += [("test", "never seen before", "spam"), ("test", "SpAm", None), ("other", "x", "spam")]
@@ -190,7 +190,9 @@ def holdout_scores():
                 rows.append((task, "never", example_id, 0.1))
             for _ in range(rng.randrange(3)):
                 probability = rng.choice([rng.random(), rng.choice(odd)])
-                rows.append((task, "production", rng.choice([example_id] * 9 + [None]), probability))
+                rows.append(
+                    (task, "production", rng.choice([example_id] * 9 + [None]), probability)
+                )
     rng.shuffle(rows)
     return [(score_id, *row) for score_id, row in enumerate(rows)][::-1]
 
@@ -207,7 +209,9 @@ def api_requests():
             rows.append((_moment(rng, 90), "sentiment-api", replica, endpoint, body))
         rows.append((end, "sentiment-api", replica, "/monitoring/drift", None))
     rows += [(START, "sentiment-api", 5, "/health", None), (START, "other", 6, "/predict", "{}")]
-    rows += [(START, "sentiment-api", 7, e, '{"text": ""}') for e in ("/predict", "/monitoring/reset")]
+    rows += [
+        (START, "sentiment-api", 7, e, '{"text": ""}') for e in ("/predict", "/monitoring/reset")
+    ]
     return _as_feed(rng, rows)
 
 
@@ -317,6 +321,7 @@ def container_logs():
     rows = [(rng.choice(containers), rng.choice(plain), 130) for _ in range(1200)]
     rows += [(rng.choice(containers[:4] + containers[-2:]), event(), 130) for _ in range(1500)]
     rows += [(containers[0], rng.choice([event(), "Predicted sentiment"]), 4) for _ in range(400)]
+    rows += [(containers[6], "spam-api reloaded successfully", 3)] * 8
     timed = [(_moment(rng, minutes), name, "stderr", line) for name, line, minutes in rows]
     return _as_feed(rng, timed)
 
@@ -333,14 +338,17 @@ def tracking_runs():
     rows = [(n, 1_741_500_000_999, {"stage": "eval", **mark}, None) for n, mark in enumerate(marks)]
     for experiment, n_newer in ((10, 199), (11, 200)):
         rows += [(experiment, 5000 + n % 7, {"stage": "eval"}, None) for n in range(n_newer)]
-        rows += [(experiment, start, {"stage": "eval", **marks[0]}, None) for start in (5000, 5000, 1)]
+        rows += [
+            (experiment, start, {"stage": "eval", **marks[0]}, None) for start in (5000, 5000, 1)
+        ]
     rows += [
         (10, -1500, {"stage": "spam_eval", **marks[0]}, []),
         (12, None, {"stage": "eval", **marks[0]}, [None]),
         (12, 1, {"stage": "Eval", **marks[0]}, [(1, 4, 0.5, 0), (2, 4, 0.4, 0)]),
         (12, 1, {"stage": None}, [(2, 4, 0.5, 2), (1, 2, 0.7, 1), (2, 4, 0.5, 2), (3, 8, 0.1, 1)]),
         (12, 1, None, [(None, 4, 0.5, 2), (1, 0, 0.5, 0), (1, 4, NAN, 4), (1, 4, INF, 4)]),
-        (12, 1, {}, [(1, 2**31 - 1, 0.5, 2**31 - 1), (1, 9, 0.1, 3), (1, 4, None, 4), (2, 4, 1, None)]),
+        (12, 1, {}, [(1, 2**31 - 1, 0.5, 2**31 - 1), (1, 9, 0.1, 3)]),
+        (12, 1, {}, [(1, 9, 0.1, 3), (1, 4, None, 4), (2, 4, 1, None)]),
     ]
     return [(f"{number:032x}", *row) for number, row in enumerate(rows)][::-1]
 

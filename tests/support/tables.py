@@ -99,7 +99,8 @@ def _close(got, wanted):
 
 def _sort_key(row):
     def text(value):
-        whole = isinstance(value, int) or isinstance(value, float) and value.is_integer()
-        return str(int(value)) if whole else f"{value:.6g}" if isinstance(value, float) else str(value)
+        if isinstance(value, int) or isinstance(value, float) and value.is_integer():
+            return str(int(value))
+        return f"{value:.6g}" if isinstance(value, float) else str(value)
 
     return [(value is None, text(value)) for value in row]

@@ -73,7 +73,8 @@ def test_vocabulary_sizes_are_within_five_percent(spark, data_dir):
         "review_pairs": [term for term in found if " " in term],
         "message_tokens": message_tokens(data_dir),
     }
-    assert {row.kind: row[1:] for row in rows_of(corpus.vocabulary_size_approx(spark, data_dir))} == {
+    estimates = rows_of(corpus.vocabulary_size_approx(spark, data_dir))
+    assert {row.kind: row[1:] for row in estimates} == {
         kind: (len(items), pytest.approx(len(set(items)), rel=0.05, abs=2))
         for kind, items in kinds.items()
     }

@@ -23,8 +23,8 @@ def two_sided_features(data_dir, column):
 
 def expected_ks(data_dir):
     return [
-        (*feature, len(reference), len(current), *brute_force.ks_test(reference, current))
-        for feature, (reference, current) in two_sided_features(data_dir, "numeric_features").items()
+        (*feature, *map(len, sides), *brute_force.ks_test(*sides))
+        for feature, sides in two_sided_features(data_dir, "numeric_features").items()
     ]
 
 
@@ -72,7 +72,7 @@ def test_tabular_report(spark, data_dir, tmp_path):
     assert_rows(drift.tabular_drift_report(spark, data_dir, str(tmp_path)), expected)
     written = json_lines(tmp_path / "reports")
     assert_rows(
-        [(report["detector_id"], report["threshold"], report["details"]["p_min"]) for report in written],
+        [(r["detector_id"], r["threshold"], r["details"]["p_min"]) for r in written],
         [(row[0], 0.05, row[6]) for row in expected],
     )
 
@@ -150,7 +150,7 @@ def test_output_drift(spark, data_dir, tmp_path):
     assert_rows(monitoring.output_drift_check(spark, data_dir, str(tmp_path)), expected)
     alerts = json_lines(tmp_path / "alerts")
     assert_rows(
-        [(alert["replica_id"], alert["level"], alert["metric"], alert["value"]) for alert in alerts],
+        [(a["replica_id"], a["level"], a["metric"], a["value"]) for a in alerts],
         [(r[1], "critical", "output_drift", r[5]) for r in expected if r[2] == "drift_detected"],
     )
 
@@ -160,10 +160,10 @@ def test_hourly_output_drift(spark, data_dir, many_slices):
     for record in in_time_order(data_dir, "monitor_feed"):
         if record.service == "sentiment-api" and brute_force.is_prediction(record):
             hours[record.ts.replace(minute=0, second=0, microsecond=0)].append(record)
-    expected = [
-        (hour, len(rows), sum(r.label for r in rows) / len(rows), *reference.test(rows[0].service, rows))
-        for hour, rows in hours.items()
-    ]
+    expected = []
+    for hour, rows in hours.items():
+        share = sum(row.label for row in rows) / len(rows)
+        expected.append((hour, len(rows), share, *reference.test("sentiment-api", rows)))
     assert_rows(monitoring.hourly_output_drift(spark, data_dir), expected)
 
 

@@ -62,7 +62,9 @@ def test_longer_ngrams(spark):
 
 
 def test_only_strictly_valid_objects_are_parsed(spark):
-    pieces = ['{"text":', '"a"', '"', "}", "{", "[", "]", ",", "1", " ", "\t", '"b":', "null", "}]}"]
+    pieces = [
+        '{"text":', '"a"', '"', "}", "{", "[", "]", ",", "1", " ", "\t", '"b":', "null", "}]}"
+    ]
     wrapped = [f'{{"text":"a",{middle}}}' for middle in scrambled_texts(pieces, 3000)]
     bodies = [*odd_rows.BAD_BODIES, *odd_rows.ODD_BODIES, *scrambled_texts(pieces, 3000), *wrapped]
     parsed = evaluate(spark, json_values.json_object("x", ["text", "b"]), bodies)
@@ -97,7 +99,8 @@ def test_ks_p_value_keeps_its_precision_over_the_whole_range(spark):
     distances = [0.0, 1e-5, 0.001, 0.003, 0.005, 0.00999, 0.01, 0.0136, 0.05, 0.185, 0.187, 1.0]
     p_value = statistics.ks_p_value("x", F.lit(20_000), F.lit(20_000))
     expected = [brute_force.kolmogorov_tail(100 * distance) for distance in distances]
-    assert evaluate(spark, p_value, distances, "double") == pytest.approx(expected, rel=1e-11, abs=0)
+    found = evaluate(spark, p_value, distances, "double")
+    assert found == pytest.approx(expected, rel=1e-11, abs=0)
 
 
 @pytest.mark.parametrize("dof", [0, 1, 2, 7, 5000])

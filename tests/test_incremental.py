@@ -24,7 +24,8 @@ def test_refresh_changes_stale_rows_once_even_after_a_stop(spark, odd_dir, tmp_p
     refreshed = releases.model_refresh(spark, odd_dir, str(tmp_path))
     assert_matches_sql(refreshed, odd_dir, releases_sql.MODEL_REFRESH)
     updated = sorted(row.deployment_id for row in rows_of(refreshed) if row.action == "updated")
-    assert releases.model_refresh(spark, odd_dir, str(tmp_path)).where("action = 'updated'").isEmpty()
+    again = releases.model_refresh(spark, odd_dir, str(tmp_path))
+    assert again.where("action = 'updated'").isEmpty()
 
     table = UpsertTable(spark, f"{tmp_path}/deployments", SCHEMAS["deployments"], ["deployment_id"])
     stored, original = set(rows_of(table.read())), set(table_rows(odd_dir, "deployments"))

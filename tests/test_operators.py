@@ -26,7 +26,9 @@ def skewed_rows():
 
 @pytest.fixture
 def skewed(spark, skewed_rows):
-    return spark.createDataFrame(skewed_rows, "key string, place long, amount long, restart boolean")
+    return spark.createDataFrame(
+        skewed_rows, "key string, place long, amount long, restart boolean"
+    )
 
 
 def test_running_totals_carry_across_slices(skewed, skewed_rows, many_slices):
@@ -84,14 +86,18 @@ def test_histogram_of_a_single_length(spark):
 
 
 def test_vocabulary_with_a_minimum_frequency(spark):
-    texts = spark.createDataFrame([(1, "alpha beta beta"), (2, "gamma gamma gamma")], "id long, t string")
+    texts = spark.createDataFrame(
+        [(1, "alpha beta beta"), (2, "gamma gamma gamma")], "id long, t string"
+    )
     vocabulary = build_vocabulary(texts, "id", "t", SequenceSettings(min_frequency=2))
     assert_rows(vocabulary, [("<PAD>", 0, 0), ("<UNK>", 1, 0), ("gamma", 2, 3), ("beta", 3, 2)])
     assert_rows(encode(texts, "id", "t", vocabulary, 4), [(1, [1, 3, 3, 0]), (2, [2, 2, 2, 0])])
 
 
 def test_term_pruning_and_ties(spark):
-    texts = spark.createDataFrame([("all zz yy xx",), ("all zz yy xx zz",), ("all rare",)], "t string")
+    texts = spark.createDataFrame(
+        [("all zz yy xx",), ("all zz yy xx zz",), ("all rare",)], "t string"
+    )
     settings = TfidfSettings(max_terms=2, ngram_range=(1, 1))
     terms = fit_vectorizer(texts, "t", settings).terms.drop("idf")
     assert_rows(terms, [("xx", 0, 2, 2), ("zz", 1, 2, 3)])
@@ -107,7 +113,7 @@ def test_frequent_tokens_stay_within_their_error_under_many_merges(spark, monkey
     rng = random.Random(0)
     texts = [[str(int(rng.paretovariate(0.3))) for _ in range(3)] for _ in range(45_000)]
     counts = Counter(token for tokens in texts for token in tokens)
-    rows = spark.createDataFrame([(tokens,) for tokens in texts], "tokens array<string>").coalesce(2)
+    rows = spark.createDataFrame([(tokens,) for tokens in texts], "tokens array<string>")
     found = {row.token: row for row in sketches.frequent_tokens(rows, 0.02, 0.01).collect()}
     total = counts.total()
     assert {token for token, n in counts.items() if n >= 0.02 * total} <= set(found)

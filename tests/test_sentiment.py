@@ -56,7 +56,8 @@ def test_prepare_reads_outside_files_and_names_missing_columns(spark, tmp_path):
         sentiment.reviews_prepare(spark, "unused", raw_dir=str(tmp_path))
     (tmp_path / "test").write_text("text,label\n bad movie :( ,0\n")
     prepared = rows_of(sentiment.reviews_prepare(spark, "unused", raw_dir=str(tmp_path)))
-    assert {row[1:] for row in prepared} == {("train", 1, "great movie!!"), ("test", 0, "bad movie :(")}
+    expected = {("train", 1, "great movie!!"), ("test", 0, "bad movie :(")}
+    assert {row[1:] for row in prepared} == expected
     assert len({row.review_id for row in prepared}) == 2
 
 

@@ -106,7 +106,9 @@ def test_sentiment_serving(spark, feed, odd_dir, out):
         [event.values() for event in json_lines(out / "events")],
         [("sentiment-api", "prediction", 1, *model.answer(text)) for _, text in valid],
     )
-    sent = [call for call in brute_force.calls(odd_dir, "sentiment-api") if call.endpoint == "/predict"]
+    sent = [
+        call for call in brute_force.calls(odd_dir, "sentiment-api") if call.endpoint == "/predict"
+    ]
     refused = [(r.request_id, r.body) for r in sent if brute_force.request_text(r) is None]
     assert_rows(spark.read.parquet(f"{out}/quarantine").select("request_id", "body"), refused)
 
@@ -115,7 +117,9 @@ def test_spam_serving_equals_batch_scoring(spark, feed, odd_dir, out):
     served = feed(serving.spam_serve_stream, odd_dir, *in_any_order(odd_dir, "api_requests"))
     rows = [(r.request_id, r.ts, r.replica_id, t) for r, t in valid_requests(odd_dir, "spam-api")]
     texts = spark.createDataFrame(rows, "id long, ts timestamp, replica long, text string")
-    assert_rows(served, rows_of(SpamModel.load(spark, f"{out}/training/model").predict(texts, "id")))
+    assert_rows(
+        served, rows_of(SpamModel.load(spark, f"{out}/training/model").predict(texts, "id"))
+    )
     assert len(json_lines(out / "events")) == len(rows)
 
 
@@ -153,7 +157,9 @@ def test_scheduled_drift_checks(feed, odd_dir, out):
 
 
 def test_monitor_statistics_from_bounded_state(spark, feed, odd_dir, out):
-    result = feed(monitors.prediction_monitor_stream, odd_dir, *in_any_order(odd_dir, "monitor_feed"))
+    result = feed(
+        monitors.prediction_monitor_stream, odd_dir, *in_any_order(odd_dir, "monitor_feed")
+    )
     assert_matches_sql(result, odd_dir, monitoring_sql.PREDICTION_WINDOW_STATS)
     state = CarriedWindows(spark, str(out), RECORD_SCHEMA, MonitorSettings().window).read()
     assert state.groupBy("service", "replica_id").count().where("count > 1001").isEmpty()

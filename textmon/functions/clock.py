@@ -22,6 +22,11 @@ def add_minutes(ts: Column | str, minutes: Column | int) -> Column:
     return F.timestamp_micros(F.unix_micros(ts) + F.lit(minutes).cast("long") * MICROS_PER_MINUTE)
 
 
+def from_epoch_millis(millis: Column | str) -> Column:
+    """The instant, or null for a number too large to be one."""
+    return F.timestamp_micros(F.try_multiply(millis, F.lit(1000)))
+
+
 def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86_400).cast("int"))
 

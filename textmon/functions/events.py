@@ -12,6 +12,7 @@ PREDICTION_STATS = "prediction_stats"
 DRIFT_REPORT = "drift_report"
 MONITORING_ALERT = "monitoring_alert"
 
+ALERT_FIELDS = ("level", "message", "metric", "value", "threshold")
 # Alert messages. Dashboards and alert rules search the logs for these words.
 LOW_CONFIDENCE_MESSAGE = "Low confidence prediction detected"
 OUTPUT_DRIFT_MESSAGE = "Output distribution drift detected"
@@ -21,11 +22,15 @@ RATIO_MESSAGES = {
 }
 
 
+def json_line(*fields: Column | str) -> Column:
+    """The columns as one JSON object. A null stays a JSON null, and times are in UTC."""
+    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false", "timeZone": "UTC"})
+
+
 def event_line(service: Column | str, event: str, **payload: object) -> Column:
-    """One event as a JSON line. Values are columns or constants; a null stays a JSON null."""
+    """One event as a JSON line. The service and the payload are columns or constants."""
     fields = {"service": service, "event": event, "version": EVENT_VERSION, **payload}
-    record = F.struct(*[F.lit(value).alias(name) for name, value in fields.items()])
-    return F.to_json(record, {"ignoreNullFields": "false", "timeZone": "UTC"})
+    return json_line(*[F.lit(value).alias(name) for name, value in fields.items()])
 
 
 def prediction_event(service: str, *fields: str) -> Column:
@@ -67,6 +72,5 @@ def drift_report_event(threshold: float, **extra: Column) -> Column:
 
 def alert_event(**extra: Column) -> Column:
     """The ``monitoring_alert`` event of a row of an alert table."""
-    fields = ("replica_id", "level", "message", "metric", "value", "threshold")
-    payload = {name: F.col(name) for name in fields}
+    payload = {name: F.col(name) for name in ("replica_id", *ALERT_FIELDS)}
     return event_line(F.col("service"), MONITORING_ALERT, **payload, **extra)

@@ -5,7 +5,7 @@ value and turn numbers into strings on request. Here a text is valid or it is no
 a JSON type that the accessors respect. Fields are carried as ``variant`` values.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,11 +19,16 @@ _STRICT = {
 }
 
 
-def json_object(text: Column | str, fields: Iterable[str]) -> Column:
-    """A struct of the named top-level fields, or null unless ``text`` is one valid JSON object.
+def json_object(
+    text: Column | str,
+    fields: Iterable[str],
+    read: Callable[[Column], Column] = lambda found: found,
+) -> Column:
+    """A struct of the named top-level fields, or what ``read`` makes of that struct.
 
-    Use it as a column of its own in ``select``. It is a generator of exactly one row, which keeps
-    the optimizer from copying the parse into every filter and projection on the fields.
+    The result is null unless ``text`` is one valid JSON object. Use it as a column of its own in
+    ``select``: it is a generator of exactly one row, which keeps the optimizer from repeating the
+    work in every filter and projection on the result.
     """
     text = as_column(text)
     # The text is parsed inside a list and followed by its own hash. The hash comes back as the
@@ -39,7 +44,7 @@ def json_object(text: Column | str, fields: Iterable[str]) -> Column:
         items = document["items"]
         intact = F.try_variant_get(F.get(items, 1)["_seal"], "$", "bigint") == seal
         valid = document["malformed"].isNull() & (F.size(items) == 2) & intact
-        return F.when(valid, F.get(items, 0))
+        return F.when(valid, read(F.get(items, 0)))
 
     return F.explode(F.transform(F.array(parsed), unsealed))
 

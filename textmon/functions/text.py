@@ -1,7 +1,7 @@
 """Cleaning and tokenising text. A null text gives null throughout."""
 
 import html
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -12,7 +12,8 @@ from textmon.functions.expressions import as_column, let
 
 TAG = r"<[^>]+>"
 DRAFT_TAG = r"<[^>\n]*>"
-WORD = r"[\p{L}\p{N}_]{2,}"
+WORD_CHARACTERS = r"\p{L}\p{N}_"
+MIN_WORD_LENGTH = 2
 # Unicode white space and the four ASCII separators, without the plain space. Ruling out printable
 # ASCII first spares most characters the other tests.
 OTHER_WHITE_SPACE = r"[[^ -~]&&[\t-\r\x1c-\x1f\x85\p{Z}]]"
@@ -27,6 +28,10 @@ class Cleaning:
     decode_references: bool = True
     collapse_whitespace: bool = True
 
+    def for_words(self) -> "Cleaning":
+        """Only the steps that affect ``word_tokens``, for jobs that need nothing else of a text."""
+        return replace(self, collapse_whitespace=False)
+
 
 def clean_text(text: Column | str, cleaning: Cleaning = Cleaning()) -> Column:
     """Lower-case, turn tags into spaces, decode character references, and tidy the spacing.
@@ -64,7 +69,7 @@ def decode_references(texts: pa.Array) -> pa.Array:
 
 def word_tokens(text: Column | str) -> Column:
     """The maximal runs of two or more letters, numbers or underscores."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    return F.regexp_extract_all(text, F.lit(f"[{WORD_CHARACTERS}]{{{MIN_WORD_LENGTH},}}"), 0)
 
 
 def space_tokens(text: Column | str) -> Column:

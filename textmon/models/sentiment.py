@@ -4,9 +4,9 @@ import math
 from dataclasses import asdict, dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import ElementwiseProduct
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,7 +72,7 @@ class SentimentModel:
     def score(self, texts: DataFrame) -> DataFrame:
         """Add the ``probability`` that each raw text is positive; null for a null text."""
         text = text_column(texts)
-        cleaned = texts.withColumn("_clean", clean_text(text, self.cleaning))
+        cleaned = texts.withColumn("_clean", clean_text(text, self.cleaning.for_words()))
         scored = self.score_cleaned(cleaned, "_clean").drop("_clean")
         return scored.withColumn("probability", F.when(F.col(text).isNotNull(), scored.probability))
 
@@ -82,6 +82,15 @@ class SentimentModel:
         probability = sigmoid(F.col("_sum") + self.intercept)
         return summed.withColumn("probability", probability).drop("_sum")
 
+    def score_vectors(self, vectors: DataFrame) -> DataFrame:
+        """Replace ``features``, made with this model's vocabulary, by their ``probability``."""
+        factors = Vectors.dense(self.vectorizer.values("coefficient"))
+        scaling = ElementwiseProduct(scalingVec=factors, inputCol="features", outputCol="_products")
+        total = F.aggregate(F.unwrap_udt("_products")["values"], F.lit(0.0), lambda a, b: a + b)
+        products = scaling.transform(vectors)
+        scored = products.withColumn("probability", sigmoid(total + self.intercept))
+        return scored.drop("features", "_products")
+
     def predict(self, texts: DataFrame, label: str = "label") -> DataFrame:
         """Add what the service answers: ``probability``, the class as ``label``, ``sentiment``."""
         labelled = self.score(texts).withColumn(label, served_label("probability", self.threshold))
@@ -97,45 +106,25 @@ class RegressionSettings:
 
     penalty: float = 1.0
     max_iterations: int = 1000
-    tolerance: float = 1e-6
+    tolerance: float = 1e-4
     seed: int = 42
 
 
 @dataclass(frozen=True)
 class Regression:
-    """A fitted regression and the number of rows behind it."""
+    """A fitted regression. ``losses`` is the objective per row, from all-zero parameters on."""
 
-    fitted: LogisticRegressionModel
+    coefficients: np.ndarray
+    intercept: float
     n_rows: int
-
-    def losses(self) -> list[float]:
-        """The objective per row after every iteration, starting from all-zero parameters.
-
-        Spark's history begins one step later, with the intercept set to the log odds of the
-        classes.
-        """
-        start = math.log(2)
-        return [start, *[min(loss, start) for loss in self.fitted.summary.objectiveHistory]]
-
-    def training_accuracy(self) -> float:
-        return self.fitted.summary.accuracy
-
-    def score(self, vectors: DataFrame) -> DataFrame:
-        """Replace ``features`` by the ``probability`` of class 1."""
-        probability = vector_to_array(F.col("probability"))[1].alias("probability")
-        return self.fitted.transform(vectors).select(*vectors.drop("features").columns, probability)
+    losses: list[float]
 
     def as_model(
         self, vectorizer: Vectorizer, cleaning: Cleaning, threshold: float
     ) -> SentimentModel:
-        """Join the coefficients with the vocabulary whose vectors they were fitted on."""
-        values = self.fitted.coefficients.toArray()
-        table = pa.table({"term_index": np.arange(len(values)), "coefficient": values})
-        terms = vectorizer.terms.select("term", "term_index", "idf")
-        weighted = terms.join(terms.sparkSession.createDataFrame(table), "term_index")
-        return SentimentModel(
-            Vectorizer(weighted, vectorizer.ngram_range), self.fitted.intercept, cleaning, threshold
-        )
+        """Put the coefficients beside the vocabulary whose vectors they were fitted on."""
+        weighted = vectorizer.with_values("coefficient", self.coefficients)
+        return SentimentModel(weighted, self.intercept, cleaning, threshold)
 
 
 def fit_regression(
@@ -146,12 +135,16 @@ def fit_regression(
     if set(class_sizes) != {0, 1}:
         raise ModelError(f"training needs both classes, but found {sorted(class_sizes)}")
     n_rows = sum(class_sizes.values())
-    # Spark penalises the mean loss, not the sum.
+    # Spark penalises the mean loss, not the sum. It also takes one step before it starts counting,
+    # by setting the intercept to the log odds of the classes.
     estimator = LogisticRegression(
         regParam=settings.penalty / n_rows,
         standardization=False,
-        maxIter=settings.max_iterations,
+        maxIter=settings.max_iterations - 1,
         tol=settings.tolerance,
     )
     n_tasks = math.ceil(n_rows / _MIN_ROWS_PER_TASK)
-    return Regression(estimator.fit(examples.select("label", "features").coalesce(n_tasks)), n_rows)
+    fitted = estimator.fit(examples.select("label", "features").coalesce(n_tasks))
+    start = math.log(2)
+    losses = [start, *[min(loss, start) for loss in fitted.summary.objectiveHistory]]
+    return Regression(fitted.coefficients.toArray(), fitted.intercept, n_rows, losses)

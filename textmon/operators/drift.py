@@ -9,10 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from textmon.functions.statistics import chi2_p_value, is_finite, ks_p_value
+from textmon.functions.statistics import chi2_p_value, is_finite, ks_p_value, ratio
 from textmon.operators.frames import stack
-from textmon.operators.lookups import lookup
 from textmon.operators.ordering import running_totals
+from textmon.sources.workspace import checkpoint
 
 SIDES = ("reference", "current")
 SIGNIFICANCE = 0.05
@@ -103,13 +103,17 @@ def chi2_tests(observations: DataFrame, feature: Sequence[str]) -> DataFrame:
     return tests.withColumn("p_value", chi2_p_value("statistic", "dof"))
 
 
-def summarise_tests(tests: DataFrame, by: Sequence[str], significance: float) -> DataFrame:
+def summarise_tests(
+    tests: DataFrame, by: Sequence[str], significance: float, n_tests: int | None = None
+) -> DataFrame:
     """Reduce each group's tests (``p_value``, ``score``) to the figures of a drift report.
 
     A test has drifted if its p-value is below the significance level divided by the number of
-    tests (Bonferroni). A group has as many rows as there are features, whatever the data size.
+    tests (Bonferroni), which is counted unless given. A group has as many rows as there are
+    features, whatever the size of the data.
     """
-    counted = tests.withColumn("n_tests", F.count("*").over(Window.partitionBy(*by)))
+    in_group = F.lit(n_tests) if n_tests else F.count("*").over(Window.partitionBy(*by))
+    counted = tests.withColumn("n_tests", in_group)
     p_value = F.col("p_value")
     return counted.groupBy(*by).agg(
         F.count("*").alias("n_features"),
@@ -126,27 +130,32 @@ def verdict(drifted: Column) -> Column:
     return F.when(drifted, DRIFT_DETECTED).otherwise(NO_DRIFT)
 
 
-def locate_in_reference(
-    rows: DataFrame, reference: DataFrame, feature: Sequence[str], spread_by: Sequence[str]
+def reference_shares(
+    asked: DataFrame,
+    reference: DataFrame,
+    feature: Sequence[str],
+    size: int,
+    largest_feature: int | None = None,
 ) -> DataFrame:
-    """Add the shares of the reference that lie ``below`` and ``at_most`` each row's ``value``.
+    """The shares of the reference ``below`` and ``at_most`` each distinct ``asked`` value.
 
-    ``reference`` holds each value with its count ``n``. Against a step function, a sample's largest
-    gap is at one of its own values, so these two shares are all that a Kolmogorov-Smirnov test
-    needs. Any number of samples thus share one sort of the reference, and none gets a copy of it.
-    ``rows`` is read twice.
+    ``reference`` holds values with a count ``n``; where a feature has fewer than ``size``, the rest
+    are zeros. A sample's largest gap to the reference is always at one of its own values, so these
+    shares are all that a Kolmogorov-Smirnov test needs. Any number of samples thus share one sort
+    of the reference, and none gets a copy of it.
     """
     point = [*feature, "value"]
-    asked = rows.select(*point, F.lit(0).alias("n"), F.lit(True).alias("asked"))
-    merged = stack([reference, asked]).groupBy(*point)
+    probes = asked.select(*point, F.lit(0).alias("n"), F.lit(True).alias("asked"))
+    merged = stack([reference, probes]).groupBy(*point)
     points = merged.agg(F.sum("n").alias("n"), F.max("asked").alias("asked"))
-    steps = running_totals(points, feature, ["value"], {"rank": F.col("n")})
-    shares = steps.where("asked").select(
-        *point,
-        F.try_divide(F.col("rank") - F.col("n"), "rank_total").alias("below"),
-        F.try_divide("rank", "rank_total").alias("at_most"),
+    steps = running_totals(
+        points, feature, ["value"], {"rank": F.col("n")}, largest_group=largest_feature
     )
-    return lookup(rows, shares, point, spread_by=spread_by)
+    value, rank, n_zeros = F.col("value"), F.col("rank"), size - F.col("rank_total")
+    below = rank - F.col("n") + F.when(value > 0, n_zeros).otherwise(0)
+    at_most = rank + F.when(value >= 0, n_zeros).otherwise(0)
+    shares = {"below": ratio(below, F.lit(size)), "at_most": ratio(at_most, F.lit(size))}
+    return checkpoint(steps.where("asked").withColumns(shares).select(*point, *shares))
 
 
 def gap_to_reference(n_below: Column, n_at_most: Column, sample_size: Column) -> Column:

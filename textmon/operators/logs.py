@@ -56,12 +56,13 @@ def with_event_fields(logs: DataFrame, fields: Sequence[str]) -> DataFrame:
         return logs
     sources = {name: (name, *FIELD_ALIASES.get(name, ())) for name in fields}
     wanted = [source for names in sources.values() for source in names]
-    document = json_object(F.when(looks_like_event(), F.col("line")), wanted)
-    lifted = [
-        F.coalesce(*[EVENT_FIELDS[name](F.col("_event")[source]) for source in names]).alias(name)
-        for name, names in sources.items()
-    ]
-    return logs.select("*", document.alias("_event")).select(*logs.columns, *lifted)
+
+    def typed(found: Column) -> Column:
+        values = {name: [EVENT_FIELDS[name](found[x]) for x in sources[name]] for name in fields}
+        return F.struct(*[F.coalesce(*values[name]).alias(name) for name in fields])
+
+    event = json_object(F.when(looks_like_event(), F.col("line")), wanted, typed)
+    return logs.select("*", event.alias("_event")).select(*logs.columns, "_event.*")
 
 
 @dataclass(frozen=True)

@@ -12,6 +12,7 @@ from textmon.functions.labels import THRESHOLD
 from textmon.functions.statistics import confidence, is_probability, ks_p_value, ratio
 from textmon.operators import drift
 from textmon.operators.frames import stack
+from textmon.operators.lookups import lookup
 from textmon.operators.ordering import running_totals
 from textmon.operators.windows import CHECK, ITEM, OTHER, RESET, CountWindow, has_role
 from textmon.sources.workspace import checkpoint
@@ -130,7 +131,8 @@ class OutputReference:
     def locate(self, predictions: DataFrame, spread_by: str = "record_id") -> DataFrame:
         """The predictions of the service, each with its place in the reference."""
         values = predictions.where(self.covers_row()).withColumn("value", F.col("probability"))
-        return drift.locate_in_reference(values, self._counts, [], [spread_by])
+        shares = drift.reference_shares(values, self._counts, [], self.size)
+        return lookup(values, shares, ["value"], spread_by=[spread_by])
 
     def with_drift_status(self, samples: DataFrame, settings: MonitorSettings) -> DataFrame:
         """Add ``p_value`` and ``status`` to rows of service, ``sample_size`` and ``distance``."""
@@ -155,7 +157,7 @@ def window_distances(located: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def period_distances(located: DataFrame, by: Sequence[str]) -> DataFrame:
-    """As ``window_distances``, for groups of any size: distinct values, each with its count ``n``."""
+    """As ``window_distances``, for groups of any size, given as values with a count ``n``."""
     steps = running_totals(located, by, ["value"], {"rank": F.col("n")})
     gap = drift.gap_to_reference(F.col("rank") - F.col("n"), F.col("rank"), F.col("rank_total"))
     return steps.groupBy(*by).agg(F.max(gap).alias("distance"))

@@ -9,6 +9,13 @@ from textmon.sources.workspace import checkpoint
 
 Order = Sequence[Column | str]
 
+# A group that is known to have no more rows than this is sorted in one task.
+MAX_ROWS_PER_GROUP = 1_000_000
+
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+_EARLIER = (Window.unboundedPreceding, -1)
+_WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
+
 
 def running_totals(
     rows: DataFrame,
@@ -16,6 +23,7 @@ def running_totals(
     order: Order,
     amounts: Mapping[str, Column],
     restart: Column | None = None,
+    largest_group: int | None = None,
 ) -> DataFrame:
     """Add up non-negative ``amounts`` along ``order``, which has no ties within a group.
 
@@ -23,39 +31,92 @@ def running_totals(
     ``x_total``, that of the whole group. With ``restart`` it also has ``x_since_restart``, the
     part of ``x`` that came after the latest row for which ``restart`` holds.
 
-    A window over ``keys`` would send each group through one task. Here the rows are cut into
-    ranges of about equal size, so that a large group spans many slices. Every slice is summed on
-    its own, and then learns what the slices before it carry over.
+    A window over ``keys`` sends each group through one task, so it is used only if the caller knows
+    that the ``largest_group`` is small. Otherwise the rows are cut into ranges of about equal size,
+    of which a large group spans many. Every slice is summed on its own, and then learns what the
+    slices before it carry over.
     """
-    sliced = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-    piece = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    local = sliced.select(
+    if keys and largest_group is not None and largest_group <= MAX_ROWS_PER_GROUP:
+        summed = _window_totals(rows, keys, order, amounts, restart)
+    else:
+        summed = _sliced_totals(rows, keys, order, amounts, restart)
+    results = []
+    for name in amounts:
+        results += [name, f"{name}_total"]
+        if restart is not None:
+            since_restart = F.col(name) - F.coalesce(f"_{name}_mark", F.lit(0))
+            results.append(since_restart.alias(f"{name}_since_restart"))
+    return summed.select(*rows.columns, *results)
+
+
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
+    """Number the rows of each group from 1 without gaps, however large the group."""
+    return running_totals(rows, keys, order, {name: F.lit(1)}).drop(f"{name}_total")
+
+
+def top_rows(rows: DataFrame, keys: Sequence[str], order: Order, n: int, rank: str) -> DataFrame:
+    """The first ``n`` rows of each group, with their ``rank`` from 1.
+
+    No group is ranked whole in one task. For small ``n`` Spark itself lets every task forward only
+    its own best rows; above its threshold for that, a first round per input partition does it.
+    """
+
+    def best(candidates: DataFrame, *group: str) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        return candidates.withColumn(rank, position).where(F.col(rank) <= n)
+
+    if n > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = best(rows.withColumn("_heat", F.spark_partition_id()), *keys, "_heat").drop("_heat")
+    return best(rows, *keys)
+
+
+def _window_totals(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    amounts: Mapping[str, Column],
+    restart: Column | None,
+) -> DataFrame:
+    """Adds ``x``, ``x_total`` and, as ``_x_mark``, the value of ``x`` at the latest restart."""
+    group = Window.partitionBy(*keys).orderBy(*order)
+    so_far, whole = group.rowsBetween(*_SO_FAR), group.rowsBetween(*_WHOLE)
+    summed = rows.select(
         "*",
         *[F.sum(amount).over(so_far).alias(name) for name, amount in amounts.items()],
         *[F.sum(amount).over(whole).alias(f"{name}_total") for name, amount in amounts.items()],
     )
-    if restart is not None:
-        local = local.withColumns(
-            {f"_{x}_mark": F.max(F.when(restart, F.col(x))).over(so_far) for x in amounts}
-        )
-    # Range bounds come from a sample; both uses below have to see the same slices.
-    local = checkpoint(local).withColumn("_piece", F.struct(*keys, "_slice"))
+    if restart is None:
+        return summed
+    marks = {f"_{name}_mark": F.max(F.when(restart, F.col(name))).over(so_far) for name in amounts}
+    return summed.withColumns(marks)
+
+
+def _sliced_totals(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    amounts: Mapping[str, Column],
+    restart: Column | None,
+) -> DataFrame:
+    sliced = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    # Range bounds come from a sample; all uses below have to see the same slices.
+    local = checkpoint(_window_totals(sliced, [*keys, "_slice"], order, amounts, restart))
+    if local.where("_slice > 0").isEmpty():
+        return local
 
     # Only the first and the last group of a slice can reach into another one, so the carries are
     # at most two rows per slice, whatever the size of the data.
-    carries = _carries(local, keys, list(amounts), with_marks=restart is not None)
-    results = []
+    carries = checkpoint(_carries(local, keys, list(amounts), with_marks=restart is not None))
+    corrected = {}
     for name in amounts:
         before = F.coalesce(f"_{name}_before", F.lit(0))
-        running = before + F.col(name)
-        total = F.coalesce(f"_{name}_overall", f"{name}_total")
-        results += [running.alias(name), total.alias(f"{name}_total")]
+        corrected[name] = before + F.col(name)
+        corrected[f"{name}_total"] = F.coalesce(f"_{name}_overall", f"{name}_total")
         if restart is not None:
-            mark = F.coalesce(before + F.col(f"_{name}_mark"), f"_{name}_mark_before", F.lit(0))
-            results.append((running - mark).alias(f"{name}_since_restart"))
-    return local.join(F.broadcast(carries), "_piece", "left").select(*rows.columns, *results)
+            mark = f"_{name}_mark"
+            corrected[mark] = F.coalesce(before + F.col(mark), f"{mark}_before")
+    pieces = local.withColumn("_piece", F.struct(*keys, "_slice"))
+    return pieces.join(F.broadcast(carries), "_piece", "left").withColumns(corrected)
 
 
 def _carries(
@@ -68,8 +129,7 @@ def _carries(
     pieces = local.groupBy(*keys, "_slice").agg(*summaries)
 
     group = Window.partitionBy(*keys).orderBy("_slice")
-    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    earlier, whole = group.rowsBetween(*_EARLIER), group.rowsBetween(*_WHOLE)
     carried = {"_piece": F.struct(*keys, "_slice"), "_n_pieces": F.count("*").over(whole)}
     for name in names:
         before = F.coalesce(F.sum(name).over(earlier), F.lit(0))
@@ -79,24 +139,3 @@ def _carries(
             carried[f"_{name}_mark_before"] = F.max(before + F.col(f"_{name}_mark")).over(earlier)
     columns = [column.alias(name) for name, column in carried.items()]
     return pieces.select(*columns).where("_n_pieces > 1")
-
-
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
-    """Number the rows of each group from 1 without gaps, however large the group."""
-    return running_totals(rows, keys, order, {name: F.lit(1)}).drop(f"{name}_total")
-
-
-def top_rows(rows: DataFrame, keys: Sequence[str], order: Order, n: int, rank: str) -> DataFrame:
-    """The first ``n`` rows of each group, with their ``rank`` from 1.
-
-    No group is ranked whole in one task. For small ``n`` Spark itself lets every task forward only
-    its own best rows; above its threshold for that, a first round per input partition does it.
-    """
-
-    def best(candidates: DataFrame, *group: str) -> DataFrame:
-        position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-        return candidates.withColumn(rank, position).where(F.col(rank) <= n)
-
-    if n > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        rows = best(rows.withColumn("_heat", F.spark_partition_id()), *keys, "_heat").drop("_heat")
-    return best(rows, *keys)

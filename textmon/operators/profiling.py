@@ -53,7 +53,7 @@ def label_shares(rows: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def with_length(rows: DataFrame) -> DataFrame:
     """The rows that have a text, with its number of code points as ``n_chars``."""
-    return rows.where(F.col("text").isNotNull()).withColumn("n_chars", F.length("text").cast("long"))
+    return rows.where("text is not null").withColumn("n_chars", F.length("text").cast("long"))
 
 
 def length_counts(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:

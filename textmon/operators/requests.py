@@ -25,7 +25,8 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     """
     is_prediction = F.col("endpoint") == PREDICT_ENDPOINT
     body = F.when(is_prediction, F.col("body"))
-    parsed = requests.select("*", json_object(body, ["text"]).alias("_body"))
+    content = json_object(body, ["text"], lambda found: F.array(json_string(found["text"])))
+    parsed = requests.select("*", content.alias("_body")).withColumn("text", F.col("_body")[0])
     has_text = F.col("text").isNotNull()
     reason = (
         F.when(~is_prediction | has_text, None)
@@ -34,8 +35,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         .otherwise("no_text_string")
     )
     role = F.coalesce(F.when(has_text, ITEM), mapped("endpoint", ENDPOINT_ROLES), F.lit(OTHER))
-    with_text = parsed.withColumn("text", json_string(F.col("_body.text")))
-    return with_text.withColumns({"role": role, "reason": reason}).drop("_body")
+    return parsed.withColumns({"role": role, "reason": reason}).drop("_body")
 
 
 def text_records(requests: DataFrame, service: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textmon.functions.clock import from_epoch_millis
 from textmon.functions.events import SENTIMENT_SERVICE, SPAM_SERVICE
 from textmon.functions.expressions import let, mapped
 from textmon.functions.statistics import is_finite
@@ -52,7 +53,7 @@ def latest_releases(runs: DataFrame, reach: int = REACH) -> DataFrame:
         *TRACK,
         "release.run_id",
         start_ms.alias("start_ms"),
-        F.timestamp_millis(start_ms).alias("started_at"),
+        from_epoch_millis(start_ms).alias("started_at"),
         "recency_rank",
         (F.col("recency_rank") <= reach).alias("in_reach"),
     )
@@ -117,7 +118,9 @@ def with_epochs(runs: DataFrame) -> DataFrame:
         )
 
     def summaries(batches: Column) -> Column:
-        return F.transform(F.array_distinct(batches["epoch"]), lambda epoch: summary(batches, epoch))
+        return F.transform(
+            F.array_distinct(batches["epoch"]), lambda epoch: summary(batches, epoch)
+        )
 
     logged = runs.where(F.exists("batches", counts))
     return logged.select("run_id", let(F.filter("batches", counts), summaries).alias("epochs"))

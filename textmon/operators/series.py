@@ -7,7 +7,7 @@ cover them, so a long window costs no more per entry than a short one.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from textmon.functions.clock import add_minutes, ceil_time
@@ -61,13 +61,15 @@ def mean_over_time(
     )
 
 
-def last_values(series: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """The latest non-null ``value`` of each series, with its ``window_end``."""
-    return (
-        series.where(F.col(value).isNotNull())
-        .groupBy(*by)
-        .agg(F.max("window_end").alias("window_end"), F.max_by(value, "window_end").alias(value))
-    )
+def last_counts(totals: DataFrame, by: Sequence[str], minutes: Column, now: Column) -> DataFrame:
+    """The last point of each sliding count: its latest non-empty window that ends by ``now``.
+
+    ``totals`` has the count ``n`` per minute up to ``now``. The earlier windows are never built.
+    """
+    last_entry = F.max("window_end").over(Window.partitionBy(*by))
+    ended = totals.withColumn("_end", F.least(add_minutes(last_entry, minutes - 1), now))
+    inside = ended.where(F.col("window_end") > add_minutes("_end", -minutes))
+    return inside.groupBy(*by, F.col("_end").alias("window_end")).agg(F.sum("n").alias("n_entries"))
 
 
 def covered_minutes(entries: DataFrame) -> range:

@@ -4,7 +4,7 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textmon.sources.workspace import checkpoint
@@ -25,15 +25,9 @@ def approximate_quantiles(
     return estimates.select(*by, "n_values", F.inline(paired))
 
 
-def approximate_distinct(rows: DataFrame, by: Sequence[str], column: str) -> DataFrame:
-    """Per group, the exact number of non-null values and a HyperLogLog count of distinct ones.
-
-    With 2^14 registers the standard error is below 1%.
-    """
-    return rows.groupBy(*by).agg(
-        F.count(column).alias("n_occurrences"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(column, 14)).alias("n_distinct"),
-    )
+def approximate_distinct(column: str) -> Column:
+    """A HyperLogLog count of distinct values; with 2^14 registers its standard error is 0.8%."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, 14))
 
 
 def frequent_tokens(texts: DataFrame, min_share: float, max_error: float) -> DataFrame:

@@ -6,7 +6,7 @@ of a term are what is left of the number of texts.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textmon.functions.statistics import ks_p_value
@@ -28,12 +28,8 @@ class TextDriftSettings:
     window_size: int = 500
 
 
-def comparable_weight() -> Column:
-    return F.rint(F.col("weight") * WEIGHT_SCALE).cast("int").alias("value")
-
-
 def term_ks_tests(
-    reference: DataFrame, current: DataFrame, n_reference: int, n_current: int, terms: DataFrame
+    reference: DataFrame, current: DataFrame, n_reference: int, n_current: int, n_terms: int
 ) -> DataFrame:
     """Test every term between two sets of ``Vectorizer.weights``, both of any size.
 
@@ -43,17 +39,17 @@ def term_ks_tests(
     weights = dict(zip(drift.SIDES, (reference, current)))
     sizes = dict(zip(drift.SIDES, (n_reference, n_current)))
     found = [
-        rows.select("term_index", comparable_weight(), F.lit(side).alias("side"))
+        rows.select("term_index", _comparable_weight(), F.lit(side).alias("side"))
         for side, rows in weights.items()
     ]
-    zeros = terms.select("term_index", F.lit(0).alias("value"))
     counts = (
-        stack([*found, zeros])
+        stack([*found, _zero_weights(reference.sparkSession, n_terms)])
         .groupBy("term_index", "value")
         .agg(*[F.count_if(F.col("side") == side).alias(f"n_{side}") for side in sizes])
     )
     amounts = {side: F.col(f"n_{side}") for side in sizes}
-    steps = running_totals(counts, ["term_index"], ["value"], amounts)
+    most_values = n_reference + n_current + 1
+    steps = running_totals(counts, ["term_index"], ["value"], amounts, largest_group=most_values)
 
     def share(side: str) -> Column:
         without_term = F.when(F.col("value") >= 0, sizes[side] - F.col(f"{side}_total"))
@@ -67,49 +63,39 @@ def term_ks_tests(
     return tests.where(F.col("distance").isNotNull()).withColumn("p_value", p_value)
 
 
+@dataclass(frozen=True)
 class TextReference:
-    """The term weights of reference texts, against which many small samples can be tested."""
-
-    def __init__(self, vectorizer: Vectorizer, weights: DataFrame, n_texts: int):
-        self.vectorizer = vectorizer
-        self.n_texts = n_texts
-        values = weights.select("term_index", comparable_weight()).where("value != 0")
-        counts = checkpoint(values.groupBy("term_index", "value").agg(F.count("*").alias("n")))
-
-        every_term = vectorizer.terms.select("term_index", F.lit(0).alias("n"))
-        negative = F.when(F.col("value") < 0, F.col("n")).otherwise(0)
-        per_term = stack([counts, every_term]).groupBy("term_index")
-        self._zeros = checkpoint(
-            per_term.agg((n_texts - F.sum("n")).alias("n"), F.sum(negative).alias("n_negative"))
-        )
-        self._counts = stack([counts, self._zeros.select("term_index", F.lit(0).alias("value"), "n")])
+    """The ``Vectorizer.weights`` of reference texts, against which small samples are tested."""
+
+    vectorizer: Vectorizer
+    weights: DataFrame
+    n_texts: int
 
     @classmethod
-    def from_texts(cls, vectorizer: Vectorizer, texts: DataFrame, text: str) -> "TextReference":
+    def from_texts(cls, vectorizer: Vectorizer, texts: DataFrame) -> "TextReference":
         """``texts`` has an id column and ``text``."""
-        return cls(vectorizer, vectorizer.weights(texts, text), texts.count())
-
-    def locate(self, texts: DataFrame, text: str) -> DataFrame:
-        """The non-zero term weights of ``texts``, each with its place in the reference."""
-        ids = texts.drop(text).columns
-        weights = self.vectorizer.weights(texts, text)
-        values = checkpoint(weights.select(*ids, "term_index", comparable_weight()))
-        return drift.locate_in_reference(
-            values.where("value != 0"), self._counts, ["term_index"], spread_by=ids
-        )
+        return cls(vectorizer, vectorizer.weights(texts, "text"), texts.count())
 
     def reports(
-        self, samples: DataFrame, located: DataFrame, sample_id: str, settings: TextDriftSettings
+        self,
+        samples: DataFrame,
+        members: DataFrame,
+        texts: DataFrame,
+        sample_id: str,
+        settings: TextDriftSettings,
     ) -> DataFrame:
         """One drift report per row of ``samples``, which has ``sample_id`` and ``window_size``.
 
-        ``located`` holds the result of ``locate`` for the texts of each sample, with the same two
-        columns. A sample is a bounded window, so each of its terms is sorted in one task.
+        ``members`` has the same two columns for each ``request_id`` in a sample, and ``texts`` has
+        the ``text`` of each request. A text is weighed once, however many samples hold it.
         """
         has_reference = self.n_texts > 0 and self.vectorizer.size > 0
         testable = F.lit(has_reference) & (F.col("window_size") >= settings.min_sample_size)
-        tests = self._tests(samples.where(testable), located.where(testable), sample_id)
-        summaries = drift.summarise_tests(tests, [sample_id], settings.significance)
+        tested = members.where(testable).select(sample_id, "window_size", "request_id")
+        tests = self._tests(samples.where(testable), tested, texts, sample_id)
+        summaries = drift.summarise_tests(
+            tests, [sample_id], settings.significance, self.vectorizer.size
+        )
         status = (
             F.when(testable, drift.verdict(F.col("n_drifted") > 0))
             .when(F.lit(has_reference), drift.INSUFFICIENT_DATA)
@@ -122,31 +108,56 @@ class TextReference:
             *drift.SUMMARY_FIGURES,
         )
 
-    def _tests(self, samples: DataFrame, located: DataFrame, sample_id: str) -> DataFrame:
+    def _tests(
+        self, samples: DataFrame, members: DataFrame, texts: DataFrame, sample_id: str
+    ) -> DataFrame:
         """``score`` (the distance) and ``p_value`` for every sample and every term."""
-        test, size = [sample_id, "window_size", "term_index"], F.col("window_size")
-        is_negative = F.col("value") < 0
+        weights = self.vectorizer.weights(texts.select("request_id", "text"), "text")
+        values = checkpoint(weights.select("request_id", "term_index", _comparable_weight()))
+        shares = drift.reference_shares(
+            stack([values, _zero_weights(texts.sparkSession, self.vectorizer.size)]),
+            self.weights.select("term_index", _comparable_weight(), F.lit(1).alias("n")),
+            ["term_index"],
+            self.n_texts,
+            largest_feature=self.n_texts + texts.count() + 1,
+        )
+        point = ["term_index", "value"]
+        located = lookup(values.where("value != 0"), shares, point, spread_by=["request_id"])
+        per_term = self._gaps(samples, located.join(members, "request_id"), sample_id)
+
+        size = F.col("window_size")
+        at_zero = drift.gap_to_reference(F.col("n_negative"), size - F.col("n_positive"), size)
+        with_zero = lookup(per_term, shares.where("value = 0"), point[:1], spread_by=[sample_id])
+        distances = with_zero.select(sample_id, size, F.greatest("gap", at_zero).alias("score"))
+        return distances.withColumn("p_value", ks_p_value("score", F.lit(self.n_texts), size))
+
+    def _gaps(self, samples: DataFrame, located: DataFrame, sample_id: str) -> DataFrame:
+        """Per sample and term: the largest ``gap`` at a non-zero weight, and their number by sign.
+
+        A sample is one window of texts and one vocabulary, so it can be sorted in one task.
+        """
+        test, size = ["term_index", sample_id, "window_size"], F.col("window_size")
+        every_term = F.explode(F.sequence(F.lit(0), F.lit(self.vectorizer.size - 1)))
+        placeholders = samples.select(sample_id, size, every_term.alias("term_index"))
+        rows = stack([located.drop("request_id"), placeholders]).repartition(sample_id)
 
         # Counting from the far end of its sign gives a weight its rank without counting the zeros.
+        is_negative = F.col("value") < 0
         outermost_first = Window.partitionBy(*test, is_negative).orderBy(F.abs("value").desc())
-        from_end = F.row_number().over(outermost_first)
+        from_end = F.col("from_end")
         rank = F.when(is_negative, from_end).otherwise(size - from_end + 1)
-        every_term = F.explode(F.sequence(F.lit(0), F.lit(self.vectorizer.size - 1)))
-        absent = samples.select(sample_id, size, every_term.alias("term_index"))
-        present = located.select(*test, "value", "below", "at_most")
-        ranked = stack([present, absent]).repartition(*test).withColumn("rank", rank)
-        per_term = ranked.groupBy(*test).agg(
-            F.max(drift.gap_to_reference(F.col("rank") - 1, F.col("rank"), size)).alias("gap"),
-            F.count_if(is_negative).alias("n_below_zero"),
-            F.count_if(~is_negative).alias("n_above_zero"),
+        ranked = rows.withColumn("from_end", F.row_number().over(outermost_first))
+        return ranked.groupBy(*test).agg(
+            F.max(drift.gap_to_reference(rank - 1, rank, size)).alias("gap"),
+            F.count_if(is_negative).alias("n_negative"),
+            F.count_if(~is_negative).alias("n_positive"),
         )
 
-        zero_in_reference = self._zeros.select(
-            "term_index",
-            F.try_divide("n_negative", F.lit(self.n_texts)).alias("below"),
-            F.try_divide(F.col("n_negative") + F.col("n"), F.lit(self.n_texts)).alias("at_most"),
-        )
-        at_zero = drift.gap_to_reference(F.col("n_below_zero"), size - F.col("n_above_zero"), size)
-        with_zero = lookup(per_term, zero_in_reference, ["term_index"], spread_by=[sample_id])
-        distances = with_zero.select(sample_id, size, F.greatest("gap", at_zero).alias("score"))
-        return distances.withColumn("p_value", ks_p_value("score", F.lit(self.n_texts), size))
+
+def _comparable_weight() -> Column:
+    return F.rint(F.col("weight") * WEIGHT_SCALE).cast("int").alias("value")
+
+
+def _zero_weights(spark: SparkSession, n_terms: int) -> DataFrame:
+    terms = spark.range(n_terms, numPartitions=1)
+    return terms.select(F.col("id").cast("int").alias("term_index"), F.lit(0).alias("value"))

@@ -1,17 +1,20 @@
 """TF-IDF over words and runs of words: fitting a vocabulary, and weighing texts with it."""
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.ml.linalg import Vectors
+from pyspark import Broadcast
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from textmon.errors import ModelError
 from textmon.functions.statistics import ratio
+from textmon.functions.term_batches import TermMatrix, count_all_terms, count_known_terms
 from textmon.functions.text import ngrams, word_tokens
 from textmon.operators.lookups import lookup
 from textmon.operators.ordering import number_rows
@@ -31,26 +34,14 @@ class TfidfSettings:
     max_doc_share: float = 0.95
 
 
-def text_terms(text: str, ngram_range: tuple[int, int]) -> Column:
-    """Every occurrence of a term in the column ``text``; none for a null text."""
-    return ngrams(word_tokens(F.coalesce(text, F.lit(""))), *ngram_range)
+def batch_term_counts(documents: DataFrame, text: str, ngram_range: tuple[int, int]) -> DataFrame:
+    """``term``, ``doc_freq`` and ``corpus_freq`` per batch of documents, yet to be added up."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (count_all_terms(batch.column(0), ngram_range) for batch in batches)
 
-def term_frequencies(documents: DataFrame, text: str, ngram_range: tuple[int, int]) -> DataFrame:
-    """Every ``term`` with the documents that hold it and its occurrences in all of them.
-
-    A document emits its occurrences followed by its distinct terms, so both counts come from one
-    aggregation that is combined before the shuffle.
-    """
-    terms = documents.select(text_terms(text, ngram_range).alias("terms"))
-    emitted = terms.select(
-        F.size("terms").alias("n_occurrences"),
-        F.posexplode(F.concat("terms", F.array_distinct("terms"))).alias("place", "term"),
-    )
-    is_occurrence = F.col("place") < F.col("n_occurrences")
-    return emitted.groupBy("term").agg(
-        F.count_if(~is_occurrence).alias("doc_freq"), F.count_if(is_occurrence).alias("corpus_freq")
-    )
+    schema = "term string, doc_freq bigint, corpus_freq bigint"
+    return documents.select(text).mapInArrow(count, schema)
 
 
 def fit_vectorizer(
@@ -63,7 +54,9 @@ def fit_vectorizer(
     n_documents = documents.count()
     doc_freq = F.col("doc_freq")
     kept = (
-        term_frequencies(documents, text, settings.ngram_range)
+        batch_term_counts(documents, text, settings.ngram_range)
+        .groupBy("term")
+        .agg(F.sum("doc_freq").alias("doc_freq"), F.sum("corpus_freq").alias("corpus_freq"))
         .where(doc_freq.between(settings.min_docs, settings.max_doc_share * n_documents))
         .orderBy(F.desc("corpus_freq"), "term")
         .limit(settings.max_terms)
@@ -105,31 +98,45 @@ class Vectorizer:
         """Add ``features``, a sparse ML vector; it is all zero for a text without known terms."""
         if self._in_memory is None:
             raise ModelError(f"feature vectors can have at most {MAX_BROADCAST_TERMS} terms")
-        return self._counts_and_features(documents, text).drop("_counts")
+        # Spark ML cannot fit on vectors of size 0.
+        size = max(self.size, 1)
+
+        def vector(matrix: TermMatrix, weights: np.ndarray, _: pa.Table) -> pa.Array:
+            sparse = np.zeros(matrix.n_texts, np.int8)
+            sizes = np.full(matrix.n_texts, size, np.int32)
+            parts = [sparse, sizes, matrix.lists(matrix.term_index), matrix.lists(weights)]
+            return pa.StructArray.from_arrays(parts, VectorUDT.sqlType().names)
+
+        return documents.withColumn("features", self._per_text(text, vector, VectorUDT()))
 
     def weights(self, documents: DataFrame, text: str) -> DataFrame:
         """One row per document and known term: ``term_index``, ``occurrences`` and ``weight``.
 
         The columns other than ``text`` are kept, and together must identify the document.
         """
-        ids = documents.drop(text).columns
+        ids = [name for name in documents.columns if name != text]
         if self._in_memory is None:
             return self._weights_by_join(documents, text, ids)
-        counts, features = F.unwrap_udt("_counts"), F.unwrap_udt("features")
-        entries = F.arrays_zip(
-            counts["indices"].alias("term_index"),
-            counts["values"].cast("array<bigint>").alias("occurrences"),
-            features["values"].alias("weight"),
-        )
-        return self._counts_and_features(documents, text).select(*ids, F.inline(entries))
+
+        def entries(matrix: TermMatrix, weights: np.ndarray, _: pa.Table) -> pa.Array:
+            parts = [matrix.term_index, matrix.occurrences, weights]
+            names = ["term_index", "occurrences", "weight"]
+            return matrix.lists(pa.StructArray.from_arrays(parts, names))
+
+        schema = "array<struct<term_index: int, occurrences: bigint, weight: double>>"
+        weighed = documents.select(*ids, self._per_text(text, entries, schema).alias("entries"))
+        # With a plain inline, Spark would weigh every text twice: once to filter out empty lists.
+        return weighed.select(*ids, F.inline_outer("entries")).where("term_index is not null")
 
     def dot(self, documents: DataFrame, text: str, factor: str, result: str) -> DataFrame:
         """Add ``result``: the sum of the weights, each times its term's value in ``factor``."""
         if self._in_memory is None:
             return self._dot_by_join(documents, text, factor, result)
-        scaled = self._scaled(self.vectors(documents, text), "features", factor, "_products")
-        total = F.aggregate(F.unwrap_udt("_products")["values"], F.lit(0.0), lambda a, b: a + b)
-        return scaled.select(*documents.columns, total.alias(result))
+
+        def product(matrix: TermMatrix, weights: np.ndarray, terms: pa.Table) -> pa.Array:
+            return pa.array(matrix.sums(weights * terms[factor].to_numpy()[matrix.term_index]))
+
+        return documents.withColumn(result, self._per_text(text, product, "double"))
 
     def with_term(self, rows: DataFrame, column: str = "term") -> DataFrame:
         """Add a column of the vocabulary to rows that have a ``term_index``."""
@@ -138,35 +145,39 @@ class Vectorizer:
             return lookup(rows, table, ["term_index"], spread_by=rows.columns)
         return rows.join(F.broadcast(table), "term_index")
 
+    def values(self, column: str) -> np.ndarray:
+        """A column of the vocabulary, with one value per element of ``vectors``."""
+        return self._in_memory[column].to_numpy() if self.size else np.zeros(1)
+
+    def with_values(self, column: str, values: np.ndarray) -> "Vectorizer":
+        """This vocabulary with one more column, from one value per element of ``vectors``."""
+        table = self._in_memory.append_column(column, pa.array(values[: self.size]))
+        return Vectorizer(self._source.sparkSession.createDataFrame(table), self.ngram_range)
+
     @cached_property
-    def _counter(self) -> CountVectorizerModel:
-        # from_vocabulary makes one call to the JVM per term; this passes them all at once. A term
-        # with a line break can match no text, so it does not matter which one it has.
-        terms = self._in_memory["term"].to_pylist()
-        lines = "\n".join(term.replace("\n", "\r") for term in terms)
-        jvm = self._source.sparkSession.sparkContext._jvm
-        vocabulary = jvm.java.util.regex.Pattern.compile("\n").split(lines, -1)
-        counter = CountVectorizerModel(
-            jvm.org.apache.spark.ml.feature.CountVectorizerModel(vocabulary)
-        )
-        return counter.setInputCol("_terms").setOutputCol("_counts")
-
-    def _counts_and_features(self, documents: DataFrame, text: str) -> DataFrame:
-        terms = documents.withColumn("_terms", text_terms(text, self.ngram_range))
-        counts = self._counter.transform(terms).withMetadata("_counts", {})
-        products = self._scaled(counts, "_counts", "idf", "_raw")
-        features = Normalizer(inputCol="_raw", outputCol="features").transform(products)
-        return features.drop("_terms", "_raw")
-
-    def _scaled(self, rows: DataFrame, vector: str, factor: str, result: str) -> DataFrame:
-        # The counter of an empty vocabulary has one term, the empty string, which never occurs.
-        factors = Vectors.dense(self._in_memory[factor].to_numpy() if self.size else [0.0])
-        product = ElementwiseProduct(scalingVec=factors, inputCol=vector, outputCol=result)
-        return product.transform(rows)
+    def _broadcast(self) -> Broadcast:
+        return self._source.sparkSession.sparkContext.broadcast(self._in_memory)
+
+    def _per_text(
+        self,
+        text: str,
+        finish: Callable[[TermMatrix, np.ndarray, pa.Table], pa.Array],
+        result_type: DataType | str,
+    ) -> Column:
+        """Weigh each batch of texts, and let ``finish`` turn that into one value per text."""
+        shared, ngram_range = self._broadcast, self.ngram_range
+
+        @F.arrow_udf(result_type)
+        def weigh(texts: pa.Array) -> pa.Array:
+            terms = shared.value
+            matrix = count_known_terms(texts, terms["term"].combine_chunks(), ngram_range)
+            return finish(matrix, matrix.unit_weights(terms["idf"].to_numpy()), terms)
+
+        return weigh(text)
 
     def _weights_by_join(self, documents: DataFrame, text: str, ids: list[str]) -> DataFrame:
-        found = documents.select(*ids, F.explode(text_terms(text, self.ngram_range)).alias("term"))
-        known = lookup(found, self.terms, ["term"], spread_by=ids)
+        term = F.explode(ngrams(word_tokens(text), *self.ngram_range)).alias("term")
+        known = lookup(documents.select(*ids, term), self.terms, ["term"], spread_by=ids)
         counts = known.groupBy(*ids, "term_index", "idf").agg(F.count("*").alias("occurrences"))
         product = F.col("occurrences") * F.col("idf")
         length = F.sqrt(F.sum(product * product).over(Window.partitionBy(*ids)))

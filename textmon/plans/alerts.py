@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmon.functions.events import LOW_CONFIDENCE_MESSAGE, MONITORING_ALERT
+from textmon.functions.events import LOW_CONFIDENCE_MESSAGE, MONITORING_ALERT, json_line
 from textmon.operators import alert_rules
 from textmon.operators.alert_rules import AlertRule
 from textmon.operators.logs import Selector
@@ -62,8 +62,8 @@ def model_update_alert_states(
     logs = container_logs(spark, data_dir)
     counts = alert_rules.minute_counts(alert_rules.rule_entries(logs, rules).distinct(), ["rule"])
     evaluations = checkpoint(alert_rules.evaluate_rules(counts, rules, ["rule"]))
-    notification = F.to_json(F.struct("rule", "severity", "started_at"), {"timeZone": "UTC"})
-    write_lines(alert_rules.episodes(evaluations, ["rule"]), notification, f"{folder}/notifications")
+    starts = alert_rules.episodes(evaluations, ["rule"])
+    write_lines(starts, json_line("rule", "severity", "started_at"), f"{folder}/notifications")
 
     states = alert_rules.with_quiet_minutes(evaluations, rules, covered_minutes(logs))
     return states.select("rule", "evaluated_at", F.col("n_entries").alias("n_lines"), "state")

@@ -7,22 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmon.errors import DataCheckError
-from textmon.functions.text import (
-    Cleaning,
-    clean_text,
-    draft_clean_text,
-    ngrams,
-    space_tokens,
-    word_tokens,
-)
+from textmon.functions.text import Cleaning, clean_text, draft_clean_text, space_tokens
 from textmon.operators import corpora, profiling, sketches
 from textmon.operators.corpora import CORPORA, MESSAGES, REVIEWS, SPLITS, Corpus
 from textmon.operators.frames import constants, stack
 from textmon.operators.sampling import SEED
-from textmon.plans.inputs import cleaned_corpus
+from textmon.operators.tfidf import WORDS_AND_PAIRS, batch_term_counts
+from textmon.plans.inputs import cleaned_corpus, train_review_words
 from textmon.sources.files import write_parquet
 from textmon.sources.storage import Location
-from textmon.sources.tables import check_stored_schema, read_table, read_text_table, table_path
+from textmon.sources.tables import check_stored_schema, read_corpus, read_table, table_path
 from textmon.sources.workspace import checkpoint, output_folder
 
 PER_SPLIT = ("corpus", "split")
@@ -142,7 +136,7 @@ def clean_text_options(spark: SparkSession, data_dir: str) -> DataFrame:
         clean_text("text", replace(Cleaning(), **{step: False})).alias(name)
         for name, step in left_out.items()
     ]
-    messages = read_text_table(spark, data_dir, "messages")
+    messages = read_corpus(spark, data_dir, "messages")
     return messages.select("message_id", *variants, draft_clean_text("text").alias("draft"))
 
 
@@ -160,16 +154,19 @@ def length_quantiles_approx(
 
 def vocabulary_size_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the unpruned vocabularies of the train splits, to size the feature jobs."""
-    reviews, messages = (cleaned_corpus(spark, data_dir, corpus, "train") for corpus in CORPORA)
-    review_terms = reviews.select(F.explode(ngrams(word_tokens("clean_text"), 1, 2)).alias("term"))
-    message_terms = messages.select(F.explode(space_tokens("clean_text")).alias("term"))
+    review_terms = batch_term_counts(train_review_words(spark, data_dir), "text", WORDS_AND_PAIRS)
     review_kind = F.when(F.col("term").contains(" "), "review_pairs").otherwise("review_tokens")
-    terms = [
-        review_terms.withColumn("kind", review_kind),
-        message_terms.withColumn("kind", F.lit("message_tokens")),
-        constants(spark, "kind", ["review_tokens", "review_pairs", "message_tokens"]),
-    ]
-    return sketches.approximate_distinct(stack(terms), ["kind"], "term")
+    message_terms = cleaned_corpus(spark, data_dir, MESSAGES, "train").select(
+        F.lit("message_tokens").alias("kind"),
+        F.explode(space_tokens("clean_text")).alias("term"),
+        F.lit(1).alias("corpus_freq"),
+    )
+    kinds = constants(spark, "kind", ["review_tokens", "review_pairs", "message_tokens"])
+    terms = stack([review_terms.withColumn("kind", review_kind), message_terms, kinds])
+    return terms.groupBy("kind").agg(
+        F.coalesce(F.sum("corpus_freq"), F.lit(0)).alias("n_occurrences"),
+        sketches.approximate_distinct("term").alias("n_distinct"),
+    )
 
 
 def frequent_tokens_approx(

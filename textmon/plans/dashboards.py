@@ -15,18 +15,10 @@ from textmon.functions.events import SENTIMENT_SERVICE, SPAM_SERVICE
 from textmon.functions.expressions import band, mapped
 from textmon.operators import series
 from textmon.operators.drift import DRIFT_DETECTED, NO_DRIFT
-from textmon.operators.logs import (
-    Selector,
-    app_name,
-    call_status,
-    classify_entries,
-    select_entries,
-    tidy_logs,
-)
+from textmon.operators.logs import Selector, app_name, call_status, classify_entries, select_entries
 from textmon.operators.ordering import number_rows
 from textmon.operators.requests import PREDICT_ENDPOINT
 from textmon.plans.inputs import container_logs, production_model
-from textmon.sources.tables import read_text_table
 
 TASKS = ("sentiment", "spam")
 
@@ -151,23 +143,22 @@ def low_confidence_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_status_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the tiles: per container, the last value of each count up to now, and its colour."""
     logs = container_logs(spark, data_dir)
-    now = F.timestamp_seconds(F.lit(series.covered_minutes(logs).stop))
+    now = F.timestamp_seconds(F.lit(next(reversed(series.covered_minutes(logs)), 0)))
     selectors = [(name, one) for name, tile in TILES.items() for one in tile.selectors]
     by = ["tile", "container"]
     entries = _once(classify_entries(logs, selectors, "tile"), by)
 
     minutes = mapped("tile", {name: tile.minutes for name, tile in TILES.items()})
-    windows = series.sliding(series.step_totals(entries, by, {"n": F.lit(1)}), by, minutes)
-    counts = windows.agg(F.sum("n").alias("n_entries")).where(F.col("window_end") <= now)
-    colours = {name: band(F.col("n_entries"), "green", tile.colours) for name, tile in TILES.items()}
-    return series.last_values(counts, by, "n_entries").withColumn("colour", mapped("tile", colours))
+    counts = series.last_counts(series.step_totals(entries, by, {"n": F.lit(1)}), by, minutes, now)
+    colours = {name: band(counts.n_entries, "green", tile.colours) for name, tile in TILES.items()}
+    return counts.withColumn("colour", mapped("tile", colours))
 
 
 def logged_text_rescore(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
     """Score the texts in the service logs again, to see how many answers a model would change."""
-    logs = tidy_logs(read_text_table(spark, data_dir, "container_logs"))
+    logs = container_logs(spark, data_dir)
     selector = Selector(contains={"container": SENTIMENT_SERVICE, "line": LOGGED_TEXT_START})
     lines = select_entries(logs, selector).select("entry_id", "container", "line").distinct()
     message = F.substr("line", F.instr("line", LOGGED_TEXT_START) + len(LOGGED_TEXT_START))

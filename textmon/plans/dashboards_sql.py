@@ -4,7 +4,7 @@
 def _field(name: str, sql_type: str, *json_types: str) -> str:
     return (
         f"CASE WHEN json_type(document, '$.{name}') IN {list(json_types)} "
-        f"THEN TRY_CAST(document ->> '$.{name}' AS {sql_type}) END"
+        f"THEN TRY_CAST(document ->> '$.{name}' AS {sql_type}) END AS {name}"
     )
 
 
@@ -12,9 +12,9 @@ _STRINGS = ("service", "event", "status", "level", "metric", "detector", "detect
 _NUMBERS = ("p_value", "threshold", "probability", "avg_confidence")
 _FIELDS = ",\n           ".join(
     [
-        *[f"{_field(name, 'VARCHAR', 'VARCHAR')} AS {name}" for name in _STRINGS],
-        *[f"{_field(name, 'DOUBLE', 'DOUBLE', 'BIGINT', 'UBIGINT')} AS {name}" for name in _NUMBERS],
-        f"{_field('sample_size', 'BIGINT', 'BIGINT', 'UBIGINT')} AS sample_size",
+        *[_field(name, "VARCHAR", "VARCHAR") for name in _STRINGS],
+        *[_field(name, "DOUBLE", "DOUBLE", "BIGINT", "UBIGINT") for name in _NUMBERS],
+        _field("sample_size", "BIGINT", "BIGINT", "UBIGINT"),
     ]
 )
 

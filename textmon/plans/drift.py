@@ -1,19 +1,21 @@
 """Input drift: have the texts or features that reach a model moved away from its reference?"""
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import Literal
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmon.functions.events import SENTIMENT_SERVICE, drift_report_event
+from textmon.functions.events import SENTIMENT_SERVICE, drift_report_event, json_line
 from textmon.operators import drift
-from textmon.operators.corpora import REVIEWS
 from textmon.operators.frames import stack
 from textmon.operators.requests import replica_window, request_texts, text_records
 from textmon.operators.text_drift import TextDriftSettings, term_ks_tests
-from textmon.plans.inputs import cleaned_corpus, production_vectorizer
+from textmon.operators.windows import ITEM, has_role
+from textmon.plans.inputs import production_vectorizer, train_review_words
 from textmon.plans.references import load_references, monitoring_initialize, text_reference
 from textmon.sources.files import write_lines
 from textmon.sources.storage import latest_manifest
-from textmon.sources.tables import read_table, read_text_table
+from textmon.sources.tables import read_table
 from textmon.sources.workspace import checkpoint, output_folder
 
 FEATURE = ("detector_id", "feature_index")
@@ -41,12 +43,18 @@ def tabular_drift_report(
     data_dir: str,
     out_dir: str | None = None,
     significance: float = drift.SIGNIFICANCE,
+    detector_type: Literal["tabular", "ks", "chi2"] = "tabular",
 ) -> DataFrame:
-    """Give each detector one verdict over all its features, and write the reports as JSON."""
+    """Give each detector one verdict over all its features, and write the reports as JSON.
+
+    The types ``ks`` and ``chi2`` look only at the numeric or only at the categorical features.
+    """
     folder = output_folder(spark, out_dir, "tabular-drift")
+    kinds = {"ks": (feature_ks_drift, "distance"), "chi2": (feature_chi2_drift, "statistic")}
+    chosen = kinds.values() if detector_type == "tabular" else [kinds[detector_type]]
     tests = stack(
         test(spark, data_dir).select("detector_id", "p_value", F.col(score).alias("score"))
-        for test, score in ((feature_ks_drift, "distance"), (feature_chi2_drift, "statistic"))
+        for test, score in chosen
     )
     detectors = read_table(spark, data_dir, "feature_samples").groupBy("detector_id")
     sizes = detectors.agg(F.count_if(F.col("side") == "current").alias("sample_size"))
@@ -59,23 +67,7 @@ def tabular_drift_report(
         .withColumn("status", status.otherwise(drift.ERROR))
         .select("detector_id", "status", "sample_size", *counts, *drift.SUMMARY_FIGURES)
     )
-
-    document = F.struct(
-        "detector_id",
-        "status",
-        (F.col("status") == drift.DRIFT_DETECTED).alias("drift_detected"),
-        "p_value",
-        F.lit(significance).alias("threshold"),
-        "drift_score",
-        "sample_size",
-        F.current_timestamp().alias("timestamp"),
-        F.struct(*counts).alias("feature_drifts"),
-        F.struct(F.lit("tabular").alias("detector_type"), "p_min", "p_median", "p_std").alias(
-            "details"
-        ),
-    )
-    line = F.to_json(document, {"ignoreNullFields": "false", "timeZone": "UTC"})
-    write_lines(reports, line, f"{folder}/reports")
+    write_lines(reports, _report_document(significance, detector_type), f"{folder}/reports")
     return reports
 
 
@@ -91,14 +83,14 @@ def term_ks_drift(
 ) -> DataFrame:
     """Find the terms whose weights differ between all live requests and the train reviews."""
     vectorizer = production_vectorizer(spark, data_dir)
-    train = cleaned_corpus(spark, data_dir, REVIEWS, "train").select("review_id", "clean_text")
+    train = train_review_words(spark, data_dir)
     live = checkpoint(_sentiment_texts(spark, data_dir))
     tests = term_ks_tests(
-        vectorizer.weights(train, "clean_text"),
+        vectorizer.weights(train, "text"),
         vectorizer.weights(live, "text"),
         train.count(),
         live.count(),
-        vectorizer.terms,
+        vectorizer.size,
     )
     drifted = F.col("p_value") < F.try_divide(F.lit(significance), F.lit(vectorizer.size))
     return vectorizer.with_term(tests).select(
@@ -117,13 +109,11 @@ def text_drift_check(
     folder = output_folder(spark, out_dir, "text-drift")
     reference = text_reference(spark, data_dir, reference_dir)
     window = replica_window(settings.window_size)
-    records = text_records(read_text_table(spark, data_dir, "api_requests"), SENTIMENT_SERVICE)
-    essentials = checkpoint(window.essentials(records.distinct()))
-
-    buffers = window.latest_items(essentials)
-    texts = buffers.select("replica_id", "window_size", "request_id", "text")
-    samples, located = window.latest_sizes(essentials), reference.locate(texts, "text")
-    reports = checkpoint(reference.reports(samples, located, "replica_id", settings))
+    calls = read_table(spark, data_dir, "api_requests").distinct()
+    essentials = checkpoint(window.essentials(text_records(calls, SENTIMENT_SERVICE)))
+    replicas, buffers = window.latest_sizes(essentials), window.latest_items(essentials)
+    texts = essentials.where(has_role(ITEM))
+    reports = checkpoint(reference.reports(replicas, buffers, texts, "replica_id", settings))
     write_lines(reports, drift_report_event(settings.significance), f"{folder}/events")
     return reports
 
@@ -144,10 +134,26 @@ def sampled_reference_drift_check(
     return text_drift_check(spark, data_dir, folder, settings, reference_dir)
 
 
+def _report_document(significance: float, detector_type: str) -> Column:
+    details = F.struct(F.lit(detector_type).alias("detector_type"), "p_min", "p_median", "p_std")
+    return json_line(
+        "detector_id",
+        "status",
+        (F.col("status") == drift.DRIFT_DETECTED).alias("drift_detected"),
+        "p_value",
+        F.lit(significance).alias("threshold"),
+        "drift_score",
+        "sample_size",
+        F.current_timestamp().alias("timestamp"),
+        F.struct("n_features", "n_drifted").alias("feature_drifts"),
+        details.alias("details"),
+    )
+
+
 def _numeric_values(spark: SparkSession, data_dir: str) -> DataFrame:
     samples = read_table(spark, data_dir, "feature_samples")
     return drift.numeric_observations(samples, ["detector_id"], "numeric_features")
 
 
 def _sentiment_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return request_texts(read_text_table(spark, data_dir, "api_requests"), SENTIMENT_SERVICE)
+    return request_texts(read_table(spark, data_dir, "api_requests"), SENTIMENT_SERVICE)

@@ -31,12 +31,14 @@ def majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confusion_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every model its full confusion matrix, empty cells included."""
-    return metrics.confusion_rows(metrics.confusion(_scored_examples(spark, data_dir), MODEL), MODEL)
+    cells = metrics.confusion(_scored_examples(spark, data_dir), MODEL)
+    return metrics.confusion_rows(cells, MODEL)
 
 
 def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report precision, recall, F1 and support per class and on average, for every model."""
-    return metrics.class_rows(metrics.confusion(_scored_examples(spark, data_dir), MODEL), MODEL)
+    cells = metrics.confusion(_scored_examples(spark, data_dir), MODEL)
+    return metrics.class_rows(cells, MODEL)
 
 
 def threshold_sweep(
@@ -61,7 +63,8 @@ def quality_gate(
     folder = output_folder(spark, out_dir, "quality-gate")
     inputs = checkpoint(_test_inputs(spark, data_dir))
     sizes = [F.count_if(F.col("task") == corpus.task).alias(corpus.task) for corpus in CORPORA]
-    n_inputs = F.coalesce(mapped("task", inputs.agg(*sizes).first().asDict()), F.lit(0)).cast("long")
+    inputs_per_task = inputs.agg(*sizes).first().asDict()
+    n_inputs = F.coalesce(mapped("task", inputs_per_task), F.lit(0)).cast("long")
 
     matched = _latest_scores(spark, data_dir).join(inputs, EXAMPLE, "left")
     counts = matched.groupBy(*MODEL).agg(

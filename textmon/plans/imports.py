@@ -11,13 +11,20 @@ from textmon.operators.corpora import LABELS_PER_MESSAGE, MESSAGES, SPLITS
 from textmon.operators.sampling import SEED, stratified_split
 from textmon.sources.files import write_parquet, write_splits
 from textmon.sources.storage import Location
-from textmon.sources.tables import read_table
+from textmon.sources.tables import read_table, table_path
+from textmon.sources.text_files import read_file_lines
 from textmon.sources.upserts import UpsertTable
 from textmon.sources.workspace import checkpoint, output_folder
 
 log = logging.getLogger(__name__)
 
 
+def land_text_files(spark: SparkSession, data_dir: str, landing_dir: str) -> DataFrame:
+    """Create the table ``file_lines`` from the files in ``landing_dir/<folder>``."""
+    read_file_lines(spark, landing_dir).write.parquet(table_path(data_dir, "file_lines"))
+    return read_table(spark, data_dir, "file_lines")
+
+
 def spam_dump_ingest(
     spark: SparkSession,
     data_dir: str,

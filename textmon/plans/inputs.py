@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from textmon.errors import ModelError
 from textmon.functions.text import Cleaning
 from textmon.models.sentiment import INTERCEPT, SentimentModel
-from textmon.operators.corpora import CORPORA, Corpus, prepare, usable_rows
+from textmon.operators.corpora import CORPORA, REVIEWS, Corpus, prepare, usable_rows
 from textmon.operators.frames import stack
 from textmon.operators.logs import tidy_logs
 from textmon.operators.tfidf import Vectorizer
 from textmon.sources.storage import Location
-from textmon.sources.tables import read_table, read_text_table, table_path
+from textmon.sources.tables import read_corpus, read_table, table_path
 
 
 def cleaned_corpus(
@@ -21,12 +21,18 @@ def cleaned_corpus(
     split: str | None = None,
     cleaning: Cleaning = Cleaning(),
 ) -> DataFrame:
-    """Id, ``split``, class ``label`` and ``clean_text`` of the usable rows of one split, or both."""
-    rows = read_text_table(spark, data_dir, corpus.table)
+    """Id, ``split``, class ``label`` and ``clean_text`` of the usable rows of a split or both."""
+    rows = read_corpus(spark, data_dir, corpus.table)
     chosen = rows.where(F.col("split") == split) if split else rows
     return prepare(chosen, corpus, cleaning).select(corpus.row_id, "split", "label", "clean_text")
 
 
+def train_review_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``review_id`` and ``text`` of the train reviews, cleaned as far as their words need it."""
+    train = cleaned_corpus(spark, data_dir, REVIEWS, "train", Cleaning().for_words())
+    return train.select("review_id", F.col("clean_text").alias("text"))
+
+
 def labelled_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """``task``, ``example_id``, ``split`` and class ``label`` of both corpora's usable rows."""
     return stack(

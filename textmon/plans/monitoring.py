@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmon.functions.events import SENTIMENT_SERVICE, alert_event, statistics_event
+from textmon.functions.events import ALERT_FIELDS, SENTIMENT_SERVICE, alert_event, statistics_event
 from textmon.operators import drift, monitors
 from textmon.operators.frames import stack
 from textmon.operators.monitors import MONITOR, STATISTICS, MonitorSettings, OutputReference
@@ -123,7 +123,8 @@ def hourly_output_drift(
         F.sum("n").alias("sample_size"), (F.sum("n_positive") / F.sum("n")).alias("positive_ratio")
     )
     distances = monitors.period_distances(reference.locate(values, "hour_start"), ["hour_start"])
-    return reference.with_drift_status(hours.join(distances, "hour_start", "left"), settings).select(
+    samples = hours.join(distances, "hour_start", "left")
+    return reference.with_drift_status(samples, settings).select(
         "hour_start", "sample_size", "positive_ratio", "status", "distance", "p_value"
     )
 
@@ -131,27 +132,40 @@ def hourly_output_drift(
 def monitor_status_report(
     spark: SparkSession,
     data_dir: str,
+    out_dir: str | None = None,
     settings: MonitorSettings = MonitorSettings(),
     reference_dir: str | None = None,
 ) -> DataFrame:
-    """Put all that is known of a monitor in one row: statistics, both checks and latest alerts."""
+    """Put all that is known of a monitor in one row: statistics, both checks and latest alerts.
+
+    Its ``prediction_stats`` events also carry the drift flag and the alerts themselves.
+    """
+    folder = output_folder(spark, out_dir, "monitor-status")
     reference = output_reference(spark, data_dir, reference_dir)
     essentials = checkpoint(settings.window.essentials(_records(spark, data_dir)))
     statistics = monitors.window_statistics(essentials, MONITOR, settings)
-    shown = recent_alerts(spark, data_dir, settings, ALERTS_IN_STATISTICS).groupBy(*MONITOR)
-    alerts = shown.agg(F.count("*").alias("n_recent_alerts"), F.max("ts").alias("last_alert_at"))
-    return (
+    shown = recent_alerts(spark, data_dir, settings, ALERTS_IN_STATISTICS)
+    alert = F.struct(F.col("ts").alias("timestamp"), "record_id", *ALERT_FIELDS)
+    by_monitor = monitors.confidence_alerts(shown, settings).groupBy(*MONITOR)
+    alerts = by_monitor.agg(F.sort_array(F.collect_list(alert)).alias("alerts"))
+    extras = {
+        "prediction_drift_detected": F.col("status") == drift.DRIFT_DETECTED,
+        "alerts": F.coalesce("alerts", F.array()),
+    }
+    report = checkpoint(
         reference.with_ratio_level(statistics, settings)
         .join(_drift_statuses(essentials, reference, settings), list(MONITOR))
         .join(alerts, list(MONITOR), "left")
-        .select(
-            *MONITOR,
-            *STATISTICS,
-            F.col("level").alias("ratio_level"),
-            (F.col("status") == drift.DRIFT_DETECTED).alias("prediction_drift_detected"),
-            F.coalesce("n_recent_alerts", F.lit(0)).alias("n_recent_alerts"),
-            "last_alert_at",
-        )
+        .withColumns(extras)
+    )
+    write_lines(report, statistics_event(**{x: F.col(x) for x in extras}), f"{folder}/events")
+    return report.select(
+        *MONITOR,
+        *STATISTICS,
+        F.col("level").alias("ratio_level"),
+        "prediction_drift_detected",
+        F.size("alerts").alias("n_recent_alerts"),
+        F.array_max("alerts.timestamp").alias("last_alert_at"),
     )
 
 

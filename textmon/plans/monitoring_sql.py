@@ -26,7 +26,8 @@ alerts AS (FROM feed WHERE ordinal % 100 = 0 AND confidence < 0.6)"""
 
 _STATISTICS = """count(p.label) AS n_predictions,
        count(*) FILTER (p.label = 1) AS n_positive, count(*) FILTER (p.label = 0) AS n_negative,
-       coalesce(avg(p.label), 0) AS positive_ratio, coalesce(avg(p.confidence), 0) AS avg_confidence,
+       coalesce(avg(p.label), 0) AS positive_ratio,
+       coalesce(avg(p.confidence), 0) AS avg_confidence,
        coalesce(stddev_pop(p.confidence), 0) AS confidence_std,
        count(*) FILTER (p.confidence < 0.6) AS n_low_confidence"""
 

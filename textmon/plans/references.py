@@ -13,7 +13,7 @@ from textmon.operators.monitors import OutputReference
 from textmon.operators.sampling import SEED, sample_rows
 from textmon.operators.text_drift import TextDriftSettings, TextReference
 from textmon.operators.tfidf import Vectorizer
-from textmon.plans.inputs import cleaned_corpus, production_model, production_vectorizer
+from textmon.plans.inputs import production_model, production_vectorizer, train_review_words
 from textmon.sources.bundles import Bundle, load_bundle, save_bundle
 from textmon.sources.tables import read_table
 from textmon.sources.workspace import checkpoint, output_folder
@@ -81,12 +81,13 @@ def text_reference(
 ) -> TextReference:
     """The sample saved in ``reference_dir``; without one, all cleaned train reviews."""
     if reference_dir is None:
-        train = cleaned_corpus(spark, data_dir, REVIEWS, "train").select("review_id", "clean_text")
-        return TextReference.from_texts(production_vectorizer(spark, data_dir), train, "clean_text")
+        vectorizer = production_vectorizer(spark, data_dir)
+        return TextReference.from_texts(vectorizer, train_review_words(spark, data_dir))
     saved = load_references(spark, reference_dir)
     if saved is None:
-        nothing = spark.range(0).select("id", F.lit("").alias("term"), F.lit(0.0).alias("idf"))
-        return TextReference.from_texts(Vectorizer(nothing.drop("id")), nothing, "term")
+        no_terms = spark.createDataFrame([], "term string, idf double")
+        no_texts = spark.createDataFrame([], "review_id bigint, text string")
+        return TextReference.from_texts(Vectorizer(no_terms), no_texts)
     vectorizer = Vectorizer(saved.tables["vocabulary"], saved.settings["ngram_range"])
     n_texts = saved.tables["reviews"].where("reference_kind = 'features'").count()
     return TextReference(vectorizer, saved.tables["term_weights"], n_texts)
@@ -101,5 +102,5 @@ def output_reference(
         return OutputReference(scores.where("task = 'sentiment' and model_name = 'production'"))
     saved = load_references(spark, reference_dir)
     if saved is None:
-        return OutputReference(spark.range(0).select(F.lit(0.0).alias("probability")))
+        return OutputReference(spark.createDataFrame([], "probability double"))
     return OutputReference(saved.tables["reviews"])

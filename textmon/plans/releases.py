@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmon.functions.clock import parse_offset_time, utc_text
+from textmon.functions.clock import from_epoch_millis, parse_offset_time, utc_text
 from textmon.functions.events import event_line
 from textmon.operators import runs
 from textmon.operators.frames import stack
@@ -34,7 +34,7 @@ def stale_deployments(spark: SparkSession, data_dir: str, reach: int = runs.REAC
     return plan.where(F.col("action") == runs.UPDATED).select(
         "deployment_id",
         "target_run_id",
-        utc_text(F.timestamp_millis("target_start_ms")).alias("target_started"),
+        utc_text(from_epoch_millis("target_start_ms")).alias("target_started"),
         reason.alias("reason"),
         downloaded.alias("downloaded"),
     )

@@ -22,7 +22,8 @@ actions AS (
                 WHEN d.run_start_ms = r.start_ms THEN 'up_to_date' ELSE 'updated' END AS action
     FROM deployments d LEFT JOIN (FROM releases WHERE in_reach) r
       ON r.experiment_id = d.experiment_id
-     AND r.stage = CASE service WHEN 'sentiment-api' THEN 'eval' WHEN 'spam-api' THEN 'spam_eval' END
+     AND r.stage = CASE service WHEN 'sentiment-api' THEN 'eval'
+                                WHEN 'spam-api' THEN 'spam_eval' END
 )"""
 
 _EPOCHS = """epochs AS (
@@ -47,10 +48,12 @@ STALE_DEPLOYMENTS = rf"""
 WITH {_ACTIONS},
 stale AS (
     SELECT *, CASE WHEN regexp_matches(downloaded_at, '^[0-9-]+T[0-9:.]+(Z|[+-]\d\d:\d\d)$')
-                   THEN make_timestamp(epoch_us(TRY_CAST(downloaded_at AS TIMESTAMPTZ))) END AS fetched
+                   THEN make_timestamp(epoch_us(TRY_CAST(downloaded_at AS TIMESTAMPTZ)))
+                   END AS fetched
     FROM actions WHERE action = 'updated'
 )
-SELECT deployment_id, target_run_id, strftime(started_at, '%Y-%m-%d %H:%M:%S UTC') AS target_started,
+SELECT deployment_id, target_run_id,
+       strftime(started_at, '%Y-%m-%d %H:%M:%S UTC') AS target_started,
        CASE WHEN run_start_ms < start_ms THEN 'behind'
             WHEN run_start_ms > start_ms THEN 'ahead' ELSE 'no_metadata' END AS reason,
        coalesce(strftime(fetched, '%Y-%m-%d %H:%M:%S UTC'), 'unknown') AS downloaded

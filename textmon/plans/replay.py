@@ -75,7 +75,8 @@ def spam_response_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         _answers(spark, data_dir, "spam", responses.SPAM_FIELDS)
         .withColumn("probability", responses.spam_probability(answer))
-        .select("response_id", responses.spam_label(answer, probability).alias("label"), probability)
+        .withColumn("label", responses.spam_label(answer, probability))
+        .select("response_id", "label", probability)
         .withColumn("is_spam", responses.is_spam(F.col("label"), probability))
     )
 

@@ -21,14 +21,20 @@ from textmon.functions.text import Cleaning
 from textmon.models.sentiment import Regression, RegressionSettings, SentimentModel, fit_regression
 from textmon.operators.corpora import REVIEWS, SPLITS, prepare, rejected_rows, usable_rows
 from textmon.operators.frames import stack
+from textmon.operators.metrics import confusion, with_metrics
 from textmon.operators.tfidf import TfidfSettings, Vectorizer, fit_vectorizer, vector_entries
 from textmon.plans.inputs import cleaned_corpus, model_terms, production_model
 from textmon.plans.reports import ReleaseCriteria, report_metrics
 from textmon.plans.stages import Stage, StageSwitches, files_fingerprint, run_stages
 from textmon.sources.files import csv_header, read_csv, write_csv, write_parquet, write_splits
 from textmon.sources.run_records import Run
-from textmon.sources.storage import Location
-from textmon.sources.tables import read_table, read_text_table, require_columns, table_path
+from textmon.sources.tables import (
+    check_stored_schema,
+    read_corpus,
+    read_table,
+    require_columns,
+    table_path,
+)
 from textmon.sources.workspace import checkpoint, output_folder
 
 RAW_SCHEMA = "review_id bigint, text string, label int"
@@ -61,7 +67,7 @@ def reviews_prepare(
     first landed from the ``reviews`` table.
     """
     folder = output_folder(spark, out_dir, "reviews-prepare")
-    raw = _read_raw_reviews(spark, raw_dir or _land_reviews(spark, data_dir, f"{folder}/raw"))
+    raw = _read_raw(spark, raw_dir) if raw_dir else _land_and_read(spark, data_dir, f"{folder}/raw")
     rejected_rows(raw, REVIEWS).write.mode("overwrite").parquet(f"{folder}/quarantine")
     cleaned = prepare(raw, REVIEWS, cleaning).select("review_id", "split", "label", "clean_text")
     return write_splits(cleaned, f"{folder}/cleaned")
@@ -75,7 +81,7 @@ def reviews_tfidf_vocabulary(
 ) -> DataFrame:
     """Fit the words and word pairs of the train reviews, with their idf, and save them."""
     folder = output_folder(spark, out_dir, "reviews-vocabulary")
-    train = cleaned_corpus(spark, data_dir, REVIEWS, "train", settings.cleaning)
+    train = cleaned_corpus(spark, data_dir, REVIEWS, "train", settings.cleaning.for_words())
     vectorizer = fit_vectorizer(train, "clean_text", settings.tfidf)
     return write_parquet(vectorizer.terms, f"{folder}/vocabulary")
 
@@ -88,9 +94,10 @@ def reviews_tfidf_features(
 ) -> DataFrame:
     """Write a unit-length TF-IDF vector per review, and list the weights that were written."""
     folder = output_folder(spark, out_dir, "reviews-features")
-    vectorizer = _write_features(_cleaned_once(spark, data_dir, settings.cleaning), folder, settings)
+    vectorizer = _write_features(_cleaned_once(spark, data_dir, settings), folder, settings)
     entries = _read_features(spark, folder).select("review_id", "split", vector_entries("features"))
-    return vectorizer.with_term(entries).select("review_id", "split", "term", "term_index", "weight")
+    named = vectorizer.with_term(entries)
+    return named.select("review_id", "split", "term", "term_index", "weight")
 
 
 def sentiment_train(
@@ -101,7 +108,7 @@ def sentiment_train(
 ) -> DataFrame:
     """Fit and save the logistic regression, record the run, and list the saved coefficients."""
     folder = output_folder(spark, out_dir, "sentiment-train")
-    _write_features(_cleaned_once(spark, data_dir, settings.cleaning, "train"), folder, settings)
+    _write_features(_cleaned_once(spark, data_dir, settings, "train"), folder, settings)
     _train(spark, folder, settings)
     return SentimentModel.load(spark, f"{folder}/model").coefficients()
 
@@ -114,10 +121,10 @@ def sentiment_training_curve(
 ) -> DataFrame:
     """Show how the fit converges: its objective per train row after every iteration."""
     folder = output_folder(spark, out_dir, "sentiment-curve")
-    train = _cleaned_once(spark, data_dir, settings.cleaning, "train")
+    train = _cleaned_once(spark, data_dir, settings, "train")
     vectors = fit_vectorizer(train, "clean_text", settings.tfidf).vectors(train, "clean_text")
-    regression = fit_regression(checkpoint(vectors.select("label", "features")), settings.regression)
-    return _write_loss_history(spark, regression, folder)
+    examples = checkpoint(vectors.select("label", "features"))
+    return _write_loss_history(spark, fit_regression(examples, settings.regression), folder)
 
 
 def sentiment_evaluate(
@@ -127,7 +134,7 @@ def sentiment_evaluate(
     folder = output_folder(spark, out_dir, "sentiment-evaluate")
     run = Run("eval")
     model = production_model(spark, data_dir, model_dir)
-    test = usable_rows(read_text_table(spark, data_dir, "reviews"), REVIEWS).where("split = 'test'")
+    test = usable_rows(read_corpus(spark, data_dir, "reviews"), REVIEWS).where("split = 'test'")
     inputs = {
         "test_data": table_path(data_dir, "reviews"),
         "model": model_dir or table_path(data_dir, "model_terms"),
@@ -194,7 +201,7 @@ def sentiment_batch_score(
 ) -> DataFrame:
     """Write probability, class and class name for every review, whatever its split or label."""
     folder = output_folder(spark, out_dir, "sentiment-scores")
-    reviews = read_text_table(spark, data_dir, "reviews").select("review_id", "text")
+    reviews = read_corpus(spark, data_dir, "reviews").select("review_id", "text")
     scored = production_model(spark, data_dir, model_dir).predict(reviews, label="predicted")
     predictions = write_parquet(scored.drop("text"), f"{folder}/predictions")
     n_inputs, n_outputs = read_table(spark, data_dir, "reviews").count(), predictions.count()
@@ -217,7 +224,8 @@ def sentiment_baseline_model(
     vectors = checkpoint(vectorizer.vectors(reviews, "clean_text").drop("clean_text"))
     regression = fit_regression(vectors.where("split = 'train'"), settings.regression)
 
-    predictions = _judged(regression.score(vectors.where("split = 'test'")), settings.threshold)
+    model = regression.as_model(vectorizer, settings.cleaning, settings.threshold)
+    predictions = _judged(model.score_vectors(vectors.where("split = 'test'")), model.threshold)
     sizes = {"n_train": regression.n_rows, "n_terms": vectorizer.size}
     inputs = {"data": table_path(data_dir, "reviews"), **sizes, "parameters": asdict(settings)}
     metrics = report_metrics(predictions, folder, run, inputs, settings.criteria)
@@ -225,36 +233,33 @@ def sentiment_baseline_model(
     return sized.select("n_train", "n_test", "n_terms", *metrics.drop("n_test").columns)
 
 
-def _land_reviews(spark: SparkSession, data_dir: str, raw_dir: str) -> str:
-    """Write each split as CSV, with the columns that the table really has."""
-    stored = spark.read.parquet(table_path(data_dir, "reviews")).columns
-    require_columns({"reviews": stored}, ["split"])
-    reviews = read_text_table(spark, data_dir, "reviews")
-    columns = [name for name in reviews.drop("split").columns if name in stored]
+def _land_and_read(spark: SparkSession, data_dir: str, raw_dir: str) -> DataFrame:
+    """The train and test rows as they come back from CSV, and the rows of any other split."""
+    check_stored_schema(spark, data_dir, "reviews")
+    reviews = read_corpus(spark, data_dir, "reviews")
     for split in SPLITS:
-        write_csv(reviews.where(F.col("split") == split).select(*columns), f"{raw_dir}/{split}")
+        write_csv(reviews.where(F.col("split") == split).drop("split"), f"{raw_dir}/{split}")
     others = read_table(spark, data_dir, "reviews").where(~F.col("split").isin(*SPLITS))
-    write_csv(others.select(*columns), f"{raw_dir}/other")
-    return raw_dir
+    return stack([others, _read_raw(spark, raw_dir)])
 
 
-def _read_raw_reviews(spark: SparkSession, raw_dir: str) -> DataFrame:
-    splits = [*SPLITS, "other"] if Location(spark, f"{raw_dir}/other").exists() else SPLITS
-    headers = {split: csv_header(spark, f"{raw_dir}/{split}") for split in splits}
-    require_columns({split: headers[split] for split in SPLITS}, ["text", "label"])
+def _read_raw(spark: SparkSession, raw_dir: str) -> DataFrame:
+    headers = {split: csv_header(spark, f"{raw_dir}/{split}") for split in SPLITS}
+    require_columns(headers, ["text", "label"])
     raw = stack(
         read_csv(spark, f"{raw_dir}/{split}", RAW_SCHEMA, header).withColumn("split", F.lit(split))
         for split, header in headers.items()
     )
-    if not all("review_id" in header for header in headers.values()):
-        raw = checkpoint(raw.withColumn("review_id", F.monotonically_increasing_id()))
-    return raw
+    if all("review_id" in header for header in headers.values()):
+        return raw
+    return checkpoint(raw.withColumn("review_id", F.monotonically_increasing_id()))
 
 
 def _cleaned_once(
-    spark: SparkSession, data_dir: str, cleaning: Cleaning, split: str | None = None
+    spark: SparkSession, data_dir: str, settings: SentimentSettings, split: str | None = None
 ) -> DataFrame:
-    """The cleaned reviews for a job that passes over them twice, to fit and to weigh."""
+    """The cleaned reviews for a job that passes over their words twice, to fit and to weigh."""
+    cleaning = settings.cleaning.for_words()
     return checkpoint(cleaned_corpus(spark, data_dir, REVIEWS, split, cleaning))
 
 
@@ -282,17 +287,19 @@ def _train(spark: SparkSession, folder: str, settings: SentimentSettings) -> Non
     vectorizer = Vectorizer(spark.read.parquet(f"{folder}/vocabulary"), settings.tfidf.ngram_range)
     model = regression.as_model(vectorizer, settings.cleaning, settings.threshold)
     model.save(f"{folder}/model", force=True)
+
+    fit = with_metrics(confusion(_judged(model.score_vectors(train), model.threshold))).first()
     parameters = {"model": "logistic_regression", "solver": "l-bfgs", **asdict(settings.regression)}
     metrics = {
         "n_train_rows": regression.n_rows,
         "n_features": vectorizer.size,
-        "train_accuracy": regression.training_accuracy(),
+        "train_accuracy": fit.accuracy,
     }
     run.record(spark, f"{folder}/runs", parameters, metrics)
 
 
 def _write_loss_history(spark: SparkSession, regression: Regression, folder: str) -> DataFrame:
-    losses = regression.losses()
+    losses = regression.losses
     history = {
         "iteration": pa.array(range(len(losses)), pa.int32()),
         "n_train": [regression.n_rows] * len(losses),
@@ -305,10 +312,10 @@ def _write_loss_history(spark: SparkSession, regression: Regression, folder: str
 def _evaluate(spark: SparkSession, folder: str, settings: SentimentSettings) -> None:
     run = Run("eval", settings.experiment_id)
     model = SentimentModel.load(spark, f"{folder}/model")
-    test = _read_cleaned(spark, folder).where("split = 'test'")
-    scored = model.score_cleaned(test, "clean_text").select("review_id", "label", "probability")
+    test = _read_features(spark, folder).where("split = 'test'")
+    scored = model.score_vectors(test.drop("split"))
     predictions = write_parquet(_judged(scored, model.threshold), f"{folder}/predictions")
-    inputs = {"test_data": f"{folder}/cleaned", "model": f"{folder}/model"}
+    inputs = {"test_data": f"{folder}/features", "model": f"{folder}/model"}
     report_metrics(predictions, folder, run, inputs, settings.criteria)
 
 

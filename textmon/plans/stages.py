@@ -17,7 +17,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class StageSwitches:
-    """A stage that is off never runs; later stages use what it wrote before."""
+    """A stage that is off never runs; later ones use what it wrote with the same parameters."""
 
     prepare: bool = True
     features: bool = True
@@ -27,7 +27,7 @@ class StageSwitches:
 
 @dataclass(frozen=True)
 class Stage:
-    """``run`` reads what the previous stage wrote; ``parameters`` is all else that it depends on."""
+    """``run`` reads what the previous stage wrote; ``parameters`` is all else it depends on."""
 
     name: str
     parameters: object
@@ -56,18 +56,21 @@ def run_stages(
     finished, upstream = set(), source_fingerprint
     for stage in stages:
         marker = f"{folder}/_stages/{stage.name}"
-        recorded = (latest_manifest(spark, marker) or {}).get("finished_with")
+        last_run = latest_manifest(spark, marker) or {}
+        parameters = repr(stage.parameters)
+        recorded = last_run["fingerprint"] if last_run.get("parameters") == parameters else None
         if not getattr(switches, stage.name):
             log.info("stage %s is switched off", stage.name)
         elif upstream is None:
             raise StageError(f"{stage.name} needs the stage before it, which is off and unfinished")
-        elif recorded == (wanted := _fingerprint(upstream, stage.parameters)):
+        elif recorded == (wanted := _fingerprint(upstream, parameters)):
             log.info("stage %s is up to date", stage.name)
         else:
             log.info("running stage %s", stage.name)
-            commit_manifest(spark, marker, {"finished_with": None})
+            commit_manifest(spark, marker, {"state": "started"})
             stage.run()
-            commit_manifest(spark, marker, {"finished_with": wanted})
+            done = {"state": "finished", "parameters": parameters, "fingerprint": wanted}
+            commit_manifest(spark, marker, done)
             recorded = wanted
         upstream = recorded
         if recorded:
@@ -75,5 +78,5 @@ def run_stages(
     return finished
 
 
-def _fingerprint(upstream: str, parameters: object) -> str:
-    return hashlib.sha256(json.dumps([upstream, repr(parameters)]).encode()).hexdigest()
+def _fingerprint(upstream: str, parameters: str) -> str:
+    return hashlib.sha256(json.dumps([upstream, parameters]).encode()).hexdigest()

@@ -1,7 +1,6 @@
 """Parquet, CSV and JSON-lines files between the stages of a job."""
 
 import uuid
-from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
@@ -10,6 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -56,7 +56,7 @@ def read_csv(
     not declare are strings. A file with yet another header fails the read.
     """
     declared = StructType.fromDDL(schema)
-    types: Mapping = {field.name: field.dataType for field in declared}
+    types = {field.name: field.dataType for field in declared}
     fields = [StructField(name, types.get(name, StringType())) for name in header or types]
     # Spark turns whatever equals nullValue into null, which by default includes the quoted empty
     # text. With a marker that no text equals, only fields that hold nothing at all become null.

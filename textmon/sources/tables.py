@@ -56,8 +56,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table whose rows are about to be cleaned, tokenised or parsed.
+def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read ``reviews`` or ``messages`` for work on their texts.
 
     A scan cannot split a Parquet row group, so a table with fewer row groups than the cluster has
     cores is spread out by its id first. A large table is left as the scan splits it.
@@ -73,6 +73,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a table as a stream of the files that arrive in it, with its declared schema."""
+    if not Location(spark, table_path(data_dir, name)).exists():
+        raise FileNotFoundError(table_path(data_dir, name))
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)

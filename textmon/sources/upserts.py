@@ -73,7 +73,10 @@ class UpsertTable:
     def _merged(self, parts: list[str]) -> DataFrame:
         reader = self._spark.read.schema(f"{self._schema}, _version bigint")
         rows = reader.parquet(*map(self._path, parts))
-        if len(parts) > 1:
+        if not parts:
+            # Lets the optimizer drop the joins with a table that is still empty.
+            rows = rows.limit(0)
+        elif len(parts) > 1:
             newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("_version"))
             rows = rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
         return rows.drop("_version", "_age")

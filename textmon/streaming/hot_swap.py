@@ -15,8 +15,8 @@ from textmon.operators import runs
 from textmon.sources.storage import Location, commit_manifest, latest_manifest
 from textmon.sources.tables import read_table
 from textmon.sources.workspace import checkpoint, output_folder
+from textmon.streaming.calls import SENTIMENT_PREDICTIONS, serve_batch, service_calls
 from textmon.streaming.runner import StreamOptions, read_appended, run_stream
-from textmon.streaming.serving import SENTIMENT_PREDICTIONS, serve_batch, service_calls
 
 log = logging.getLogger(__name__)
 
@@ -91,7 +91,7 @@ class ModelSlot:
     def predict(self, texts: DataFrame) -> DataFrame:
         if self._model is None:
             self._model = self._staged(self._run_id)
-        return self._model.predict(texts).withColumn("run_id", F.lit(self._run_id))
+        return self._model.predict(texts).withColumn("run_id", F.lit(self._run_id).cast("string"))
 
     def _current_release(self) -> Row | None:
         tracked = read_table(self._spark, self._data_dir, "tracking_runs")
@@ -103,7 +103,8 @@ class ModelSlot:
         """Load a run's package and try it on each of its own terms."""
         model = SentimentModel.load(self._spark, f"{self._registry_dir}/{run_id}")
         trial = model.score_cleaned(model.vectorizer.terms.select("term"), "term")
-        n_terms, n_sound = trial.agg(F.count("*"), F.count_if(is_probability("probability"))).first()
+        is_sound = is_probability("probability")
+        n_terms, n_sound = trial.agg(F.count("*"), F.count_if(is_sound)).first()
         if n_terms == 0 or n_sound < n_terms:
             raise ModelError(f"the model of run {run_id} scores {n_sound} of its {n_terms} terms")
         return model

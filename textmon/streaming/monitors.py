@@ -84,7 +84,8 @@ def low_confidence_alert_stream(
         counted = settings.window.count_items(with_carried, weight)
 
         due = monitors.low_confidence_predictions(counted.where("weight is null"), settings)
-        alerts = monitors.confidence_alerts(append_rows(due, f"{folder}/alerts", batch_id), settings)
+        written = append_rows(due, f"{folder}/alerts", batch_id)
+        alerts = monitors.confidence_alerts(written, settings)
         append_lines(alerts, alert_event(), f"{folder}/events", batch_id)
         last = counted.withColumn("weight", F.col("seen_since_restart"))
         counters.upsert(settings.window.newest(last), batch_id)
@@ -135,5 +136,5 @@ def _check_results(
     # Located once per prediction, before it is repeated for the checks that see it.
     seen = settings.window.items_at_checks(checks, reference.locate(predictions))
     samples = statistics.join(monitors.window_distances(seen, ["check_id"]), "check_id", "left")
-    levels = reference.with_ratio_level(samples, settings)
-    return reference.with_drift_status(levels.withColumn("sample_size", levels.n_predictions), settings)
+    sized = samples.withColumn("sample_size", F.col("n_predictions"))
+    return reference.with_drift_status(reference.with_ratio_level(sized, settings), settings)

@@ -1,5 +1,7 @@
 """The text buffers of the sentiment replicas, and drift checks on them, live."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from textmon.operators.drift import SUMMARY_FIGURES
 from textmon.operators.text_drift import TextDriftSettings
 from textmon.operators.windows import CHECK, ITEM, RESET, has_role
 from textmon.plans.references import text_reference
+from textmon.sources.files import write_parquet
 from textmon.sources.workspace import checkpoint, output_folder
 from textmon.streaming.runner import (
     StreamOptions,
@@ -57,19 +60,19 @@ def scheduled_drift_stream(
     """Answer every drift check in a time-ordered request feed from the buffer at that moment."""
     folder = output_folder(spark, out_dir, "scheduled-drift")
     reference = text_reference(spark, data_dir, reference_dir)
+    if reference_dir is None:
+        # Written once, so that the corpus is not cleaned and weighed again for every batch.
+        weights = reference.weights.select("term_index", "weight")
+        reference = replace(reference, weights=write_parquet(weights, f"{folder}/reference"))
     buffers = _buffers(spark, folder, settings)
 
     def handle(records: DataFrame, batch_id: int) -> None:
-        def answer(checks: DataFrame, texts: DataFrame) -> None:
-            testable = checks.where(F.col("window_size") >= settings.min_sample_size)
-            seen = buffers.window.items_at_checks(testable, texts)
+        def answer(checks: DataFrame, items: DataFrame) -> None:
+            seen = buffers.window.items_at_checks(checks, items)
             members = checkpoint(seen.select("check_id", "window_size", "request_id"))
-            # A text is weighed once, however many checks see it, and not at all if none does.
-            needed = texts.select("request_id", "text").join(members, "request_id", "left_semi")
-            located = reference.locate(needed, "text").join(members, "request_id")
-
+            texts = items.join(members.select("request_id").distinct(), "request_id")
             samples = checks.select("check_id", "ts", "replica_id", "window_size")
-            reports = reference.reports(samples, located, "check_id", settings)
+            reports = reference.reports(samples, members, texts, "check_id", settings)
             renamed = reports.withColumnRenamed("check_id", "request_id")
             written = append_rows(renamed, f"{folder}/reports", batch_id)
             event = drift_report_event(settings.significance, checked_at=F.col("ts"))
