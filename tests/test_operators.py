@@ -43,8 +43,9 @@ def test_running_totals_carry_across_slices(skewed, skewed_rows, many_slices):
     assert_rows(summed, expected)
 
 
-@pytest.mark.parametrize("n", [3, 1200])
-def test_top_rows(skewed, skewed_rows, n):
+@pytest.mark.parametrize("n", [3, 50, 1200])
+def test_top_rows(skewed, skewed_rows, monkeypatch, n):
+    monkeypatch.setattr("textmon.operators.ordering.MAX_ROWS_PER_GROUP", 100)
     places = defaultdict(list)
     for key, place, _, _ in reversed(skewed_rows):
         places[key].append(place)

@@ -79,6 +79,15 @@ def test_features(spark, data_dir, problem, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/vocabulary").count() == len(problem.idf)
 
 
+def test_a_saved_vocabulary_weighs_later_reviews(spark, odd_dir, tmp_path):
+    fitted = sentiment.reviews_tfidf_vocabulary(spark, odd_dir, tmp_path)
+    index = fitted.where("term = 'good'").first().term_index
+    write_table(tmp_path, "reviews", [(1, "train", "Good, unheard", 1)])
+    saved = f"{tmp_path}/vocabulary"
+    weights = sentiment.reviews_tfidf_features(spark, tmp_path, vocabulary_dir=saved)
+    assert_rows(weights, [(1, "train", "good", index, 1.0)])
+
+
 def test_training_reaches_the_minimum(spark, data_dir, problem, minimiser, tmp_path):
     fitted = dict(rows_of(sentiment.sentiment_train(spark, data_dir, str(tmp_path))))
     assert fitted.keys() == problem.index.keys()

@@ -20,7 +20,7 @@ from textmon.operators.tfidf import Vectorizer
 INTERCEPT = "<intercept>"
 
 # Every iteration is a Spark job, so a task should have enough rows to be worth starting.
-_MIN_ROWS_PER_TASK = 20_000
+_MIN_ROWS_PER_TASK = 2_000
 
 
 @dataclass(frozen=True)

@@ -10,6 +10,9 @@ from textmon.errors import DataCheckError
 from textmon.functions.expressions import mapped
 from textmon.functions.labels import SENTIMENT_CLASSES, SPAM_CLASSES
 from textmon.functions.text import Cleaning, clean_text
+from textmon.operators.frames import stack
+from textmon.sources.tables import require_columns
+from textmon.sources.workspace import checkpoint
 
 SPLITS = ("train", "test")
 LABELS_PER_MESSAGE = 100
@@ -36,6 +39,15 @@ MESSAGES = Corpus("messages", "spam", "message_id", SPAM_CLASSES)
 CORPORA = (REVIEWS, MESSAGES)
 
 
+def from_splits(splits: Mapping[str, DataFrame], corpus: Corpus) -> DataFrame:
+    """One corpus from a table per split. Rows are given ids unless all tables have them."""
+    require_columns({split: rows.columns for split, rows in splits.items()}, ["text", "label"])
+    stacked = stack(rows.withColumn("split", F.lit(split)) for split, rows in splits.items())
+    if not all(corpus.row_id in rows.columns for rows in splits.values()):
+        stacked = checkpoint(stacked.withColumn(corpus.row_id, F.monotonically_increasing_id()))
+    return stacked.select(corpus.row_id, "split", "text", "label")
+
+
 def usable_rows(rows: DataFrame, corpus: Corpus) -> DataFrame:
     """The train and test rows with a text and a known label. Repeated texts stay."""
     has_text = F.col("text").isNotNull()

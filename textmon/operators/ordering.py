@@ -1,5 +1,6 @@
 """Running totals, positions and top rows within groups that may be too large for one task."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -57,16 +58,23 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Order, n: int, rank: str) -> DataFrame:
     """The first ``n`` rows of each group, with their ``rank`` from 1.
 
-    No group is ranked whole in one task. For small ``n`` Spark itself lets every task forward only
-    its own best rows; above its threshold for that, a first round per input partition does it.
+    No group is ranked whole in one task: every partition forwards only its own best rows. For small
+    ``n`` Spark does that by itself. Where even those add up to too many, they meet in heats first.
     """
 
     def best(candidates: DataFrame, *group: str) -> DataFrame:
         position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
         return candidates.withColumn(rank, position).where(F.col(rank) <= n)
 
-    if n > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        rows = best(rows.withColumn("_heat", F.spark_partition_id()), *keys, "_heat").drop("_heat")
+    settings, partition = rows.sparkSession.conf, F.spark_partition_id()
+    n_partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    heats = []
+    if n > int(settings.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        heats.append(partition)
+    if n * n_partitions > MAX_ROWS_PER_GROUP:
+        heats.append(partition % math.isqrt(n_partitions))
+    for heat in heats:
+        rows = best(rows.withColumn("_heat", heat), *keys, "_heat").drop("_heat")
     return best(rows, *keys)
 
 

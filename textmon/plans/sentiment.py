@@ -19,22 +19,23 @@ from textmon.errors import DataCheckError
 from textmon.functions.labels import THRESHOLD, evaluated_label
 from textmon.functions.text import Cleaning
 from textmon.models.sentiment import Regression, RegressionSettings, SentimentModel, fit_regression
-from textmon.operators.corpora import REVIEWS, SPLITS, prepare, rejected_rows, usable_rows
+from textmon.operators.corpora import (
+    REVIEWS,
+    SPLITS,
+    from_splits,
+    prepare,
+    rejected_rows,
+    usable_rows,
+)
 from textmon.operators.frames import stack
 from textmon.operators.metrics import confusion, with_metrics
 from textmon.operators.tfidf import TfidfSettings, Vectorizer, fit_vectorizer, vector_entries
 from textmon.plans.inputs import cleaned_corpus, model_terms, production_model
 from textmon.plans.reports import ReleaseCriteria, report_metrics
 from textmon.plans.stages import Stage, StageSwitches, files_fingerprint, run_stages
-from textmon.sources.files import csv_header, read_csv, write_csv, write_parquet, write_splits
+from textmon.sources.files import read_csv_by_header, write_csv, write_parquet, write_splits
 from textmon.sources.run_records import Run
-from textmon.sources.tables import (
-    check_stored_schema,
-    read_corpus,
-    read_table,
-    require_columns,
-    table_path,
-)
+from textmon.sources.tables import check_stored_schema, read_corpus, read_table, table_path
 from textmon.sources.workspace import checkpoint, output_folder
 
 RAW_SCHEMA = "review_id bigint, text string, label int"
@@ -68,7 +69,7 @@ def reviews_prepare(
     """
     folder = output_folder(spark, out_dir, "reviews-prepare")
     raw = _read_raw(spark, raw_dir) if raw_dir else _land_and_read(spark, data_dir, f"{folder}/raw")
-    rejected_rows(raw, REVIEWS).write.mode("overwrite").parquet(f"{folder}/quarantine")
+    write_parquet(rejected_rows(raw, REVIEWS), f"{folder}/quarantine")
     cleaned = prepare(raw, REVIEWS, cleaning).select("review_id", "split", "label", "clean_text")
     return write_splits(cleaned, f"{folder}/cleaned")
 
@@ -91,10 +92,15 @@ def reviews_tfidf_features(
     data_dir: str,
     out_dir: str | None = None,
     settings: SentimentSettings = SentimentSettings(),
+    vocabulary_dir: str | None = None,
 ) -> DataFrame:
-    """Write a unit-length TF-IDF vector per review, and list the weights that were written."""
+    """Write a unit-length TF-IDF vector per review, and list the weights that were written.
+
+    The vocabulary is the one saved in ``vocabulary_dir``; without one, it is fitted first.
+    """
     folder = output_folder(spark, out_dir, "reviews-features")
-    vectorizer = _write_features(_cleaned_once(spark, data_dir, settings), folder, settings)
+    cleaned = _cleaned_once(spark, data_dir, settings)
+    vectorizer = _write_features(cleaned, folder, settings, vocabulary_dir)
     entries = _read_features(spark, folder).select("review_id", "split", vector_entries("features"))
     named = vectorizer.with_term(entries)
     return named.select("review_id", "split", "term", "term_index", "weight")
@@ -244,15 +250,8 @@ def _land_and_read(spark: SparkSession, data_dir: str, raw_dir: str) -> DataFram
 
 
 def _read_raw(spark: SparkSession, raw_dir: str) -> DataFrame:
-    headers = {split: csv_header(spark, f"{raw_dir}/{split}") for split in SPLITS}
-    require_columns(headers, ["text", "label"])
-    raw = stack(
-        read_csv(spark, f"{raw_dir}/{split}", RAW_SCHEMA, header).withColumn("split", F.lit(split))
-        for split, header in headers.items()
-    )
-    if all("review_id" in header for header in headers.values()):
-        return raw
-    return checkpoint(raw.withColumn("review_id", F.monotonically_increasing_id()))
+    splits = {name: read_csv_by_header(spark, f"{raw_dir}/{name}", RAW_SCHEMA) for name in SPLITS}
+    return from_splits(splits, REVIEWS)
 
 
 def _cleaned_once(
@@ -267,8 +266,14 @@ def _read_cleaned(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(CLEANED_SCHEMA).parquet(f"{folder}/cleaned")
 
 
-def _write_features(cleaned: DataFrame, folder: str, settings: SentimentSettings) -> Vectorizer:
-    vectorizer = fit_vectorizer(cleaned.where("split = 'train'"), "clean_text", settings.tfidf)
+def _write_features(
+    cleaned: DataFrame, folder: str, settings: SentimentSettings, vocabulary_dir: str | None = None
+) -> Vectorizer:
+    if vocabulary_dir:
+        saved = cleaned.sparkSession.read.parquet(vocabulary_dir)
+        vectorizer = Vectorizer(saved, settings.tfidf.ngram_range)
+    else:
+        vectorizer = fit_vectorizer(cleaned.where("split = 'train'"), "clean_text", settings.tfidf)
     write_parquet(vectorizer.terms, f"{folder}/vocabulary")
     # The label stays in its review's row, so vectors and labels cannot slip against each other.
     write_splits(vectorizer.vectors(cleaned, "clean_text").drop("clean_text"), f"{folder}/features")

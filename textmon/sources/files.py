@@ -42,24 +42,21 @@ def write_csv(rows: DataFrame, path: str) -> None:
     writer.options(**_CSV_DIALECT).csv(path, lineSep="\n")
 
 
-def csv_header(spark: SparkSession, path: str) -> list[str]:
-    """The column names of the CSV files at ``path``."""
-    return spark.read.options(**_CSV_DIALECT).csv(path, multiLine=True).columns
+def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """Read CSV laid out as ``schema``, keeping line breaks, empty texts and nulls apart.
 
-
-def read_csv(
-    spark: SparkSession, path: str, schema: str, header: list[str] | None = None
-) -> DataFrame:
-    """Read CSV with declared types, keeping line breaks, empty texts and nulls apart.
-
-    ``header`` gives the columns of files that are not laid out like ``schema``; those that it does
-    not declare are strings. A file with yet another header fails the read.
+    A file with another header fails the read.
     """
-    declared = StructType.fromDDL(schema)
-    types = {field.name: field.dataType for field in declared}
-    fields = [StructField(name, types.get(name, StringType())) for name in header or types]
     # Spark turns whatever equals nullValue into null, which by default includes the quoted empty
     # text. With a marker that no text equals, only fields that hold nothing at all become null.
     return spark.read.options(**_CSV_DIALECT).csv(
-        path, StructType(fields), multiLine=True, enforceSchema=False, nullValue=uuid.uuid4().hex
+        path, schema, multiLine=True, enforceSchema=False, nullValue=uuid.uuid4().hex
     )
+
+
+def read_csv_by_header(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read the columns that the files have, with the types in ``schema`` or else as strings."""
+    types = {field.name: field.dataType for field in StructType.fromDDL(schema)}
+    header = spark.read.options(**_CSV_DIALECT).csv(path, multiLine=True).columns
+    fields = [StructField(name, types.get(name, StringType())) for name in header]
+    return read_csv(spark, path, StructType(fields))

@@ -61,13 +61,14 @@ def latest_manifest(spark: SparkSession, folder: str) -> dict | None:
     return Location(spark, newest).read_json() if newest else None
 
 
-def commit_manifest(spark: SparkSession, folder: str, content: dict) -> None:
-    """Make ``content`` the current description of ``folder``.
+def commit_manifest(spark: SparkSession, folder: str, content: dict) -> str:
+    """Make ``content`` the current description of ``folder``, and give the path of the new file.
 
     Writers put their data in place first and commit last, and readers follow only the manifest.
     A job that stops midway therefore leaves the previous state whole.
     """
     previous = latest_manifest(spark, folder)
     revision = previous["revision"] + 1 if previous else 0
-    manifest = Location(spark, f"{folder}/_manifests/{revision:012d}.json")
-    manifest.publish_json({**content, "revision": revision})
+    path = f"{folder}/_manifests/{revision:012d}.json"
+    Location(spark, path).publish_json({**content, "revision": revision})
+    return path

@@ -31,7 +31,7 @@ class UpsertTable:
         self._schema = schema
         self._keys = list(keys)
         self._compact_after = compact_after
-        self._written_here: set[str] = set()
+        self._own_manifests: dict[str, str] = {}
 
     def read(self) -> DataFrame:
         """The current rows; none before the first upsert."""
@@ -56,13 +56,16 @@ class UpsertTable:
             rows, kept = rows.unionByName(untouched), []
         part = f"part-{version:08d}-{uuid.uuid4().hex[:8]}"
         rows.withColumn("_version", F.lit(version).cast("long")).write.parquet(self._path(part))
-        commit_manifest(self._spark, self._folder, {"version": version, "parts": [*kept, part]})
+        committed = {"version": version, "parts": [*kept, part]}
+        self._own_manifests[part] = commit_manifest(self._spark, self._folder, committed)
+        # The parts of the previous version stay, for readers that are under way.
+        self._remove_own_parts(but={*manifest["parts"], part})
 
-        # The parts of the previous manifest stay for readers that are under way.
-        for obsolete in self._written_here - set(manifest["parts"]):
-            Location(self._spark, self._path(obsolete)).remove()
-            self._written_here.remove(obsolete)
-        self._written_here.add(part)
+    def _remove_own_parts(self, but: set[str]) -> None:
+        """Tidy up what this object wrote itself; files of earlier runs are never touched."""
+        for part in self._own_manifests.keys() - but:
+            Location(self._spark, self._own_manifests.pop(part)).remove()
+            Location(self._spark, self._path(part)).remove()
 
     def _manifest(self) -> dict:
         return latest_manifest(self._spark, self._folder) or {"version": -1, "parts": []}
