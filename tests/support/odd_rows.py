@@ -284,6 +284,8 @@ def container_logs():
         scored.format("GOOD <b>film</b>", "positive", "0.9"),
         "INFO | " + scored.format(scored.format("bad", "negative", "0.1"), "positive", "0.75"),
         scored.format("", "negative", "0.25"),
+        scored.format("good\nfilm", "positive", "0.5"),
+        scored.format("good\u2028film\x85", "positive", "0.5"),
         scored.format("good", "positive", "1e-05"),
         scored.format("good", "positive", "0.5 "),
         "Predicted sentiment for input text: ' has sentiment: positive with probability: 0.5",

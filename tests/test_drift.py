@@ -6,6 +6,7 @@ import pytest
 from tests.support import brute_force
 from tests.support.brute_force import OutputDrift, PackagedModel, TextDrift, usable, valid_requests
 from tests.support.tables import assert_rows, in_time_order, json_lines, rows_of, table_rows
+from textmon.operators.logs import with_event_fields
 from textmon.operators.monitors import MonitorSettings
 from textmon.plans import drift, monitoring, references
 
@@ -77,6 +78,11 @@ def test_tabular_report(spark, data_dir, tmp_path):
     )
 
 
+def test_a_detector_type_selects_its_features(spark, odd_dir):
+    reports = rows_of(drift.tabular_drift_report(spark, odd_dir, detector_type="chi2"))
+    assert sum(report.n_features for report in reports) == len(expected_chi2(odd_dir))
+
+
 def test_request_vectors(spark, data_dir):
     idf = PackagedModel(data_dir).idf
     expected = []
@@ -178,12 +184,23 @@ def test_ratio_alerts_with_limits_that_allow_a_warning(spark, odd_dir, tmp_path)
         assert alert["message"].endswith(f"({row.positive_ratio:.2%} vs {row.reference_ratio:.2%})")
 
 
-def test_status_report_combines_the_checks(spark, odd_dir):
+def test_status_report_combines_the_checks(spark, odd_dir, tmp_path):
     reference = OutputDrift(odd_dir)
     shown = Counter(r[:2] for r in rows_of(monitoring.recent_alerts(spark, odd_dir)) if r.in_stats)
     expected = []
     for monitor, window in brute_force.replay_monitors(odd_dir)[0].items():
         level, test = reference.ratio_level(monitor[0], window), reference.test(monitor[0], window)
         expected.append((*monitor, len(window), level, test[0] == "drift_detected", shown[monitor]))
-    report = rows_of(monitoring.monitor_status_report(spark, odd_dir))
+    report = rows_of(monitoring.monitor_status_report(spark, odd_dir, str(tmp_path)))
     assert_rows([(*row[:3], *row[-4:-1]) for row in report], expected)
+    alerts = [alert for event in json_lines(tmp_path / "events") for alert in event["alerts"]]
+    assert Counter(alert["metric"] for alert in alerts) == {"confidence": shown.total()}
+
+
+def test_snapshots_accumulate_and_their_events_can_be_read_back(spark, odd_dir, tmp_path):
+    for _ in range(2):
+        snapshot = rows_of(monitoring.prediction_window_stats(spark, odd_dir, str(tmp_path)))
+    assert_rows(spark.read.parquet(f"{tmp_path}/statistics").drop("taken_at"), snapshot * 2)
+    lines = spark.read.text(f"{tmp_path}/events").toDF("line")
+    events = with_event_fields(lines, ["service", "event", "avg_confidence"]).drop("line")
+    assert_rows(events, [(row.service, "prediction_stats", row.avg_confidence) for row in snapshot])

@@ -1,15 +1,17 @@
 import json
 import math
+import re
+from collections import defaultdict
 
 import numpy as np
 import pytest
 
 from tests.support import brute_force
 from tests.support.brute_force import LogisticProblem, PackagedModel, clean, usable
-from tests.support.tables import assert_rows, rows_of, table_rows, write_table
+from tests.support.tables import assert_rows, in_time_order, rows_of, table_rows, write_table
 from textmon.errors import ModelError, SchemaError
 from textmon.models.sentiment import SentimentModel
-from textmon.plans import sentiment
+from textmon.plans import dashboards, sentiment
 from textmon.sources.run_records import read_run_records
 
 
@@ -156,6 +158,24 @@ def test_a_model_too_large_to_broadcast_scores_the_same(spark, odd_dir, nothing_
     assert_rows(sentiment.sentiment_batch_score(spark, odd_dir), expected_scores(odd_dir))
 
 
+def test_logged_texts_are_scored_again(spark, data_dir):
+    message = re.compile(
+        r"Predicted sentiment for input text: '(.*)' has sentiment: (positive|negative)"
+        r" with probability: ([0-9]+\.[0-9]+)\Z"
+    )
+    model, changes = PackagedModel(data_dir), defaultdict(list)
+    for entry in in_time_order(data_dir, "container_logs"):
+        if "sentiment-api" in entry.container and (found := message.search(entry.line or "")):
+            probability, _, name = model.answer(found[1])
+            change = (name != found[2], abs(probability - float(found[3])))
+            changes[entry.container.removeprefix("/")].append(change)
+    expected = []
+    for container, rows in changes.items():
+        flips, shifts = zip(*rows)
+        expected.append((container, len(rows), sum(flips), sum(shifts) / len(rows)))
+    assert_rows(dashboards.logged_text_rescore(spark, data_dir), expected)
+
+
 def test_evaluation(spark, data_dir, tmp_path):
     model, test = PackagedModel(data_dir), usable(data_dir, "reviews", "test")
     pairs = [(row.label, int(model.answer(row.text)[0] > 0.5)) for row in test]

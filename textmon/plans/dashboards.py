@@ -162,7 +162,7 @@ def logged_text_rescore(
     selector = Selector(contains={"container": SENTIMENT_SERVICE, "line": LOGGED_TEXT_START})
     lines = select_entries(logs, selector).select("entry_id", "container", "line").distinct()
     message = F.substr("line", F.instr("line", LOGGED_TEXT_START) + len(LOGGED_TEXT_START))
-    answers = lines.where(message.rlike(LOGGED_TEXT_END)).select(
+    answers = lines.where(message.rlike(LOGGED_TEXT_END) & ~message.contains("\n")).select(
         "entry_id",
         "container",
         F.regexp_replace(message, LOGGED_TEXT_END, "").alias("text"),

@@ -7,7 +7,6 @@ from textmon.functions import events
 from textmon.functions.clock import ceil_time, utc_date
 from textmon.operators.drift import DRIFT_DETECTED
 from textmon.operators.logs import app_name, call_status, with_event_fields
-from textmon.operators.lookups import lookup
 from textmon.sources.storage import Location
 from textmon.sources.tables import read_table
 from textmon.sources.upserts import UpsertTable
@@ -48,21 +47,20 @@ def load_delivery(logs: DataFrame, folder: str) -> None:
     """
     spark, facts_path = logs.sparkSession, f"{folder}/facts"
     delivered = checkpoint(_line_facts(logs).distinct())
-    hours = checkpoint(delivered.select(*HOUR, "day").distinct())
-    first_day, last_day = hours.agg(F.min("day"), F.max("day")).first()
+    first_day, last_day = delivered.agg(F.min("day"), F.max("day")).first()
     if first_day is None:
         return
 
     def stored_facts() -> DataFrame:
         facts = spark.read.schema(delivered.schema).parquet(facts_path)
-        of_these_days = facts.where(F.col("day").between(first_day, last_day))
-        return lookup(of_these_days, hours, hours.columns, spread_by=["entry_id"])
+        return facts.where(F.col("day").between(first_day, last_day))
 
     new = delivered
     if Location(spark, facts_path).exists():
         new = delivered.join(stored_facts(), "entry_id", "left_anti")
     new.write.mode("append").parquet(facts_path, partitionBy="day")
-    health_table(spark, folder).upsert(_hourly_sums(stored_facts()))
+    touched = delivered.select(*HOUR).distinct()
+    health_table(spark, folder).upsert(_hourly_sums(stored_facts()).join(touched, HOUR))
 
 
 def _line_facts(logs: DataFrame) -> DataFrame:
