@@ -24,7 +24,7 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def column_position(header: Column, *names: str) -> Column:
+def column_position(header: Column, *names: Column | str) -> Column:
     """Where the first of ``names`` that the header has stands in it, from 1; else null."""
     return F.coalesce(*[F.nullifzero(F.array_position(header, name)) for name in names]).cast("int")
 

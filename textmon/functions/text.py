@@ -61,10 +61,14 @@ def _tidy_spacing(text: Column, no_space_before: str = "") -> Column:
     return F.trim(F.regexp_replace(spaced, f" (?=[ {no_space_before}])", ""))
 
 
-@F.arrow_udf(StringType())
-def decode_references(texts: pa.Array) -> pa.Array:
+def decode_references(text: Column) -> Column:
     """Decode named and numeric HTML5 character references, which Spark has no function for."""
-    return pa.array([text and html.unescape(text) for text in texts.to_pylist()], texts.type)
+
+    @F.arrow_udf(StringType())
+    def unescape(texts: pa.Array) -> pa.Array:
+        return pa.array([raw and html.unescape(raw) for raw in texts.to_pylist()], texts.type)
+
+    return unescape(text)
 
 
 def word_tokens(text: Column | str) -> Column:

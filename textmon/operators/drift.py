@@ -29,8 +29,8 @@ SUMMARY_FIGURES = ("p_value", "p_min", "p_median", "p_std", "drift_score")
 
 def numeric_observations(samples: DataFrame, by: Sequence[str], features: str) -> DataFrame:
     """The finite elements of the array ``features``, each with its ``feature_index``."""
-    # Adding zero turns -0.0 into 0.0.
     found = category_observations(samples, by, features).where(is_finite("value"))
+    # Adding zero turns -0.0 into 0.0.
     return found.withColumn("value", F.col("value") + 0.0)
 
 
@@ -88,15 +88,18 @@ def chi2_tests(observations: DataFrame, feature: Sequence[str]) -> DataFrame:
     Categories with the same two counts add the same to the statistic. Merging them first leaves
     few rows per feature even if it has a category for every row.
     """
-    renamed = {"n_reference": "in_reference", "n_current": "in_current"}
-    categories = _side_counts(observations, feature).withColumnsRenamed(renamed)
-    alike = categories.groupBy(*feature, *renamed.values()).agg(F.count("*").alias("n_alike"))
+    categories = _side_counts(observations, feature).toDF(*feature, "value", "a", "b")
+    alike = categories.groupBy(*feature, "a", "b").agg(F.count("*").alias("n_alike"))
     whole = Window.partitionBy(*feature)
-    totals = {n: F.sum(F.col(part) * F.col("n_alike")).over(whole) for n, part in renamed.items()}
+    totals = {
+        "n_reference": F.sum(F.col("a") * F.col("n_alike")).over(whole),
+        "n_current": F.sum(F.col("b") * F.col("n_alike")).over(whole),
+    }
 
-    a, b, n, m = (F.col(name).cast("double") for name in [*renamed.values(), *renamed])
+    # The sum of (observed - expected)^2 / expected over a category with a of n and b of m values.
+    a, b, n, m = (F.col(name).cast("double") for name in ("a", "b", *totals))
     both_cells = F.try_divide((a * m - b * n) ** 2, (a + b) * n * m)
-    by_feature = alike.withColumns(totals).where(_has_both_sides()).groupBy(*feature, *renamed)
+    by_feature = alike.withColumns(totals).where(_has_both_sides()).groupBy(*feature, *totals)
     tests = by_feature.agg(
         F.sum(F.col("n_alike") * both_cells).alias("statistic"), (F.sum("n_alike") - 1).alias("dof")
     )

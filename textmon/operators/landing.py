@@ -143,20 +143,27 @@ def parse_ledger_files(lines: DataFrame) -> DataFrame:
 def ledger_rows(records: DataFrame) -> DataFrame:
     """Ledger records in ``LEDGER_SCHEMA``; columns of unknown layouts go to ``other_fields``."""
 
-    def named(name: str) -> Column:
-        return field_at(F.col("fields"), column_position(F.col("header"), name))
+    # Looping over the names in an array keeps the generated code small enough to be compiled.
+    def named(names: list[str]) -> Column:
+        def field(name: Column) -> Column:
+            return field_at(F.col("fields"), column_position(F.col("header"), name))
+
+        return F.transform(F.lit(names), field)
 
     known = ["timestamp", "project_name", "run_id", *LEDGER_NUMBERS, *LEDGER_TEXTS]
     pairs = F.arrays_zip(F.col("header").alias("name"), F.col("fields").alias("value"))
-    texts = records.select(
+    values = records.withColumns(
+        {"numbers": F.transform(named(LEDGER_NUMBERS), finite_number), "texts": named(LEDGER_TEXTS)}
+    )
+    return values.select(
         "run_id",
         "stage",
         "measured_at",
         "line_id",
-        *[named(name).alias(name) for name in [*LEDGER_NUMBERS, *LEDGER_TEXTS]],
+        *[F.col("numbers")[index].alias(name) for index, name in enumerate(LEDGER_NUMBERS)],
+        *[F.col("texts")[index].alias(name) for index, name in enumerate(LEDGER_TEXTS)],
         F.filter(pairs, lambda pair: ~pair["name"].isin(known)).alias("other_fields"),
     )
-    return texts.withColumns({name: finite_number(F.col(name)) for name in LEDGER_NUMBERS})
 
 
 def latest_per_run(rows: DataFrame) -> DataFrame:

@@ -127,7 +127,8 @@ class TextReference:
 
         size = F.col("window_size")
         at_zero = drift.gap_to_reference(F.col("n_negative"), size - F.col("n_positive"), size)
-        with_zero = lookup(per_term, shares.where("value = 0"), point[:1], spread_by=[sample_id])
+        zero_shares = shares.where("value = 0")
+        with_zero = lookup(per_term, zero_shares, ["term_index"], spread_by=[sample_id])
         distances = with_zero.select(sample_id, size, F.greatest("gap", at_zero).alias("score"))
         return distances.withColumn("p_value", ks_p_value("score", F.lit(self.n_texts), size))
 

@@ -69,15 +69,11 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return rows
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, max_files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, **options: int) -> DataFrame:
     """Read a table as a stream of the files that arrive in it, with its declared schema."""
     if not Location(spark, table_path(data_dir, name)).exists():
         raise FileNotFoundError(table_path(data_dir, name))
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**options)
     # Written as a glob, the path may name a single file as well as a folder.
     return reader.parquet(f"{str(data_dir).rstrip('/')}/{{{name}.parquet}}")
 

@@ -2,7 +2,6 @@
 
 import atexit
 import functools
-import re
 import shutil
 import tempfile
 import uuid
@@ -18,7 +17,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not re.fullmatch(r"local(\[.*])?", context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     return _local_mode_folder()
 

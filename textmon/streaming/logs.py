@@ -22,12 +22,11 @@ from textmon.streaming.runner import (
     without_copies,
 )
 
-LIFTED_FIELDS = {
-    **dict.fromkeys(("service", "event", "status", "level", "metric", "detector"), "string"),
-    **{"sample_size": "bigint", "p_value": "double", "threshold": "double"},
-}
-EVENTS_SCHEMA = "entry_id bigint, ts timestamp, container string, log_stream string, " + ", ".join(
-    f"{name} {kind}" for name, kind in LIFTED_FIELDS.items()
+LIFTED_FIELDS = "service event status level metric detector sample_size p_value threshold".split()
+EVENTS_SCHEMA = (
+    "entry_id bigint, ts timestamp, container string, log_stream string, service string, "
+    "event string, status string, level string, metric string, detector string, "
+    "sample_size bigint, p_value double, threshold double"
 )
 RATES_SCHEMA = (
     "service string, window_end timestamp, n_events bigint, rate_5m double, rate_1m double, "
@@ -57,7 +56,7 @@ def log_ingest_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         append_rows(batch, f"{folder}/events", batch_id)
 
-    run_stream(with_event_fields(entries, list(LIFTED_FIELDS)), handle, folder, options)
+    run_stream(with_event_fields(entries, LIFTED_FIELDS), handle, folder, options)
     return read_appended(spark, f"{folder}/events", EVENTS_SCHEMA)
 
 

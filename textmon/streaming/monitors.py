@@ -90,7 +90,7 @@ def low_confidence_alert_stream(
         last = counted.withColumn("weight", F.col("seen_since_restart"))
         counters.upsert(settings.window.newest(last), batch_id)
 
-    stream = _records(spark, data_dir, options).where(has_role(ITEM, RESET))
+    stream = _records(spark, data_dir, options, ordered=True).where(has_role(ITEM, RESET))
     run_stream(stream, handle, folder, options)
     return read_appended(spark, f"{folder}/alerts", ALERTS_SCHEMA)
 
@@ -120,13 +120,15 @@ def monitor_checks_stream(
 
         windows.answer_checks(records, batch_id, answer)
 
-    stream = _records(spark, data_dir, options).where(has_role(ITEM, RESET, CHECK))
+    stream = _records(spark, data_dir, options, ordered=True).where(has_role(ITEM, RESET, CHECK))
     run_stream(stream, handle, folder, options)
     return read_appended(spark, f"{folder}/checks", CHECKS_SCHEMA)
 
 
-def _records(spark: SparkSession, data_dir: str, options: StreamOptions) -> DataFrame:
-    return monitors.feed_records(read_stream(spark, data_dir, "monitor_feed", options))
+def _records(
+    spark: SparkSession, data_dir: str, options: StreamOptions, ordered: bool = False
+) -> DataFrame:
+    return monitors.feed_records(read_stream(spark, data_dir, "monitor_feed", options, ordered))
 
 
 def _check_results(

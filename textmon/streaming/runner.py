@@ -10,6 +10,8 @@ from textmon.sources.files import write_lines, write_parquet
 from textmon.sources.storage import Location
 from textmon.sources.tables import stream_table
 
+BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -26,8 +28,20 @@ class StreamOptions:
     lateness: str | None = None
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, options: StreamOptions) -> DataFrame:
-    return stream_table(spark, data_dir, name, options.max_files_per_batch)
+def read_stream(
+    spark: SparkSession, data_dir: str, name: str, options: StreamOptions, ordered: bool = False
+) -> DataFrame:
+    """The arriving rows of a table. A large backlog is worked off in several batches.
+
+    A job that needs ``ordered`` batches gets all waiting files as one, since files in a backlog
+    need not be in time order; ``max_files_per_batch`` says that they are.
+    """
+    limits = {}
+    if options.max_files_per_batch:
+        limits["maxFilesPerTrigger"] = options.max_files_per_batch
+    elif not ordered:
+        limits["maxBytesPerTrigger"] = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return stream_table(spark, data_dir, name, **limits)
 
 
 def without_copies(stream: DataFrame, keys: Sequence[str], options: StreamOptions) -> DataFrame:

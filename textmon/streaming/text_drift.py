@@ -80,13 +80,15 @@ def scheduled_drift_stream(
 
         buffers.answer_checks(records, batch_id, answer)
 
-    stream = _records(spark, data_dir, options).where(has_role(ITEM, RESET, CHECK))
+    stream = _records(spark, data_dir, options, ordered=True).where(has_role(ITEM, RESET, CHECK))
     run_stream(stream, handle, folder, options)
     return read_appended(spark, f"{folder}/reports", REPORTS_SCHEMA)
 
 
-def _records(spark: SparkSession, data_dir: str, options: StreamOptions) -> DataFrame:
-    arriving = read_stream(spark, data_dir, "api_requests", options)
+def _records(
+    spark: SparkSession, data_dir: str, options: StreamOptions, ordered: bool = False
+) -> DataFrame:
+    arriving = read_stream(spark, data_dir, "api_requests", options, ordered)
     return requests.text_records(arriving, SENTIMENT_SERVICE)
 
 
