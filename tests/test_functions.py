@@ -27,6 +27,7 @@ def test_cleaning_examples(spark):
         "  GREAT <b>Movie</b>!! ": "great movie!!",
         " bad movie :( ": "bad movie :(",
         "&lt;b&gt; &#65; &amp;amp;": "<b> A &amp;",
+        f"&#{'0' * 5000}65; &#{'9' * 5000}; &#0;": "A \ufffd \ufffd",
         "<br>": "",
         None: None,
     }
@@ -72,6 +73,16 @@ def test_only_strictly_valid_objects_are_parsed(spark):
     assert accepted == [body for body in bodies if brute_force.json_object(body) is not None]
 
 
+def test_monstrous_json_fails_no_job(spark):
+    values = ["[" * 50_000, "[" * 900 + "]" * 900, "9" * 5000, "1e99999999999", '"\\ud800"']
+
+    def read(found):
+        return F.struct(json_values.json_string(found["a"]), json_values.json_number(found["a"]))
+
+    bodies = [f'{{"a": {value}}}' for value in values]
+    assert len(evaluate(spark, json_values.json_object("x", ["a"], read), bodies)) == len(values)
+
+
 def test_json_values_are_not_converted_between_types(spark):
     value = F.parse_json("x")
     readers = ("json_string", "json_integer", "json_number", "json_boolean")

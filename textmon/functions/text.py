@@ -4,6 +4,7 @@ import html
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -66,7 +67,9 @@ def decode_references(text: Column) -> Column:
 
     @F.arrow_udf(StringType())
     def unescape(texts: pa.Array) -> pa.Array:
-        return pa.array([raw and html.unescape(raw) for raw in texts.to_pylist()], texts.type)
+        # Python refuses numbers of thousands of digits; eight are already beyond Unicode.
+        bounded = pc.replace_substring_regex(texts, r"&#0*([0-9]{1,8})[0-9]*", r"&#\1")
+        return pa.array([raw and html.unescape(raw) for raw in bounded.to_pylist()], texts.type)
 
     return unescape(text)
 

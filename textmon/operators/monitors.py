@@ -11,7 +11,6 @@ from textmon.functions.expressions import mapped
 from textmon.functions.labels import THRESHOLD
 from textmon.functions.statistics import confidence, is_probability, ks_p_value, ratio
 from textmon.operators import drift
-from textmon.operators.frames import stack
 from textmon.operators.lookups import lookup
 from textmon.operators.ordering import running_totals
 from textmon.operators.windows import CHECK, ITEM, OTHER, RESET, CountWindow, has_role
@@ -76,14 +75,13 @@ def window_statistics(rows: DataFrame, by: Sequence[str], settings: MonitorSetti
     )
 
 
-def statistics_at_checks(
-    checks: DataFrame, predictions: DataFrame, settings: MonitorSettings
+def with_statistics(
+    windows: DataFrame, predictions: DataFrame, settings: MonitorSettings
 ) -> DataFrame:
-    """The window statistics that each check saw. Both inputs come from ``count_items``."""
-    members = settings.window.items_at_checks(checks, predictions)
-    rows = stack([members.select("check_id", "probability", "label"), checks.select("check_id")])
-    statistics = window_statistics(rows, ["check_id"], settings)
-    return checks.select("check_id", "ts", *MONITOR).join(statistics, "check_id")
+    """Add their statistics to the windows of ``CountWindow.answer``, from counted predictions."""
+    members = settings.window.items_in(windows, predictions)
+    statistics = window_statistics(members, ["window_id"], settings)
+    return windows.join(statistics, "window_id", "left").fillna(0, list(STATISTICS))
 
 
 def low_confidence_predictions(counted: DataFrame, settings: MonitorSettings) -> DataFrame:

@@ -102,7 +102,7 @@ class TextReference:
             .otherwise(drift.ERROR)
         )
         return samples.join(summaries, sample_id, "left").select(
-            *samples.drop("window_size").columns,
+            *samples.columns,
             status.alias("status"),
             (F.col("window_size") * int(has_reference)).alias("sample_size"),
             *drift.SUMMARY_FIGURES,

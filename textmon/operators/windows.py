@@ -4,12 +4,15 @@ Spark's own windows go by time. These go by count, and none of them lets a busy
 through one task. They work on *records*: rows without copies that have a ``role``.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from textmon.operators.lookups import lookup
 from textmon.operators.ordering import running_totals, top_rows
+from textmon.sources.workspace import checkpoint
 
 # An item enters the window, a reset empties it, and a check asks what is in it. Other records only
 # show that their key exists.
@@ -73,26 +76,37 @@ class CountWindow:
         return running_totals(records, self.keys, self.order, {"seen": amount}, has_role(RESET))
 
     def checks(self, counted: DataFrame) -> DataFrame:
-        """The checks among ``count_items``, each with ``check_id`` and its ``window_size``."""
+        """The checks among ``count_items``, each with the ``window_size`` that it finds."""
         window_size = F.least("seen_since_restart", F.lit(self.size))
-        return counted.where(has_role(CHECK)).withColumns(
-            {"check_id": F.col(self.record_id), "window_size": window_size}
+        return counted.where(has_role(CHECK)).select(
+            self.record_id, "ts", *self.keys, "seen", window_size.alias("window_size")
         )
 
-    def items_at_checks(self, checks: DataFrame, items: DataFrame) -> DataFrame:
-        """For every check, the ``items`` in its window, with ``check_id`` and ``window_size``.
+    def answer(self, checks: DataFrame, evaluate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Give each check the columns that ``evaluate`` adds to the row of its window.
 
-        Items are numbered by ``seen`` and grouped into blocks as long as a window. A window lies
-        in at most two blocks, so the join key is (key, block) and is never hot.
+        Checks with nothing between them see the same window, which gets one row and one
+        ``window_id``, and is evaluated once.
+        """
+        span = [*self.keys, "seen", "window_size"]
+        windows = checkpoint(checks.groupBy(*span).agg(F.min(self.record_id).alias("window_id")))
+        answered = lookup(checks, checkpoint(evaluate(windows)), span, spread_by=[self.record_id])
+        return answered.drop("seen", "window_size", "window_id")
+
+    def items_in(self, windows: DataFrame, items: DataFrame) -> DataFrame:
+        """The counted ``items`` in each of these windows, with its id and ``window_size``.
+
+        Items are grouped by their number into blocks as long as a window. A window lies in at most
+        two blocks, so the join key is (key, block) and is hot on neither side.
         """
 
         def block(number: Column | str) -> Column:
             return F.floor(F.try_divide(number, F.lit(self.size)))
 
         first = F.col("seen") - F.col("window_size") + 1
-        spans = checks.where("window_size > 0").select(
+        spans = windows.where("window_size > 0").select(
             *self.keys,
-            "check_id",
+            "window_id",
             "window_size",
             first.alias("_first"),
             F.col("seen").alias("_last"),
@@ -100,7 +114,7 @@ class CountWindow:
         )
         paired = spans.join(items.withColumn("_block", block("seen")), [*self.keys, "_block"])
         inside = paired.where(F.col("seen").between(F.col("_first"), F.col("_last")))
-        return inside.select("check_id", "window_size", *items.columns)
+        return inside.select("window_id", "window_size", *items.columns)
 
     def _per_key(self) -> WindowSpec:
         return Window.partitionBy(*self.keys)

@@ -113,7 +113,8 @@ def text_drift_check(
     essentials = checkpoint(window.essentials(text_records(calls, SENTIMENT_SERVICE)))
     replicas, buffers = window.latest_sizes(essentials), window.latest_items(essentials)
     texts = essentials.where(has_role(ITEM))
-    reports = checkpoint(reference.reports(replicas, buffers, texts, "replica_id", settings))
+    tested = reference.reports(replicas, buffers, texts, "replica_id", settings)
+    reports = checkpoint(tested.drop("window_size"))
     write_lines(reports, drift_report_event(settings.significance), f"{folder}/events")
     return reports
 

@@ -38,9 +38,11 @@ def prediction_stats_history(
 ) -> DataFrame:
     """Rebuild the window statistics that every scheduled check saw."""
     counted = settings.window.count_items(_records(spark, data_dir))
-    checks, predictions = settings.window.checks(counted), counted.where(has_role(ITEM))
-    history = monitors.statistics_at_checks(checks, predictions, settings)
-    return history.withColumnRenamed("check_id", "record_id")
+    history = settings.window.answer(
+        settings.window.checks(counted),
+        lambda windows: monitors.with_statistics(windows, counted.where(has_role(ITEM)), settings),
+    )
+    return history.select("record_id", "ts", *MONITOR, *STATISTICS)
 
 
 def low_confidence_alerts(

@@ -111,7 +111,7 @@ def monitor_checks_stream(
     def handle(records: DataFrame, batch_id: int) -> None:
         def answer(checks: DataFrame, predictions: DataFrame) -> None:
             results = checkpoint(_check_results(checks, predictions, reference, settings))
-            renamed = {"check_id": "record_id", "level": "ratio_level", "status": "drift_status"}
+            renamed = {"level": "ratio_level", "status": "drift_status"}
             append_rows(results.withColumnsRenamed(renamed), f"{folder}/checks", batch_id)
             when = {"checked_at": F.col("ts")}
             append_lines(results, statistics_event(**when), f"{folder}/events", batch_id)
@@ -134,9 +134,14 @@ def _records(
 def _check_results(
     checks: DataFrame, predictions: DataFrame, reference: OutputReference, settings: MonitorSettings
 ) -> DataFrame:
-    statistics = monitors.statistics_at_checks(checks, predictions, settings)
-    # Located once per prediction, before it is repeated for the checks that see it.
-    seen = settings.window.items_at_checks(checks, reference.locate(predictions))
-    samples = statistics.join(monitors.window_distances(seen, ["check_id"]), "check_id", "left")
-    sized = samples.withColumn("sample_size", F.col("n_predictions"))
-    return reference.with_drift_status(reference.with_ratio_level(sized, settings), settings)
+    def evaluate(windows: DataFrame) -> DataFrame:
+        # Located once per prediction, before it is repeated for the windows that hold it.
+        located = settings.window.items_in(windows, reference.locate(predictions))
+        samples = (
+            monitors.with_statistics(windows, predictions, settings)
+            .join(monitors.window_distances(located, ["window_id"]), "window_id", "left")
+            .withColumn("sample_size", F.col("window_size"))
+        )
+        return reference.with_drift_status(reference.with_ratio_level(samples, settings), settings)
+
+    return settings.window.answer(checks, evaluate)

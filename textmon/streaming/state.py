@@ -43,7 +43,7 @@ class CarriedWindows:
     ) -> None:
         """Take in the next batch of an ordered feed, and have its checks answered.
 
-        ``answer`` gets the new checks and the items that they can see, as for ``items_at_checks``.
+        ``answer`` gets the new checks and the items they can see, as for ``CountWindow.answer``.
         """
         if batch_id < self._table.next_version():
             return

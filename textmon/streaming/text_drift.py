@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from textmon.functions.events import SENTIMENT_SERVICE, drift_report_event
 from textmon.operators import requests
 from textmon.operators.drift import SUMMARY_FIGURES
-from textmon.operators.text_drift import TextDriftSettings
-from textmon.operators.windows import CHECK, ITEM, RESET, has_role
+from textmon.operators.text_drift import TextDriftSettings, TextReference
+from textmon.operators.windows import CHECK, ITEM, RESET, CountWindow, has_role
 from textmon.plans.references import text_reference
 from textmon.sources.files import write_parquet
 from textmon.sources.workspace import checkpoint, output_folder
@@ -68,13 +68,8 @@ def scheduled_drift_stream(
 
     def handle(records: DataFrame, batch_id: int) -> None:
         def answer(checks: DataFrame, items: DataFrame) -> None:
-            seen = buffers.window.items_at_checks(checks, items)
-            members = checkpoint(seen.select("check_id", "window_size", "request_id"))
-            texts = items.join(members.select("request_id").distinct(), "request_id")
-            samples = checks.select("check_id", "ts", "replica_id", "window_size")
-            reports = reference.reports(samples, members, texts, "check_id", settings)
-            renamed = reports.withColumnRenamed("check_id", "request_id")
-            written = append_rows(renamed, f"{folder}/reports", batch_id)
+            reports = _reports(checks, items, buffers.window, reference, settings)
+            written = append_rows(reports, f"{folder}/reports", batch_id)
             event = drift_report_event(settings.significance, checked_at=F.col("ts"))
             append_lines(written, event, f"{folder}/events", batch_id)
 
@@ -85,6 +80,22 @@ def scheduled_drift_stream(
     return read_appended(spark, f"{folder}/reports", REPORTS_SCHEMA)
 
 
+def _reports(
+    checks: DataFrame,
+    items: DataFrame,
+    window: CountWindow,
+    reference: TextReference,
+    settings: TextDriftSettings,
+) -> DataFrame:
+    def evaluate(buffers: DataFrame) -> DataFrame:
+        held = window.items_in(buffers, items)
+        members = checkpoint(held.select("window_id", "window_size", "request_id"))
+        texts = items.join(members.select("request_id").distinct(), "request_id")
+        return reference.reports(buffers, members, texts, "window_id", settings)
+
+    return window.answer(checks, evaluate)
+
+
 def _records(
     spark: SparkSession, data_dir: str, options: StreamOptions, ordered: bool = False
 ) -> DataFrame:
