@@ -98,9 +98,12 @@ def _close(got, wanted):
 
 
 def _sort_key(row):
+    """Rounded values first, so that noise cannot reorder rows; then the floats in full."""
+
     def text(value):
         if isinstance(value, int) or isinstance(value, float) and value.is_integer():
             return str(int(value))
         return f"{value:.6g}" if isinstance(value, float) else str(value)
 
-    return [(value is None, text(value)) for value in row]
+    floats = [value for value in row if isinstance(value, float)]
+    return [(value is None, text(value)) for value in row], floats
