@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 ROW_OVERHEAD_BYTES = 64
-HOT_KEY_SHARE = 0.001
+HOT_KEYS = 1000
 SALTS = 512
 
 
@@ -28,16 +28,16 @@ def lookup(
     """An inner or left join in which no key of ``rows`` ends up in a single task.
 
     A table that is measured to be small is broadcast. Otherwise both sides are shuffled: the rows
-    of frequent keys are salted by the hash of their ``spread_by`` columns, and only the table
-    rows of those keys are repeated for every salt.
+    of the most frequent keys are salted by the hash of their ``spread_by`` columns, and only the
+    table rows of those keys are repeated for every salt.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
 
     key_hash = F.xxhash64(*keys)
-    hashes = rows.select(key_hash.alias("key"))
-    # The sketch holds at most 1 / HOT_KEY_SHARE keys, among them all that are that frequent.
-    is_hot = key_hash.isin(hashes.freqItems(["key"], HOT_KEY_SHARE).first()[0])
+    # Every other key has less than one in HOT_KEYS of the rows.
+    busiest = rows.groupBy(key_hash.alias("key")).count().orderBy(F.desc("count")).take(HOT_KEYS)
+    is_hot = key_hash.isin([row.key for row in busiest])
     salt = F.when(is_hot, F.pmod(F.hash(*spread_by), F.lit(SALTS))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0)))
     salted = rows.withColumn("_salt", salt)

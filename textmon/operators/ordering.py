@@ -12,6 +12,7 @@ Order = Sequence[Column | str]
 
 # A group that is known to have no more rows than this is sorted in one task.
 MAX_ROWS_PER_GROUP = 1_000_000
+MAX_CANDIDATES = 4_000_000
 
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _EARLIER = (Window.unboundedPreceding, -1)
@@ -55,6 +56,15 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -
     return running_totals(rows, keys, order, {name: F.lit(1)}).drop(f"{name}_total")
 
 
+def first_rows(rows: DataFrame, order: Order, n: int) -> DataFrame:
+    """The first ``n`` rows of a table, without sorting it.
+
+    Every task hands its own best ``n`` to a single last one, so the tasks are limited to as many as
+    that one can take candidates from.
+    """
+    return rows.coalesce(math.ceil(MAX_CANDIDATES / max(n, 1))).orderBy(*order).limit(n)
+
+
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Order, n: int, rank: str) -> DataFrame:
     """The first ``n`` rows of each group, with their ``rank`` from 1.
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textmon.operators.lookups import lookup
-from textmon.operators.ordering import running_totals
+from textmon.operators.ordering import first_rows, running_totals
 from textmon.sources.workspace import checkpoint
 
 SEED = 42
@@ -21,7 +21,7 @@ def sample_rows(
 
     Samples that differ in the name of their ``draw`` are independent.
     """
-    return rows.orderBy(_lot(row_id, seed, draw), row_id).limit(n)
+    return first_rows(rows, [_lot(row_id, seed, draw), row_id], n)
 
 
 def stratified_split(

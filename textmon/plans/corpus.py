@@ -81,10 +81,10 @@ def split_profile(
 def label_previews(spark: SparkSession, data_dir: str, n_chars: int = 300) -> DataFrame:
     """Show the opening of the first train review of each class."""
     train = corpora.usable_rows(_train_reviews(spark, data_dir), REVIEWS)
-    return train.groupBy("label").agg(
-        F.min("review_id").alias("review_id"),
-        F.min_by(F.substring("text", 1, n_chars), "review_id").alias("preview"),
-    )
+    first = [F.min(F.when(train.label == label, train.review_id)) for label in REVIEWS.classes]
+    # Finding the ids first spares sorting the texts, and lets the second read skip row groups.
+    chosen = train.where(F.col("review_id").isin(*train.agg(*first).first()))
+    return chosen.select("label", "review_id", F.substring("text", 1, n_chars).alias("preview"))
 
 
 def length_summary(spark: SparkSession, data_dir: str) -> DataFrame:

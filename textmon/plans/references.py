@@ -10,6 +10,7 @@ from textmon.functions.text import clean_text
 from textmon.operators.corpora import REVIEWS, usable_rows
 from textmon.operators.frames import stack
 from textmon.operators.monitors import OutputReference
+from textmon.operators.ordering import first_rows
 from textmon.operators.sampling import SEED, sample_rows
 from textmon.operators.text_drift import TextDriftSettings, TextReference
 from textmon.operators.tfidf import Vectorizer
@@ -41,7 +42,7 @@ def monitoring_initialize(
     reviews = usable_rows(read_table(spark, data_dir, "reviews"), REVIEWS)
     chosen = {
         "features": sample_rows(reviews.where("split = 'train'"), "review_id", size, seed),
-        "predictions": reviews.where("split = 'test'").orderBy("review_id").limit(size),
+        "predictions": first_rows(reviews.where("split = 'test'"), ["review_id"], size),
     }
     kind = F.col("reference_kind")
     position = F.row_number().over(Window.partitionBy(kind).orderBy("review_id"))

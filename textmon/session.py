@@ -18,6 +18,7 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.checkpoint.compress": "true",
     # Long-running streams checkpoint every batch; let Spark drop those that are out of use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Training epochs and micro-batches repeat more distinct stages than the default cache holds.
