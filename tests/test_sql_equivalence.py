@@ -14,6 +14,8 @@ from textmon.plans import (
     evaluation_sql,
     health,
     health_sql,
+    log_queries,
+    log_queries_sql,
     monitoring,
     monitoring_sql,
     releases,
@@ -27,6 +29,7 @@ JOBS_WITH_SQL = [
         (evaluation, evaluation_sql),
         (monitoring, monitoring_sql),
         (dashboards, dashboards_sql),
+        (log_queries, log_queries_sql),
         (alerts, alerts_sql),
         (health, health_sql),
         (releases, releases_sql),

@@ -5,6 +5,7 @@ import json
 import os
 import random
 import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -213,6 +214,27 @@ def test_a_generous_lateness_limit_loses_nothing(spark, odd_dir, tmp_path):
     assert_matches_sql(rates, odd_dir, logs_sql.PREDICTION_RATES)
 
 
+def test_a_polling_stream_takes_in_files_until_it_is_stopped(spark, tmp_path):
+    def deliver(entry_id):
+        entry = (entry_id, START, "/ui", "stdout", "New user session started")
+        path = write_table(tmp_path / "staging", "container_logs", [entry])
+        (tmp_path / "container_logs.parquet" / path.name).hardlink_to(path)
+
+    write_table(tmp_path, "container_logs", [])
+    with ThreadPoolExecutor() as pool:
+        options = StreamOptions(poll_seconds=1)
+        job = pool.submit(logs.ui_sessions_stream, spark, str(tmp_path), options=options)
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            for entry_id in (1, 2):
+                deliver(entry_id)
+                query.processAllAvailable()
+            query.processAllAvailable()
+            query.stop()
+    assert_rows(job.result(), [(START, 2)])
+
+
 def test_a_release_takes_over_only_once_its_package_works(spark, tmp_path, out):
     registry, request_ids = tmp_path / "registry", itertools.count()
     write_table(tmp_path, "deployments", [(1, 7, "sentiment-api", "old", 100, None)])

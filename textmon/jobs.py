@@ -15,6 +15,7 @@ from textmon.plans import (
     evaluation,
     health,
     imports,
+    log_queries,
     monitoring,
     references,
     releases,
@@ -28,7 +29,7 @@ Job = Callable[..., DataFrame]
 
 JOB_MODULES = (
     *(imports, corpus, sentiment, spam, evaluation, replay, releases),
-    *(references, drift, monitoring, dashboards, alerts, health),
+    *(references, drift, monitoring, dashboards, log_queries, alerts, health),
     *(serving, hot_swap, monitors, text_drift, logs),
 )
 

@@ -122,6 +122,11 @@ def classify_entries(
     return candidates.withColumn(column, F.explode(names)).where(F.col(column).isNotNull())
 
 
+def each_entry_once(entries: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``entry_id``, ``ts`` and ``columns`` without copies, most of which go before the shuffle."""
+    return entries.select("entry_id", "ts", *columns).distinct()
+
+
 def app_name(name: str) -> Column:
     """The API that a container or service name belongs to, or null."""
     apps = (SPAM_SERVICE, SENTIMENT_SERVICE)

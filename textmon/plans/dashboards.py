@@ -15,7 +15,14 @@ from textmon.functions.events import SENTIMENT_SERVICE, SPAM_SERVICE
 from textmon.functions.expressions import band, mapped
 from textmon.operators import series
 from textmon.operators.drift import DRIFT_DETECTED, NO_DRIFT
-from textmon.operators.logs import Selector, app_name, call_status, classify_entries, select_entries
+from textmon.operators.logs import (
+    Selector,
+    app_name,
+    call_status,
+    classify_entries,
+    each_entry_once,
+    select_entries,
+)
 from textmon.operators.ordering import number_rows
 from textmon.operators.requests import PREDICT_ENDPOINT
 from textmon.plans.inputs import container_logs, production_model
@@ -65,23 +72,16 @@ def drift_event_rates(spark: SparkSession, data_dir: str, minutes: int = 5) -> D
     reports = select_entries(container_logs(spark, data_dir), DRIFT_REPORTS, ["status"])
     decided = reports.where(F.col("status").isin(DRIFT_DETECTED, NO_DRIFT))
     by = ["container", "status"]
-    rates = series.count_over_time(_once(decided, by), by, minutes)
+    rates = series.count_over_time(each_entry_once(decided, by), by, minutes)
     return rates.withColumnRenamed("n_entries", "n_events")
 
 
-def service_event_rates(spark: SparkSession, data_dir: str, minutes: int = 5) -> DataFrame:
-    """Chart the count and rate of every kind of event per service, all containers together."""
-    any_event = Selector(matches={"event": "(?s).*", "service": "(?s).*"})
-    by = ["service", "event"]
-    entries = _once(select_entries(container_logs(spark, data_dir), any_event), by)
-    return series.count_over_time(entries, by, minutes).withColumnRenamed("n_entries", "n_events")
-
-
 def prediction_volume_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart each API container's predictions in the last hour, and its five-minute rate."""
     lines = classify_entries(container_logs(spark, data_dir), PREDICTION_LINES.items(), "task")
-    totals = series.step_totals(_once(lines, ["container"]), ["container"], {"n": F.lit(1)})
-    return series.sliding(totals, ["container"], minutes=60).agg(
+    by = ["container"]
+    totals = series.step_totals(each_entry_once(lines, by), by, {"n": F.lit(1)})
+    return series.sliding(totals, by, minutes=60).agg(
         F.sum("n").alias("n_last_hour"), series.recent_rate("n", minutes=5).alias("per_second")
     )
 
@@ -92,7 +92,7 @@ def mean_value_series(spark: SparkSession, data_dir: str, minutes: int = 5) -> D
     logs = container_logs(spark, data_dir)
     found = classify_entries(logs, sources.items(), "metric", ["service", *sources])
     valued = found.withColumn("value", mapped("metric", {name: F.col(name) for name in sources}))
-    entries = _once(valued.where("service is not null"), ["service", "metric", "value"])
+    entries = each_entry_once(valued.where("service is not null"), ["service", "metric", "value"])
     return series.mean_over_time(entries, ["service", "metric"], "value", minutes)
 
 
@@ -101,7 +101,8 @@ def api_calls_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     logs = container_logs(spark, data_dir).where(F.col("line").contains(PREDICT_ENDPOINT))
     calls = logs.withColumns({"app": app_name("container"), "status_type": call_status()})
     by = ["app", "status_type"]
-    return series.step_totals(_once(calls.where("app is not null"), by), by, {"n_calls": F.lit(1)})
+    entries = each_entry_once(calls.where("app is not null"), by)
+    return series.step_totals(entries, by, {"n_calls": F.lit(1)})
 
 
 def model_updater_activity(spark: SparkSession, data_dir: str, minutes: int = 10) -> DataFrame:
@@ -114,28 +115,28 @@ def model_updater_activity(spark: SparkSession, data_dir: str, minutes: int = 10
     }
     activity = lines.withColumns(says).where("n_up_to_date or n_reloads")
     by, counts = ["task", "container"], {name: F.col(name).cast("int") for name in says}
-    return series.step_totals(_once(activity, [*by, *says]), by, counts, minutes)
+    return series.step_totals(each_entry_once(activity, [*by, *says]), by, counts, minutes)
 
 
 def high_probability_events(spark: SparkSession, data_dir: str, above: float = 0.8) -> DataFrame:
     """Search the logs for prediction events with a high probability."""
     fields = ["service", "probability"]
     predictions = select_entries(container_logs(spark, data_dir), PREDICTION_EVENTS, fields)
-    return _once(predictions.where(F.col("probability") > above), ["container", *fields])
+    return each_entry_once(predictions.where(F.col("probability") > above), ["container", *fields])
 
 
 def drift_report_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all drift reports of the sentiment service, numbered from the newest."""
     fields = ["status", "p_value", "sample_size"]
     found = select_entries(container_logs(spark, data_dir), DRIFT_REPORTS, fields)
-    reports = _once(found, ["container", *fields])
+    reports = each_entry_once(found, ["container", *fields])
     return _newest_first(reports, []).select("position", *reports.columns)
 
 
 def low_confidence_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all logged low-confidence alerts of each service, numbered from the newest."""
     found = select_entries(container_logs(spark, data_dir), LOW_CONFIDENCE_ALERTS)
-    alerts = _once(found.withColumn("app", app_name("service")), ["app", "container", "line"])
+    alerts = each_entry_once(found.withColumn("app", app_name("service")), ["app", "container", "line"])
     listed = _newest_first(alerts, ["app"])
     return listed.select("app", "position", "entry_id", "ts", "container", "line")
 
@@ -146,7 +147,7 @@ def dashboard_status_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     now = F.timestamp_seconds(F.lit(next(reversed(series.covered_minutes(logs)), 0)))
     selectors = [(name, one) for name, tile in TILES.items() for one in tile.selectors]
     by = ["tile", "container"]
-    entries = _once(classify_entries(logs, selectors, "tile"), by)
+    entries = each_entry_once(classify_entries(logs, selectors, "tile"), by)
 
     minutes = mapped("tile", {name: tile.minutes for name, tile in TILES.items()})
     counts = series.last_counts(series.step_totals(entries, by, {"n": F.lit(1)}), by, minutes, now)
@@ -177,9 +178,5 @@ def logged_text_rescore(
     )
 
 
-def _once(entries: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return entries.select("entry_id", "ts", *columns).distinct()
-
-
 def _newest_first(entries: DataFrame, by: Sequence[str]) -> DataFrame:
     return number_rows(entries, by, [F.desc("ts"), F.desc("entry_id")], "position")

@@ -8,8 +8,8 @@ def _field(name: str, sql_type: str, *json_types: str) -> str:
     )
 
 
-_STRINGS = ("service", "event", "status", "level", "metric", "detector", "detector_type")
-_NUMBERS = ("p_value", "threshold", "probability", "avg_confidence")
+_STRINGS = "service event status level message metric detector detector_type".split()
+_NUMBERS = "p_value threshold value probability avg_confidence".split()
 _FIELDS = ",\n           ".join(
     [
         *[_field(name, "VARCHAR", "VARCHAR") for name in _STRINGS],
@@ -63,13 +63,6 @@ FROM (SELECT *, {window_ends(5)} AS window_end FROM entries)
 WHERE is_drift_report AND status IN ('drift_detected', 'no_drift') GROUP BY ALL
 """
 
-SERVICE_EVENT_RATES = f"""
-WITH {LOG_ENTRIES}
-SELECT service, event, window_end, count(*) AS n_events, count(*) / 300 AS per_second
-FROM (SELECT *, {window_ends(5)} AS window_end FROM entries)
-WHERE service IS NOT NULL AND event IS NOT NULL GROUP BY ALL
-"""
-
 PREDICTION_VOLUME_SERIES = f"""
 WITH {LOG_ENTRIES}
 SELECT container, window_end, count(*) AS n_last_hour,
