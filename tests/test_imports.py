@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 from tests.support import odd_rows
 from tests.support.brute_force import csv_record
 from tests.support.tables import assert_rows, rows_of, table_rows, write_table
-from textmon.operators.landing import LEDGER_SCHEMA
+from textmon.operators.landing import LEDGER_SCHEMA, QUARANTINE_SCHEMA
 from textmon.plans import imports
 from textmon.sources.upserts import UpsertTable
 
@@ -95,6 +95,12 @@ def test_ledger_files_merge_in_any_order_and_more_than_once(spark, odd_dir, tmp_
     assert_rows(ledger, expected_ledger(odd_dir))
     stored = UpsertTable(spark, f"{tmp_path}/out/ledger", LEDGER_SCHEMA, ["run_id"]).read()
     assert stored.where("run_id = 'r4'").first().other_fields == [("rack", "8")]
+    refused = UpsertTable(spark, f"{tmp_path}/out/quarantine", QUARANTINE_SCHEMA, ["line_id"])
+    assert Counter(row.reason for row in refused.read().collect()) == {
+        "bad_timestamp": 4,
+        **dict.fromkeys(["no_project_name", "no_run_id", "malformed"], 1),
+        **dict.fromkeys(["wrong_field_count", "null_line"], 1),
+    }
 
 
 def test_energy_by_stage(spark, data_dir):

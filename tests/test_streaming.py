@@ -191,6 +191,24 @@ def test_monitor_checks(feed, odd_dir, out):
     assert len(json_lines(out / "alerts")) == n_alerts > 0
 
 
+@pytest.mark.parametrize(
+    ("job", "kind"),
+    [
+        (monitors.low_confidence_alert_stream, "prediction"),
+        (monitors.monitor_checks_stream, "check"),
+    ],
+)
+def test_what_comes_too_late_for_a_final_answer_is_quarantined(spark, odd_dir, tmp_path, job, kind):
+    (tmp_path / "holdout_scores.parquet").symlink_to(Path(odd_dir) / "holdout_scores.parquet")
+    for record_ids in ([1, 3], [1, 2, 3, 4]):
+        records = [(record_id, START, "spam-api", 1, kind, 0.5, 1) for record_id in record_ids]
+        write_table(tmp_path, "monitor_feed", records)
+        result = job(spark, tmp_path, f"{tmp_path}/out", settings=MonitorSettings(alert_every=1))
+    assert_rows(result.select("record_id"), [(1,), (3,), (4,)])
+    late = spark.read.parquet(f"{tmp_path}/out/quarantine").select("record_id", "reason")
+    assert_rows(late, [(1, "out_of_order"), (2, "out_of_order")])
+
+
 @pytest.mark.parametrize(
     ("job", "sql"),
     [

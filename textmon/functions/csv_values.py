@@ -7,7 +7,7 @@ from textmon.functions.statistics import is_finite
 
 # Possessive quantifiers keep matching linear and off the stack, however long the field.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
-_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
+_NUMBER = r"^\s*[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d+)?\s*\z"
 
 
 def csv_fields(record: Column) -> Column:

@@ -16,6 +16,8 @@ from textmon.functions.labels import spam_label_from_word
 from textmon.operators.lookups import lookup
 from textmon.sources.workspace import checkpoint
 
+QUARANTINE_SCHEMA = "line_id bigint, file_id bigint, line_no int, line string, reason string"
+
 DUMP_LABELS = {"ham": "not_spam", "spam": "spam"}
 
 # The names under which message files hold text and label, in order of preference.

@@ -136,7 +136,8 @@ def drift_report_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 def low_confidence_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all logged low-confidence alerts of each service, numbered from the newest."""
     found = select_entries(container_logs(spark, data_dir), LOW_CONFIDENCE_ALERTS)
-    alerts = each_entry_once(found.withColumn("app", app_name("service")), ["app", "container", "line"])
+    by_app = found.withColumn("app", app_name("service"))
+    alerts = each_entry_once(by_app, ["app", "container", "line"])
     listed = _newest_first(alerts, ["app"])
     return listed.select("app", "position", "entry_id", "ts", "container", "line")
 

@@ -78,7 +78,9 @@ def energy_ledger_load(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     folder = output_folder(spark, out_dir, "energy-ledger")
     records = checkpoint(landing.parse_ledger_files(_folder_lines(spark, data_dir, "energy")))
-    write_parquet(landing.quarantined(records), f"{folder}/quarantine")
+    line = ["file_id", "line_no"]
+    quarantine = UpsertTable(spark, f"{folder}/quarantine", landing.QUARANTINE_SCHEMA, line)
+    quarantine.upsert(landing.quarantined(records))
 
     ledger = UpsertTable(spark, f"{folder}/ledger", landing.LEDGER_SCHEMA, ["run_id"])
     recency = F.struct("measured_at", "line_id")

@@ -19,7 +19,7 @@ from textmon.streaming.runner import (
     read_stream,
     run_stream,
 )
-from textmon.streaming.state import CarriedWindows
+from textmon.streaming.state import CarriedWindows, quarantine_late
 
 COUNTERS_SCHEMA = f"{RECORD_SCHEMA}, weight bigint"
 ALERTS_SCHEMA = (
@@ -78,7 +78,9 @@ def low_confidence_alert_stream(
     def handle(records: DataFrame, batch_id: int) -> None:
         if batch_id < counters.next_version():
             return
-        merged = stack([records, counters.read()]).groupBy(*records.columns)
+        carried = counters.read()
+        on_time = quarantine_late(records, carried, settings.window, folder, batch_id)
+        merged = stack([on_time, carried]).groupBy(*records.columns)
         with_carried = merged.agg(F.max("weight").alias("weight"))
         weight = F.coalesce("weight", has_role(ITEM).cast("long"))
         counted = settings.window.count_items(with_carried, weight)

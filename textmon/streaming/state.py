@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmon.operators.frames import stack
+from textmon.operators.lookups import lookup
 from textmon.operators.windows import ITEM, CountWindow, has_role
 from textmon.sources.upserts import UpsertTable
 from textmon.sources.workspace import checkpoint
+from textmon.streaming.runner import append_rows
 
 
 class CarriedWindows:
@@ -21,6 +23,7 @@ class CarriedWindows:
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, window: CountWindow):
         self.window = window
+        self._folder = folder
         self._table = UpsertTable(spark, f"{folder}/windows", schema, window.keys, compact_after=4)
 
     def read(self) -> DataFrame:
@@ -44,11 +47,13 @@ class CarriedWindows:
         """Take in the next batch of an ordered feed, and have its checks answered.
 
         ``answer`` gets the new checks and the items they can see, as for ``CountWindow.answer``.
+        A late item still counts for later checks, but a late check cannot be answered any more.
         """
         if batch_id < self._table.next_version():
             return
         counted = self.window.count_items(self._with_carried(records))
-        checks = checkpoint(self.window.checks(counted).where("is_new"))
+        new_checks = checkpoint(self.window.checks(counted.where("is_new")))
+        checks = quarantine_late(new_checks, self.read(), self.window, self._folder, batch_id)
         if not checks.isEmpty():
             answer(checks, counted.where(has_role(ITEM)))
         self._table.upsert(self.window.essentials(counted.select(*records.columns)), batch_id)
@@ -64,3 +69,21 @@ class CarriedWindows:
         both = stack([records.withColumn("is_new", F.lit(True)), carried])
         is_new = F.min(F.coalesce("is_new", F.lit(False)))
         return both.groupBy(*records.columns).agg(is_new.alias("is_new"))
+
+
+def quarantine_late(
+    records: DataFrame, carried: DataFrame, window: CountWindow, folder: str, batch_id: int
+) -> DataFrame:
+    """The records that keep the order of the feed.
+
+    Those older than their key's newest ``carried`` record go to ``quarantine`` instead.
+    """
+    if batch_id == 0:
+        return records
+    place = F.struct(*window.order)
+    reached = checkpoint(window.newest(carried).select(*window.keys, place.alias("_reached")))
+    compared = lookup(records, reached, window.keys, spread_by=[window.record_id], how="left")
+    is_late = F.coalesce(place < F.col("_reached"), F.lit(False))
+    late = compared.where(is_late).select(*records.columns, F.lit("out_of_order").alias("reason"))
+    append_rows(late, f"{folder}/quarantine", batch_id)
+    return compared.where(~is_late).select(*records.columns)
