@@ -15,10 +15,9 @@ def spark(tmp_path_factory):
         "local[4]",
         {
             "spark.driver.memory": "6g",
-            # Hundreds of tiny jobs never repay the optimising compiler or checksum files.
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-            ),
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC",
+            # Thousands of tiny jobs need neither plan descriptions nor checksum files.
+            "spark.sql.ui.explainMode": "simple",
             "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
             "spark.sql.shuffle.partitions": "4",
