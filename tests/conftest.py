@@ -71,7 +71,6 @@ def many_slices(spark):
 def nothing_broadcast(monkeypatch):
     """Make every table count as too large to be broadcast, and every group too large for a task."""
     monkeypatch.setattr("textmon.operators.lookups.MAX_BROADCAST_BYTES", 0)
-    monkeypatch.setattr("textmon.operators.lookups.SALTS", 3)
     monkeypatch.setattr("textmon.operators.sequences.COMMON_TOKENS", 10)
     monkeypatch.setattr("textmon.operators.tfidf.MAX_BROADCAST_TERMS", 0)
     monkeypatch.setattr("textmon.operators.ordering.MAX_ROWS_PER_GROUP", 0)

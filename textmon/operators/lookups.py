@@ -1,14 +1,15 @@
 """Joining many rows to a table with one row per key, when some keys are very frequent."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 128 * 1024 * 1024
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 ROW_OVERHEAD_BYTES = 64
-HOT_KEYS = 1000
-SALTS = 512
+# A key is split until each part has at most one in so many of the rows of an average task.
+PARTS_PER_TASK = 4
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -28,17 +29,27 @@ def lookup(
     """An inner or left join in which no key of ``rows`` ends up in a single task.
 
     A table that is measured to be small is broadcast. Otherwise both sides are shuffled: the rows
-    of the most frequent keys are salted by the hash of their ``spread_by`` columns, and only the
-    table rows of those keys are repeated for every salt.
+    of a frequent key get as many salts as its count calls for, by the hash of their ``spread_by``
+    columns, and only the table rows of such keys are repeated for every salt.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
 
-    key_hash = F.xxhash64(*keys)
-    # Every other key has less than one in HOT_KEYS of the rows.
-    busiest = rows.groupBy(key_hash.alias("key")).count().orderBy(F.desc("count")).take(HOT_KEYS)
-    is_hot = key_hash.isin([row.key for row in busiest])
-    salt = F.when(is_hot, F.pmod(F.hash(*spread_by), F.lit(SALTS))).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0)))
-    salted = rows.withColumn("_salt", salt)
-    return salted.join(table.withColumn("_salt", every_salt), [*keys, "_salt"], how).drop("_salt")
+    n_salts = _salts_needed(rows, F.xxhash64(*keys))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), n_salts))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def _salts_needed(rows: DataFrame, key_hash: Column) -> Column:
+    """The number of salts for a row's key, as a power of two."""
+    n_parts = PARTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The total comes first. No more than n_parts keys can exceed the n_parts-th of it.
+    counts = rows.select(key_hash.alias("key")).rollup("key").count()
+    busiest = counts.orderBy(F.desc("count"), "key").take(n_parts + 1)
+    keys_by_salts = {}
+    for key, count in busiest[1:]:
+        if (parts := count * n_parts / busiest[0]["count"]) > 1:
+            keys_by_salts.setdefault(1 << math.ceil(math.log2(parts)), []).append(key)
+    salts = [F.when(key_hash.isin(hot), n) for n, hot in keys_by_salts.items()]
+    return F.coalesce(*salts, F.lit(1))
