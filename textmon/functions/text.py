@@ -12,7 +12,8 @@ from pyspark.sql.types import StringType
 from textmon.functions.expressions import as_column, let
 
 TAG = r"<[^>]+>"
-DRAFT_TAG = r"<[^>\n]*>"
+# A "<" that its line never closes is matched too, and put back, so that it is passed only once.
+DRAFT_TAG = r"<[^>\n]*+>|(<[^>\n]*+)"
 WORD_CHARACTERS = r"\p{L}\p{N}_"
 MIN_WORD_LENGTH = 2
 # Unicode white space and the four ASCII separators, without the plain space. Ruling out printable
@@ -44,7 +45,7 @@ def clean_text(text: Column | str, cleaning: Cleaning = Cleaning()) -> Column:
     if cleaning.lowercase:
         text = F.lower(text)
     if cleaning.strip_tags:
-        text = F.regexp_replace(text, TAG, " ")
+        text = let(text, _tags_to_spaces)
     if cleaning.decode_references:
         text = decode_references(text)
     if cleaning.collapse_whitespace:
@@ -54,7 +55,15 @@ def clean_text(text: Column | str, cleaning: Cleaning = Cleaning()) -> Column:
 
 def draft_clean_text(text: Column | str) -> Column:
     """The lighter cleaning for exploration: lower-case, delete one-line tags, collapse spacing."""
-    return _tidy_spacing(F.regexp_replace(F.lower(text), DRAFT_TAG, ""))
+    return _tidy_spacing(F.regexp_replace(F.lower(text), DRAFT_TAG, "$1"))
+
+
+def _tags_to_spaces(text: Column) -> Column:
+    """What follows the last ">" is left out of the search, in which each "<" would scan it all."""
+    tail = F.substring_index(text, ">", -1)
+    head = F.left(text, F.length(text) - F.length(tail))
+    stripped = F.concat(F.regexp_replace(head, TAG, " "), tail)
+    return F.when(text.contains(">"), stripped).otherwise(text)
 
 
 def _tidy_spacing(text: Column, no_space_before: str = "") -> Column:
@@ -67,9 +76,13 @@ def decode_references(text: Column) -> Column:
 
     @F.arrow_udf(StringType())
     def unescape(texts: pa.Array) -> pa.Array:
+        has_reference = pc.match_substring(texts, "&").fill_null(False)
         # Python refuses numbers of thousands of digits; eight are already beyond Unicode.
-        bounded = pc.replace_substring_regex(texts, r"&#0*([0-9]{1,8})[0-9]*", r"&#\1")
-        return pa.array([raw and html.unescape(raw) for raw in bounded.to_pylist()], texts.type)
+        bounded = pc.replace_substring_regex(
+            texts.filter(has_reference), r"&#0*([0-9]{1,8})[0-9]*", r"&#\1"
+        )
+        decoded = pa.array(map(html.unescape, bounded.to_pylist()), texts.type)
+        return pc.replace_with_mask(texts, has_reference, decoded)
 
     return unescape(text)
 
