@@ -33,6 +33,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """The supplied tables, at the scale that TEST_SCALE names."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / os.environ.get("TEST_SCALE", "sf0.01"))
 
 
@@ -59,8 +61,9 @@ def data_dir(request):
 
 
 @pytest.fixture
-def many_slices(spark):
+def many_slices(spark, monkeypatch):
     """Keep small shuffles in several partitions, as large ones would be."""
+    monkeypatch.setattr("textmon.operators.ordering.MIN_ROWS_PER_SLICE", 1)
     setting = "spark.sql.adaptive.coalescePartitions.enabled"
     spark.conf.set(setting, "false")
     yield

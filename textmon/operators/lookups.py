@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 ROW_OVERHEAD_BYTES = 64
 # A key is split until each part has at most one in so many of the rows of an average task.
-PARTS_PER_TASK = 4
+PARTS_PER_TASK = 16
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -25,14 +25,16 @@ def lookup(
     *,
     spread_by: Sequence[str],
     how: str = "inner",
+    small: bool | None = None,
 ) -> DataFrame:
     """An inner or left join in which no key of ``rows`` ends up in a single task.
 
     A table that is measured to be small is broadcast. Otherwise both sides are shuffled: the rows
     of a frequent key get as many salts as its count calls for, by the hash of their ``spread_by``
-    columns, and only the table rows of such keys are repeated for every salt.
+    columns, and only the table rows of such keys are repeated for every salt. A caller that has
+    measured the table before passes the outcome as ``small``.
     """
-    if fits_broadcast(table):
+    if fits_broadcast(table) if small is None else small:
         return rows.join(F.broadcast(table), list(keys), how)
 
     n_salts = _salts_needed(rows, F.xxhash64(*keys))

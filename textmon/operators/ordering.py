@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from textmon.functions.expressions import let
 from textmon.sources.workspace import checkpoint
 
 Order = Sequence[Column | str]
@@ -13,6 +14,8 @@ Order = Sequence[Column | str]
 # A group that is known to have no more rows than this is sorted in one task.
 MAX_ROWS_PER_GROUP = 1_000_000
 MAX_CANDIDATES = 4_000_000
+MIN_ROWS_PER_SLICE = 100_000
+SAMPLES_PER_SLICE = 50
 
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _EARLIER = (Window.unboundedPreceding, -1)
@@ -27,7 +30,7 @@ def running_totals(
     restart: Column | None = None,
     largest_group: int | None = None,
 ) -> DataFrame:
-    """Add up non-negative ``amounts`` along ``order``, which has no ties within a group.
+    """Add up non-negative ``amounts`` along ``order``: ascending, with no ties in a group.
 
     For each amount ``x`` the result has ``x``, the sum up to and including the row, and
     ``x_total``, that of the whole group. With ``restart`` it also has ``x_since_restart``, the
@@ -56,30 +59,39 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -
     return running_totals(rows, keys, order, {name: F.lit(1)}).drop(f"{name}_total")
 
 
-def first_rows(rows: DataFrame, order: Order, n: int) -> DataFrame:
+def first_rows(rows: DataFrame, order: Order, n: int, row_id: str | None = None) -> DataFrame:
     """The first ``n`` rows of a table, without sorting it.
 
     Every task hands its own best ``n`` to a single last one, so the tasks are limited to as many as
-    that one can take candidates from.
+    that one can take candidates from. If ``order`` needs only the unique ``row_id``, the ids alone
+    compete, and the rows of the winners are fetched afterwards.
     """
+    if row_id:
+        winners = first_rows(rows.select(row_id), order, n)
+        return rows.join(F.broadcast(winners) if n <= MAX_CANDIDATES else winners, row_id, "semi")
     return rows.coalesce(math.ceil(MAX_CANDIDATES / max(n, 1))).orderBy(*order).limit(n)
 
 
-def top_rows(rows: DataFrame, keys: Sequence[str], order: Order, n: int, rank: str) -> DataFrame:
+def top_rows(
+    rows: DataFrame, keys: Sequence[str], order: Order, n: int, rank: str, copies: bool = False
+) -> DataFrame:
     """The first ``n`` rows of each group, with their ``rank`` from 1.
 
     No group is ranked whole in one task: every partition forwards only its own best rows. For small
     ``n`` Spark does that by itself. Where even those add up to too many, they meet in heats first.
+    With ``copies``, rows that tie are equal and count once; only the forwarded ones are compared.
     """
 
     def best(candidates: DataFrame, *group: str) -> DataFrame:
-        position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-        return candidates.withColumn(rank, position).where(F.col(rank) <= n)
+        numbering = F.dense_rank() if copies else F.row_number()
+        position = numbering.over(Window.partitionBy(*group).orderBy(*order))
+        kept = candidates.withColumn(rank, position).where(F.col(rank) <= n)
+        return kept.distinct() if copies else kept
 
     settings, partition = rows.sparkSession.conf, F.spark_partition_id()
     n_partitions = int(settings.get("spark.sql.shuffle.partitions"))
     heats = []
-    if n > int(settings.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+    if copies or n > int(settings.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         heats.append(partition)
     if n * n_partitions > MAX_ROWS_PER_GROUP:
         heats.append(partition % math.isqrt(n_partitions))
@@ -116,10 +128,14 @@ def _sliced_totals(
     amounts: Mapping[str, Column],
     restart: Column | None,
 ) -> DataFrame:
-    sliced = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-    # Range bounds come from a sample; all uses below have to see the same slices.
-    local = checkpoint(_window_totals(sliced, [*keys, "_slice"], order, amounts, restart))
-    if local.where("_slice > 0").isEmpty():
+    rows.persist()
+    try:
+        n_slices, number = _slices(rows, F.struct(*keys, *order))
+        sliced = rows.withColumn("_slice", number).repartitionById(n_slices, "_slice")
+        local = checkpoint(_window_totals(sliced, [*keys, "_slice"], order, amounts, restart))
+    finally:
+        rows.unpersist()
+    if n_slices == 1:
         return local
 
     # Only the first and the last group of a slice can reach into another one, so the carries are
@@ -137,6 +153,38 @@ def _sliced_totals(
     return pieces.join(F.broadcast(carries), "_piece", "left").withColumns(corrected)
 
 
+def _slices(rows: DataFrame, place: Column) -> tuple[int, Column]:
+    """How many ranges of ``place`` to cut the rows into, and the number of a row's range.
+
+    Spark's own range partitioning would not tell a window that each range is in one partition, and
+    so cost a second shuffle. The bounds come from a sample whose size depends on their number only.
+    """
+    n_rows = rows.count()
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_slices = min(n_rows // MIN_ROWS_PER_SLICE, n_tasks)
+    if n_slices < 2:
+        return 1, F.lit(0)
+    one_in = max(n_rows // (n_slices * SAMPLES_PER_SLICE), 1)
+    places = rows.select(place.alias("place")).where(F.xxhash64("place") % one_in == 0)
+    sample = places.agg(F.sort_array(F.collect_list("place")).alias("places"))
+    picks = F.sequence(F.lit(1).cast("long"), F.lit(n_slices - 1))
+    quantiles = F.transform(
+        picks, lambda n: F.get("places", (n * F.size("places") / n_slices).cast("int"))
+    )
+    written = sample.select(F.to_json(quantiles)).first()[0]
+    bounds = F.sort_array(F.from_json(F.lit(written), sample.schema["places"].dataType))
+
+    def bisect(own: Column) -> Column:
+        steps = F.lit([1 << bit for bit in reversed(range(n_slices.bit_length()))])
+        return F.aggregate(
+            steps,
+            F.lit(0),
+            lambda n, step: F.when(own >= F.get(bounds, n + step - 1), n + step).otherwise(n),
+        )
+
+    return n_slices, let(place, bisect)
+
+
 def _carries(
     local: DataFrame, keys: Sequence[str], names: Sequence[str], with_marks: bool
 ) -> DataFrame:

@@ -21,7 +21,7 @@ def sample_rows(
 
     Samples that differ in the name of their ``draw`` are independent.
     """
-    return first_rows(rows, [_lot(row_id, seed, draw), row_id], n)
+    return first_rows(rows, [_lot(row_id, seed, draw), row_id], n, row_id)
 
 
 def stratified_split(
