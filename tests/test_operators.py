@@ -11,7 +11,7 @@ from textmon.operators.lookups import lookup
 from textmon.operators.ordering import running_totals, top_rows
 from textmon.operators.profiling import histogram
 from textmon.operators.sampling import sample_rows, stratified_split
-from textmon.operators.sequences import SequenceSettings, build_vocabulary, encode
+from textmon.operators.sequences import Encoder, SequenceSettings, build_vocabulary
 from textmon.operators.series import count_over_time
 from textmon.operators.tfidf import TfidfSettings, fit_vectorizer
 
@@ -87,12 +87,11 @@ def test_histogram_of_a_single_length(spark):
 
 
 def test_vocabulary_with_a_minimum_frequency(spark):
-    texts = spark.createDataFrame(
-        [(1, "alpha beta beta"), (2, "gamma gamma gamma")], "id long, t string"
-    )
+    texts = spark.createDataFrame([(1, "now win cash"), (2, "win cash win")], "id long, t string")
     vocabulary = build_vocabulary(texts, "id", "t", SequenceSettings(min_frequency=2))
-    assert_rows(vocabulary, [("<PAD>", 0, 0), ("<UNK>", 1, 0), ("gamma", 2, 3), ("beta", 3, 2)])
-    assert_rows(encode(texts, "id", "t", vocabulary, 4), [(1, [1, 3, 3, 0]), (2, [2, 2, 2, 0])])
+    assert_rows(vocabulary, [("<PAD>", 0, 0), ("<UNK>", 1, 0), ("win", 2, 3), ("cash", 3, 2)])
+    encoded = Encoder(vocabulary, 4).encode(texts, "id", "t")
+    assert_rows(encoded, [(1, [1, 2, 3, 0]), (2, [2, 3, 2, 0])])
 
 
 def test_term_pruning_and_ties(spark):
