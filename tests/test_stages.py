@@ -1,7 +1,8 @@
 import pytest
 
-from tests.support.tables import write_table
+from tests.support.tables import assert_rows, rows_of, table_rows, write_table
 from textmon.errors import StageError
+from textmon.plans import sentiment, spam
 from textmon.plans.stages import Stage, StageSwitches, files_fingerprint, run_stages
 
 NAMES = ["prepare", "features", "train", "evaluate"]
@@ -49,6 +50,55 @@ def test_switches(run):
     assert run(source="ignored while prepare is off", prepare=False) == ["train", "evaluate"]
 
 
+def test_a_stage_that_is_off_goes_stale_with_its_input(run):
+    run(evaluate=False)
+    with pytest.raises(StageError, match="evaluate"):
+        run(source="other input", train=False)
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [(sentiment.sentiment_end_to_end, "reviews"), (spam.spam_end_to_end, "messages")],
+)
+def test_new_features_are_never_scored_with_an_old_model(spark, odd_dir, tmp_path, job, table):
+    folder = f"{tmp_path}/out"
+    job(spark, odd_dir, folder)
+    write_table(tmp_path, table, table_rows(odd_dir, table)[::2])
+    with pytest.raises(StageError):
+        job(spark, str(tmp_path), folder, switches=StageSwitches(train=False))
+    stale = job(spark, str(tmp_path), folder, switches=StageSwitches(train=False, evaluate=False))
+    assert stale.isEmpty()
+
+
+def files_in(folder):
+    return sorted(folder.rglob("part-*"))
+
+
+def test_the_sentiment_stages_can_run_one_by_one(spark, odd_dir, tmp_path):
+    sentiment.reviews_tfidf_features(spark, odd_dir, str(tmp_path))
+    written = files_in(tmp_path / "features")
+    sentiment.sentiment_train(spark, odd_dir, str(tmp_path))
+    model = files_in(tmp_path / "model")
+    assert not sentiment.sentiment_end_to_end(spark, odd_dir, str(tmp_path)).isEmpty()
+    assert (files_in(tmp_path / "features"), files_in(tmp_path / "model")) == (written, model)
+    assert {path.parent.name for path in written} == {"split=train", "split=test"}
+
+
+def test_the_spam_stages_can_run_one_by_one(spark, odd_dir, tmp_path):
+    spam.spam_encode_sequences(spark, odd_dir, str(tmp_path))
+    written = files_in(tmp_path / "sequences")
+    spam.spam_train(spark, odd_dir, str(tmp_path))
+    model = files_in(tmp_path / "model")
+    predictions = rows_of(spam.spam_evaluate(spark, odd_dir, str(tmp_path)))
+    again = spam.spam_evaluate(spark, odd_dir, str(tmp_path), model_dir=f"{tmp_path}/model")
+    assert_rows(again, predictions)
+    assert (files_in(tmp_path / "sequences"), files_in(tmp_path / "model")) == (written, model)
+
+    (tmp_path / "sequences" / "_vocabulary.json").write_text('"of another vocabulary"')
+    with pytest.raises(StageError, match="vocabulary"):
+        spam.spam_evaluate(spark, odd_dir, str(tmp_path))
+
+
 def test_a_new_file_changes_the_fingerprint(spark, tmp_path):
     write_table(tmp_path, "reviews", [(1, "train", "a", 0)])
     before = files_fingerprint(spark, str(tmp_path))

@@ -14,4 +14,4 @@ class ModelError(ValueError):
 
 
 class StageError(RuntimeError):
-    """A stage needs the output of an earlier one that is switched off and has never finished."""
+    """A stage needs the output of an earlier one, which is missing or was made from other input."""

@@ -32,7 +32,18 @@ from textmon.operators.metrics import confusion, with_metrics
 from textmon.operators.tfidf import TfidfSettings, Vectorizer, fit_vectorizer, vector_entries
 from textmon.plans.inputs import cleaned_corpus, model_terms, production_model
 from textmon.plans.reports import ReleaseCriteria, report_metrics
-from textmon.plans.stages import Stage, StageSwitches, files_fingerprint, run_stages
+from textmon.plans.stages import (
+    Stage,
+    StageSwitches,
+    files_fingerprint,
+    fingerprint,
+    mark_unfinished,
+    note_vocabulary,
+    require_vocabulary,
+    run_stage,
+    run_stages,
+)
+from textmon.sources.bundles import remove_own_superseded
 from textmon.sources.files import read_csv_by_header, write_csv, write_parquet, write_splits
 from textmon.sources.run_records import Run
 from textmon.sources.tables import check_stored_schema, read_corpus, read_table, table_path
@@ -69,6 +80,7 @@ def reviews_prepare(
     """
     folder = output_folder(spark, out_dir, "reviews-prepare")
     raw = _read_raw(spark, raw_dir) if raw_dir else _land_and_read(spark, data_dir, f"{folder}/raw")
+    mark_unfinished(spark, folder, "prepare")
     write_parquet(rejected_rows(raw, REVIEWS), f"{folder}/quarantine")
     cleaned = prepare(raw, REVIEWS, cleaning).select("review_id", "split", "label", "clean_text")
     return write_splits(cleaned, f"{folder}/cleaned")
@@ -84,6 +96,7 @@ def reviews_tfidf_vocabulary(
     folder = output_folder(spark, out_dir, "reviews-vocabulary")
     train = cleaned_corpus(spark, data_dir, REVIEWS, "train", settings.cleaning.for_words())
     vectorizer = fit_vectorizer(train, "clean_text", settings.tfidf)
+    mark_unfinished(spark, folder, "features")
     return write_parquet(vectorizer.terms, f"{folder}/vocabulary")
 
 
@@ -99,10 +112,13 @@ def reviews_tfidf_features(
     The vocabulary is the one saved in ``vocabulary_dir``; without one, it is fitted first.
     """
     folder = output_folder(spark, out_dir, "reviews-features")
-    cleaned = _cleaned_once(spark, data_dir, settings)
-    vectorizer = _write_features(cleaned, folder, settings, vocabulary_dir)
+    if vocabulary_dir:
+        mark_unfinished(spark, folder, "features")
+        _write_features(_cleaned_once(spark, data_dir, settings), folder, settings, vocabulary_dir)
+    else:
+        _ensure_features(spark, data_dir, folder, settings)
     entries = _read_features(spark, folder).select("review_id", "split", vector_entries("features"))
-    named = vectorizer.with_term(entries)
+    named = _read_vectorizer(spark, folder, settings).with_term(entries)
     return named.select("review_id", "split", "term", "term_index", "weight")
 
 
@@ -112,10 +128,14 @@ def sentiment_train(
     out_dir: str | None = None,
     settings: SentimentSettings = SentimentSettings(),
 ) -> DataFrame:
-    """Fit and save the logistic regression, record the run, and list the saved coefficients."""
+    """Fit and save the logistic regression, record the run, and list the saved coefficients.
+
+    It reads the features in ``out_dir``, and first writes them unless they are current.
+    """
     folder = output_folder(spark, out_dir, "sentiment-train")
-    _write_features(_cleaned_once(spark, data_dir, settings, "train"), folder, settings)
-    _train(spark, folder, settings)
+    # No later job will look for test features in a folder that the caller did not name.
+    upstream = _ensure_features(spark, data_dir, folder, settings, None if out_dir else "train")
+    run_stage(spark, folder, upstream, _train_stage(spark, folder, settings), always=True)
     return SentimentModel.load(spark, f"{folder}/model").coefficients()
 
 
@@ -158,7 +178,7 @@ def sentiment_end_to_end(
 ) -> DataFrame:
     """Run all four sentiment stages, skipping finished ones, and give the test predictions.
 
-    The result is empty while the last stage is switched off and has never run.
+    The result is empty while the last stage is switched off and has no current output.
     """
     folder = output_folder(spark, out_dir, "sentiment")
     stages = [
@@ -172,11 +192,7 @@ def sentiment_end_to_end(
             settings.tfidf,
             lambda: _write_features(_read_cleaned(spark, folder), folder, settings),
         ),
-        Stage(
-            "train",
-            (settings.regression, settings.threshold),
-            lambda: _train(spark, folder, settings),
-        ),
+        _train_stage(spark, folder, settings),
         Stage("evaluate", settings.criteria, lambda: _evaluate(spark, folder, settings)),
     ]
     source = files_fingerprint(spark, raw_dir or table_path(data_dir, "reviews"))
@@ -196,6 +212,7 @@ def sentiment_model_export(
     """Package ``model_terms`` with its cleaning and threshold, and show what loads from there."""
     folder = output_folder(spark, out_dir, "sentiment-model")
     SentimentModel.from_terms(model_terms(spark, data_dir), cleaning, threshold).save(folder, force)
+    remove_own_superseded(spark, folder)
     loaded = SentimentModel.load(spark, folder)
     return loaded.vectorizer.terms.withColumns(
         {"intercept": F.lit(loaded.intercept), "threshold": F.lit(float(loaded.threshold))}
@@ -268,16 +285,42 @@ def _read_cleaned(spark: SparkSession, folder: str) -> DataFrame:
 
 def _write_features(
     cleaned: DataFrame, folder: str, settings: SentimentSettings, vocabulary_dir: str | None = None
-) -> Vectorizer:
+) -> None:
     if vocabulary_dir:
-        saved = cleaned.sparkSession.read.parquet(vocabulary_dir)
+        # It may be the very table that is replaced below.
+        saved = checkpoint(cleaned.sparkSession.read.parquet(vocabulary_dir))
         vectorizer = Vectorizer(saved, settings.tfidf.ngram_range)
     else:
         vectorizer = fit_vectorizer(cleaned.where("split = 'train'"), "clean_text", settings.tfidf)
     write_parquet(vectorizer.terms, f"{folder}/vocabulary")
     # The label stays in its review's row, so vectors and labels cannot slip against each other.
     write_splits(vectorizer.vectors(cleaned, "clean_text").drop("clean_text"), f"{folder}/features")
-    return vectorizer
+    note_vocabulary(_identity(vectorizer), f"{folder}/features")
+
+
+def _ensure_features(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str,
+    settings: SentimentSettings,
+    split: str | None = None,
+) -> str:
+    """Run the features stage straight from the table unless it is current; give its fingerprint."""
+
+    def write() -> None:
+        _write_features(_cleaned_once(spark, data_dir, settings, split), folder, settings)
+
+    source = files_fingerprint(spark, table_path(data_dir, "reviews"))
+    prepared = fingerprint(source, settings.cleaning)
+    return run_stage(spark, folder, prepared, Stage("features", settings.tfidf, write))
+
+
+def _identity(vectorizer: Vectorizer) -> DataFrame:
+    return vectorizer.terms.select("term", "term_index", "idf")
+
+
+def _read_vectorizer(spark: SparkSession, folder: str, settings: SentimentSettings) -> Vectorizer:
+    return Vectorizer(spark.read.parquet(f"{folder}/vocabulary"), settings.tfidf.ngram_range)
 
 
 def _read_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -285,11 +328,16 @@ def _read_features(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schema.add("features", VectorUDT())).parquet(f"{folder}/features")
 
 
+def _train_stage(spark: SparkSession, folder: str, settings: SentimentSettings) -> Stage:
+    parameters = (settings.regression, settings.threshold)
+    return Stage("train", parameters, lambda: _train(spark, folder, settings))
+
+
 def _train(spark: SparkSession, folder: str, settings: SentimentSettings) -> None:
     run = Run("train", settings.experiment_id)
     train = _read_features(spark, folder).where("split = 'train'")
     regression = fit_regression(train, settings.regression)
-    vectorizer = Vectorizer(spark.read.parquet(f"{folder}/vocabulary"), settings.tfidf.ngram_range)
+    vectorizer = _read_vectorizer(spark, folder, settings)
     model = regression.as_model(vectorizer, settings.cleaning, settings.threshold)
     model.save(f"{folder}/model", force=True)
 
@@ -317,6 +365,7 @@ def _write_loss_history(spark: SparkSession, regression: Regression, folder: str
 def _evaluate(spark: SparkSession, folder: str, settings: SentimentSettings) -> None:
     run = Run("eval", settings.experiment_id)
     model = SentimentModel.load(spark, f"{folder}/model")
+    require_vocabulary(_identity(model.vectorizer), f"{folder}/features")
     test = _read_features(spark, folder).where("split = 'test'")
     scored = model.score_vectors(test.drop("split"))
     predictions = write_parquet(_judged(scored, model.threshold), f"{folder}/predictions")

@@ -6,18 +6,21 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmon.errors import StageError
-from textmon.sources.storage import commit_manifest, latest_manifest
+from textmon.sources.storage import Location, commit_manifest, latest_manifest
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class StageSwitches:
-    """A stage that is off never runs; later ones use what it wrote with the same parameters."""
+    """A stage that is off never runs. Later ones use what it wrote, if that is still current.
+
+    The first stage is an exception: when it is off, its output is used whatever the source holds.
+    """
 
     prepare: bool = True
     features: bool = True
@@ -37,8 +40,7 @@ class Stage:
 def files_fingerprint(spark: SparkSession, path: str) -> str:
     """Changes when a file under ``path`` is added, removed or rewritten. No content is read."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return str(tuple(files.agg(F.count("*"), digest).first()))
+    return _digest(files.select("path", "length", "modificationTime"))
 
 
 def run_stages(
@@ -48,35 +50,69 @@ def run_stages(
     stages: Sequence[Stage],
     switches: StageSwitches,
 ) -> set[str]:
-    """Run each stage unless it has finished with the same input and parameters.
-
-    A stage counts as unfinished from the moment it starts, so the output of one that stopped
-    midway is never used. The result names the stages whose output can be read.
-    """
+    """Run each stage that is on and not current. The result names those whose output is good."""
     finished, upstream = set(), source_fingerprint
     for stage in stages:
-        marker = f"{folder}/_stages/{stage.name}"
-        last_run = latest_manifest(spark, marker) or {}
-        parameters = repr(stage.parameters)
-        recorded = last_run["fingerprint"] if last_run.get("parameters") == parameters else None
-        if not getattr(switches, stage.name):
-            log.info("stage %s is switched off", stage.name)
-        elif upstream is None:
-            raise StageError(f"{stage.name} needs the stage before it, which is off and unfinished")
-        elif recorded == (wanted := _fingerprint(upstream, parameters)):
-            log.info("stage %s is up to date", stage.name)
+        if getattr(switches, stage.name):
+            if upstream is None:
+                raise StageError(f"{stage.name} needs the stage before it, which is off and stale")
+            upstream = run_stage(spark, folder, upstream, stage)
         else:
-            log.info("running stage %s", stage.name)
-            commit_manifest(spark, marker, {"state": "started"})
-            stage.run()
-            done = {"state": "finished", "parameters": parameters, "fingerprint": wanted}
-            commit_manifest(spark, marker, done)
-            recorded = wanted
-        upstream = recorded
-        if recorded:
+            log.info("stage %s is switched off", stage.name)
+            last_run = _last_run(spark, folder, stage.name)
+            given = last_run.get("upstream") if stage is stages[0] else upstream
+            wanted = fingerprint(given, stage.parameters)
+            upstream = wanted if last_run.get("fingerprint") == wanted else None
+        if upstream:
             finished.add(stage.name)
     return finished
 
 
-def _fingerprint(upstream: str, parameters: str) -> str:
-    return hashlib.sha256(json.dumps([upstream, parameters]).encode()).hexdigest()
+def run_stage(
+    spark: SparkSession, folder: str, upstream: str, stage: Stage, always: bool = False
+) -> str:
+    """Run a stage unless it has finished on this ``upstream``, and give its own fingerprint.
+
+    A stage counts as unfinished from the moment it starts, so the output of one that stopped
+    midway is never used.
+    """
+    wanted = fingerprint(upstream, stage.parameters)
+    if not always and _last_run(spark, folder, stage.name).get("fingerprint") == wanted:
+        log.info("stage %s is up to date", stage.name)
+        return wanted
+    log.info("running stage %s", stage.name)
+    mark_unfinished(spark, folder, stage.name)
+    stage.run()
+    done = {"upstream": upstream, "parameters": repr(stage.parameters), "fingerprint": wanted}
+    commit_manifest(spark, f"{folder}/_stages/{stage.name}", {"state": "finished", **done})
+    return wanted
+
+
+def mark_unfinished(spark: SparkSession, folder: str, name: str) -> None:
+    """To be called before anything of a stage's output in ``folder`` is changed."""
+    commit_manifest(spark, f"{folder}/_stages/{name}", {"state": "started"})
+
+
+def fingerprint(upstream: str | None, parameters: object) -> str:
+    return hashlib.sha256(json.dumps([upstream, repr(parameters)]).encode()).hexdigest()
+
+
+def note_vocabulary(vocabulary: DataFrame, features_path: str) -> None:
+    """Store with written features a digest of the vocabulary whose numbers they use."""
+    note = Location(vocabulary.sparkSession, f"{features_path}/_vocabulary.json")
+    note.write_json(_digest(vocabulary))
+
+
+def require_vocabulary(vocabulary: DataFrame, features_path: str) -> None:
+    """Fail unless these features were written with this vocabulary."""
+    note = Location(vocabulary.sparkSession, f"{features_path}/_vocabulary.json")
+    if not note.exists() or note.read_json() != _digest(vocabulary):
+        raise StageError(f"{features_path} was not made with the vocabulary of this model")
+
+
+def _last_run(spark: SparkSession, folder: str, name: str) -> dict:
+    return latest_manifest(spark, f"{folder}/_stages/{name}") or {}
+
+
+def _digest(rows: DataFrame) -> str:
+    return str(tuple(rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*rows.columns))).first()))

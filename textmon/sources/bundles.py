@@ -1,13 +1,17 @@
 """Folders that hold several tables and their settings, and are replaced as a whole."""
 
 import uuid
+from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from textmon.sources.storage import commit_manifest, latest_manifest
+from textmon.sources.storage import Location, commit_manifest, latest_manifest
+
+# By folder, the subfolders that this run has written there, oldest first.
+_written: defaultdict[str, list[str]] = defaultdict(list)
 
 
 @dataclass(frozen=True)
@@ -32,6 +36,16 @@ def save_bundle(spark: SparkSession, bundle: Bundle, folder: str, replace: bool
         tables[name] = {"path": f"{subfolder}/{name}", "schema": rows.schema.jsonValue()}
         rows.write.parquet(f"{folder}/{subfolder}/{name}")
     commit_manifest(spark, folder, {"settings": bundle.settings, "tables": tables})
+    _written[folder].append(subfolder)
+
+
+def remove_own_superseded(spark: SparkSession, folder: str) -> None:
+    """Remove the tables that this run wrote to ``folder`` and has replaced since.
+
+    What other runs wrote is never touched; no reader finds it any more once it is replaced.
+    """
+    while len(_written[folder]) > 1:
+        Location(spark, f"{folder}/{_written[folder].pop(0)}").remove()
 
 
 def load_bundle(spark: SparkSession, folder: str) -> Bundle | None:

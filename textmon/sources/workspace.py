@@ -2,12 +2,15 @@
 
 import atexit
 import functools
+import logging
 import shutil
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -41,4 +44,5 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def _local_mode_folder() -> str:
     folder = tempfile.mkdtemp(prefix="textmon-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    log.warning("output that is given no folder goes to %s, which is deleted at exit", folder)
     return folder
