@@ -52,13 +52,13 @@ def test_preparing_again_replaces_the_tables(spark, tmp_path):
 
 
 def test_prepare_reads_outside_files_and_names_missing_columns(spark, tmp_path):
-    (tmp_path / "train").write_text('label,text\n1,"  GREAT <b>Movie</b>!! "\nfive,stars\n')
+    (tmp_path / "train").write_text('label,text\n1," A <i>Quiet</i>, Fine Film ! "\nfive,stars\n')
     (tmp_path / "test").write_text("text\nfine\n")
     with pytest.raises(SchemaError, match="test lacks label"):
         sentiment.reviews_prepare(spark, "unused", raw_dir=str(tmp_path))
-    (tmp_path / "test").write_text("text,label\n bad movie :( ,0\n")
+    (tmp_path / "test").write_text("text,label\nDull  plot ;-) ,0\n")
     prepared = rows_of(sentiment.reviews_prepare(spark, "unused", raw_dir=str(tmp_path)))
-    expected = {("train", 1, "great movie!!"), ("test", 0, "bad movie :(")}
+    expected = {("train", 1, "a quiet , fine film!"), ("test", 0, "dull plot ;-)")}
     assert {row[1:] for row in prepared} == expected
     assert len({row.review_id for row in prepared}) == 2
 
@@ -100,6 +100,15 @@ def test_training_reaches_the_minimum(spark, data_dir, problem, minimiser, tmp_p
     assert run.metrics["n_features"] == len(problem.idf) and run.metrics["train_accuracy"] > 0.8
 
 
+def test_a_vocabulary_too_large_to_broadcast_trains_the_same(spark, odd_dir, request):
+    weights = rows_of(sentiment.reviews_tfidf_features(spark, odd_dir))
+    coefficients = dict(rows_of(sentiment.sentiment_train(spark, odd_dir)))
+    request.getfixturevalue("nothing_broadcast")
+    assert_rows(sentiment.reviews_tfidf_features(spark, odd_dir), weights)
+    joined = dict(rows_of(sentiment.sentiment_train(spark, odd_dir)))
+    assert joined == pytest.approx(coefficients, abs=1e-6)
+
+
 def test_training_needs_both_classes(spark, tmp_path):
     rows = [(number, "train", "good film", 1) for number in range(5)] + [(9, "test", "bad", 0)]
     write_table(tmp_path, "reviews", rows)
@@ -206,3 +215,4 @@ def test_export_needs_a_model_and_overwrites_only_when_forced(spark, odd_dir, tm
         sentiment.sentiment_model_export(spark, str(tmp_path), package)
     forced = sentiment.sentiment_model_export(spark, str(tmp_path), package, force=True)
     assert_rows(forced, [("only", 0, 2.0, 3.0, 0.0, 0.5)])
+    assert len(list(tmp_path.glob("package/tables-*"))) == 1

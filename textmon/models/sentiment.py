@@ -145,6 +145,7 @@ def fit_regression(
     )
     n_tasks = math.ceil(n_rows / _MIN_ROWS_PER_TASK)
     fitted = estimator.fit(examples.select("label", "features").coalesce(n_tasks))
-    start = math.log(2)
-    losses = [start, *[min(loss, start) for loss in fitted.summary.objectiveHistory]]
+    losses = fitted.summary.objectiveHistory
+    if class_sizes[0] != class_sizes[1]:
+        losses = [math.log(2), *losses]
     return Regression(fitted.coefficients.toArray(), fitted.intercept, n_rows, losses)

@@ -1,5 +1,6 @@
 """The two labelled corpora, and which of their rows a model may learn from."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -11,11 +12,14 @@ from textmon.functions.expressions import mapped
 from textmon.functions.labels import SENTIMENT_CLASSES, SPAM_CLASSES
 from textmon.functions.text import Cleaning, clean_text
 from textmon.operators.frames import stack
+from textmon.operators.ordering import number_rows
+from textmon.sources.files import write_parquet
 from textmon.sources.tables import require_columns
-from textmon.sources.workspace import checkpoint
+
+log = logging.getLogger(__name__)
 
 SPLITS = ("train", "test")
-LABELS_PER_MESSAGE = 100
+LABELS_IN_ERROR = 20
 
 
 @dataclass(frozen=True)
@@ -40,11 +44,21 @@ CORPORA = (REVIEWS, MESSAGES)
 
 
 def from_splits(splits: Mapping[str, DataFrame], corpus: Corpus) -> DataFrame:
-    """One corpus from a table per split. Rows are given ids unless all tables have them."""
+    """One corpus from a table per split. Rows are given ids unless all tables have them.
+
+    The ids follow from the content, so they do not depend on how the files are cut. A single CSV
+    file is read by one task, so a corpus of few files is spread out for the work on its texts.
+    """
     require_columns({split: rows.columns for split, rows in splits.items()}, ["text", "label"])
     stacked = stack(rows.withColumn("split", F.lit(split)) for split, rows in splits.items())
     if not all(corpus.row_id in rows.columns for rows in splits.values()):
-        stacked = checkpoint(stacked.withColumn(corpus.row_id, F.monotonically_increasing_id()))
+        # The last column only tells equal rows apart.
+        rows = stacked.select("split", "text", "label", F.monotonically_increasing_id().alias("n"))
+        order = ["split", F.xxhash64("text"), "label", "n"]
+        stacked = number_rows(rows, [], order, corpus.row_id)
+    cores = stacked.sparkSession.sparkContext.defaultParallelism
+    if sum(len(rows.inputFiles()) for rows in splits.values()) < cores:
+        stacked = stacked.repartition(cores, corpus.row_id)
     return stacked.select(corpus.row_id, "split", "text", "label")
 
 
@@ -80,17 +94,19 @@ def unknown_labels(rows: DataFrame, corpus: Corpus) -> DataFrame:
     )
 
 
-def require_usable(rows: DataFrame, corpus: Corpus) -> None:
-    """Fail if any row would be rejected; the message lists the reasons and the unknown labels."""
+def require_usable(rows: DataFrame, corpus: Corpus, labels_path: str) -> None:
+    """Fail if any row would be rejected. Every unknown label is logged, and written as a table."""
     reasons = dict(sorted(rejected_rows(rows, corpus).groupBy("reason").count().collect()))
-    if reasons:
-        commonest = unknown_labels(rows, corpus).orderBy(F.desc("n_rows"), "label")
-        labels = [row.label for row in commonest.take(LABELS_PER_MESSAGE + 1)]
-        more = " and more" if len(labels) > LABELS_PER_MESSAGE else ""
-        raise DataCheckError(
-            f"{corpus.table} has unusable rows: {reasons}; "
-            f"unknown labels: {labels[:LABELS_PER_MESSAGE]}{more}"
-        )
+    if not reasons:
+        return
+    unknown = write_parquet(unknown_labels(rows, corpus), labels_path)
+    for row in unknown.toLocalIterator():
+        log.error("unknown label %r in %d rows of %s", row.label, row.n_rows, corpus.table)
+    commonest = unknown.orderBy(F.desc("n_rows"), "label").take(LABELS_IN_ERROR)
+    raise DataCheckError(
+        f"{corpus.table} has unusable rows: {reasons}; all {unknown.count()} unknown labels are in "
+        f"{labels_path}, and the commonest are {[row.label for row in commonest]}"
+    )
 
 
 def data_checks(rows: DataFrame, corpus: Corpus) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from textmon.errors import ModelError
 from textmon.functions.statistics import ratio
 from textmon.functions.term_batches import TermMatrix, count_all_terms, count_known_terms
 from textmon.functions.text import ngrams, word_tokens
@@ -53,15 +52,19 @@ def fit_vectorizer(
     """
     n_documents = documents.count()
     doc_freq = F.col("doc_freq")
-    kept = (
+    eligible = (
         batch_term_counts(documents, text, settings.ngram_range)
         .groupBy("term")
         .agg(F.sum("doc_freq").alias("doc_freq"), F.sum("corpus_freq").alias("corpus_freq"))
         .where(doc_freq.between(settings.min_docs, settings.max_doc_share * n_documents))
-        .orderBy(F.desc("corpus_freq"), "term")
-        .limit(settings.max_terms)
         .withColumn("idf", F.log((1 + n_documents) / (1 + doc_freq)) + 1)
     )
+    order = [-F.col("corpus_freq"), "term"]
+    if settings.max_terms <= MAX_BROADCAST_TERMS:
+        kept = eligible.orderBy(*order).limit(settings.max_terms)
+    else:
+        ranked = number_rows(eligible, [], order, "rank")
+        kept = ranked.where(F.col("rank") <= settings.max_terms).drop("rank")
     return Vectorizer(kept, settings.ngram_range)
 
 
@@ -97,15 +100,12 @@ class Vectorizer:
     def vectors(self, documents: DataFrame, text: str) -> DataFrame:
         """Add ``features``, a sparse ML vector; it is all zero for a text without known terms."""
         if self._in_memory is None:
-            raise ModelError(f"feature vectors can have at most {MAX_BROADCAST_TERMS} terms")
+            return self._vectors_by_join(documents, text)
         # Spark ML cannot fit on vectors of size 0.
         size = max(self.size, 1)
 
         def vector(matrix: TermMatrix, weights: np.ndarray, _: pa.Table) -> pa.Array:
-            sparse = np.zeros(matrix.n_texts, np.int8)
-            sizes = np.full(matrix.n_texts, size, np.int32)
-            parts = [sparse, sizes, matrix.lists(matrix.term_index), matrix.lists(weights)]
-            return pa.StructArray.from_arrays(parts, VectorUDT.sqlType().names)
+            return _sparse_vectors(size, matrix.lists(matrix.term_index), matrix.lists(weights))
 
         return documents.withColumn("features", self._per_text(text, vector, VectorUDT()))
 
@@ -147,12 +147,21 @@ class Vectorizer:
 
     def values(self, column: str) -> np.ndarray:
         """A column of the vocabulary, with one value per element of ``vectors``."""
+        if self._in_memory is None:
+            indexed = self.terms.select("term_index", column).toArrow()
+            return indexed.sort_by("term_index")[column].to_numpy()
         return self._in_memory[column].to_numpy() if self.size else np.zeros(1)
 
     def with_values(self, column: str, values: np.ndarray) -> "Vectorizer":
         """This vocabulary with one more column, from one value per element of ``vectors``."""
-        table = self._in_memory.append_column(column, pa.array(values[: self.size]))
-        return Vectorizer(self._source.sparkSession.createDataFrame(table), self.ngram_range)
+        spark = self._source.sparkSession
+        if self._in_memory is None:
+            added = pa.table({"term_index": np.arange(self.size, dtype=np.int32), column: values})
+            terms = self.terms.join(spark.createDataFrame(added), "term_index")
+        else:
+            added = pa.array(values[: self.size])
+            terms = spark.createDataFrame(self._in_memory.append_column(column, added))
+        return Vectorizer(terms, self.ngram_range)
 
     @cached_property
     def _broadcast(self) -> Broadcast:
@@ -185,12 +194,41 @@ class Vectorizer:
         return counts.select(*ids, "term_index", "occurrences", weight)
 
     def _dot_by_join(self, documents: DataFrame, text: str, factor: str, result: str) -> DataFrame:
+        def summed(weights: DataFrame) -> DataFrame:
+            by_text = self.with_term(weights, factor).groupBy("_digest")
+            return by_text.agg(F.sum(F.col("weight") * F.col(factor)).alias(result))
+
+        joined = self._per_text_by_join(documents, text, summed)
+        return joined.select(*documents.columns, F.coalesce(result, F.lit(0.0)).alias(result))
+
+    def _vectors_by_join(self, documents: DataFrame, text: str) -> DataFrame:
+        size = self.size
+
+        @F.arrow_udf(VectorUDT())
+        def vector(indexes: pa.Array, weights: pa.Array) -> pa.Array:
+            return _sparse_vectors(size, indexes, weights)
+
+        in_order = F.sort_array(F.collect_list(F.struct("term_index", "weight"))).alias("_entries")
+        joined = self._per_text_by_join(
+            documents, text, lambda weights: weights.groupBy("_digest").agg(in_order)
+        )
+        entries = F.coalesce("_entries", F.array())
+        features = vector(entries["term_index"], entries["weight"])
+        return joined.select(*documents.columns, features.alias("features"))
+
+    def _per_text_by_join(
+        self, documents: DataFrame, text: str, summarise: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Weigh each distinct text, ``summarise`` its weights by ``_digest``, and join back."""
         keyed = documents.withColumn("_digest", F.sha2(text, 256))
         weights = self.weights(keyed.select("_digest", text).distinct(), text)
-        by_text = self.with_term(weights, factor).groupBy("_digest")
-        sums = checkpoint(by_text.agg(F.sum(F.col("weight") * F.col(factor)).alias(result)))
-        joined = lookup(keyed, sums, ["_digest"], spread_by=documents.columns, how="left")
-        return joined.select(*documents.columns, F.coalesce(result, F.lit(0.0)).alias(result))
+        summaries = checkpoint(summarise(weights))
+        return lookup(keyed, summaries, ["_digest"], spread_by=documents.columns, how="left")
+
+
+def _sparse_vectors(size: int, indexes: pa.Array, weights: pa.Array) -> pa.Array:
+    kinds, sizes = np.zeros(len(indexes), np.int8), np.full(len(indexes), size, np.int32)
+    return pa.StructArray.from_arrays([kinds, sizes, indexes, weights], VectorUDT.sqlType().names)
 
 
 def vector_entries(features: str) -> Column:

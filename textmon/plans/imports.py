@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from textmon.errors import DataCheckError
 from textmon.operators import landing
-from textmon.operators.corpora import LABELS_PER_MESSAGE, MESSAGES, SPLITS
+from textmon.operators.corpora import MESSAGES, SPLITS
 from textmon.operators.sampling import SEED, stratified_split
 from textmon.sources.files import write_parquet, write_splits
 from textmon.sources.storage import Location
@@ -125,8 +125,8 @@ def _measured_runs(records: DataFrame) -> DataFrame:
 
 
 def _warn_about_guesses(rows: DataFrame, path: str) -> None:
-    """Write all unknown label words to ``path``, and name the commonest in the log as well."""
+    """Write all unknown label words to ``path``, and name each in the log as well."""
     guessed = rows.where("label_guessed").groupBy("label_word").agg(F.count("*").alias("n_rows"))
     commonest = write_parquet(guessed, path).orderBy(F.desc("n_rows"), "label_word")
-    for word, n_rows in commonest.take(LABELS_PER_MESSAGE):
+    for word, n_rows in commonest.toLocalIterator():
         log.warning("unknown label %r in %d rows was taken as not_spam; see %s", word, n_rows, path)
