@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_MINUTE = 60_000_000
+MINUTES_PER_DAY = 1440
 
 _PLAIN_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\z"
 # ISO 8601, extended or basic form: date, hours and minutes, optional seconds, offset.
@@ -27,8 +28,18 @@ def from_epoch_millis(millis: Column | str) -> Column:
     return F.timestamp_micros(F.try_multiply(millis, F.lit(1000)))
 
 
+def epoch_minute(ts: Column | str) -> Column:
+    """The number of whole minutes since the epoch."""
+    return F.floor(F.unix_seconds(ts) / 60)
+
+
+def utc_day(ts: Column | str) -> Column:
+    """The number of whole days since the epoch."""
+    return F.floor(epoch_minute(ts) / MINUTES_PER_DAY).cast("int")
+
+
 def utc_date(ts: Column | str) -> Column:
-    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86_400).cast("int"))
+    return F.date_from_unix_date(utc_day(ts))
 
 
 def utc_text(ts: Column) -> Column:

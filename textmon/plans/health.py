@@ -7,6 +7,7 @@ from textmon.functions import events
 from textmon.functions.clock import ceil_time, utc_date
 from textmon.operators.drift import DRIFT_DETECTED
 from textmon.operators.logs import app_name, call_status, with_event_fields
+from textmon.operators.lookups import fits_broadcast
 from textmon.sources.storage import Location
 from textmon.sources.tables import read_table
 from textmon.sources.upserts import UpsertTable
@@ -47,20 +48,25 @@ def load_delivery(logs: DataFrame, folder: str) -> None:
     """
     spark, facts_path = logs.sparkSession, f"{folder}/facts"
     delivered = checkpoint(_line_facts(logs).distinct())
-    first_day, last_day = delivered.agg(F.min("day"), F.max("day")).first()
-    if first_day is None:
+    touched = checkpoint(delivered.select(*HOUR, "day").distinct())
+    days = [row.day for row in touched.select("day").distinct().collect()]
+    if not days:
         return
 
+    is_small = fits_broadcast(touched)
+
     def stored_facts() -> DataFrame:
+        """Only the touched days are read, and only the touched hours of them are shuffled."""
         facts = spark.read.schema(delivered.schema).parquet(facts_path)
-        return facts.where(F.col("day").between(first_day, last_day))
+        hours = F.broadcast(touched) if is_small else touched
+        return facts.where(F.col("day").isin(days)).join(hours, HOUR, "left_semi")
 
     new = delivered
     if Location(spark, facts_path).exists():
         new = delivered.join(stored_facts(), "entry_id", "left_anti")
     new.write.mode("append").parquet(facts_path, partitionBy="day")
     touched = delivered.select(*HOUR).distinct()
-    health_table(spark, folder).upsert(_hourly_sums(stored_facts()).join(touched, HOUR))
+    health_table(spark, folder).upsert(_hourly_sums(stored_facts()))
 
 
 def _line_facts(logs: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Parquet, CSV and JSON-lines files between the stages of a job."""
 
+import time
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,6 +37,12 @@ def write_lines(rows: DataFrame, line: Column, path: str) -> None:
     rows.select(line).write.mode("overwrite").text(path)
 
 
+def add_lines(rows: DataFrame, line: Column, path: str) -> None:
+    """Add one ``line`` per row to the text files at ``path``, in a new folder for this run."""
+    started = time.strftime("%Y%m%dT%H%M%SZ", time.gmtime())
+    rows.select(line).write.text(f"{path}/run={started}-{uuid.uuid4().hex[:8]}")
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the CSV files at ``path``. An empty text is written as ``""``, a null as nothing."""
     writer = rows.write.mode("overwrite").option("maxRecordsPerFile", _CSV_RECORDS_PER_FILE)

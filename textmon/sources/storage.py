@@ -26,6 +26,10 @@ class Location:
         matches = self._files.globStatus(self._path)
         return matches[len(matches) - 1].getPath().toString() if matches else None
 
+    def matching_names(self) -> list[str]:
+        """Read the path as a glob pattern and give the names of its matches."""
+        return [match.getPath().getName() for match in self._files.globStatus(self._path) or ()]
+
     def read_json(self) -> Any:
         stream = self._files.open(self._path)
         try:

@@ -1,12 +1,13 @@
 """Upserts into plain Parquet, for clusters without a table format that has MERGE."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from textmon.functions.clock import utc_day
 from textmon.sources.storage import Location, commit_manifest, latest_manifest
 
 
@@ -15,7 +16,9 @@ class UpsertTable:
 
     An upsert writes only its own rows, and reading takes each key from the newest upsert that has
     it. After ``compact_after`` upserts the table is rewritten in one piece, so that reading does
-    not slow down with its history. There may be one writer at a time, and few rows per key.
+    not slow down with its history. A table that grows with time names a timestamp among its keys
+    as ``by_day``; then each UTC day is read and compacted on its own. There may be one writer at a
+    time, and few rows per key.
     """
 
     def __init__(
@@ -25,17 +28,26 @@ class UpsertTable:
         schema: str,
         keys: Sequence[str],
         compact_after: int = 8,
+        by_day: str | None = None,
     ):
         self._spark = spark
         self._folder = folder
         self._schema = schema
         self._keys = list(keys)
         self._compact_after = compact_after
-        self._own_manifests: dict[str, str] = {}
+        self._by_day = by_day
+        self._own_parts: set[str] = set()
+        self._own_manifests: list[str] = []
 
-    def read(self) -> DataFrame:
-        """The current rows; none before the first upsert."""
-        return self._merged(self._manifest()["parts"])
+    def read(self, days: Iterable[int] | None = None) -> DataFrame:
+        """The current rows, or those of some ``days`` since the epoch; none before any upsert."""
+        pieces = self._manifest()["pieces"]
+        wanted = pieces if days is None else map(str, days)
+        return self._merged([pieces.get(day, []) for day in wanted])
+
+    def days_of(self, rows: DataFrame) -> list[int]:
+        """The days that these rows belong to."""
+        return [day for (day,) in rows.select(utc_day(self._by_day)).distinct().collect()]
 
     def next_version(self) -> int:
         """The lowest number, counted from 0, that no committed upsert has reached."""
@@ -50,36 +62,51 @@ class UpsertTable:
         version = manifest["version"] + 1 if version is None else version
         if version <= manifest["version"]:
             return
-        rows, kept = rows.select(*StructType.fromDDL(self._schema).names), manifest["parts"]
-        if len(kept) >= self._compact_after:
-            untouched = self._merged(kept).join(rows, self._keys, "left_anti")
-            rows, kept = rows.unionByName(untouched), []
+        rows, before = rows.select(*StructType.fromDDL(self._schema).names), manifest["pieces"]
+        after = {day: kept for day, kept in before.items() if len(kept) < self._compact_after}
+        if crowded := [before[day] for day in before.keys() - after.keys()]:
+            rows = rows.unionByName(self._merged(crowded).join(rows, self._keys, "left_anti"))
+        for day, piece in self._write(rows, version).items():
+            after[day] = [*after.get(day, []), piece]
+        committed = {"version": version, "pieces": after}
+        self._own_manifests.append(commit_manifest(self._spark, self._folder, committed))
+        # The previous version stays, for readers that are under way.
+        self._tidy_up([piece for kept in (*before.values(), *after.values()) for piece in kept])
+
+    def _write(self, rows: DataFrame, version: int) -> dict[str, str]:
+        """Write a new part, and give its piece for each day that it has."""
         part = f"part-{version:08d}-{uuid.uuid4().hex[:8]}"
-        rows.withColumn("_version", F.lit(version).cast("long")).write.parquet(self._path(part))
-        committed = {"version": version, "parts": [*kept, part]}
-        self._own_manifests[part] = commit_manifest(self._spark, self._folder, committed)
-        # The parts of the previous version stay, for readers that are under way.
-        self._remove_own_parts(but={*manifest["parts"], part})
-
-    def _remove_own_parts(self, but: set[str]) -> None:
-        """Tidy up what this object wrote itself; files of earlier runs are never touched."""
-        for part in self._own_manifests.keys() - but:
-            Location(self._spark, self._own_manifests.pop(part)).remove()
+        rows, path = rows.withColumn("_version", F.lit(version).cast("long")), self._path(part)
+        self._own_parts.add(part)
+        if self._by_day is None:
+            rows.write.parquet(path)
+            return {"all": part}
+        rows.withColumn("_day", utc_day(self._by_day)).write.parquet(path, partitionBy="_day")
+        names = Location(self._spark, f"{path}/_day=*").matching_names()
+        return {name.removeprefix("_day="): f"{part}/{name}" for name in names}
+
+    def _tidy_up(self, needed: list[str]) -> None:
+        """Remove what this object wrote itself; files of earlier runs are never touched."""
+        for part in self._own_parts - {piece.partition("/")[0] for piece in needed}:
             Location(self._spark, self._path(part)).remove()
+            self._own_parts.remove(part)
+        while len(self._own_manifests) > 2:
+            Location(self._spark, self._own_manifests.pop(0)).remove()
 
     def _manifest(self) -> dict:
-        return latest_manifest(self._spark, self._folder) or {"version": -1, "parts": []}
+        return latest_manifest(self._spark, self._folder) or {"version": -1, "pieces": {}}
 
-    def _path(self, part: str) -> str:
-        return f"{self._folder}/{part}"
+    def _path(self, piece: str) -> str:
+        return f"{self._folder}/{piece}"
 
-    def _merged(self, parts: list[str]) -> DataFrame:
+    def _merged(self, days: list[list[str]]) -> DataFrame:
         reader = self._spark.read.schema(f"{self._schema}, _version bigint")
-        rows = reader.parquet(*map(self._path, parts))
-        if not parts:
+        rows = reader.parquet(*[self._path(piece) for pieces in days for piece in pieces])
+        most_pieces = max(map(len, days), default=0)
+        if most_pieces == 0:
             # Lets the optimizer drop the joins with a table that is still empty.
             rows = rows.limit(0)
-        elif len(parts) > 1:
+        elif most_pieces > 1:
             newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("_version"))
             rows = rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
         return rows.drop("_version", "_age")
