@@ -1,6 +1,7 @@
 import random
 import re
 import sys
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from tests.support import brute_force, odd_rows
 from textmon.functions import clock, csv_values, json_values, statistics, text
 from textmon.functions.expressions import band
 from textmon.functions.labels import evaluated_label, served_label
+from textmon.operators.logs import with_event_fields
 
 
 def evaluate(spark, expression, values, kind="string"):
@@ -23,9 +25,10 @@ def scrambled_texts(pieces, n=400):
 
 def test_cleaning_examples(spark):
     examples = {
-        "  Some <b>HTML</b>\nText&nbsp; ": "some html text",
-        "  GREAT <b>Movie</b>!! ": "great movie!!",
-        " bad movie :( ": "bad movie :(",
+        "\tA <em>Slow</em>\r\nSecond&emsp;Act ": "a slow second act",
+        "Worth <a href='x'>the Ticket</a> ?! ": "worth the ticket?!",
+        "3 < 4, and <> stays": "3 stays",
+        "5 > 4 <> 3 < 9": "5 > 4 <> 3 < 9",
         "&lt;b&gt; &#65; &amp;amp;": "<b> A &amp;",
         f"&#{'0' * 5000}65; &#{'9' * 5000}; &#0;": "A \ufffd \ufffd",
         "<br>": "",
@@ -45,6 +48,21 @@ def test_cleaning_of_scrambled_markup(spark):
     assert evaluate(spark, text.clean_text("x"), texts) == list(map(brute_force.clean, texts))
 
 
+def test_unclosed_tags_take_linear_time(spark):
+    texts = ["<" * 1_000_000, "a>" + "<" * 1_000_000]
+    for cleaned in (text.clean_text("x"), text.draft_clean_text("x")):
+        started = time.monotonic()
+        assert evaluate(spark, cleaned, texts) == texts
+        # Scanning to the end from every "<" would take hours.
+        assert time.monotonic() - started < 30
+
+
+def test_a_key_repeated_inside_a_field_spoils_no_other(spark):
+    line = '{"event":"x","service":"s","status":{"a":1,"a":[{"b":2,"b":3}]}}'
+    logs = spark.range(1).select(F.lit(line).alias("line"))
+    assert with_event_fields(logs, ["event", "service", "status"]).first()[1:] == ("x", "s", None)
+
+
 def test_white_space_is_exactly_that_of_unicode(spark):
     code_points = [c for c in range(sys.maxunicode + 1) if not 0xD800 <= c <= 0xDFFF]
     everything = "a".join(map(chr, code_points))

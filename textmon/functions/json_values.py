@@ -7,7 +7,7 @@ a JSON type that the accessors respect. Fields are carried as ``variant`` values
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from textmon.functions.expressions import as_column
@@ -29,7 +29,11 @@ def json_object(
     The result is null unless ``text`` is one valid JSON object. Use it as a column of its own in
     ``select``: it is a generator of exactly one row, which keeps the optimizer from repeating the
     work in every filter and projection on the result.
+
+    Where an object repeats a key, the last value counts. For nested objects Spark has only a
+    session setting for that, which is switched on here.
     """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = as_column(text)
     # The text is parsed inside a list and followed by its own hash. The hash comes back as the
     # second and last element only if the text was a single value with nothing behind it.

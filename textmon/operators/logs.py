@@ -9,26 +9,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textmon.functions.events import SENTIMENT_SERVICE, SPAM_SERVICE
-from textmon.functions.json_values import json_integer, json_number, json_object, json_string
+from textmon.functions.json_values import (
+    json_boolean,
+    json_integer,
+    json_number,
+    json_object,
+    json_string,
+)
 from textmon.operators.requests import PREDICT_ENDPOINT
 
-# The event fields that can be lifted, each with the JSON type that it must have.
-EVENT_FIELDS = {
-    "service": json_string,
-    "event": json_string,
-    "status": json_string,
-    "level": json_string,
-    "metric": json_string,
-    "detector": json_string,
-    "message": json_string,
-    "sample_size": json_integer,
-    "label": json_integer,
-    "p_value": json_number,
-    "threshold": json_number,
-    "value": json_number,
-    "probability": json_number,
-    "positive_ratio": json_number,
-    "avg_confidence": json_number,
+# Any other name is that of a field of the JSON event in ``line``.
+LOG_COLUMNS = ("entry_id", "ts", "container", "log_stream", "line")
+JSON_TYPES = {
+    "string": json_string,
+    "integer": json_integer,
+    "number": json_number,
+    "boolean": json_boolean,
+}
+# The JSON types of the services' own event fields. A field that is not listed is a string.
+FIELD_TYPES = {
+    **dict.fromkeys(("version", "replica_id", "sample_size", "label"), "integer"),
+    **dict.fromkeys(("total_predictions", "low_confidence_count"), "integer"),
+    **dict.fromkeys(("positive_predictions", "negative_predictions"), "integer"),
+    **dict.fromkeys(("p_value", "threshold", "value", "probability"), "number"),
+    **dict.fromkeys(("positive_ratio", "avg_confidence", "confidence_std"), "number"),
+    "prediction_drift_detected": "boolean",
 }
 # Other names under which producers write a field.
 FIELD_ALIASES = {"detector": ("detector_type",)}
@@ -50,15 +55,18 @@ def looks_like_event() -> Column:
     return braced & line.contains('"event"') & ~line.contains("\n")
 
 
-def with_event_fields(logs: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Add the named ``EVENT_FIELDS``; null where missing, of another type, or the line no event."""
+def with_event_fields(
+    logs: DataFrame, fields: Sequence[str], types: Mapping[str, str] = FIELD_TYPES
+) -> DataFrame:
+    """Add the named event fields; null where missing, of another type, or the line no event."""
     if not fields:
         return logs
     sources = {name: (name, *FIELD_ALIASES.get(name, ())) for name in fields}
     wanted = [source for names in sources.values() for source in names]
 
     def typed(found: Column) -> Column:
-        values = {name: [EVENT_FIELDS[name](found[x]) for x in sources[name]] for name in fields}
+        read = {name: JSON_TYPES[types.get(name, "string")] for name in fields}
+        values = {name: [read[name](found[x]) for x in sources[name]] for name in fields}
         return F.struct(*[F.coalesce(*values[name]).alias(name) for name in fields])
 
     event = json_object(F.when(looks_like_event(), F.col("line")), wanted, typed)
@@ -70,15 +78,17 @@ class Selector:
     """Which log entries to look at. All conditions must hold, and case matters.
 
     Each mapping goes from ``container``, ``log_stream``, ``line`` or an event field to the text
-    that it must equal or contain, or to a regular expression that must match all of it.
+    that it must equal or contain, or to a regular expression that must match all of it. ``types``
+    gives one of the ``JSON_TYPES`` to further fields, whether they are tested or only asked for.
     """
 
     equals: Mapping[str, str] = field(default_factory=dict)
     contains: Mapping[str, str] = field(default_factory=dict)
     matches: Mapping[str, str] = field(default_factory=dict)
+    types: Mapping[str, str] = field(default_factory=dict)
 
     def event_fields(self) -> list[str]:
-        return [name for name, _ in self._tests() if name in EVENT_FIELDS]
+        return [name for name, _ in self._tests() if name not in LOG_COLUMNS]
 
     def condition(self) -> Column:
         """The full test, for rows that have the event fields as columns."""
@@ -86,12 +96,12 @@ class Selector:
 
     def precondition(self) -> Column:
         """What can be told without parsing JSON; it holds for every entry that is selected."""
-        tests = [test for name, test in self._tests() if name not in EVENT_FIELDS]
+        tests = [test for name, test in self._tests() if name in LOG_COLUMNS]
         if self.event_fields():
-            line = F.col("line")
+            line, types = F.col("line"), {**FIELD_TYPES, **self.types}
             texts = [*self.equals.items(), *self.contains.items()]
             spelled_out = _all_of(
-                line.contains(text) for name, text in texts if EVENT_FIELDS.get(name) is json_string
+                line.contains(text) for name, text in texts if types.get(name, "string") == "string"
             )
             # With a backslash in the line, a value may be written in escapes.
             tests += [looks_like_event(), spelled_out | line.contains("\\")]
@@ -143,7 +153,8 @@ def call_status() -> Column:
 def _candidates(logs: DataFrame, selectors: list[Selector], fields: Sequence[str]) -> DataFrame:
     needed = dict.fromkeys([*fields, *[name for one in selectors for name in one.event_fields()]])
     possible = functools.reduce(operator.or_, [one.precondition() for one in selectors])
-    return with_event_fields(logs.where(possible), list(needed))
+    types = FIELD_TYPES | {name: kind for one in selectors for name, kind in one.types.items()}
+    return with_event_fields(logs.where(possible), list(needed), types)
 
 
 def _all_of(tests: Iterable[Column]) -> Column:

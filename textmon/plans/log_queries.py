@@ -1,12 +1,13 @@
 """Ad-hoc questions to the container logs: any selector, any grouping, any window."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from textmon.functions import events
 from textmon.operators import series
-from textmon.operators.logs import EVENT_FIELDS, Selector, each_entry_once, select_entries
+from textmon.operators.logs import LOG_COLUMNS, Selector, each_entry_once, select_entries
 from textmon.plans.dashboards import PREDICTION_EVENTS
 from textmon.plans.inputs import container_logs
 
@@ -20,8 +21,11 @@ def log_search(
     selector: Selector = ALERT_EVENTS,
     columns: Sequence[str] = ("container", "service", *events.ALERT_FIELDS),
 ) -> DataFrame:
-    """List the selected log entries with any columns and event fields; by default all alerts."""
-    fields = [name for name in columns if name in EVENT_FIELDS]
+    """List the selected log entries with any columns and event fields; by default all alerts.
+
+    A field that the services do not write is read as a string, unless the selector gives its type.
+    """
+    fields = [name for name in columns if name not in LOG_COLUMNS]
     entries = select_entries(container_logs(spark, data_dir), selector, fields)
     return each_entry_once(entries, columns)
 
@@ -49,5 +53,6 @@ def event_field_means(
     step: int = 1,
 ) -> DataFrame:
     """Chart the mean of a numeric event field; by default the probability per container."""
-    entries = log_search(spark, data_dir, selector, [*by, field])
+    numeric = replace(selector, types={field: "number", **selector.types})
+    entries = log_search(spark, data_dir, numeric, [*by, field])
     return series.mean_over_time(entries, by, field, minutes, step)
