@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from textmon.operators.lookups import lookup
-from textmon.operators.monitors import MonitorSettings, feed_records
 from textmon.operators.ordering import number_rows
-from textmon.plans import dashboards, drift, releases
+from textmon.operators.sequences import Encoder
+from textmon.plans import dashboards, drift, monitoring, releases, spam
 from textmon.plans.inputs import production_model
 from textmon.sources.tables import read_table
 
@@ -22,6 +22,20 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def stored_plans(spark, plan_of, monkeypatch):
+    """The operators behind every checkpoint that is made during the test."""
+    frame, plans = type(spark.range(0)), []
+    store = frame.checkpoint
+
+    def note_and_store(rows):
+        plans.append(operators(plan_of(rows)))
+        return store(rows)
+
+    monkeypatch.setattr(frame, "checkpoint", note_and_store)
+    return plans
+
+
 def operators(plan):
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
@@ -52,16 +66,31 @@ def test_epochs_are_summed_without_a_shuffle(spark, odd_dir, plan_of):
     assert "Exchange" not in operators(plan_of(releases.best_epochs(spark, odd_dir)))
 
 
-def test_windows_are_trimmed_before_the_shuffle(spark, odd_dir, plan_of):
-    records = feed_records(read_table(spark, odd_dir, "monitor_feed"))
-    steps = operators(plan_of(MonitorSettings().window.essentials(records)))
-    assert steps.count("Exchange") == 1
+def test_windows_are_trimmed_before_any_shuffle(spark, odd_dir, stored_plans):
+    monitoring.prediction_window_stats(spark, odd_dir)
+    (steps,) = stored_plans
     assert steps.index("WindowGroupLimit") < steps.index("Exchange")
 
 
+def test_a_running_total_takes_one_shuffle(spark, many_slices, stored_plans):
+    number_rows(spark.range(1000), [], ["id"], "position")
+    assert stored_plans[0].count("Exchange") == 1 and "Window" in stored_plans[0]
+
+
+def test_window_statistics_pair_no_check_with_its_items(spark, odd_dir, stored_plans):
+    monitoring.prediction_stats_history(spark, odd_dir)
+    assert not any("Generate" in steps for steps in stored_plans)
+
+
+def test_a_small_vocabulary_encodes_without_a_shuffle(spark, odd_dir, plan_of):
+    encoder = Encoder(spam.spam_vocabulary(spark, odd_dir), 50)
+    encoded = encoder.encode(read_table(spark, odd_dir, "messages"), "message_id", "text")
+    assert "Exchange" not in operators(plan_of(encoded))
+
+
 def test_a_single_key_is_spread_over_tasks(spark, many_slices, monkeypatch):
     monkeypatch.setattr("textmon.operators.lookups.MAX_BROADCAST_BYTES", 0)
     rows = spark.range(20_000).withColumn("key", F.floor(F.col("id") / 1e9))
     table = spark.range(10).toDF("key").hint("shuffle_merge")
     assert largest_share(lookup(rows, table, ["key"], spread_by=["id"])) < 0.4
-    assert largest_share(number_rows(rows, ["key"], ["id"], "position")) < 0.8
+    assert largest_share(number_rows(rows, ["key"], ["id"], "position")) < 0.35

@@ -32,6 +32,9 @@ STATISTICS = {
 }
 BALANCED_RATIO = 0.5
 
+# The squares of a trillion confidences in these units still fit a decimal.
+_UNITS = 1e13
+
 
 @dataclass(frozen=True)
 class MonitorSettings:
@@ -75,13 +78,39 @@ def window_statistics(rows: DataFrame, by: Sequence[str], settings: MonitorSetti
     )
 
 
+def window_amounts(settings: MonitorSettings) -> dict[str, Column]:
+    """What ``count_items`` has to add up for ``with_statistics``.
+
+    Confidences are summed as whole numbers, so that a difference of two totals loses nothing.
+    """
+    sureness = F.coalesce(confidence("probability"), F.lit(0.0))
+    units = F.rint(sureness * _UNITS).cast("long").cast("decimal(14,0)")
+    return {
+        "positives": (has_role(ITEM) & (F.col("label") == 1)).cast("long"),
+        "unsure": (has_role(ITEM) & (sureness < settings.low_confidence)).cast("long"),
+        "units": units.cast("decimal(20,0)"),
+        "squares": units * units,
+    }
+
+
 def with_statistics(
     windows: DataFrame, predictions: DataFrame, settings: MonitorSettings
 ) -> DataFrame:
-    """Add their statistics to the windows of ``CountWindow.answer``, from counted predictions."""
-    members = settings.window.items_in(windows, predictions)
-    statistics = window_statistics(members, ["window_id"], settings)
-    return windows.join(statistics, "window_id", "left").fillna(0, list(STATISTICS))
+    """Add their statistics to windows, from predictions counted with ``window_amounts``."""
+    names = list(window_amounts(settings))
+    n, n_positive, units = F.col("window_size"), F.col("positives"), F.col("units")
+    spread = F.sqrt((F.col("squares") * n - units * units).cast("double"))
+    statistics = {
+        "n_predictions": n,
+        "n_positive": n_positive,
+        "n_negative": n - n_positive,
+        "positive_ratio": ratio(n_positive, n),
+        "avg_confidence": ratio(units.cast("double"), n) / _UNITS,
+        "confidence_std": ratio(spread, n) / _UNITS,
+        "n_low_confidence": F.col("unsure"),
+    }
+    summed = settings.window.with_sums(windows, predictions, names)
+    return summed.withColumns(statistics).drop(*names)
 
 
 def low_confidence_predictions(counted: DataFrame, settings: MonitorSettings) -> DataFrame:
@@ -129,9 +158,19 @@ class OutputReference:
     def locate(self, predictions: DataFrame, spread_by: str = "record_id") -> DataFrame:
         """The predictions of the service, each with its place in the reference."""
         values = predictions.where(self.covers_row()).withColumn("value", F.col("probability"))
-        shares = drift.reference_shares(values, self._counts, [], self.size)
+        shares = drift.reference_shares(values, self._counts)
         return lookup(values, shares, ["value"], spread_by=[spread_by])
 
+    def test_windows(
+        self, windows: DataFrame, window: CountWindow, items: DataFrame, settings: MonitorSettings
+    ) -> DataFrame:
+        """Add the columns of ``with_drift_status`` to windows of counted predictions."""
+        # Located once per prediction, before it is repeated for the windows that hold it.
+        located = window.items_in(windows, self.locate(items, window.record_id))
+        samples = windows.join(window_distances(located, ["window_id"]), "window_id", "left")
+        sized = samples.withColumn("sample_size", F.col("window_size"))
+        return self.with_drift_status(sized, settings)
+
     def with_drift_status(self, samples: DataFrame, settings: MonitorSettings) -> DataFrame:
         """Add ``p_value`` and ``status`` to rows of service, ``sample_size`` and ``distance``."""
         too_small = F.col("sample_size") < settings.min_sample_size

@@ -1,5 +1,7 @@
 """The calls that the scoring services receive."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ def replica_window(size: int) -> CountWindow:
     return CountWindow(("replica_id",), "request_id", size)
 
 
-def parse_requests(requests: DataFrame) -> DataFrame:
+def parse_requests(requests: DataFrame, roles: Mapping[str, str] = ENDPOINT_ROLES) -> DataFrame:
     """Add a window ``role``, the ``text`` to score, and the ``reason`` for refusing a body.
 
     A prediction request is valid if its body is a JSON object whose field ``text`` is a string.
@@ -34,13 +36,15 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         .when(F.col("_body").isNull(), "not_a_json_object")
         .otherwise("no_text_string")
     )
-    role = F.coalesce(F.when(has_text, ITEM), mapped("endpoint", ENDPOINT_ROLES), F.lit(OTHER))
+    role = F.coalesce(F.when(has_text, ITEM), mapped("endpoint", roles), F.lit(OTHER))
     return parsed.withColumns({"role": role, "reason": reason}).drop("_body")
 
 
-def text_records(requests: DataFrame, service: str) -> DataFrame:
+def text_records(
+    requests: DataFrame, service: str, roles: Mapping[str, str] = ENDPOINT_ROLES
+) -> DataFrame:
     """All calls to ``service`` as window records whose items are the valid texts."""
-    parsed = parse_requests(requests.where(F.col("service") == service))
+    parsed = parse_requests(requests.where(F.col("service") == service), roles)
     return parsed.select(*RECORD_COLUMNS, "text")
 
 

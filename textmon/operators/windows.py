@@ -1,10 +1,11 @@
 """Count-based windows: the last N items of each key since its last reset.
 
 Spark's own windows go by time. These go by count, and none of them lets a busy key's history pass
-through one task. They work on *records*: rows without copies that have a ``role``.
+through one task. They work on *records*: rows that have a ``role``. Only ``essentials`` takes
+copies of a record.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -44,7 +45,7 @@ class CountWindow:
         """
         sorted_in = records.withColumn("_shapes_window", has_role(ITEM, RESET))
         keys = [*self.keys, "_shapes_window"]
-        recent = top_rows(sorted_in, keys, self._newest_first(), self.size, "_age")
+        recent = top_rows(sorted_in, keys, self._newest_first(), self.size, "_age", copies=True)
         newer = Window.partitionBy(*keys).orderBy("_age").rowsBetween(Window.unboundedPreceding, -1)
         cut_off = F.count_if(~has_role(ITEM)).over(newer) > 0
         return recent.withColumn("_cut_off", cut_off).where("not _cut_off").select(*records.columns)
@@ -67,20 +68,42 @@ class CountWindow:
         """The ``window_size`` of every key, also of those whose window is empty."""
         return essentials.groupBy(*self.keys).agg(F.count_if(has_role(ITEM)).alias("window_size"))
 
-    def count_items(self, records: DataFrame, weight: Column | None = None) -> DataFrame:
+    def count_items(
+        self, records: DataFrame, amounts: Mapping[str, Column] | None = None
+    ) -> DataFrame:
         """Add ``seen``, the key's items up to this record, and ``seen_since_restart``.
 
-        With ``weight``, a record stands for that many items.
+        Further ``amounts`` are added up in the same way.
         """
-        amount = has_role(ITEM).cast("long") if weight is None else weight
-        return running_totals(records, self.keys, self.order, {"seen": amount}, has_role(RESET))
+        amounts = {"seen": has_role(ITEM).cast("long"), **(amounts or {})}
+        return running_totals(records, self.keys, self.order, amounts, has_role(RESET))
+
+    def with_sizes(self, counted: DataFrame) -> DataFrame:
+        """Give the rows of ``count_items`` the ``window_size`` that each of them leaves behind."""
+        return counted.withColumn("window_size", F.least("seen_since_restart", F.lit(self.size)))
 
     def checks(self, counted: DataFrame) -> DataFrame:
         """The checks among ``count_items``, each with the ``window_size`` that it finds."""
-        window_size = F.least("seen_since_restart", F.lit(self.size))
-        return counted.where(has_role(CHECK)).select(
-            self.record_id, "ts", *self.keys, "seen", window_size.alias("window_size")
-        )
+        sized = self.with_sizes(counted.where(has_role(CHECK)))
+        return sized.select(self.record_id, "ts", *self.keys, "seen", "window_size")
+
+    def with_sums(self, windows: DataFrame, items: DataFrame, names: list[str]) -> DataFrame:
+        """Give each window its sum of these amounts of the counted ``items``.
+
+        That is the running total at its last item less the one before its first: two lookups,
+        however long the window is.
+        """
+
+        def totals(end: str, number: Column) -> tuple[DataFrame, Column]:
+            place = F.struct(*self.keys, F.col("seen").alias("number")).alias(f"{end}_place")
+            wanted = F.struct(*self.keys, number.alias("number"))
+            return items.select(place, F.struct(*names).alias(end)), wanted == F.col(f"{end}_place")
+
+        bare = windows.drop(*names)
+        joined = bare.join(*totals("_last", F.col("seen")), "left")
+        joined = joined.join(*totals("_before", F.col("seen") - F.col("window_size")), "left")
+        sums = [F.expr(f"ifnull(_last.{x}, 0) - ifnull(_before.{x}, 0) AS {x}") for x in names]
+        return joined.select(*bare.columns, *sums)
 
     def answer(self, checks: DataFrame, evaluate: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Give each check the columns that ``evaluate`` adds to the row of its window.

@@ -9,7 +9,7 @@ from textmon.operators.frames import stack
 from textmon.operators.monitors import MONITOR, STATISTICS, MonitorSettings, OutputReference
 from textmon.operators.windows import ITEM, RESET, CountWindow, has_role
 from textmon.plans.references import output_reference
-from textmon.sources.files import write_lines
+from textmon.sources.files import add_lines
 from textmon.sources.tables import read_table
 from textmon.sources.workspace import checkpoint, output_folder
 
@@ -25,11 +25,11 @@ def prediction_window_stats(
 ) -> DataFrame:
     """Take a snapshot of every monitor's window, add it to ``statistics`` and emit it as events."""
     folder = output_folder(spark, out_dir, "window-statistics")
-    essentials = settings.window.essentials(_records(spark, data_dir))
+    essentials = settings.window.essentials(_feed(spark, data_dir))
     statistics = checkpoint(monitors.window_statistics(essentials, MONITOR, settings))
     snapshot = statistics.withColumn("taken_at", F.current_timestamp())
     snapshot.write.mode("append").parquet(f"{folder}/statistics")
-    write_lines(statistics, statistics_event(), f"{folder}/events")
+    add_lines(statistics, statistics_event(), f"{folder}/events")
     return statistics
 
 
@@ -37,7 +37,8 @@ def prediction_stats_history(
     spark: SparkSession, data_dir: str, settings: MonitorSettings = MonitorSettings()
 ) -> DataFrame:
     """Rebuild the window statistics that every scheduled check saw."""
-    counted = settings.window.count_items(_records(spark, data_dir))
+    amounts = monitors.window_amounts(settings)
+    counted = settings.window.count_items(_records(spark, data_dir), amounts)
     history = settings.window.answer(
         settings.window.checks(counted),
         lambda windows: monitors.with_statistics(windows, counted.where(has_role(ITEM)), settings),
@@ -81,11 +82,11 @@ def positive_ratio_alerts(
     """Check whether each monitor's share of positives has left the reference share, and alert."""
     folder = output_folder(spark, out_dir, "ratio-alerts")
     reference = output_reference(spark, data_dir, reference_dir)
-    essentials = settings.window.essentials(_records(spark, data_dir))
+    essentials = settings.window.essentials(_feed(spark, data_dir))
     statistics = monitors.window_statistics(essentials, MONITOR, settings)
     shares = statistics.select(*MONITOR, "n_predictions", "positive_ratio")
     levels = checkpoint(reference.with_ratio_level(shares, settings))
-    write_lines(monitors.ratio_alerts(levels), alert_event(), f"{folder}/alerts")
+    add_lines(monitors.ratio_alerts(levels), alert_event(), f"{folder}/alerts")
     return levels
 
 
@@ -99,9 +100,9 @@ def output_drift_check(
     """Test whether each monitor's probabilities are distributed like the reference, and alert."""
     folder = output_folder(spark, out_dir, "output-drift")
     reference = output_reference(spark, data_dir, reference_dir)
-    essentials = checkpoint(settings.window.essentials(_records(spark, data_dir)))
+    essentials = checkpoint(settings.window.essentials(_feed(spark, data_dir)))
     statuses = checkpoint(_drift_statuses(essentials, reference, settings))
-    write_lines(monitors.drift_alerts(statuses, settings), alert_event(), f"{folder}/alerts")
+    add_lines(monitors.drift_alerts(statuses, settings), alert_event(), f"{folder}/alerts")
     return statuses
 
 
@@ -144,7 +145,7 @@ def monitor_status_report(
     """
     folder = output_folder(spark, out_dir, "monitor-status")
     reference = output_reference(spark, data_dir, reference_dir)
-    essentials = checkpoint(settings.window.essentials(_records(spark, data_dir)))
+    essentials = checkpoint(settings.window.essentials(_feed(spark, data_dir)))
     statistics = monitors.window_statistics(essentials, MONITOR, settings)
     shown = recent_alerts(spark, data_dir, settings, ALERTS_IN_STATISTICS)
     alert = F.struct(F.col("ts").alias("timestamp"), "record_id", *ALERT_FIELDS)
@@ -160,7 +161,7 @@ def monitor_status_report(
         .join(alerts, list(MONITOR), "left")
         .withColumns(extras)
     )
-    write_lines(report, statistics_event(**{x: F.col(x) for x in extras}), f"{folder}/events")
+    add_lines(report, statistics_event(**{x: F.col(x) for x in extras}), f"{folder}/events")
     return report.select(
         *MONITOR,
         *STATISTICS,
@@ -171,8 +172,12 @@ def monitor_status_report(
     )
 
 
+def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitors.feed_records(read_table(spark, data_dir, "monitor_feed"))
+
+
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monitors.feed_records(read_table(spark, data_dir, "monitor_feed")).distinct()
+    return _feed(spark, data_dir).distinct()
 
 
 def _drift_statuses(
