@@ -1,6 +1,8 @@
 import math
 from collections import Counter, defaultdict
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import brute_force
@@ -9,6 +11,7 @@ from tests.support.tables import assert_rows, in_time_order, json_lines, rows_of
 from textmon.operators.logs import with_event_fields
 from textmon.operators.monitors import MonitorSettings
 from textmon.plans import drift, monitoring, references
+from textmon.plans.inputs import production_vectorizer, train_review_words
 
 
 def two_sided_features(data_dir, column):
@@ -81,6 +84,8 @@ def test_tabular_report(spark, data_dir, tmp_path):
 def test_a_detector_type_selects_its_features(spark, odd_dir):
     reports = rows_of(drift.tabular_drift_report(spark, odd_dir, detector_type="chi2"))
     assert sum(report.n_features for report in reports) == len(expected_chi2(odd_dir))
+    unknown = rows_of(drift.tabular_drift_report(spark, odd_dir, detector_type="other"))
+    assert_rows(drift.tabular_drift_report(spark, odd_dir, detector_type="ks"), unknown)
 
 
 def test_request_vectors(spark, data_dir):
@@ -148,6 +153,78 @@ def test_saved_references(spark, data_dir, tmp_path):
     assert_rows(checked, expected_text_reports(data_dir, set(sampled)))
 
 
+def test_whole_corpora_equal_the_dense_test(spark, odd_dir, tmp_path):
+    dense, expected = TextDrift(odd_dir), []
+    corpora = {
+        "test_reviews": [brute_force.clean(r.text) for r in usable(odd_dir, "reviews", "test")],
+        "messages": [r.text for r in table_rows(odd_dir, "messages") if r.text is not None],
+    }
+    for name, texts in corpora.items():
+        status, size, *figures = dense.report(list(enumerate(texts)))
+        n_drifted = sum(p < 0.05 / len(dense.idf) for _, p in dense.tests(texts).values())
+        expected.append((name, status, size, n_drifted, *figures))
+    assert_rows(drift.corpus_drift_check(spark, odd_dir, str(tmp_path)), expected)
+    assert {report["corpus"] for report in json_lines(tmp_path / "reports")} == set(corpora)
+
+
+def test_any_tables_can_be_checked_even_small_and_empty_ones(spark, odd_dir, tmp_path):
+    paths = {name: f"{tmp_path}/{name}" for name in ("fifty", "fewer", "none")}
+    for path, n in zip(paths.values(), (50, 49, 0)):
+        pq.write_table(pa.table({"text": pa.array(["good"] * n + [None], pa.string())}), path)
+    reports = drift.corpus_drift_check(
+        spark, odd_dir, reference_path=paths["fewer"], corpus_paths=paths
+    )
+    expected = [("fewer", "insufficient_data", 49, None), ("none", "insufficient_data", 0, None)]
+    assert_rows([row[:4] for row in rows_of(reports)], [("fifty", "no_drift", 50, 0), *expected])
+    unfounded = drift.corpus_drift_check(
+        spark, odd_dir, reference_path=paths["none"], corpus_paths={"fifty": paths["fifty"]}
+    )
+    assert_rows(unfounded, [("fifty", "error", 0, *[None] * 6)])
+
+
+def test_a_store_holds_only_the_latest_of_each_name(spark, odd_dir, tmp_path):
+    live = [text for _, text in valid_requests(odd_dir, "sentiment-api")]
+    columns = brute_force.weight_columns(live, PackagedModel(odd_dir).idf)
+    values = defaultdict(list, {("texts", term): found.tolist() for term, found in columns.items()})
+    for row in table_rows(odd_dir, "feature_samples"):
+        for index, value in enumerate(row.numeric_features or []):
+            if row.side == "reference" and value is not None and math.isfinite(value):
+                values[f"detector_{row.detector_id}", str(index)].append(value)
+    for row in table_rows(odd_dir, "holdout_scores"):
+        if row[1:3] == ("sentiment", "production") and brute_force.is_probability(row.probability):
+            values["predictions", "probability"].append(row.probability)
+    expected = []
+    for key, own in values.items():
+        share = sum(value >= 0.5 for value in own) / len(own) if key[0] == "predictions" else None
+        expected.append((*key, len(own), sum(map(bool, own)), min(own), max(own), share))
+    store, models = str(tmp_path), ("candidate", "production")
+    assert_rows(references.monitoring_references_set(spark, odd_dir, store, models), expected)
+
+    assert_rows(drift.feature_ks_drift(spark, odd_dir, store), expected_ks(odd_dir))
+    assert_rows(drift.feature_chi2_drift(spark, odd_dir, store), expected_chi2(odd_dir))
+    by_default = rows_of(monitoring.output_drift_check(spark, odd_dir))
+    saved = monitoring.output_drift_check(spark, odd_dir, reference_dir=f"{store}/predictions")
+    assert_rows(saved, by_default)
+
+
+def test_a_named_reference_is_replaced_wholly_or_not_at_all(spark, odd_dir, tmp_path):
+    store, texts = references.ReferenceStore(spark, tmp_path), train_review_words(spark, odd_dir)
+    with pytest.raises(ValueError, match="needs features, or texts"):
+        store.set_drift_reference("own")
+    store.set_drift_reference("own", texts, production_vectorizer(spark, odd_dir))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        store.set_prediction_reference("own", spark.range(2).selectExpr("1 / id AS probability"))
+    checked = drift.text_drift_check(spark, odd_dir, reference_dir=f"{tmp_path}/own")
+    assert_rows(checked, expected_text_reports(odd_dir))
+
+    features = spark.range(2).selectExpr("array(double(id)) AS numeric_features")
+    store.set_drift_reference("own", texts, features=features, detector_type="unheard of")
+    assert_rows(store.describe(), [("own", "0", 2, 1, 0.0, 1.0, None)])
+    assert references.load_references(spark, f"{tmp_path}/own").settings["detector_type"] == "ks"
+    store.set_drift_reference("own", features=features.limit(0))
+    assert store.describe().isEmpty()
+
+
 def test_output_drift(spark, data_dir, tmp_path):
     reference, expected = OutputDrift(data_dir), []
     for (service, replica), window in brute_force.replay_monitors(data_dir)[0].items():
@@ -201,6 +278,7 @@ def test_snapshots_accumulate_and_their_events_can_be_read_back(spark, odd_dir,
     for _ in range(2):
         snapshot = rows_of(monitoring.prediction_window_stats(spark, odd_dir, str(tmp_path)))
     assert_rows(spark.read.parquet(f"{tmp_path}/statistics").drop("taken_at"), snapshot * 2)
-    lines = spark.read.text(f"{tmp_path}/events").toDF("line")
+    lines = spark.read.text(f"{tmp_path}/events").drop("run").toDF("line")
     events = with_event_fields(lines, ["service", "event", "avg_confidence"]).drop("line")
-    assert_rows(events, [(row.service, "prediction_stats", row.avg_confidence) for row in snapshot])
+    expected = [(row.service, "prediction_stats", row.avg_confidence) for row in snapshot]
+    assert_rows(events, expected * 2)

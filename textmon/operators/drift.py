@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from textmon.functions.statistics import chi2_p_value, is_finite, ks_p_value, ratio
 from textmon.operators.frames import stack
 from textmon.operators.ordering import running_totals
-from textmon.sources.workspace import checkpoint
 
 SIDES = ("reference", "current")
 SIGNIFICANCE = 0.05
@@ -27,6 +26,11 @@ ERROR = "error"
 SUMMARY_FIGURES = ("p_value", "p_min", "p_median", "p_std", "drift_score")
 
 
+def known_detector(detector_type: str) -> str:
+    """``chi2`` tests the categorical features and ``tabular`` all; anything else acts as ``ks``."""
+    return detector_type if detector_type in ("chi2", "tabular") else "ks"
+
+
 def numeric_observations(samples: DataFrame, by: Sequence[str], features: str) -> DataFrame:
     """The finite elements of the array ``features``, each with its ``feature_index``."""
     found = category_observations(samples, by, features).where(is_finite("value"))
@@ -133,32 +137,22 @@ def verdict(drifted: Column) -> Column:
     return F.when(drifted, DRIFT_DETECTED).otherwise(NO_DRIFT)
 
 
-def reference_shares(
-    asked: DataFrame,
-    reference: DataFrame,
-    feature: Sequence[str],
-    size: int,
-    largest_feature: int | None = None,
-) -> DataFrame:
+def reference_shares(asked: DataFrame, reference: DataFrame) -> DataFrame:
     """The shares of the reference ``below`` and ``at_most`` each distinct ``asked`` value.
 
-    ``reference`` holds values with a count ``n``; where a feature has fewer than ``size``, the rest
-    are zeros. A sample's largest gap to the reference is always at one of its own values, so these
-    shares are all that a Kolmogorov-Smirnov test needs. Any number of samples thus share one sort
-    of the reference, and none gets a copy of it.
+    ``reference`` holds values with a count ``n``. A sample's largest gap to the reference is always
+    at one of its own values, so these shares are all that a Kolmogorov-Smirnov test needs. Any
+    number of samples thus share one sort of the reference, and none gets a copy of it.
     """
-    point = [*feature, "value"]
-    probes = asked.select(*point, F.lit(0).alias("n"), F.lit(True).alias("asked"))
-    merged = stack([reference, probes]).groupBy(*point)
+    probes = asked.select("value", F.lit(0).alias("n"), F.lit(True).alias("asked"))
+    merged = stack([reference, probes]).groupBy("value")
     points = merged.agg(F.sum("n").alias("n"), F.max("asked").alias("asked"))
-    steps = running_totals(
-        points, feature, ["value"], {"rank": F.col("n")}, largest_group=largest_feature
+    steps = running_totals(points, [], ["value"], {"rank": F.col("n")})
+    return steps.where("asked").select(
+        "value",
+        ratio(F.col("rank") - F.col("n"), "rank_total").alias("below"),
+        ratio("rank", "rank_total").alias("at_most"),
     )
-    value, rank, n_zeros = F.col("value"), F.col("rank"), size - F.col("rank_total")
-    below = rank - F.col("n") + F.when(value > 0, n_zeros).otherwise(0)
-    at_most = rank + F.when(value >= 0, n_zeros).otherwise(0)
-    shares = {"below": ratio(below, F.lit(size)), "at_most": ratio(at_most, F.lit(size))}
-    return checkpoint(steps.where("asked").withColumns(shares).select(*point, *shares))
 
 
 def gap_to_reference(n_below: Column, n_at_most: Column, sample_size: Column) -> Column:

@@ -4,22 +4,28 @@ Nearly all weights are 0, since a text has few of the terms. Only the others bec
 of a term are what is left of the number of texts.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from textmon.functions.statistics import ks_p_value
+from textmon.functions.statistics import ks_p_value, ratio
 from textmon.operators import drift
 from textmon.operators.frames import stack
-from textmon.operators.lookups import lookup
+from textmon.operators.lookups import fits_broadcast, lookup
 from textmon.operators.ordering import running_totals
 from textmon.operators.tfidf import Vectorizer
+from textmon.operators.windows import CountWindow
+from textmon.sources.bundles import Bundle
 from textmon.sources.workspace import checkpoint
 
 # Weights are compared at nine decimals, so that rounding noise does not split ties.
 WEIGHT_SCALE = 1e9
 
+# No scaled weight is as far from zero as this.
+_FAR = 1 << 30
+
 
 @dataclass(frozen=True)
 class TextDriftSettings:
@@ -43,7 +49,7 @@ def term_ks_tests(
         for side, rows in weights.items()
     ]
     counts = (
-        stack([*found, _zero_weights(reference.sparkSession, n_terms)])
+        stack([*found, _for_every_term(reference.sparkSession, n_terms, [0])])
         .groupBy("term_index", "value")
         .agg(*[F.count_if(F.col("side") == side).alias(f"n_{side}") for side in sizes])
     )
@@ -63,18 +69,109 @@ def term_ks_tests(
     return tests.where(F.col("distance").isNotNull()).withColumn("p_value", p_value)
 
 
+def corpus_drift_reports(
+    vectorizer: Vectorizer,
+    reference: DataFrame,
+    corpora: Mapping[str, DataFrame],
+    settings: TextDriftSettings = TextDriftSettings(),
+) -> DataFrame:
+    """One report per named corpus, on all its ``text`` values that are not null, as they are."""
+
+    def weighed(texts: DataFrame) -> tuple[DataFrame, int]:
+        numbered = numbered_texts(texts)
+        return vectorizer.weights(numbered, "text").select("term_index", "weight"), numbered.count()
+
+    weights, n_reference = weighed(reference)
+    weights, has_reference, reports = checkpoint(weights), n_reference * vectorizer.size > 0, []
+    for name, texts in corpora.items():
+        current, n_current = weighed(texts)
+        testable = F.lit(has_reference and n_current >= settings.min_sample_size)
+        tests = term_ks_tests(weights, current, n_reference, n_current, vectorizer.size)
+        scores = tests.where(testable).withColumnRenamed("distance", "score")
+        summary = drift.summarise_tests(scores, [], settings.significance, vectorizer.size)
+        reports.append(
+            summary.select(
+                F.lit(name).alias("corpus"),
+                _status(testable, has_reference).alias("status"),
+                F.lit(n_current * has_reference).cast("long").alias("sample_size"),
+                F.when(testable, F.col("n_drifted")).alias("n_drifted"),
+                *drift.SUMMARY_FIGURES,
+            )
+        )
+    return stack(reports)
+
+
+def numbered_texts(texts: DataFrame) -> DataFrame:
+    """The ``text`` values that are not null, stored with an id that tells repeated ones apart."""
+    present = texts.where(F.col("text").isNotNull())
+    return checkpoint(present.select(F.monotonically_increasing_id().alias("text_id"), "text"))
+
+
 @dataclass(frozen=True)
 class TextReference:
-    """The ``Vectorizer.weights`` of reference texts, against which small samples are tested."""
+    """The distribution of every term's weights in reference texts, to test small samples against.
+
+    It is sorted once, when it is made. A row of ``steps`` holds from ``start`` to before ``end``,
+    with the shares of the texts ``below`` and ``at_most`` its start. Each term's range is cut into
+    cells, about as many as it has steps, and a step is listed in all cells that it reaches. So a
+    weight finds its step by an equi-join, and testing only scans the reference.
+    """
 
     vectorizer: Vectorizer
-    weights: DataFrame
+    steps: DataFrame
     n_texts: int
 
     @classmethod
     def from_texts(cls, vectorizer: Vectorizer, texts: DataFrame) -> "TextReference":
         """``texts`` has an id column and ``text``."""
-        return cls(vectorizer, vectorizer.weights(texts, "text"), texts.count())
+        n_texts, start = texts.count(), F.col("value")
+        weights = vectorizer.weights(texts, "text")
+        found = weights.select("term_index", _comparable_weight(), F.lit(1).alias("one"))
+        points = stack([found, _for_every_term(texts.sparkSession, vectorizer.size, [-_FAR, 0])])
+        counts = points.groupBy("term_index", "value").agg(F.count("one").alias("n"))
+        amounts = {"rank": F.col("n"), "step": F.lit(1)}
+        ranked = checkpoint(
+            running_totals(counts, ["term_index"], ["value"], amounts, largest_group=n_texts + 2)
+        )
+
+        ends = ranked.select("term_index", (F.col("step") - 1).alias("step"), start.alias("end"))
+        n_without = n_texts - F.col("rank_total")
+        n_at_most = F.col("rank") + F.when(start >= 0, n_without).otherwise(0)
+        n_equal = F.col("n") + F.when(start == 0, n_without).otherwise(0)
+        steps = ranked.join(ends, ["term_index", "step"], "left").select(
+            "term_index",
+            start.alias("start"),
+            F.coalesce("end", F.lit(_FAR)).alias("end"),
+            n_equal.alias("n"),
+            ratio(n_at_most - n_equal, F.lit(n_texts)).alias("below"),
+            ratio(n_at_most, F.lit(n_texts)).alias("at_most"),
+            (32 - F.floor(F.log2("step_total"))).cast("int").alias("cell_bits"),
+        )
+        cells = F.sequence(_cell("start"), _cell("end - 1"))
+        return cls(vectorizer, steps.withColumn("cell", F.explode(cells)), n_texts)
+
+    @classmethod
+    def from_bundle(cls, saved: Bundle) -> "TextReference":
+        vectorizer = Vectorizer(saved.tables["vocabulary"], saved.settings["ngram_range"])
+        return cls(vectorizer, saved.tables["term_steps"], saved.settings["n_texts"])
+
+    def bundle(self) -> Bundle:
+        vocabulary = self.vectorizer.terms.select("term", "term_index", "idf")
+        settings = {"n_texts": self.n_texts, "ngram_range": self.vectorizer.ngram_range}
+        return Bundle({"vocabulary": vocabulary, "term_steps": self.steps}, settings)
+
+    def answer_checks(
+        self, checks: DataFrame, window: CountWindow, items: DataFrame, settings: TextDriftSettings
+    ) -> DataFrame:
+        """Add to each of ``window.checks`` the report on the counted ``items`` that it sees."""
+
+        def evaluate(buffers: DataFrame) -> DataFrame:
+            held = window.items_in(buffers, items)
+            members = checkpoint(held.select("window_id", "window_size", "request_id"))
+            texts = items.join(members, "request_id", "left_semi")
+            return self.reports(buffers, members, texts, "window_id", settings)
+
+        return window.answer(checks, evaluate)
 
     def reports(
         self,
@@ -91,74 +188,120 @@ class TextReference:
         """
         has_reference = self.n_texts > 0 and self.vectorizer.size > 0
         testable = F.lit(has_reference) & (F.col("window_size") >= settings.min_sample_size)
-        tested = members.where(testable).select(sample_id, "window_size", "request_id")
-        tests = self._tests(samples.where(testable), tested, texts, sample_id)
-        summaries = drift.summarise_tests(
-            tests, [sample_id], settings.significance, self.vectorizer.size
-        )
-        status = (
-            F.when(testable, drift.verdict(F.col("n_drifted") > 0))
-            .when(F.lit(has_reference), drift.INSUFFICIENT_DATA)
-            .otherwise(drift.ERROR)
+        sample = [sample_id, "window_size"]
+        tested = members.where(testable).select(*sample, "request_id")
+        at_zero = checkpoint(
+            self.steps.where("start = 0 AND cell = 0").select(
+                "term_index", "cell_bits", F.struct("below", "at_most").alias("zero")
+            )
         )
+        located = self._locate(texts, at_zero).join(tested, "request_id").drop("request_id")
+        # A sample is one window of texts, so all that follows can stay in one task.
+        rows = stack([located, samples.where(testable).select(*sample)]).repartition(sample_id)
+        scores = _all_scores(_present_scores(rows, sample), at_zero, sample)
+        summaries = self._summaries(scores, sample, settings).drop("window_size")
         return samples.join(summaries, sample_id, "left").select(
             *samples.columns,
-            status.alias("status"),
+            _status(testable, has_reference).alias("status"),
             (F.col("window_size") * int(has_reference)).alias("sample_size"),
             *drift.SUMMARY_FIGURES,
         )
 
-    def _tests(
-        self, samples: DataFrame, members: DataFrame, texts: DataFrame, sample_id: str
-    ) -> DataFrame:
-        """``score`` (the distance) and ``p_value`` for every sample and every term."""
+    def _locate(self, texts: DataFrame, at_zero: DataFrame) -> DataFrame:
+        """The non-zero weights of the texts, each with the shares ``below`` and ``at_most`` it."""
         weights = self.vectorizer.weights(texts.select("request_id", "text"), "text")
-        values = checkpoint(weights.select("request_id", "term_index", _comparable_weight()))
-        shares = drift.reference_shares(
-            stack([values, _zero_weights(texts.sparkSession, self.vectorizer.size)]),
-            self.weights.select("term_index", _comparable_weight(), F.lit(1).alias("n")),
-            ["term_index"],
-            self.n_texts,
-            largest_feature=self.n_texts + texts.count() + 1,
+        values = weights.select("request_id", "term_index", _comparable_weight())
+        values = values.where("value != 0")
+        probes = lookup(values, at_zero, ["term_index"], spread_by=["request_id"])
+        probes = checkpoint(probes.withColumn("cell", _cell("value")).drop("cell_bits"))
+        probes = F.broadcast(probes) if fits_broadcast(probes) else probes
+        found = self.steps.join(probes, ["term_index", "cell"])
+        return found.where("start <= value AND value < end").select(
+            *("request_id", "term_index", "value", "zero", "at_most"),
+            F.expr("if(value = start, below, at_most) AS below"),
+        )
+
+    def _summaries(
+        self, scores: DataFrame, sample: list[str], settings: TextDriftSettings
+    ) -> DataFrame:
+        """The figures of a report, from distances that each stand for ``n_terms`` terms."""
+        tests = scores.withColumn("p", ks_p_value("score", F.lit(self.n_texts), "window_size"))
+        p, n_terms, n_all = F.col("p"), F.col("n_terms"), max(self.vectorizer.size, 1)
+        mean = F.sum(p * n_terms).over(Window.partitionBy(*sample)) / n_all
+        drifted = F.when(p < settings.significance / n_all, n_terms).otherwise(0)
+        return (
+            tests.withColumn("mean", mean)
+            .groupBy(*sample)
+            .agg(
+                F.sum(drifted).alias("n_drifted"),
+                F.first("mean").alias("p_value"),
+                F.min(p).alias("p_min"),
+                F.percentile(p, 0.5, n_terms).alias("p_median"),
+                F.sqrt(F.sum((p - F.col("mean")) ** 2 * n_terms) / n_all).alias("p_std"),
+                (F.sum(F.col("score") * n_terms) / n_all).alias("drift_score"),
+            )
         )
-        point = ["term_index", "value"]
-        located = lookup(values.where("value != 0"), shares, point, spread_by=["request_id"])
-        per_term = self._gaps(samples, located.join(members, "request_id"), sample_id)
 
-        size = F.col("window_size")
-        at_zero = drift.gap_to_reference(F.col("n_negative"), size - F.col("n_positive"), size)
-        zero_shares = shares.where("value = 0")
-        with_zero = lookup(per_term, zero_shares, ["term_index"], spread_by=[sample_id])
-        distances = with_zero.select(sample_id, size, F.greatest("gap", at_zero).alias("score"))
-        return distances.withColumn("p_value", ks_p_value("score", F.lit(self.n_texts), size))
 
-    def _gaps(self, samples: DataFrame, located: DataFrame, sample_id: str) -> DataFrame:
-        """Per sample and term: the largest ``gap`` at a non-zero weight, and their number by sign.
+def weight_counts(steps: DataFrame) -> DataFrame:
+    """From a reference's ``steps``, each weight of a term as ``value``, with its ``n`` texts."""
+    once = steps.where((F.col("cell") == _cell("start")) & (F.col("n") > 0))
+    return once.withColumn("value", F.col("start") / WEIGHT_SCALE)
 
-        A sample is one window of texts and one vocabulary, so it can be sorted in one task.
-        """
-        test, size = ["term_index", sample_id, "window_size"], F.col("window_size")
-        every_term = F.explode(F.sequence(F.lit(0), F.lit(self.vectorizer.size - 1)))
-        placeholders = samples.select(sample_id, size, every_term.alias("term_index"))
-        rows = stack([located.drop("request_id"), placeholders]).repartition(sample_id)
-
-        # Counting from the far end of its sign gives a weight its rank without counting the zeros.
-        is_negative = F.col("value") < 0
-        outermost_first = Window.partitionBy(*test, is_negative).orderBy(F.abs("value").desc())
-        from_end = F.col("from_end")
-        rank = F.when(is_negative, from_end).otherwise(size - from_end + 1)
-        ranked = rows.withColumn("from_end", F.row_number().over(outermost_first))
-        return ranked.groupBy(*test).agg(
-            F.max(drift.gap_to_reference(rank - 1, rank, size)).alias("gap"),
-            F.count_if(is_negative).alias("n_negative"),
-            F.count_if(~is_negative).alias("n_positive"),
-        )
+
+def _present_scores(located: DataFrame, sample: list[str]) -> DataFrame:
+    """The distance of each term that a sample has, as ``score``."""
+    test, size = [*sample, "term_index"], F.col("window_size")
+    # Counting from the far end of its sign gives a weight its rank without counting the zeros.
+    is_negative, from_end = F.col("value") < 0, F.col("from_end")
+    outermost_first = Window.partitionBy(*test, is_negative).orderBy(F.abs("value").desc())
+    rank = F.when(is_negative, from_end).otherwise(size - from_end + 1)
+    ranked = located.withColumn("from_end", F.row_number().over(outermost_first))
+    gaps = ranked.withColumn("gap", drift.gap_to_reference(rank - 1, rank, size))
+    per_term = gaps.groupBy(*test).agg(
+        F.max("gap").alias("gap"),
+        F.count_if(is_negative).alias("n_negative"),
+        F.count_if(~is_negative).alias("n_positive"),
+        *[F.first(f"zero.{name}").alias(name) for name in ("below", "at_most")],
+    )
+    at_zero = drift.gap_to_reference(F.col("n_negative"), size - F.col("n_positive"), size)
+    return per_term.withColumn("score", F.greatest("gap", at_zero))
+
+
+def _all_scores(present: DataFrame, at_zero: DataFrame, sample: list[str]) -> DataFrame:
+    """For each sample, its distinct distances over all terms, each with its ``n_terms``.
+
+    The distance of an absent term depends on the reference alone. So every sample starts from the
+    same list of those, one entry per distinct distance, and moves the terms that it has.
+    """
+    if_absent = F.greatest("below", 1 - F.col("at_most")).alias("score")
+    absent = at_zero.select("zero.*").groupBy(if_absent).agg(F.count("*").alias("n_terms"))
+    all_absent = absent.agg(F.collect_list(F.struct("score", "n_terms"))).scalar()
+    one = F.lit(1).cast("long")
+    moved = F.array(
+        F.struct("score", one.alias("n_terms")), F.struct(if_absent, (-one).alias("n_terms"))
+    )
+    moves = F.flatten(F.collect_list(F.when(F.col("term_index").isNotNull(), moved)))
+    listed = present.groupBy(*sample).agg(moves.alias("moves"))
+    listed = listed.withColumn("moves", F.concat(all_absent, "moves"))
+    by_score = listed.select(*sample, F.inline("moves")).groupBy(*sample, "score")
+    return by_score.agg(F.sum("n_terms").alias("n_terms")).where("n_terms > 0")
+
+
+def _status(testable: Column, has_reference: bool) -> Column:
+    untested = drift.INSUFFICIENT_DATA if has_reference else drift.ERROR
+    return F.when(testable, drift.verdict(F.col("n_drifted") > 0)).otherwise(untested)
+
+
+def _cell(value: str) -> Column:
+    return F.expr(f"shiftright({value}, cell_bits)")
 
 
 def _comparable_weight() -> Column:
     return F.rint(F.col("weight") * WEIGHT_SCALE).cast("int").alias("value")
 
 
-def _zero_weights(spark: SparkSession, n_terms: int) -> DataFrame:
+def _for_every_term(spark: SparkSession, n_terms: int, values: list[int]) -> DataFrame:
+    index = F.col("id").cast("int").alias("term_index")
     terms = spark.range(n_terms, numPartitions=1)
-    return terms.select(F.col("id").cast("int").alias("term_index"), F.lit(0).alias("value"))
+    return terms.select(index, F.explode(F.lit(values)).alias("value"))

@@ -1,19 +1,25 @@
 """Input drift: have the texts or features that reach a model moved away from its reference?"""
 
-from typing import Literal
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmon.functions.events import SENTIMENT_SERVICE, drift_report_event, json_line
 from textmon.operators import drift
+from textmon.operators.corpora import REVIEWS
 from textmon.operators.frames import stack
 from textmon.operators.requests import replica_window, request_texts, text_records
-from textmon.operators.text_drift import TextDriftSettings, term_ks_tests
+from textmon.operators.text_drift import TextDriftSettings, corpus_drift_reports, term_ks_tests
 from textmon.operators.windows import ITEM, has_role
-from textmon.plans.inputs import production_vectorizer, train_review_words
-from textmon.plans.references import load_references, monitoring_initialize, text_reference
-from textmon.sources.files import write_lines
+from textmon.plans.inputs import cleaned_corpus, production_vectorizer, train_review_words
+from textmon.plans.references import (
+    feature_samples,
+    load_references,
+    monitoring_initialize,
+    text_reference,
+)
+from textmon.sources.files import add_lines
 from textmon.sources.storage import latest_manifest
 from textmon.sources.tables import read_table
 from textmon.sources.workspace import checkpoint, output_folder
@@ -21,19 +27,26 @@ from textmon.sources.workspace import checkpoint, output_folder
 FEATURE = ("detector_id", "feature_index")
 
 
-def feature_ks_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_ks_drift(
+    spark: SparkSession, data_dir: str, reference_dir: str | None = None
+) -> DataFrame:
     """Run an exact two-sample Kolmogorov-Smirnov test on every numeric feature of each detector."""
-    return drift.ks_tests(_numeric_values(spark, data_dir), FEATURE)
+    return drift.ks_tests(_numeric_values(spark, data_dir, reference_dir), FEATURE)
 
 
-def feature_ks_approx(spark: SparkSession, data_dir: str, max_error: float = 0.01) -> DataFrame:
+def feature_ks_approx(
+    spark: SparkSession, data_dir: str, max_error: float = 0.01, reference_dir: str | None = None
+) -> DataFrame:
     """Screen the numeric features with an approximate distance that needs no sort."""
-    return drift.approximate_ks_distances(_numeric_values(spark, data_dir), FEATURE, max_error)
+    values = _numeric_values(spark, data_dir, reference_dir)
+    return drift.approximate_ks_distances(values, FEATURE, max_error)
 
 
-def feature_chi2_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_chi2_drift(
+    spark: SparkSession, data_dir: str, reference_dir: str | None = None
+) -> DataFrame:
     """Run a chi-square test on every categorical feature of each detector."""
-    samples = read_table(spark, data_dir, "feature_samples")
+    samples = feature_samples(spark, data_dir, reference_dir)
     categories = drift.category_observations(samples, ["detector_id"], "category_features")
     return drift.chi2_tests(categories, FEATURE)
 
@@ -43,20 +56,23 @@ def tabular_drift_report(
     data_dir: str,
     out_dir: str | None = None,
     significance: float = drift.SIGNIFICANCE,
-    detector_type: Literal["tabular", "ks", "chi2"] = "tabular",
+    detector_type: str = "tabular",
+    reference_dir: str | None = None,
 ) -> DataFrame:
     """Give each detector one verdict over all its features, and write the reports as JSON.
 
-    The types ``ks`` and ``chi2`` look only at the numeric or only at the categorical features.
+    The types ``ks`` and ``chi2`` look only at the numeric or only at the categorical features. An
+    unknown type acts as ``ks``.
     """
     folder = output_folder(spark, out_dir, "tabular-drift")
+    detector_type = drift.known_detector(detector_type)
     kinds = {"ks": (feature_ks_drift, "distance"), "chi2": (feature_chi2_drift, "statistic")}
     chosen = kinds.values() if detector_type == "tabular" else [kinds[detector_type]]
     tests = stack(
-        test(spark, data_dir).select("detector_id", "p_value", F.col(score).alias("score"))
+        test(spark, data_dir, reference_dir).withColumnRenamed(score, "score")
         for test, score in chosen
     )
-    detectors = read_table(spark, data_dir, "feature_samples").groupBy("detector_id")
+    detectors = feature_samples(spark, data_dir, reference_dir).groupBy("detector_id")
     sizes = detectors.agg(F.count_if(F.col("side") == "current").alias("sample_size"))
     summaries = drift.summarise_tests(tests, ["detector_id"], significance)
     counts = ["n_features", "n_drifted"]
@@ -67,7 +83,8 @@ def tabular_drift_report(
         .withColumn("status", status.otherwise(drift.ERROR))
         .select("detector_id", "status", "sample_size", *counts, *drift.SUMMARY_FIGURES)
     )
-    write_lines(reports, _report_document(significance, detector_type), f"{folder}/reports")
+    document = _report_document("detector_id", significance, detector_type)
+    add_lines(reports, document, f"{folder}/reports")
     return reports
 
 
@@ -98,6 +115,33 @@ def term_ks_drift(
     )
 
 
+def corpus_drift_check(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: TextDriftSettings = TextDriftSettings(),
+    reference_path: str | None = None,
+    corpus_paths: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Check whole corpora for drift before they are served, and write the reports as JSON.
+
+    The paths name Parquet tables with a column ``text``, which is used as it is. By default, the
+    cleaned test reviews and the raw messages are checked against the cleaned train reviews.
+    """
+    folder = output_folder(spark, out_dir, "corpus-drift")
+    read, vectorizer = spark.read.parquet, production_vectorizer(spark, data_dir)
+    reference = read(reference_path) if reference_path else train_review_words(spark, data_dir)
+    if corpus_paths:
+        corpora = {name: read(path) for name, path in corpus_paths.items()}
+    else:
+        test = cleaned_corpus(spark, data_dir, REVIEWS, "test").selectExpr("clean_text AS text")
+        corpora = {"test_reviews": test, "messages": read_table(spark, data_dir, "messages")}
+    reports = checkpoint(corpus_drift_reports(vectorizer, reference, corpora, settings))
+    counted = reports.withColumn("n_features", F.lit(vectorizer.size))
+    add_lines(counted, _report_document("corpus", settings.significance, "ks"), f"{folder}/reports")
+    return reports
+
+
 def text_drift_check(
     spark: SparkSession,
     data_dir: str,
@@ -109,13 +153,13 @@ def text_drift_check(
     folder = output_folder(spark, out_dir, "text-drift")
     reference = text_reference(spark, data_dir, reference_dir)
     window = replica_window(settings.window_size)
-    calls = read_table(spark, data_dir, "api_requests").distinct()
+    calls = read_table(spark, data_dir, "api_requests")
     essentials = checkpoint(window.essentials(text_records(calls, SENTIMENT_SERVICE)))
     replicas, buffers = window.latest_sizes(essentials), window.latest_items(essentials)
     texts = essentials.where(has_role(ITEM))
     tested = reference.reports(replicas, buffers, texts, "replica_id", settings)
     reports = checkpoint(tested.drop("window_size"))
-    write_lines(reports, drift_report_event(settings.significance), f"{folder}/events")
+    add_lines(reports, drift_report_event(settings.significance), f"{folder}/events")
     return reports
 
 
@@ -135,10 +179,10 @@ def sampled_reference_drift_check(
     return text_drift_check(spark, data_dir, folder, settings, reference_dir)
 
 
-def _report_document(significance: float, detector_type: str) -> Column:
+def _report_document(subject: str, significance: float, detector_type: str) -> Column:
     details = F.struct(F.lit(detector_type).alias("detector_type"), "p_min", "p_median", "p_std")
     return json_line(
-        "detector_id",
+        subject,
         "status",
         (F.col("status") == drift.DRIFT_DETECTED).alias("drift_detected"),
         "p_value",
@@ -151,8 +195,8 @@ def _report_document(significance: float, detector_type: str) -> Column:
     )
 
 
-def _numeric_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    samples = read_table(spark, data_dir, "feature_samples")
+def _numeric_values(spark: SparkSession, data_dir: str, reference_dir: str | None) -> DataFrame:
+    samples = feature_samples(spark, data_dir, reference_dir)
     return drift.numeric_observations(samples, ["detector_id"], "numeric_features")
 
 

@@ -1,26 +1,40 @@
 """The references that the monitors compare live traffic with."""
 
 import logging
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from textmon.functions.events import SENTIMENT_SERVICE
+from textmon.functions.labels import THRESHOLD
+from textmon.functions.statistics import is_probability
 from textmon.functions.text import clean_text
-from textmon.operators.corpora import REVIEWS, usable_rows
+from textmon.operators import drift
+from textmon.operators.corpora import REVIEWS, SPLITS, usable_rows
 from textmon.operators.frames import stack
 from textmon.operators.monitors import OutputReference
 from textmon.operators.ordering import first_rows
+from textmon.operators.requests import request_texts
 from textmon.operators.sampling import SEED, sample_rows
-from textmon.operators.text_drift import TextDriftSettings, TextReference
+from textmon.operators.text_drift import (
+    TextDriftSettings,
+    TextReference,
+    numbered_texts,
+    weight_counts,
+)
 from textmon.operators.tfidf import Vectorizer
 from textmon.plans.inputs import production_model, production_vectorizer, train_review_words
 from textmon.sources.bundles import Bundle, load_bundle, save_bundle
+from textmon.sources.named_bundles import NamedBundles
 from textmon.sources.tables import read_table
 from textmon.sources.workspace import checkpoint, output_folder
 
 log = logging.getLogger(__name__)
 
+DETECTOR_PREFIX = "detector_"
+FEATURE_COLUMNS = ("numeric_features", "category_features")
+
 
 def monitoring_initialize(
     spark: SparkSession,
@@ -40,9 +54,10 @@ def monitoring_initialize(
     folder = output_folder(spark, out_dir, "references")
     model = production_model(spark, data_dir, model_dir)
     reviews = usable_rows(read_table(spark, data_dir, "reviews"), REVIEWS)
+    train, test = (reviews.where(F.col("split") == split) for split in SPLITS)
     chosen = {
-        "features": sample_rows(reviews.where("split = 'train'"), "review_id", size, seed),
-        "predictions": first_rows(reviews.where("split = 'test'"), ["review_id"], size),
+        "features": sample_rows(train, "review_id", size, seed),
+        "predictions": first_rows(test, ["review_id"], size, row_id="review_id"),
     }
     kind = F.col("reference_kind")
     position = F.row_number().over(Window.partitionBy(kind).orderBy("review_id"))
@@ -54,24 +69,134 @@ def monitoring_initialize(
 
     sampled = texts.where(kind == "features")
     predictions = checkpoint(model.score_cleaned(texts.where(kind == "predictions"), "text"))
+    of_texts = TextReference.from_texts(model.vectorizer, sampled.select("review_id", "text"))
+    saved = _with_settings(of_texts.bundle(), settings)
     tables = {
+        **saved.tables,
         "reviews": stack([sampled, predictions]).drop("text"),
-        "term_weights": model.vectorizer.weights(sampled.select("review_id", "text"), "text"),
-        "vocabulary": model.vectorizer.terms.select("term", "term_index", "idf"),
-    }
-    saved_settings = {
-        "detector_type": "ks",
-        "drift": asdict(settings),
-        "ngram_range": model.vectorizer.ngram_range,
-        "positive_ratio": OutputReference(predictions).positive_ratio,
+        "probabilities": predictions.select("probability"),
     }
-    save_bundle(spark, Bundle(tables, saved_settings), folder, replace=True)
+    described = {**saved.settings, "positive_ratio": OutputReference(predictions).positive_ratio}
+    save_bundle(spark, Bundle(tables, described), folder, replace=True)
     return load_references(spark, folder).tables["reviews"]
 
 
+def monitoring_references_set(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_names: tuple[str, ...] = ("production", "candidate"),
+) -> DataFrame:
+    """Fill a store of named references, and describe every feature as it is then read back.
+
+    ``texts`` starts from the train reviews and moves on to the live sentiment requests. Each
+    ``detector_N`` gets its reference rows, and ``predictions`` the sentiment scores of each of
+    ``model_names`` in turn. Use ``ReferenceStore`` to set references from any other tables.
+    """
+    store = ReferenceStore(spark, output_folder(spark, out_dir, "reference-store"))
+    vectorizer = production_vectorizer(spark, data_dir)
+    live = request_texts(read_table(spark, data_dir, "api_requests"), SENTIMENT_SERVICE)
+    for texts in (train_review_words(spark, data_dir), live):
+        store.set_drift_reference("texts", texts=texts, vectorizer=vectorizer)
+
+    name = F.concat(F.lit(DETECTOR_PREFIX), "detector_id")
+    samples = read_table(spark, data_dir, "feature_samples").withColumn("name", name)
+    store.set_feature_references(samples.where("side = 'reference'"), names=samples)
+
+    scores = read_table(spark, data_dir, "holdout_scores").where("task = 'sentiment'")
+    for model_name in model_names:
+        store.set_prediction_reference("predictions", scores.where(scores.model_name == model_name))
+    return store.describe()
+
+
+class ReferenceStore:
+    """Named references in one folder. Setting a name replaces it wholly, or not at all.
+
+    The text, ratio and output checks take ``folder/name`` as their ``reference_dir``. The feature
+    checks take the folder, and use ``detector_N`` for detector N.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._bundles = spark, NamedBundles(spark, str(folder))
+
+    def set_drift_reference(
+        self,
+        name: str,
+        texts: DataFrame | None = None,
+        vectorizer: Vectorizer | None = None,
+        features: DataFrame | None = None,
+        detector_type: str = "ks",
+        settings: TextDriftSettings = TextDriftSettings(),
+    ) -> None:
+        """From the ``FEATURE_COLUMNS`` of ``features``, or else from the ``text`` of ``texts``."""
+        if features is not None:
+            bundle = Bundle({"features": self._feature_rows(features)}, {})
+        elif texts is not None and vectorizer is not None:
+            numbered = numbered_texts(texts)
+            bundle = TextReference.from_texts(vectorizer, numbered).bundle()
+        else:
+            raise ValueError(f"the reference {name} needs features, or texts and a vectorizer")
+        self._bundles.save_one(_with_settings(bundle, settings, detector_type), name)
+
+    def set_feature_references(
+        self,
+        features: DataFrame,
+        names: DataFrame,
+        detector_type: str = "tabular",
+        settings: TextDriftSettings = TextDriftSettings(),
+    ) -> None:
+        """Set every ``name`` of ``names`` at once, to the rows of ``features`` that carry it."""
+        bundle = Bundle({"features": self._feature_rows(features, "name")}, {})
+        self._bundles.save(_with_settings(bundle, settings, detector_type), names)
+
+    def set_prediction_reference(self, name: str, probabilities: DataFrame) -> None:
+        """From the values of ``probability`` that lie from 0 to 1."""
+        valid = probabilities.select("probability").where(is_probability("probability"))
+        self._bundles.save_one(Bundle({"probabilities": valid}, {"threshold": THRESHOLD}), name)
+
+    def features(self) -> DataFrame:
+        """``name`` and the ``FEATURE_COLUMNS`` of all feature references."""
+        tables = [bundle.tables.get("features") for bundle in self._bundles.load_all()]
+        return self._feature_rows(stack([self._no_features(), *filter(None, tables)]), "name")
+
+    def describe(self) -> DataFrame:
+        """The count, non-zeros and range of the values of each reference's numeric features."""
+        rows = self.features().withColumn("side", F.lit("reference"))
+        numeric = drift.numeric_observations(rows, ["name"], "numeric_features")
+        values = [numeric.select("name", F.expr("string(feature_index) AS feature"), "value")]
+        for tables in (bundle.tables for bundle in self._bundles.load_all()):
+            if "term_steps" in tables:
+                counts = weight_counts(tables["term_steps"])
+                named = counts.join(tables["vocabulary"], ["name", "term_index"])
+                values.append(named.selectExpr("name", "term AS feature", "value", "n"))
+            if "probabilities" in tables:
+                columns = ("name", "'probability' AS feature", "probability AS value")
+                positive = f"int(probability >= {THRESHOLD}) AS positive"
+                values.append(tables["probabilities"].selectExpr(*columns, positive))
+        defaults = values[0].limit(0).withColumns({"n": F.lit(1), "positive": F.lit(1)})
+        counted = stack([*values, defaults]).fillna({"n": 1})
+        return counted.groupBy(F.col("name").alias("reference_name"), "feature").agg(
+            F.sum("n").alias("n_values"),
+            F.sum(F.expr("if(value = 0, 0, n)")).alias("n_nonzero"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+            F.avg("positive").alias("positive_ratio"),
+        )
+
+    def _feature_rows(self, features: DataFrame, *others: str) -> DataFrame:
+        """Either kind of features may be missing."""
+        return stack([features, self._no_features()]).select(*others, *FEATURE_COLUMNS)
+
+    def _no_features(self) -> DataFrame:
+        kinds = zip(("name", *FEATURE_COLUMNS), ("string", "array<double>", "array<string>"))
+        columns = [F.lit(None).cast(kind).alias(name) for name, kind in kinds]
+        return self._spark.range(0).select(columns).limit(0)
+
+
 def load_references(spark: SparkSession, folder: str) -> Bundle | None:
-    """What ``monitoring_initialize`` saved; None, with a warning, if there is nothing."""
-    saved = load_bundle(spark, folder)
+    """What ``monitoring_initialize`` saved, or one of a store; None, with a warning, if neither."""
+    store, _, name = str(folder).rstrip("/").rpartition("/")
+    saved = load_bundle(spark, folder) or NamedBundles(spark, store or ".").load(name)
     if saved is None:
         log.warning("no reference in %s", folder)
     return saved
@@ -80,18 +205,17 @@ def load_references(spark: SparkSession, folder: str) -> Bundle | None:
 def text_reference(
     spark: SparkSession, data_dir: str, reference_dir: str | None = None
 ) -> TextReference:
-    """The sample saved in ``reference_dir``; without one, all cleaned train reviews."""
+    """The texts saved in ``reference_dir``; without one, all cleaned train reviews."""
     if reference_dir is None:
         vectorizer = production_vectorizer(spark, data_dir)
-        return TextReference.from_texts(vectorizer, train_review_words(spark, data_dir))
+        made = TextReference.from_texts(vectorizer, train_review_words(spark, data_dir))
+        return replace(made, steps=checkpoint(made.steps))
     saved = load_references(spark, reference_dir)
-    if saved is None:
+    if saved is None or "term_steps" not in saved.tables:
         no_terms = spark.createDataFrame([], "term string, idf double")
         no_texts = spark.createDataFrame([], "review_id bigint, text string")
         return TextReference.from_texts(Vectorizer(no_terms), no_texts)
-    vectorizer = Vectorizer(saved.tables["vocabulary"], saved.settings["ngram_range"])
-    n_texts = saved.tables["reviews"].where("reference_kind = 'features'").count()
-    return TextReference(vectorizer, saved.tables["term_weights"], n_texts)
+    return TextReference.from_bundle(saved)
 
 
 def output_reference(
@@ -102,6 +226,26 @@ def output_reference(
         scores = read_table(spark, data_dir, "holdout_scores")
         return OutputReference(scores.where("task = 'sentiment' and model_name = 'production'"))
     saved = load_references(spark, reference_dir)
-    if saved is None:
+    if saved is None or "probabilities" not in saved.tables:
         return OutputReference(spark.createDataFrame([], "probability double"))
-    return OutputReference(saved.tables["reviews"])
+    return OutputReference(saved.tables["probabilities"])
+
+
+def feature_samples(
+    spark: SparkSession, tables_dir: str, reference_dir: str | None = None
+) -> DataFrame:
+    """The table of that name; with a store, its reference side is what is saved there."""
+    samples = read_table(spark, tables_dir, "feature_samples")
+    if reference_dir is None:
+        return samples
+    number = F.regexp_extract("name", f"^{DETECTOR_PREFIX}(-?[0-9]+)$", 1).try_cast("bigint")
+    marks = {"detector_id": number, "side": F.lit("reference")}
+    saved = ReferenceStore(spark, reference_dir).features().withColumns(marks).drop("name")
+    return stack([samples.where("side != 'reference'"), saved.where("detector_id is not null")])
+
+
+def _with_settings(
+    bundle: Bundle, settings: TextDriftSettings, detector_type: str = "ks"
+) -> Bundle:
+    more = {"detector_type": drift.known_detector(detector_type), "drift": asdict(settings)}
+    return Bundle(bundle.tables, {**bundle.settings, **more})
