@@ -373,3 +373,37 @@ def deployments():
         for start in (None, 5000, 1_741_500_000_999, 2_000_000_000_000)
     ]
     return [(deployment_id, *row) for deployment_id, row in enumerate(rows)]
+
+
+def model_packages():
+    sound = [("good", 1.0, -3.0), ("bad", 2.0, 3.0), ("film", 1.0, 0.1)]
+    packages = {
+        1: [*sound, ("<intercept>", 0.0, 0.2)],
+        2: sound[:2],
+        3: [*sound, ("plot", NAN, 1.0)],
+        4: [*sound, sound[0]],
+        5: [("great", 1.0, 5.0), ("the plot", 3.0, -1.0)],
+    }
+    rows = [(package_id, *term) for package_id, terms in packages.items() for term in terms]
+    return [(row_id, *row) for row_id, row in enumerate(rows)]
+
+
+def model_releases():
+    """Only "first" (from minute 30), "again" (50) and "last" (70) ever serve."""
+    releases = [
+        (None, "no time", 5, 2),
+        (10, "cut short", 2, 3),
+        (30, "first", 1, 4),
+        (35, "not finite", 3, 4),
+        (40.2, "overtaken", 5, 2),
+        (40.7, "term twice", 4, 4),
+        (45, "no rows", 9, 1),
+        (49.5, "again", 1, 4),
+        (69.01, "loses the tie", 1, 4),
+        (69.01, "last", 5, 2),
+        (500, "after all traffic", 1, 4),
+    ]
+    return [
+        (release_id, minute and START + timedelta(minutes=minute), *release)
+        for release_id, (minute, *release) in enumerate(releases)
+    ]

@@ -1,11 +1,15 @@
 """Every stream is fed in several batches, stopped in the middle of one, and resumed."""
 
+import contextlib
+import functools
 import itertools
 import json
 import os
 import random
 import time
+from collections import Counter, defaultdict, deque
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -27,10 +31,19 @@ from tests.support.tables import (
 from textmon.models.sentiment import SentimentModel
 from textmon.models.spam import SpamModel
 from textmon.operators.monitors import RECORD_SCHEMA, MonitorSettings
-from textmon.plans import monitoring_sql
+from textmon.plans import dashboards, monitoring_sql
 from textmon.sources import upserts
 from textmon.sources.tables import SCHEMAS
-from textmon.streaming import hot_swap, logs, logs_sql, monitors, serving, text_drift
+from textmon.streaming import (
+    hot_swap,
+    logs,
+    logs_sql,
+    monitors,
+    released,
+    services,
+    serving,
+    text_drift,
+)
 from textmon.streaming.runner import StreamOptions
 from textmon.streaming.state import CarriedWindows
 
@@ -223,37 +236,172 @@ def test_log_streams(spark, feed, odd_dir, sample_dir, job, sql):
     assert_matches_sql(feed(job, odd_dir, *in_any_order(odd_dir, "container_logs")), odd_dir, sql)
 
 
-def test_a_generous_lateness_limit_loses_nothing(spark, odd_dir, tmp_path):
-    table, deliveries = in_any_order(odd_dir, "container_logs")
-    for rows in deliveries:
-        write_table(tmp_path, table, rows)
-    options = StreamOptions(max_files_per_batch=1, lateness="1 day")
-    rates = logs.prediction_rate_stream(spark, str(tmp_path), options=options)
-    assert_matches_sql(rates, odd_dir, logs_sql.PREDICTION_RATES)
+def test_the_operations_dashboard_equals_the_batch_panels(spark, feed, odd_dir, out):
+    calls = rows_of(dashboards.api_calls_by_status(spark, odd_dir))
+    expected = Counter({(f"calls_{r.status_type}", r.app, r.window_end): r.n_calls for r in calls})
+    for row in rows_of(dashboards.model_updater_activity(spark, odd_dir)):
+        expected[f"{row.task}_up_to_date", row.container, row.window_end] = row.n_up_to_date
+        expected[f"{row.task}_reloads", row.container, row.window_end] = row.n_reloads
+    sure = rows_of(dashboards.high_probability_events(spark, odd_dir))
+    for row in sure:
+        minute_end = row.ts + (START - row.ts) % timedelta(minutes=1)
+        expected["high_probability", row.container, minute_end] += 1
+    deliveries = in_any_order(odd_dir, "container_logs")
+    result = feed(logs.operations_dashboard_stream, odd_dir, *deliveries)
+    assert_rows(result, [(*key, n) for key, n in expected.items() if n])
+    assert_rows(spark.read.parquet(f"{out}/high_probability").drop("batch"), sure)
+
+
+def test_a_backlog_is_committed_in_steps(spark, odd_dir, out):
+    options = StreamOptions(rows_per_step=len(table_rows(odd_dir, "monitor_feed")) // 3)
+    result = monitors.low_confidence_alert_stream(spark, odd_dir, str(out), options)
+    assert_matches_sql(result, odd_dir, monitoring_sql.LOW_CONFIDENCE_ALERTS)
+    assert len(list(out.glob("alerts/batch=*"))) == 3
+
+
+def test_both_services_with_windows_alerts_and_statistics(spark, feed, odd_dir, tmp_path, out):
+    rng, rows = random.Random(0), []
+    endpoints = {"/predict": 88, "/monitoring/stats": 8, "/monitoring/alerts/clear": 1}
+    endpoints |= {"/monitoring/reset": 1, "/health": 2}
+    for number in range(900):
+        service, replica = rng.choice(["sentiment-api", "spam-api"]), rng.choice([1, 1, 2])
+        (endpoint,) = rng.choices(list(endpoints), endpoints.values())
+        body = json.dumps({"text": rng.choice(["good", "bad", "the film", "", "good bad", 7])})
+        ts = START + timedelta(seconds=number // 3)
+        rows.append((number, ts, service, replica, endpoint, body))
+    write_table(tmp_path / "all", "api_requests", rows)
+    settings = MonitorSettings(window_size=7, alert_every=2)
+    job = functools.partial(services.monitored_services_stream, settings=settings)
+    result = rows_of(feed(job, odd_dir, *in_order(tmp_path / "all", "api_requests", bool)))
+
+    served, expected, statistics = {row.request_id: row for row in result}, [], []
+    windows, held = defaultdict(list), defaultdict(lambda: deque(maxlen=10))
+    for call in in_time_order(tmp_path / "all", "api_requests"):
+        history, alerts = windows[call[2:4]], held[call[2:4]]
+        if brute_force.request_text(call) is not None:
+            history.append(answer := served[call.request_id])
+            sureness = [2 * abs(row.probability - 0.5) for row in history[-7:]]
+            if alerted := len(history) % 2 == 0 and sureness[-1] < 0.6:
+                alerts.append(call.request_id)
+            n_positive = sum(row.label for row in history[-7:])
+            counts = len(sureness), n_positive, sum(value < 0.6 for value in sureness)
+            mean = sum(sureness) / len(sureness)
+            expected.append((*call[:4], *answer[4:6], len(history), alerted, *counts, mean))
+        elif call.endpoint == "/monitoring/stats":
+            statistics.append((*call[2:4], len(history[-7:]), list(alerts)))
+        elif call.endpoint == "/monitoring/alerts/clear":
+            alerts.clear()
+        elif call.endpoint == "/monitoring/reset":
+            history.clear()
+            alerts.clear()
+    assert_rows(result, expected)
+    model, valid = PackagedModel(odd_dir), valid_requests(tmp_path / "all", "sentiment-api")
+    for request, text in valid:
+        assert served[request.request_id][4:6] == pytest.approx(model.answer(text)[:2])
+    fields = ("service", "replica_id", "total_predictions")
+    reported = [
+        (*map(event.get, fields), [alert["record_id"] for alert in event["alerts"]])
+        for event in json_lines(out / "statistics")
+    ]
+    assert_rows(reported, statistics)
+    assert len(json_lines(out / "alerts")) == sum(row.alerted for row in result) > 0
+    assert sum(len(json_lines(path)) for path in out.glob("*-api/events")) == len(result)
 
 
-def test_a_polling_stream_takes_in_files_until_it_is_stopped(spark, tmp_path):
-    def deliver(entry_id):
-        entry = (entry_id, START, "/ui", "stdout", "New user session started")
-        path = write_table(tmp_path / "staging", "container_logs", [entry])
-        (tmp_path / "container_logs.parquet" / path.name).hardlink_to(path)
+@pytest.fixture
+def tenures(odd_dir, tmp_path):
+    """Gives for a request the run that serves it, and a folder with that run's model as its own."""
+    folders = {}
+    for package_id in (1, 5):
+        folders[package_id] = tmp_path / f"package-{package_id}"
+        terms = [row[2:] for row in table_rows(odd_dir, "model_packages") if row[1] == package_id]
+        write_table(folders[package_id], "model_terms", terms)
+        write_table(folders[package_id], "reviews", table_rows(odd_dir, "reviews"))
+    runs = {70: ("last", folders[5]), 50: ("again", folders[1]), 30: ("first", folders[1])}
+
+    def serving(request):
+        started = (run for at, run in runs.items() if request.ts >= START + timedelta(minutes=at))
+        return next(started, (None, odd_dir))
+
+    return serving
+
+
+def test_each_request_is_served_by_the_sound_release_of_its_time(feed, odd_dir, tenures, out):
+    model_in, expected = functools.cache(PackagedModel), []
+    for request, text in valid_requests(odd_dir, "sentiment-api"):
+        run_id, folder = tenures(request)
+        expected.append((*request[:2], request.replica_id, *model_in(folder).answer(text), run_id))
+    deliveries = in_any_order(odd_dir, "api_requests")
+    assert_rows(feed(released.model_hot_swap_stream, odd_dir, *deliveries), expected)
+    faults = [attempt["fault"] for attempt in json.loads((out / "swaps.json").read_text())]
+    assert list(filter(None, faults)) == ["incomplete", "not_finite", "repeated_term", "no_terms"]
+
+
+def test_references_and_buffers_follow_the_package_in_service(feed, odd_dir, tenures, tmp_path):
+    @functools.cache
+    def references(folder):
+        model, test = PackagedModel(folder), brute_force.usable(odd_dir, "reviews", "test")
+        return model, TextDrift(folder), [round(model.answer(row.text)[0], 9) for row in test]
 
-    write_table(tmp_path, "container_logs", [])
+    calls = [(29, "drift"), (31, "drift"), (60, "drift"), (61, "reinitialize"), (62, "drift")]
+    extra = [
+        (-at, START + timedelta(minutes=at), "sentiment-api", 1, f"/monitoring/{name}", None)
+        for at, name in calls
+    ]
+    write_table(tmp_path / "all", "api_requests", [*table_rows(odd_dir, "api_requests"), *extra])
+    buffers, expected = defaultdict(list), []
+    for call in brute_force.calls(tmp_path / "all", "sentiment-api"):
+        run_id, folder = tenures(call)
+        (model, dense, outputs), buffer = references(folder), buffers[folder, call.replica_id]
+        if (text := brute_force.request_text(call)) is not None:
+            buffer.append((round(model.answer(text)[0], 9), text))
+        elif call.endpoint in ("/monitoring/reset", "/monitoring/reinitialize"):
+            buffer.clear()
+        elif call.endpoint == "/monitoring/drift":
+            status, size, p_value, *_, score = dense.report(buffer[-500:])
+            verdict = ("insufficient_data", None)
+            if len(buffer) >= 50:
+                p = brute_force.ks_test(outputs, [probability for probability, _ in buffer])[1]
+                verdict = ("drift_detected" if p < 0.05 else "no_drift", p)
+            report = (size, status, p_value, score, len(buffer), *verdict)
+            expected.append((*call[:2], call.replica_id, run_id, *report))
+    deliveries = in_order(tmp_path / "all", "api_requests", lambda row: row.request_id < 0)
+    assert_rows(feed(released.monitoring_reinitialize_stream, odd_dir, *deliveries), expected)
+    assert len(json_lines(tmp_path / "out" / "events")) == len(expected)
+
+
+@contextlib.contextmanager
+def polling(spark, data_dir, table, job, *arguments):
+    """Keeps one stream running. Gives a function that delivers a row and waits, and the result."""
+
+    def deliver(row):
+        path = write_table(data_dir / "staging", table, [row])
+        (data_dir / f"{table}.parquet" / path.name).hardlink_to(path)
+        for _ in range(2):
+            query.processAllAvailable()
+
+    (data_dir / f"{table}.parquet").mkdir()
     with ThreadPoolExecutor() as pool:
         options = StreamOptions(poll_seconds=1)
-        job = pool.submit(logs.ui_sessions_stream, spark, str(tmp_path), options=options)
-        while not spark.streams.active and not job.done():
+        running = pool.submit(job, spark, str(data_dir), *arguments, options=options)
+        while not spark.streams.active and not running.done():
             time.sleep(0.1)
-        for query in spark.streams.active:
-            for entry_id in (1, 2):
-                deliver(entry_id)
-                query.processAllAvailable()
-            query.processAllAvailable()
+        (query,) = spark.streams.active
+        try:
+            yield deliver, running
+        finally:
             query.stop()
-    assert_rows(job.result(), [(START, 2)])
 
 
-def test_a_release_takes_over_only_once_its_package_works(spark, tmp_path, out):
+def test_a_polling_stream_takes_in_files_until_it_is_stopped(spark, tmp_path):
+    with polling(spark, tmp_path, "container_logs", logs.ui_sessions_stream) as (deliver, job):
+        deliver((1, START, "/ui", "stdout", "New user session started"))
+        deliver((2, START, "/ui", "stdout", "New user session started"))
+        deliver((3, START - timedelta(days=365), "/ui", "stdout", "New user session started"))
+    assert_rows(job.result(), [(START, 2), (START - timedelta(days=365), 1)])
+
+
+def test_a_running_stream_takes_a_release_over_once_its_package_works(spark, tmp_path, out):
     registry, request_ids = tmp_path / "registry", itertools.count()
     write_table(tmp_path, "deployments", [(1, 7, "sentiment-api", "old", 100, None)])
 
@@ -265,20 +413,22 @@ def test_a_release_takes_over_only_once_its_package_works(spark, tmp_path, out):
         terms = spark.createDataFrame([("good", 1.0, coefficient)], SCHEMAS["model_terms"])
         SentimentModel.from_terms(terms).save(f"{registry}/{run_id}", force=True)
 
-    def serve_one():
-        request = (next(request_ids), START, "sentiment-api", 1, "/predict", '{"text": "good"}')
-        write_table(tmp_path, "api_requests", [request])
-        return hot_swap.serve_with_model_swaps(spark, str(tmp_path), str(registry), 1, str(out))
+    def request():
+        return (next(request_ids), START, "sentiment-api", 1, "/predict", '{"text": "good"}')
 
     publish("old", 2.0)
     release("new", 200)
-    serve_one()
-    publish("new", float("nan"))
-    serve_one()
-    publish("new", -2.0)
-    serve_one()
+    job, arguments = hot_swap.serve_with_model_swaps, (str(registry), 1, str(out))
+    with polling(spark, tmp_path, "api_requests", job, *arguments) as (deliver, _):
+        deliver(request())
+        publish("new", float("nan"))
+        deliver(request())
+        publish("new", -2.0)
+        deliver(request())
     release("never published", 300)
-    assert [(row.run_id, row.sentiment) for row in sorted(rows_of(serve_one()))] == [
+    write_table(tmp_path, "api_requests", [request()])
+    resumed = sorted(rows_of(job(spark, str(tmp_path), *arguments)))
+    assert [(row.run_id, row.sentiment) for row in resumed] == [
         *[("old", "positive")] * 2,
         *[("new", "negative")] * 2,
     ]

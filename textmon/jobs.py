@@ -23,14 +23,14 @@ from textmon.plans import (
     sentiment,
     spam,
 )
-from textmon.streaming import hot_swap, logs, monitors, serving, text_drift
+from textmon.streaming import hot_swap, logs, monitors, released, services, serving, text_drift
 
 Job = Callable[..., DataFrame]
 
 JOB_MODULES = (
     *(imports, corpus, sentiment, spam, evaluation, replay, releases),
     *(references, drift, monitoring, dashboards, log_queries, alerts, health),
-    *(serving, hot_swap, monitors, text_drift, logs),
+    *(serving, services, hot_swap, released, monitors, text_drift, logs),
 )
 
 

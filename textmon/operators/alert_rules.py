@@ -80,5 +80,18 @@ def episodes(evaluations: DataFrame, by: Sequence[str] = SERIES) -> DataFrame:
     return summary.select(*by, "started_at", "resolved_at", "severity", "peak_entries")
 
 
+def joined_episodes(pieces: DataFrame) -> DataFrame:
+    """Put episodes together where one starts at the very minute at which another is resolved."""
+    in_order = Window.partitionBy(*SERIES).orderBy("started_at")
+    marked = pieces.withColumn("_new", F.lag("resolved_at").over(in_order) != F.col("started_at"))
+    runs = marked.withColumn("_run", F.count_if("_new").over(in_order))
+    summary = runs.groupBy(*SERIES, "_run", "severity").agg(
+        F.min("started_at").alias("started_at"),
+        F.max("resolved_at").alias("resolved_at"),
+        F.max("peak_entries").alias("peak_entries"),
+    )
+    return summary.select(*SERIES, "started_at", "resolved_at", "severity", "peak_entries")
+
+
 def _of_rule(rules: Sequence[AlertRule], attribute: str) -> Column:
     return mapped("rule", {rule.name: getattr(rule, attribute) for rule in rules})

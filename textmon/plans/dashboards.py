@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmon.functions import events
+from textmon.functions.clock import ceil_time
 from textmon.functions.events import SENTIMENT_SERVICE, SPAM_SERVICE
 from textmon.functions.expressions import band, mapped
 from textmon.operators import series
@@ -28,6 +29,7 @@ from textmon.operators.requests import PREDICT_ENDPOINT
 from textmon.plans.inputs import container_logs, production_model
 
 TASKS = ("sentiment", "spam")
+CALLS, HIGH_PROBABILITY = "calls", "high_probability"
 
 # What the services, their model updaters and the front end write to their logs.
 PREDICTION_EVENTS = Selector(equals={"event": events.PREDICTION})
@@ -179,5 +181,28 @@ def logged_text_rescore(
     )
 
 
+def operations_entries(logs: DataFrame, updater_minutes: int, above: float) -> DataFrame:
+    """One narrow row per entry and operations ``metric`` that it counts for, with its window."""
+    selectors = {
+        CALLS: Selector(contains={"line": PREDICT_ENDPOINT}),
+        HIGH_PROBABILITY: PREDICTION_EVENTS,
+    }
+    for task in TASKS:
+        for name, line in (("up_to_date", UP_TO_DATE_LINE), ("reloads", RELOADED_LINE)):
+            texts = {"container": f"{task}-model-updater", "line": line.format(task=task)}
+            selectors[f"{task}_{name}"] = Selector(contains=texts)
+    found = classify_entries(logs, selectors.items(), "kind", ["service", "probability"])
+
+    is_call, is_prediction = F.col("kind") == CALLS, F.col("kind") == HIGH_PROBABILITY
+    per_minute = F.when(is_call | is_prediction, ceil_time("ts"))
+    entries = found.where(~is_prediction | (F.col("probability") > above)).select(
+        *("entry_id", "ts", "service", "probability"),
+        F.concat_ws("_", "kind", F.when(is_call, call_status())).alias("metric"),
+        F.when(is_call, app_name("container")).otherwise(F.col("container")).alias("source"),
+        per_minute.otherwise(ceil_time("ts", updater_minutes)).alias("window_end"),
+    )
+    return entries.where("source is not null")
+
+
 def _newest_first(entries: DataFrame, by: Sequence[str]) -> DataFrame:
-    return number_rows(entries, by, [F.desc("ts"), F.desc("entry_id")], "position")
+    return number_rows(entries, by, [-F.unix_micros("ts"), F.bitwise_not("entry_id")], "position")

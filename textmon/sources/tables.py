@@ -42,6 +42,12 @@ SCHEMAS = {
         "deployment_id bigint, experiment_id bigint, service string, run_id string, "
         "run_start_ms bigint, downloaded_at string"
     ),
+    "model_releases": (
+        "release_id bigint, released_at timestamp, run_id string, package_id bigint, n_rows bigint"
+    ),
+    "model_packages": (
+        "row_id bigint, package_id bigint, term string, idf double, coefficient double"
+    ),
 }
 
 ROW_GROUP_BYTES = 64 * 1024 * 1024

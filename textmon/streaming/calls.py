@@ -8,13 +8,7 @@ from pyspark.sql import functions as F
 from textmon.functions.events import prediction_event
 from textmon.operators import requests
 from textmon.operators.windows import ITEM, has_role
-from textmon.streaming.runner import (
-    StreamOptions,
-    append_lines,
-    append_rows,
-    read_stream,
-    without_copies,
-)
+from textmon.streaming.runner import StreamOptions, append_lines, append_rows, read_stream
 
 SPAM_PREDICTIONS = (
     "request_id bigint, ts timestamp, replica_id bigint, probability double, label int"
@@ -28,7 +22,7 @@ def service_calls(
     """The stream of parsed calls to ``service``, each once."""
     arriving = read_stream(spark, data_dir, "api_requests", options)
     calls = arriving.where(F.col("service") == service).drop("service")
-    parsed = requests.parse_requests(without_copies(calls, ["request_id"], options))
+    parsed = requests.parse_requests(calls.dropDuplicates(["request_id"]))
     return parsed.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
 
 

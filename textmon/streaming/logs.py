@@ -1,16 +1,23 @@
 """The container logs, live: the event table, series that stay current, and alert episodes."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmon.functions.clock import ceil_time
+from textmon.functions.clock import MINUTES_PER_DAY, add_minutes, ceil_time, utc_day
 from textmon.operators import alert_rules, series
 from textmon.operators.alert_rules import SERIES, AlertRule
+from textmon.operators.frames import stack
 from textmon.operators.logs import select_entries, tidy_logs, with_event_fields
 from textmon.plans.alerts import MONITORING_RULES
-from textmon.plans.dashboards import NEW_SESSIONS, PREDICTION_EVENTS
+from textmon.plans.dashboards import (
+    HIGH_PROBABILITY,
+    NEW_SESSIONS,
+    PREDICTION_EVENTS,
+    operations_entries,
+)
 from textmon.sources.upserts import UpsertTable
 from textmon.sources.workspace import checkpoint, output_folder
 from textmon.streaming.runner import (
@@ -19,7 +26,6 @@ from textmon.streaming.runner import (
     read_appended,
     read_stream,
     run_stream,
-    without_copies,
 )
 
 LIFTED_FIELDS = "service event status level metric detector sample_size p_value threshold".split()
@@ -33,6 +39,7 @@ RATES_SCHEMA = (
     "mean_probability double"
 )
 SESSIONS_SCHEMA = "window_end timestamp, n_sessions bigint"
+OPERATIONS_SCHEMA = "metric string, source string, window_end timestamp, n_lines bigint"
 RULE_COUNTS_SCHEMA = "rule string, container string, window_end timestamp, n bigint"
 EPISODES_SCHEMA = (
     "rule string, container string, started_at timestamp, resolved_at timestamp, severity string, "
@@ -51,7 +58,7 @@ def log_ingest_stream(
     The written table also has the raw ``line``.
     """
     folder = output_folder(spark, out_dir, "log-ingest")
-    entries = without_copies(_logs(spark, data_dir, options), ["entry_id"], options)
+    entries = _logs(spark, data_dir, options).dropDuplicates(["entry_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         append_rows(batch, f"{folder}/events", batch_id)
@@ -72,7 +79,7 @@ def prediction_rate_stream(
     found = select_entries(_logs(spark, data_dir, options), PREDICTION_EVENTS, fields)
     narrow = found.where("service is not null").select("entry_id", "ts", *fields)
     # A stream that updates its results may aggregate only once, so each event is its own total.
-    events = without_copies(narrow, ["entry_id"], options).select(
+    events = narrow.dropDuplicates(["entry_id"]).select(
         *fields, ceil_time("ts").alias("window_end"), F.lit(1).alias("n")
     )
     rates = series.sliding(events, ["service"], minutes=5).agg(
@@ -93,7 +100,7 @@ def ui_sessions_stream(
     """Count the new user sessions of the front end per minute."""
     folder = output_folder(spark, out_dir, "ui-sessions")
     starts = select_entries(_logs(spark, data_dir, options), NEW_SESSIONS).select("entry_id", "ts")
-    sessions = without_copies(starts, ["entry_id"], options)
+    sessions = starts.dropDuplicates(["entry_id"])
     counts = series.step_totals(sessions, [], {"n_sessions": F.lit(1)})
     return _keep_current(counts, SESSIONS_SCHEMA, ["window_end"], folder, options)
 
@@ -107,23 +114,76 @@ def alert_episodes_stream(
 ) -> DataFrame:
     """Keep one row per run of firing minutes, so that an alert notifies once.
 
-    A late line may lengthen or join episodes. Each batch therefore replaces all episodes of the
-    rules and containers that it touches, working from their counts per minute.
+    A late line may lengthen or join episodes. Counts and episodes are kept by day, and a batch
+    works only on the days and series that it changes, however long their history is.
     """
     folder = output_folder(spark, out_dir, "alert-episodes")
-    counts = UpsertTable(spark, f"{folder}/counts", RULE_COUNTS_SCHEMA, [*SERIES, "window_end"])
-    episodes = UpsertTable(spark, f"{folder}/episodes", EPISODES_SCHEMA, SERIES)
+    keys = [*SERIES, "window_end"]
+    counts = UpsertTable(spark, f"{folder}/counts", RULE_COUNTS_SCHEMA, keys, by_day="window_end")
+    episodes, reach = _daily_episodes(spark, folder), max(rule.minutes for rule in rules) - 1
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         changed = checkpoint(batch)
         counts.upsert(changed, batch_id)
-        touched = counts.read().join(changed.select(*SERIES).distinct(), list(SERIES), "left_semi")
-        episodes.upsert(alert_rules.episodes(alert_rules.evaluate_rules(touched, rules)), batch_id)
+        days = F.sequence(utc_day("window_end"), utc_day(add_minutes("window_end", reach)))
+        touched = changed.select(*SERIES, F.explode(days).alias("number")).distinct()
+        day = F.timestamp_seconds(F.col("number").cast("long") * MINUTES_PER_DAY * 60)
+        touched = checkpoint(touched.withColumn("day", day))
+        lookback = range(math.ceil(reach / MINUTES_PER_DAY) + 1)
+        nearby = counts.read({n - back for n in episodes.days_of(touched) for back in lookback})
+        minutes = alert_rules.evaluate_rules(nearby.join(touched, list(SERIES), "semi"), rules)
+        own = minutes.withColumn("number", utc_day("evaluated_at"))
+        own = own.join(touched, [*SERIES, "number"])
+        episodes.upsert(alert_rules.episodes(own, [*SERIES, "day"]), batch_id)
 
     selected = alert_rules.rule_entries(_logs(spark, data_dir, options), rules)
-    entries = without_copies(selected, ["entry_id", "rule"], options)
+    entries = selected.dropDuplicates(["entry_id", "rule"])
     run_stream(alert_rules.minute_counts(entries), handle, folder, options, "update")
-    return episodes.read()
+    return read_episodes(spark, folder)
+
+
+def read_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """The episodes that ``alert_episodes_stream`` has committed under ``folder`` so far."""
+    return alert_rules.joined_episodes(_daily_episodes(spark, folder).read())
+
+
+def operations_dashboard_stream(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    options: StreamOptions = StreamOptions(),
+    updater_minutes: int = 10,
+    above: float = 0.8,
+) -> DataFrame:
+    """Keep the counts of calls, errors, updater activity and very sure predictions current.
+
+    One pass over the logs feeds all of ``series``. The predictions with a probability ``above`` the
+    limit are also listed in ``high_probability`` as they arrive.
+    """
+    folder = output_folder(spark, out_dir, "operations-dashboard")
+    keys = ["metric", "source", "window_end"]
+    table = UpsertTable(spark, f"{folder}/series", OPERATIONS_SCHEMA, keys, by_day="window_end")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        new = checkpoint(batch)
+        listed = new.where(F.col("metric") == HIGH_PROBABILITY).selectExpr(
+            "entry_id", "ts", "source AS container", "service", "probability"
+        )
+        append_rows(listed, f"{folder}/{HIGH_PROBABILITY}", batch_id)
+        added = checkpoint(new.groupBy(*keys).agg(F.count("*").alias("n_lines")))
+        before = table.read(table.days_of(added)).join(added, keys, "semi")
+        totals = stack([before, added]).groupBy(*keys).agg(F.sum("n_lines").alias("n_lines"))
+        table.upsert(totals, batch_id)
+
+    entries = operations_entries(_logs(spark, data_dir, options), updater_minutes, above)
+    run_stream(entries.dropDuplicates(["entry_id", "metric"]), handle, folder, options)
+    return table.read()
+
+
+def _daily_episodes(spark: SparkSession, folder: str) -> UpsertTable:
+    """Episodes, cut at every midnight."""
+    schema = f"{EPISODES_SCHEMA}, day timestamp"
+    return UpsertTable(spark, f"{folder}/episodes", schema, [*SERIES, "day"], by_day="day")
 
 
 def _logs(spark: SparkSession, data_dir: str, options: StreamOptions) -> DataFrame:
@@ -134,7 +194,7 @@ def _keep_current(
     windows: DataFrame, schema: str, keys: Sequence[str], folder: str, options: StreamOptions
 ) -> DataFrame:
     """Upsert the changed rows of a streaming aggregate into ``series``, and give that table."""
-    table = UpsertTable(windows.sparkSession, f"{folder}/series", schema, keys)
+    table = UpsertTable(windows.sparkSession, f"{folder}/series", schema, keys, by_day="window_end")
 
     def handle(changed: DataFrame, batch_id: int) -> None:
         # A replayed batch has to be computed even if its upsert is skipped, to commit its state.

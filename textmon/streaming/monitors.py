@@ -20,6 +20,7 @@ from textmon.streaming.runner import (
     run_stream,
 )
 from textmon.streaming.state import CarriedWindows, quarantine_late
+from textmon.streaming.steps import in_time_steps
 
 COUNTERS_SCHEMA = f"{RECORD_SCHEMA}, weight bigint"
 ALERTS_SCHEMA = (
@@ -83,7 +84,7 @@ def low_confidence_alert_stream(
         merged = stack([on_time, carried]).groupBy(*records.columns)
         with_carried = merged.agg(F.max("weight").alias("weight"))
         weight = F.coalesce("weight", has_role(ITEM).cast("long"))
-        counted = settings.window.count_items(with_carried, weight)
+        counted = settings.window.count_items(with_carried, {"seen": weight})
 
         due = monitors.low_confidence_predictions(counted.where("weight is null"), settings)
         written = append_rows(due, f"{folder}/alerts", batch_id)
@@ -93,7 +94,7 @@ def low_confidence_alert_stream(
         counters.upsert(settings.window.newest(last), batch_id)
 
     stream = _records(spark, data_dir, options, ordered=True).where(has_role(ITEM, RESET))
-    run_stream(stream, handle, folder, options)
+    run_stream(stream, in_time_steps(handle, options), folder, options)
     return read_appended(spark, f"{folder}/alerts", ALERTS_SCHEMA)
 
 
@@ -108,7 +109,8 @@ def monitor_checks_stream(
     """Run the ratio and output-drift checks at every poll in a feed that comes in time order."""
     folder = output_folder(spark, out_dir, "monitor-checks")
     reference = output_reference(spark, data_dir, reference_dir)
-    windows = CarriedWindows(spark, folder, RECORD_SCHEMA, settings.window)
+    amounts = monitors.window_amounts(settings)
+    windows = CarriedWindows(spark, folder, RECORD_SCHEMA, settings.window, amounts)
 
     def handle(records: DataFrame, batch_id: int) -> None:
         def answer(checks: DataFrame, predictions: DataFrame) -> None:
@@ -123,7 +125,7 @@ def monitor_checks_stream(
         windows.answer_checks(records, batch_id, answer)
 
     stream = _records(spark, data_dir, options, ordered=True).where(has_role(ITEM, RESET, CHECK))
-    run_stream(stream, handle, folder, options)
+    run_stream(stream, in_time_steps(handle, options), folder, options)
     return read_appended(spark, f"{folder}/checks", CHECKS_SCHEMA)
 
 
@@ -137,13 +139,8 @@ def _check_results(
     checks: DataFrame, predictions: DataFrame, reference: OutputReference, settings: MonitorSettings
 ) -> DataFrame:
     def evaluate(windows: DataFrame) -> DataFrame:
-        # Located once per prediction, before it is repeated for the windows that hold it.
-        located = settings.window.items_in(windows, reference.locate(predictions))
-        samples = (
-            monitors.with_statistics(windows, predictions, settings)
-            .join(monitors.window_distances(located, ["window_id"]), "window_id", "left")
-            .withColumn("sample_size", F.col("window_size"))
-        )
-        return reference.with_drift_status(reference.with_ratio_level(samples, settings), settings)
+        samples = monitors.with_statistics(windows, predictions, settings)
+        levels = reference.with_ratio_level(samples, settings)
+        return reference.test_windows(levels, settings.window, predictions, settings)
 
     return settings.window.answer(checks, evaluate)

@@ -1,9 +1,8 @@
 """What all streams share: triggering, dropping copies, and output that survives a replay."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from textmon.sources.files import write_lines, write_parquet
@@ -18,14 +17,14 @@ class StreamOptions:
     """How a stream is fed.
 
     Without ``poll_seconds`` it works off the files that are there and stops; with it, it looks for
-    new ones at that interval until it is stopped. Without ``lateness`` a row counts however late
-    it is, for which some streams must remember every id. With an interval such as ``"2 days"``
-    they forget older ids, and ignore rows that are later than that.
+    new ones at that interval until it is stopped. No row is ever dropped for being late, for which
+    some streams keep every id in their state store. The streams that need their feed in time order
+    commit a backlog in steps of about ``rows_per_step``.
     """
 
     max_files_per_batch: int | None = None
     poll_seconds: int | None = None
-    lateness: str | None = None
+    rows_per_step: int = 100_000_000
 
 
 def read_stream(
@@ -34,7 +33,8 @@ def read_stream(
     """The arriving rows of a table. A large backlog is worked off in several batches.
 
     A job that needs ``ordered`` batches gets all waiting files as one, since files in a backlog
-    need not be in time order; ``max_files_per_batch`` says that they are.
+    need not be in time order; ``max_files_per_batch`` says that they are. Such a job cuts the batch
+    by time instead.
     """
     limits = {}
     if options.max_files_per_batch:
@@ -44,24 +44,6 @@ def read_stream(
     return stream_table(spark, data_dir, name, **limits)
 
 
-def without_copies(stream: DataFrame, keys: Sequence[str], options: StreamOptions) -> DataFrame:
-    """Let through the first row of each key, across batches and restarts.
-
-    Spark's streaming deduplication has no map-side step, so every task first drops the copies that
-    it sees itself. A row that was sent a million times then does not reach one task as often.
-    """
-    keys = list(keys)
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(~batch.select(keys).to_pandas().duplicated().to_numpy())
-
-    thinned = stream.mapInArrow(thin_out, stream.schema)
-    if options.lateness:
-        return thinned.withWatermark("ts", options.lateness).dropDuplicatesWithinWatermark(keys)
-    return thinned.dropDuplicates(keys)
-
-
 def run_stream(
     stream: DataFrame,
     handle_batch: Callable[[DataFrame, int], None],

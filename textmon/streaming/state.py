@@ -5,9 +5,9 @@ the traffic. So the windows are kept as a table instead, and every batch advance
 batch operators, which spread a busy key over the cluster.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmon.operators.frames import stack
@@ -19,27 +19,49 @@ from textmon.streaming.runner import append_rows
 
 
 class CarriedWindows:
-    """The essential records of every key: at most one window, a reset and one other record."""
+    """The essential records of every key: at most one window, a reset and one other record.
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, window: CountWindow):
+    The items that checks get to see come with the running totals of ``amounts``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        window: CountWindow,
+        amounts: Mapping[str, Column] | None = None,
+    ):
         self.window = window
         self._folder = folder
+        self._amounts = amounts
         self._table = UpsertTable(spark, f"{folder}/windows", schema, window.keys, compact_after=4)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def has_taken(self, batch_id: int) -> bool:
+        """The windows are committed after everything else that a batch writes.
+
+        A batch that finds its own commit is therefore complete, and one that does not starts from
+        the right state.
+        """
+        return batch_id < self._table.next_version()
+
+    def commit(self, essentials: DataFrame, batch_id: int) -> None:
+        self._table.upsert(essentials, batch_id)
+
     def advance(
         self, records: DataFrame, batch_id: int, publish: Callable[[DataFrame], None] | None = None
     ) -> None:
         """Take in a batch, in any order, and ``publish`` the essentials of the keys it touches."""
-        if batch_id < self._table.next_version():
+        if self.has_taken(batch_id):
             return
-        essentials = self.window.essentials(self._with_carried(records).drop("is_new"))
+        essentials = self.window.essentials(stack([records, self._carried_for(records)]))
         if publish:
             essentials = checkpoint(essentials)
             publish(essentials)
-        self._table.upsert(essentials, batch_id)
+        self.commit(essentials, batch_id)
 
     def answer_checks(
         self, records: DataFrame, batch_id: int, answer: Callable[[DataFrame, DataFrame], None]
@@ -49,27 +71,31 @@ class CarriedWindows:
         ``answer`` gets the new checks and the items they can see, as for ``CountWindow.answer``.
         A late item still counts for later checks, but a late check cannot be answered any more.
         """
-        if batch_id < self._table.next_version():
+        if self.has_taken(batch_id):
             return
-        counted = self.window.count_items(self._with_carried(records))
+        counted = self.window.count_items(self.with_carried(records), self._amounts)
         new_checks = checkpoint(self.window.checks(counted.where("is_new")))
         checks = quarantine_late(new_checks, self.read(), self.window, self._folder, batch_id)
         if not checks.isEmpty():
             answer(checks, counted.where(has_role(ITEM)))
-        self._table.upsert(self.window.essentials(counted.select(*records.columns)), batch_id)
+        self.commit(self.window.essentials(counted.select(*records.columns)), batch_id)
 
-    def _with_carried(self, records: DataFrame) -> DataFrame:
-        """The batch and the carried records of its keys, without copies, marked by ``is_new``.
+    def unseen(self, records: DataFrame, batch_id: int) -> DataFrame:
+        """The records of an ordered feed's next batch that are neither copies nor late."""
+        carried = self.read()
+        new = records.distinct().join(carried, self.window.record_id, "left_anti")
+        return quarantine_late(new, carried, self.window, self._folder, batch_id)
 
-        The windows are committed after everything else that a batch writes. A batch that finds its
-        own commit is therefore complete, and one that does not starts from the right state.
-        """
-        keys = list(self.window.keys)
-        carried = self.read().join(records.select(*keys).distinct(), keys, "left_semi")
-        both = stack([records.withColumn("is_new", F.lit(True)), carried])
+    def with_carried(self, records: DataFrame) -> DataFrame:
+        """The batch and the carried records of its keys, without copies, marked by ``is_new``."""
+        both = stack([records.withColumn("is_new", F.lit(True)), self._carried_for(records)])
         is_new = F.min(F.coalesce("is_new", F.lit(False)))
         return both.groupBy(*records.columns).agg(is_new.alias("is_new"))
 
+    def _carried_for(self, records: DataFrame) -> DataFrame:
+        keys = list(self.window.keys)
+        return self.read().join(records.select(*keys).distinct(), keys, "left_semi")
+
 
 def quarantine_late(
     records: DataFrame, carried: DataFrame, window: CountWindow, folder: str, batch_id: int
@@ -78,12 +104,12 @@ def quarantine_late(
 
     Those older than their key's newest ``carried`` record go to ``quarantine`` instead.
     """
-    if batch_id == 0:
+    if carried.isEmpty():
         return records
     place = F.struct(*window.order)
     reached = checkpoint(window.newest(carried).select(*window.keys, place.alias("_reached")))
     compared = lookup(records, reached, window.keys, spread_by=[window.record_id], how="left")
     is_late = F.coalesce(place < F.col("_reached"), F.lit(False))
-    late = compared.where(is_late).select(*records.columns, F.lit("out_of_order").alias("reason"))
-    append_rows(late, f"{folder}/quarantine", batch_id)
+    late = compared.where(is_late).select(*records.columns)
+    append_rows(late.withColumn("reason", F.lit("out_of_order")), f"{folder}/quarantine", batch_id)
     return compared.where(~is_late).select(*records.columns)

@@ -1,18 +1,16 @@
 """The text buffers of the sentiment replicas, and drift checks on them, live."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmon.functions.events import SENTIMENT_SERVICE, drift_report_event
 from textmon.operators import requests
 from textmon.operators.drift import SUMMARY_FIGURES
-from textmon.operators.text_drift import TextDriftSettings, TextReference
-from textmon.operators.windows import CHECK, ITEM, RESET, CountWindow, has_role
+from textmon.operators.text_drift import TextDriftSettings
+from textmon.operators.windows import CHECK, ITEM, RESET, has_role
 from textmon.plans.references import text_reference
-from textmon.sources.files import write_parquet
-from textmon.sources.workspace import checkpoint, output_folder
+from textmon.sources.bundles import load_bundle, save_bundle
+from textmon.sources.workspace import output_folder
 from textmon.streaming.runner import (
     StreamOptions,
     append_lines,
@@ -22,6 +20,7 @@ from textmon.streaming.runner import (
     run_stream,
 )
 from textmon.streaming.state import CarriedWindows
+from textmon.streaming.steps import in_time_steps
 
 REPORTS_SCHEMA = (
     "request_id bigint, ts timestamp, replica_id bigint, status string, sample_size bigint, "
@@ -59,16 +58,17 @@ def scheduled_drift_stream(
 ) -> DataFrame:
     """Answer every drift check in a time-ordered request feed from the buffer at that moment."""
     folder = output_folder(spark, out_dir, "scheduled-drift")
-    reference = text_reference(spark, data_dir, reference_dir)
     if reference_dir is None:
-        # Written once, so that the corpus is not cleaned and weighed again for every batch.
-        weights = reference.weights.select("term_index", "weight")
-        reference = replace(reference, weights=write_parquet(weights, f"{folder}/reference"))
+        # Saved once, so that neither a batch nor a restart goes through the corpus again.
+        reference_dir = f"{folder}/reference"
+        if load_bundle(spark, reference_dir) is None:
+            save_bundle(spark, text_reference(spark, data_dir).bundle(), reference_dir)
+    reference = text_reference(spark, data_dir, reference_dir)
     buffers = _buffers(spark, folder, settings)
 
     def handle(records: DataFrame, batch_id: int) -> None:
         def answer(checks: DataFrame, items: DataFrame) -> None:
-            reports = _reports(checks, items, buffers.window, reference, settings)
+            reports = reference.answer_checks(checks, buffers.window, items, settings)
             written = append_rows(reports, f"{folder}/reports", batch_id)
             event = drift_report_event(settings.significance, checked_at=F.col("ts"))
             append_lines(written, event, f"{folder}/events", batch_id)
@@ -76,26 +76,10 @@ def scheduled_drift_stream(
         buffers.answer_checks(records, batch_id, answer)
 
     stream = _records(spark, data_dir, options, ordered=True).where(has_role(ITEM, RESET, CHECK))
-    run_stream(stream, handle, folder, options)
+    run_stream(stream, in_time_steps(handle, options), folder, options)
     return read_appended(spark, f"{folder}/reports", REPORTS_SCHEMA)
 
 
-def _reports(
-    checks: DataFrame,
-    items: DataFrame,
-    window: CountWindow,
-    reference: TextReference,
-    settings: TextDriftSettings,
-) -> DataFrame:
-    def evaluate(buffers: DataFrame) -> DataFrame:
-        held = window.items_in(buffers, items)
-        members = checkpoint(held.select("window_id", "window_size", "request_id"))
-        texts = items.join(members.select("request_id").distinct(), "request_id")
-        return reference.reports(buffers, members, texts, "window_id", settings)
-
-    return window.answer(checks, evaluate)
-
-
 def _records(
     spark: SparkSession, data_dir: str, options: StreamOptions, ordered: bool = False
 ) -> DataFrame:
