@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textmon.llm.expressions import let, or_empty
+from textmon.functions.expressions import let
+from textmon.llm.expressions import or_empty
 from textmon.operators.lookups import lookup
 from textmon.sources.workspace import checkpoint
 

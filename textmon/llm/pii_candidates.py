@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from textmon.llm.expressions import let, matches_of
+from textmon.functions.expressions import let
+from textmon.llm.expressions import matches_of
 
 KINDS = ("email", "ip", "card", "phone", "national_id", "iban", "secret")
 

@@ -11,8 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textmon.functions.expressions import let
 from textmon.llm.documents import attach, document_key
-from textmon.llm.expressions import let, matches_of
+from textmon.llm.expressions import matches_of
 from textmon.llm.scratch import Scratch
 from textmon.operators.lookups import lookup
 from textmon.sources.workspace import checkpoint
