@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textmon.operators.lookups import fits_broadcast
 from textmon.sources.tables import table_path
 
 SCHEMAS = {
@@ -14,6 +15,7 @@ SCHEMAS = {
 }
 
 KEY_FIELD = "key struct<doc_id: bigint, version: int>"
+OWN_KEY = "own_key"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,13 +32,25 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(document_key().alias("key"), F.col("text").alias("text"))
 
 
+def among(rows: DataFrame, chosen: DataFrame, column: str, how: str = "left_semi") -> DataFrame:
+    """Filter ``rows`` by a column of a stored table."""
+    return rows.join(sent_if_small(chosen.select(column)), column, how)
+
+
+def sent_if_small(stored: DataFrame) -> DataFrame:
+    """Have a join broadcast this table if it is measured to be small, and shuffle otherwise."""
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
+
+
 def attach(docs: DataFrame, found: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """``docs`` with more ``columns``, made from ``doc.*`` and from ``found.*``.
+    """``docs`` with more ``columns``, made from ``doc.*``, ``found.*`` and ``OWN_KEY``.
 
-    ``found`` has at most one row for each ``key``. Its values are null where it has none.
+    ``found`` is stored, and has at most one row for each ``key``. Its values are null where it has
+    none. The key is computed before the join, so that texts are carried only if they are asked for.
     """
-    matches = document_key("doc.doc_id", "doc.text") == F.col("found.key")
-    joined = docs.alias("doc").join(found.alias("found"), matches, "left")
-    result = {name.lower(): F.col(f"doc.`{name.replace('`', '``')}`") for name in docs.columns}
+    keyed = docs.select(document_key().alias(OWN_KEY), F.struct("*").alias("doc"))
+    results = sent_if_small(found).alias("found")
+    joined = keyed.join(results, F.col(OWN_KEY) == F.col("found.key"), "left")
+    result = {name.lower(): F.col("doc")[name].alias(name) for name in docs.columns}
     result |= {name: column.alias(name) for name, column in columns.items()}
     return joined.select(*result.values())

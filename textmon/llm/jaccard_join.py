@@ -18,18 +18,19 @@ from pyspark.sql import functions as F
 
 from textmon.llm.batches import Columns, map_groups, map_texts
 from textmon.llm.components import connected_components, local_roots
-from textmon.llm.documents import KEY_FIELD, attach, document_key, keyed_texts
+from textmon.llm.documents import KEY_FIELD, OWN_KEY, among, attach, keyed_texts, sent_if_small
 from textmon.llm.expressions import or_zero
 from textmon.llm.scratch import Scratch
 from textmon.llm.tiles import compare_in_tiles
 from textmon.llm.words import hash_words, min_hashes, shingles
 from textmon.operators.frames import stack
+from textmon.operators.lookups import lookup
 from textmon.sources.workspace import checkpoint
 
 TOKENS = 128
 
 # The first runs are planned for paths of this length. Longer ones call for more runs.
-_USUAL_DEPTH = 3
+_USUAL_DEPTH = 8
 # A bucket whose mean similarity reaches this share of the threshold hardly shrinks when split.
 _DENSE = 0.75
 _SKETCH = ("sketch_low", "sketch_high")
@@ -72,21 +73,22 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
             )
         )
         members = scratch.table(_candidate_buckets(sets, scratch, settings))
-        wanted = sets.join(members, "id", "left_semi").select("id", "key", "size", "copies")
-        texts = scratch.table(keyed_texts(docs).join(wanted, "key").dropDuplicates(["id"]))
+        wanted = scratch.table(among(sets, members, "id").select("id", "key", "size", "copies"))
+        texts = keyed_texts(docs).join(sent_if_small(wanted), "key")
+        texts = scratch.table(texts.dropDuplicates(["id"]))
         links = compare_in_tiles(
             members, texts, scratch, settings.shingle_words, settings.threshold
         )
-        classes = _classes(sets, links, scratch)
-        found = checkpoint(embedded.select("key", "id").distinct().join(classes, "id"))
+        classes = scratch.table(_classes(sets, links, scratch))
+        found = lookup(embedded.select("key", "id"), classes, ["id"], spread_by=["key"])
+        found = checkpoint(found.distinct())
 
-    own_key = document_key("doc.doc_id", "doc.text")
-    first = F.coalesce("found.first", own_key)
+    first = F.coalesce("found.first", OWN_KEY)
     columns = {
         "class_id": first["doc_id"],
         "class_size": F.coalesce("found.class_size", F.lit(1)),
         "n_links": or_zero("found.n_links"),
-        "is_first": first == own_key,
+        "is_first": first == F.col(OWN_KEY),
     }
     return attach(docs, found, columns)
 
@@ -151,8 +153,8 @@ def _descend(sets: DataFrame, runs: range, scratch: Scratch, settings: JoinSetti
     paths = sets.withColumn("path", F.explode(F.lit(list(runs))))
     while True:
         children = _split(paths, settings.threshold)
-        shared = children.groupBy("path").count().where("count > 1")
-        level = scratch.table(children.join(shared, "path"))
+        shared = scratch.table(children.groupBy("path").count().where("count > 1"))
+        level = scratch.table(lookup(children, shared, ["path"], spread_by=["id"]))
         is_small = F.col("count") <= settings.max_bucket
         small, large = level.where(is_small), level.where(~is_small)
         if large.isEmpty():
@@ -162,11 +164,12 @@ def _descend(sets: DataFrame, runs: range, scratch: Scratch, settings: JoinSetti
         buckets = scratch.table(
             large.groupBy("path").agg(F.min("id").alias("bucket"), is_dense.alias("dense"))
         )
-        yield small, large.join(buckets.where("dense"), "path").select("bucket", "id")
-        loose = buckets.where("not dense")
-        if loose.isEmpty():
+        judged = lookup(large, buckets, ["path"], spread_by=["id"])
+        yield small, judged.where("dense").select("bucket", "id")
+        if buckets.where("not dense").isEmpty():
             return
-        paths = large.join(loose, "path").select("path", "id").join(sets, "id")
+        loose = scratch.table(judged.where("not dense").select("path", "id"))
+        paths = sets.join(sent_if_small(loose), "id")
 
 
 def _split(paths: DataFrame, threshold: float) -> DataFrame:
@@ -208,21 +211,21 @@ def _alike_by_sketch(leaves: DataFrame, max_distance: int) -> DataFrame:
 
 def _classes(sets: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
     """Links, earliest document and class size of each set that has a copy or a similar set."""
-    degrees = links.groupBy("id").agg(F.sum("n_links").alias("n_links"))
-    linked = scratch.table(
-        sets.join(degrees, "id", "left")
-        .join(connected_components(links, scratch), "id", "left")
-        .select(
-            *("id", "key", "copies"),
-            F.coalesce("root", "id").alias("root"),
-            (or_zero("n_links") + F.col("copies") - 1).alias("n_links"),
-        )
-        .where("n_links > 0")
-    )
-    classes = linked.groupBy("root").agg(
-        F.min("key").alias("first"), F.sum("copies").alias("class_size")
+    parts = [
+        sets.select("id", "key", "copies", (F.col("copies") - 1).alias("n_links")),
+        links.drop("root"),
+        connected_components(links, scratch),
+    ]
+    gathered = stack(parts).groupBy("id")
+    linked = gathered.agg(
+        *[F.min(name).alias(name) for name in ("key", "copies")],
+        F.coalesce(F.min("root"), "id").alias("root"),
+        F.sum("n_links").alias("n_links"),
     )
-    return linked.join(classes, "root").select("id", "first", "class_size", "n_links")
+    linked = scratch.table(linked.where("n_links > 0"))
+    classes = linked.groupBy("root").agg(F.min("key"), F.sum("copies"))
+    classes = scratch.table(classes.toDF("root", "first", "class_size"))
+    return lookup(linked.select("id", "root", "n_links"), classes, ["root"], spread_by=["id"])
 
 
 def _binomial(p: float) -> np.ndarray:

@@ -14,8 +14,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from textmon.functions.expressions import let
 from textmon.llm.documents import attach, document_key, keyed_texts
-from textmon.llm.expressions import let, or_empty
+from textmon.llm.expressions import or_empty
 from textmon.llm.pii_candidates import KINDS, propose_spans, span_features
 from textmon.llm.pii_examples import planted_examples
 from textmon.operators.ordering import first_rows
@@ -83,7 +84,7 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier | None = None
         "pii_spans": or_empty("found.spans.span"),
         "redacted_text": _redacted(F.col("doc.text"), F.col("found.cuts")),
     }
-    return attach(docs, found, columns)
+    return attach(docs, checkpoint(found), columns)
 
 
 def fit_span_classifier(

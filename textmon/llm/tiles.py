@@ -1,6 +1,6 @@
 """Exact Jaccard similarity within candidate buckets, without ever listing their pairs.
 
-Texts that share buckets are put in blocks of bounded weight. A tile is a pair of blocks that meet
+Texts that buckets connect are put in blocks of bounded weight. A tile is a pair of blocks that meet
 in some bucket, and one task compares a tile by a matrix product. Two texts meet in one tile at
 most, however many buckets they share, and a tile answers with one row per text. So a bucket of any
 size is spread over the cluster, and a text is shipped once per tile instead of once per partner.
@@ -10,16 +10,21 @@ import itertools
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textmon.llm.batches import Columns, map_groups, pieces
-from textmon.llm.components import local_roots
+from textmon.llm.components import connected_components, local_roots
+from textmon.llm.documents import sent_if_small
 from textmon.llm.scratch import Scratch
 from textmon.llm.words import hash_words, shingles
+from textmon.operators.frames import stack
+from textmon.operators.lookups import lookup
 
 BLOCK_SHINGLES = 1 << 18
 BLOCK_TEXTS = 512
+# A component of no more blocks is compared in full, which costs less than finding what to skip.
+FEW_BLOCKS = 8
 
 _MATRIX_CELLS = 1 << 22
 
@@ -36,22 +41,12 @@ def compare_in_tiles(
     The result has rows (id, root, n_links). Their (id, root) pairs connect just what the similar
     pairs connect, and the ``n_links`` of an id add up to the copies of all its similar texts.
     """
-    placed = scratch.table(members.join(_blocks(members, texts), "id"))
-    reaches_all = F.coalesce("probe", F.lit(True))
-    present = placed.groupBy("bucket", F.col("block").alias("other")).agg(
-        F.bool_or(reaches_all).alias("has_probe")
-    )
-    meetings = (
-        placed.where(reaches_all)
-        .join(present, "bucket")
-        .unionByName(placed.where(~reaches_all).join(present.where("has_probe"), "bucket"))
-    )
-    block, other = F.col("block"), F.col("other")
-    seats = meetings.select(
-        "id",
-        F.xxhash64(F.least(block, other), F.greatest(block, other)).alias("tile"),
-        F.when(block < other, -1).when(block > other, 1).otherwise(0).alias("side"),
-    ).distinct()
+    blocks = _blocks(members, texts, scratch)
+    every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("other")
+    seats = blocks.where(F.col("n_blocks") <= FEW_BLOCKS).select("*", every_block)
+    wide = blocks.where(F.col("n_blocks") > FEW_BLOCKS)
+    if not wide.isEmpty():
+        seats = seats.unionByName(wide.join(_neighbour_blocks(members, wide, scratch), "id"))
 
     def compare(batch: pa.RecordBatch, bounds: np.ndarray) -> Columns:
         ids, sides, copies = (batch[name].to_numpy() for name in ("id", "side", "copies"))
@@ -66,7 +61,9 @@ def compare_in_tiles(
         linked = n_links > 0
         return {"id": ids[linked], "root": roots[linked], "n_links": n_links[linked]}
 
-    seated = seats.join(texts.select("id", "text", "copies"), "id")
+    block, other = F.col("block"), F.col("other")
+    tile = F.xxhash64("component", F.least(block, other), F.greatest(block, other)).alias("tile")
+    seated = seats.select("id", "text", "copies", tile, F.sign(block - other).alias("side"))
     schema = "id bigint, root bigint, n_links bigint"
     return scratch.table(map_groups(seated, "tile", compare, schema))
 
@@ -88,14 +85,44 @@ def jaccard_matrix(sets: list[np.ndarray]) -> np.ndarray:
     return overlap / (sizes[:, None] + sizes - overlap)
 
 
-def _blocks(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """One block for each id. Any choice is right; this one keeps neighbours and probes together."""
-    home = F.xxhash64(F.min("bucket"), F.coalesce(F.bool_or("probe"), F.lit(False)))
-    homes = members.groupBy("id").agg(home.alias("home")).join(texts.select("id", "size"), "id")
+def _blocks(members: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
+    """Give each text its ``component``, which has ``n_blocks``, and its ``block`` there.
+
+    Any choice of blocks is right. In a wide component, the probes get blocks of their own.
+    """
+
+    def needed(weight: Column) -> Column:
+        return F.ceil(F.sum(weight))
+
+    roots = connected_components(members.withColumnRenamed("bucket", "root"), scratch)
+    probes = members.where("probe").select("id", "probe")
+    known = stack([roots, probes]).groupBy("id").agg(F.min("root"), F.bool_or("probe"))
+    known = scratch.table(known.toDF("id", "root", "probe"))
+    placed = texts.join(sent_if_small(known), "id", "left")
+    placed = placed.withColumn("component", F.coalesce("root", "id"))
+
     weight = F.greatest(F.col("size") / BLOCK_SHINGLES, F.lit(1 / BLOCK_TEXTS))
-    split = homes.groupBy("home").agg(F.ceil(F.sum(weight)).alias("n_blocks")).where("n_blocks > 1")
-    part = F.pmod(F.xxhash64("id"), F.coalesce("n_blocks", F.lit(1)))
-    return homes.join(split, "home", "left").select("id", F.xxhash64("home", part).alias("block"))
+    loads = placed.groupBy("component").agg(
+        needed(weight).alias("n_blocks"), needed(F.when(F.col("probe"), weight)).alias("n_apart")
+    )
+    split = scratch.table(loads.where("n_blocks > 1"))
+    sized = lookup(placed, split, ["component"], spread_by=["id"], how="left").fillna(1, "n_blocks")
+    draw, is_apart = F.xxhash64("id"), F.col("probe") & (F.col("n_blocks") > FEW_BLOCKS)
+    block = F.when(is_apart, -1 - F.pmod(draw, "n_apart")).otherwise(F.pmod(draw, "n_blocks"))
+    return sized.select("id", "text", "copies", "component", "n_blocks", block.alias("block"))
+
+
+def _neighbour_blocks(members: DataFrame, blocks: DataFrame, scratch: Scratch) -> DataFrame:
+    """For each ``id``, every ``other`` block that holds a text with which it has to be compared."""
+    placed = scratch.table(members.join(blocks.select("id", "block"), "id"))
+    reaches_all = F.coalesce("probe", F.lit(True))
+    present = placed.groupBy("bucket", F.col("block").alias("other"))
+    present = scratch.table(present.agg(F.bool_or(reaches_all).alias("has_probe")))
+    meetings = [
+        placed.where(reaches_all).join(present, "bucket"),
+        placed.where(~reaches_all).join(present.where("has_probe"), "bucket"),
+    ]
+    return stack(meetings).select("id", "other").distinct()
 
 
 def _shingle_sets(texts: pa.Array, shingle_words: int):
