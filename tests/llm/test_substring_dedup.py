@@ -60,6 +60,7 @@ def test_passages_are_found_wherever_they_stand(spark):
 
 def test_a_crowded_bucket_gives_the_clusters_of_all_its_pairs(spark, tiny_blocks, monkeypatch):
     monkeypatch.setattr("textmon.llm.substring_dedup.PROBES_PER_BUCKET", 3)
+    monkeypatch.setattr("textmon.llm.substring_dedup.CROWDED_BUCKET", 3)
     rng = random.Random(0)
     variants = [edited(prose(1, 120), seed, rng.randint(1, 4)) for seed in range(80)]
     variants += [edited(variant, 99, 1) for variant in variants[::4]]

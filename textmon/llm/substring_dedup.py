@@ -15,10 +15,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textmon.functions.expressions import let
 from textmon.llm.batches import Columns, map_texts
 from textmon.llm.components import connected_components
-from textmon.llm.documents import KEY_FIELD, attach, keyed_texts
-from textmon.llm.expressions import let, or_empty, or_zero
+from textmon.llm.documents import KEY_FIELD, among, attach, keyed_texts, sent_if_small
+from textmon.llm.expressions import or_empty, or_zero
 from textmon.llm.scratch import Scratch
 from textmon.llm.tiles import compare_in_tiles
 from textmon.llm.words import (
@@ -31,10 +32,11 @@ from textmon.llm.words import (
     struct_lists,
     windows,
 )
+from textmon.operators.lookups import lookup
 from textmon.sources.workspace import checkpoint
 
-# In a larger bucket, only about so many paragraphs are compared with all others at first.
-PROBES_PER_BUCKET = 256
+# In a crowded bucket, only some probes are compared with all other paragraphs at first.
+CROWDED_BUCKET, PROBES_PER_BUCKET = 4096, 256
 
 
 @dataclass(frozen=True)
@@ -84,7 +86,7 @@ def deduplicate_substrings(
         "n_removed_chars": or_zero(n_chars),
         "has_repeats": has_repeats,
     }
-    return attach(docs, paragraphs.join(runs, "key", "full"), columns)
+    return attach(docs, checkpoint(paragraphs.join(runs, "key", "full")), columns)
 
 
 def _later_paragraphs(texts: DataFrame, settings: SubstringSettings) -> DataFrame:
@@ -98,19 +100,26 @@ def _later_paragraphs(texts: DataFrame, settings: SubstringSettings) -> DataFram
         )
         postings = distinct.select("id", F.explode("bands").alias("band"))
         buckets = postings.groupBy("band").agg(F.min("id").alias("bucket"), F.count("*").alias("n"))
-        members = postings.join(buckets.where("n > 1"), "band").select("bucket", "id")
+        buckets = scratch.table(buckets.where("n > 1"))
+        members = lookup(postings, buckets, ["band"], spread_by=["id"]).select("bucket", "id")
         members = scratch.table(members.distinct())
-        contents = scratch.table(_contents(distinct.join(members, "id", "left_semi"), texts))
+        contents = scratch.table(_contents(among(distinct, members, "id"), texts, scratch))
 
         roots = _clusters(members, contents, scratch, settings)
-        clustered = paragraphs.join(roots, "id", "left")
+        clustered = lookup(paragraphs, roots, ["id"], spread_by=["place"], how="left")
         clustered = clustered.select("place", F.coalesce("root", "id").alias("root"))
-        firsts = clustered.groupBy("root").agg(F.min("place").alias("first"))
-        later = scratch.table(firsts).join(clustered, "root").where("place > first")
+        later = _with_earliest(clustered, "root", F.col("place"), scratch).where("place > earliest")
         lines = F.collect_set("place.line").alias("lines")
         return checkpoint(later.groupBy("place.key").agg(lines))
 
 
+def _with_earliest(rows: DataFrame, group: str, place: Column, scratch: Scratch) -> DataFrame:
+    """The rows that share their ``group`` with others, each with the ``earliest`` place in it."""
+    groups = rows.groupBy(group).agg(F.min(place).alias("earliest"), F.count("*").alias("n"))
+    shared = scratch.table(groups.where("n > 1").drop("n"))
+    return rows.join(sent_if_small(shared), group)
+
+
 def _banded_paragraphs(texts: DataFrame, settings: SubstringSettings) -> DataFrame:
     n_bands, n_rows = settings.banding()
 
@@ -133,13 +142,14 @@ def _banded_paragraphs(texts: DataFrame, settings: SubstringSettings) -> DataFra
     return map_texts(placed, band, schema)
 
 
-def _contents(paragraphs: DataFrame, texts: DataFrame) -> DataFrame:
+def _contents(paragraphs: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
     wanted = F.collect_list(F.struct("id", "size", "place.line")).alias("wanted")
 
     def completed(lines: Column) -> Column:
         return F.transform("wanted", lambda one: one.withField("text", lines[one["line"]]))
 
-    holders = texts.join(paragraphs.groupBy("place.key").agg(wanted), "key")
+    by_document = scratch.table(paragraphs.groupBy("place.key").agg(wanted))
+    holders = texts.join(sent_if_small(by_document), "key")
     contents = holders.select(F.inline(let(F.split("text", "\n"), completed)))
     return contents.dropDuplicates(["id"]).withColumn("copies", F.lit(1).cast("bigint"))
 
@@ -158,11 +168,13 @@ def _clusters(
             chosen, contents, scratch, settings.shingle_words, settings.threshold
         ).drop("n_links")
 
-    crowds = members.groupBy("bucket").count().where(F.col("count") > PROBES_PER_BUCKET)
+    crowds = scratch.table(members.groupBy("bucket").count().where(F.col("count") > CROWDED_BUCKET))
     is_probe = (F.col("id") / 2.0**64 + 0.5) * F.col("count") < PROBES_PER_BUCKET
-    sampled = members.join(crowds, "bucket", "left").select("bucket", "id", is_probe.alias("probe"))
-    sampled = scratch.table(sampled)
+    sampled = lookup(members, crowds, ["bucket"], spread_by=["id"], how="left")
+    sampled = scratch.table(sampled.select("bucket", "id", is_probe.alias("probe")))
     roots = connected_components(compare(sampled), scratch)
+    if crowds.isEmpty():
+        return roots
 
     crowded = sampled.where("probe IS NOT NULL").join(roots, "id", "left")
     crowded = crowded.select("bucket", "id", F.coalesce("root", "id").alias("root"))
@@ -179,30 +191,37 @@ def _later_runs(texts: DataFrame, width: int) -> DataFrame:
     """By ``key``, the ``runs`` of sliding paragraphs (``first`` and ``count``) that came before."""
     with Scratch(texts.sparkSession, "passage-dedup") as scratch:
         sketched = scratch.table(_sliding_bands(texts, width))
-        earliest = sketched.groupBy("fingerprint").agg(F.min("key").alias("key"))
-        earliest = scratch.table(earliest.select("key"))
-        copies = sketched.join(earliest, "key", "left_anti")
-        originals = sketched.join(earliest, "key", "left_semi").select("key", "runs")
+        twins = _with_earliest(sketched.drop("runs"), "fingerprint", F.col("key"), scratch)
+        copies = scratch.table(twins.where("key > earliest"))
 
-        runs = scratch.table(originals).select("key", F.inline("runs"))
+        runs = among(sketched, copies, "key", "left_anti").select("key", F.inline("runs"))
         # A run that outlasts a whole paragraph repeats within itself.
         collides = (F.count("*") > 1) | (F.max("count") > width)
-        bands = runs.groupBy("band").agg(collides.alias("collides")).where("collides")
-        suspects = scratch.table(_by_document(runs.join(scratch.table(bands), "band", "left_semi")))
+        bands = scratch.table(runs.groupBy("band").agg(collides.alias("hit")).where("hit"))
+        suspects = among(runs, bands, "band").groupBy("key")
+        suspects = suspects.agg(F.collect_set(F.struct("first", "count")).alias("runs"))
+        suspects = sent_if_small(scratch.table(suspects))
+        scratch.discard(sketched)
 
         hashed = scratch.table(_hash_runs(texts.join(suspects, "key"), width))
-        origin = F.min(F.struct("key", (F.col("first") + width).alias("first"))).alias("origin")
-        origins = hashed.groupBy("hash").agg(origin, F.count("*").alias("n")).where("n > 1")
-        later = hashed.join(scratch.table(origins), "hash")
-        later = later.where(F.struct("key", "first") >= F.col("origin"))
-        repeats = later.select("key", "first", F.lit(1).alias("count")).unionByName(
-            copies.select("key", F.lit(0).alias("first"), "count")
-        )
-        return checkpoint(_by_document(repeats))
+        end = F.struct("key", (F.col("first") + width).alias("first"))
+        later = _with_earliest(hashed, "hash", end, scratch).where("struct(key, first) >= earliest")
+        firsts = later.groupBy("key").agg(F.sort_array(F.collect_set("first")).alias("firsts"))
+        whole = F.array(F.struct(F.lit(0).alias("first"), "count"))
+        repeats = firsts.select("key", _as_runs(F.col("firsts")).alias("runs"))
+        return checkpoint(scratch.table(repeats).union(copies.select("key", whole).distinct()))
+
+
+def _as_runs(numbers: Column) -> Column:
+    """Sorted numbers as runs of consecutive ones."""
+
+    def edges(step: int) -> Column:
+        return F.filter(numbers, lambda x, n: ~F.get(numbers, n + step).eqNullSafe(x + step))
 
+    def run(first: Column, last: Column) -> Column:
+        return F.struct(first.alias("first"), (last - first + 1).alias("count"))
 
-def _by_document(runs: DataFrame) -> DataFrame:
-    return runs.groupBy("key").agg(F.collect_set(F.struct("first", "count")).alias("runs"))
+    return F.zip_with(edges(-1), edges(1), run)
 
 
 def _sliding_bands(texts: DataFrame, width: int) -> DataFrame:
