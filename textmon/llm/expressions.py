@@ -1,19 +1,9 @@
 """Small column helpers of the corpus operators."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once for the row.
-
-    An expression that a lambda refers to is otherwise computed again for every array element.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def matches_of(text: Column | str, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 

@@ -4,7 +4,7 @@ The join is PPJoin (Xiao et al., 2008) in built-in Spark functions. The words of
 from rare to common. Two similar lines must share a word of their short prefixes, at positions and
 with sizes that leave room for enough overlap, so only prefixes are joined. A 128-bit parity bitmap
 (Sandes et al., 2017) rules out nearly all chance meetings. None of these filters loses a match,
-and what passes them is verified on the words themselves.
+and what passes them is verified on all its words, which are represented by 56-bit hashes.
 """
 
 import math
@@ -13,12 +13,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textmon.llm.documents import attach, keyed_texts
-from textmon.llm.expressions import let, matches_of, or_empty
+from textmon.functions.expressions import let
+from textmon.llm.documents import among, attach, keyed_texts
+from textmon.llm.expressions import matches_of, or_empty, or_zero
 from textmon.llm.scratch import Scratch
+from textmon.operators.lookups import lookup
 from textmon.sources.workspace import checkpoint
 
-WORD = r"[\p{L}\p{M}\p{N}]+"
+# Naming the commonest letters first spares them the look-up of their category.
+WORD = r"[a-z\p{L}\p{M}\p{N}]+"
 
 # The lines of a word that occurs more often than this never meet in one task.
 COMMON_WORD_COUNT = 1 << 14
@@ -33,13 +36,13 @@ _SUMMARY = ("size", "bits_low", "bits_high")
 
 @dataclass(frozen=True)
 class LineDedupSettings:
-    """Words are counted in ``rarity_buckets`` hash buckets, of which every task gets a byte each.
+    """Words are counted in 2 ** ``rarity_bits`` hash buckets, whose list goes to every task.
 
     Fewer buckets blur the order of rarity, which costs time but does not change the result.
     """
 
     threshold: float = 0.8
-    rarity_buckets: int = 1 << 19
+    rarity_bits: int = 19
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1:
@@ -57,74 +60,84 @@ def deduplicate_lines(
     and has no lines; a text that loses all its lines becomes empty. A repeated row is not earlier
     than itself, so its repeats keep the same lines.
     """
-    texts = keyed_texts(docs)
     with Scratch(docs.sparkSession, "line-dedup") as scratch:
-        rarity = _rarity_levels(texts, settings.rarity_buckets)
-        sets = scratch.table(_distinct_sets(texts, rarity, settings.threshold))
-        suspects = scratch.table(_suspects(sets, settings.threshold))
-        suspects = scratch.table(_with_words(sets.join(suspects, "id", "left_semi"), texts))
-        kept = sets.join(_later_matches(suspects, scratch, settings.threshold), "id", "left_anti")
-        kept = kept.groupBy("place.key").agg(F.collect_list("place.line").alias("kept"))
-        found = checkpoint(kept)
-
-    def remaining(lines: Column) -> Column:
+        lines = scratch.cached(_hashed_lines(keyed_texts(docs)))
+        rarity = checkpoint(_rarity_levels(lines, settings.rarity_bits))
+        sets = scratch.table(_distinct_sets(lines, rarity, settings))
+        suspects = among(sets, scratch.table(_suspects(sets, settings.threshold)), "id")
+        suspects = scratch.table(suspects)
+        words = lookup(lines, suspects.select("place", "id"), ["place"], spread_by=["place"])
+        words = scratch.table(words.select("id", "words").distinct())
+        lines.unpersist()
+        matched = _later_matches(suspects, words, scratch, settings.threshold)
+        kept = among(sets, matched, "id", "left_anti").groupBy("place.key")
+        found = checkpoint(kept.agg(F.collect_list("place.line").alias("kept")))
+
+    def rebuilt(lines: Column) -> Column:
         wordless = F.transform(lines, lambda line, n: F.when(~line.rlike(WORD), n))
         numbers = F.sort_array(F.concat(or_empty("found.kept"), F.array_compact(wordless)))
-        return F.transform(numbers, lambda n: lines[n])
+        is_whole = F.size("found.kept") == F.size(lines)
+        remaining = F.when(is_whole, lines).otherwise(F.transform(numbers, lambda n: lines[n]))
+        return let(
+            remaining,
+            lambda left: F.struct(
+                F.array_join(left, "\n").alias("text"),
+                or_zero(F.size(lines)).alias("n_lines"),
+                or_zero(F.size(lines) - F.size(left)).alias("n_removed_lines"),
+            ),
+        )
+
+    result = let(F.split("doc.text", "\n"), rebuilt)
+    return attach(docs, found, {n: result[n] for n in ("text", "n_lines", "n_removed_lines")})
+
 
-    lines = F.split("doc.text", "\n")
-    with_words = F.filter(or_empty(lines), lambda line: line.rlike(WORD))
-    columns = {
-        "text": F.array_join(let(lines, remaining), "\n"),
-        "n_lines": F.size(or_empty(lines)).cast("bigint"),
-        "n_removed_lines": (F.size(with_words) - F.size(or_empty("found.kept"))).cast("bigint"),
-    }
-    return attach(docs, found, columns)
+def _hashed_lines(texts: DataFrame) -> DataFrame:
+    """The distinct ``words`` of every line, as hashes, so that texts are tokenised only once."""
+    lines = texts.select("key", F.posexplode(F.split("text", "\n")).alias("line", "content"))
+    hashes = F.transform(
+        matches_of(F.lower("content"), WORD),
+        lambda word: F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS),
+    )
+    return lines.select(F.struct("key", "line"), F.array_distinct(hashes)).toDF("place", "words")
 
 
-def _words(text: Column | str) -> Column:
-    return matches_of(F.lower(text), WORD)
+def _bucket(word: Column, rarity_bits: int) -> Column:
+    return F.shiftright(word, _HASH_BITS - rarity_bits).cast("int")
 
 
-def _rarity_levels(texts: DataFrame, n_buckets: int) -> bytes:
-    """For each hash bucket, twice the binary logarithm of its words' count in the whole corpus."""
-    words = texts.select(F.explode(_words("text")).alias("word"))
-    counts = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(n_buckets)).alias("bucket")).count()
-    by_level = counts.groupBy(F.floor(2 * F.log2("count"))).agg(F.collect_list("bucket"))
-    levels = bytearray(n_buckets)
-    for level, buckets in by_level.collect():
-        for bucket in buckets:
-            levels[bucket] = level
-    return bytes(levels)
+def _rarity_levels(lines: DataFrame, rarity_bits: int) -> DataFrame:
+    """One row with an entry per hash bucket: in its top byte, 2 log2 of the lines that have it."""
+    words = lines.select(F.explode_outer("words").alias("word")).dropna()
+    counts = words.groupBy(_bucket(F.col("word"), rarity_bits).alias("id")).count()
+    level = F.shiftleft(F.floor(2 * F.log2(F.coalesce("count", F.lit(1)))), _HASH_BITS)
+    buckets = lines.sparkSession.range(1 << rarity_bits).join(counts, "id", "left")
+    entries = F.sort_array(F.collect_list(F.struct("id", level.alias("level"))))
+    return buckets.agg(entries["level"])
 
 
-def _distinct_sets(texts: DataFrame, rarity: bytes, threshold: float) -> DataFrame:
-    """The first ``place`` of each word set, which settles all exact repeats without a join.
+def _distinct_sets(lines: DataFrame, rarity: DataFrame, settings: LineDedupSettings) -> DataFrame:
+    """The first line of each word set, which settles all exact repeats without a join.
 
     A token is a word's hash with its rarity level in the top byte, so sorting puts rare ones first.
     """
 
-    def token(hashed: Column) -> Column:
-        bucket = F.pmod(hashed, F.lit(len(rarity))).cast("int")
-        level = F.ascii(F.substring(F.lit(rarity), bucket + 1, 1).cast("string")).cast("bigint")
-        return F.shiftleft(level, _HASH_BITS) + F.shiftrightunsigned(hashed, 64 - _HASH_BITS)
+    def token(word: Column) -> Column:
+        # Spark sorts an array much faster if its type rules out nulls.
+        level = F.coalesce(F.get("levels", _bucket(word, settings.rarity_bits)), F.lit(0))
+        return level.bitwiseOR(word)
 
     def parities(bit: str) -> Column:
-        return F.expr(f"aggregate(tokens, 0L, (bits, t) -> bits ^ shiftleft({bit}, int(t & 63)))")
+        return F.expr(f"aggregate(words, 0L, (bits, w) -> bits ^ shiftleft({bit}, int(w & 63)))")
 
-    lines = texts.select("key", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    hashes = F.array_distinct(F.transform(_words("content"), lambda word: F.xxhash64(word)))
-    # Behind a generator, the tokens are computed once however often they are used.
-    tokens = F.explode(F.array(F.sort_array(F.transform(hashes, token))))
-    tokenised = lines.select(F.struct("key", "line").alias("place"), tokens.alias("tokens"))
-    size = F.size("tokens")
-    prefix_size = size - F.ceil(threshold * size - _ROUNDING).cast("int") + 1
-    summaries = tokenised.where(size > 0).select(
+    size = F.size("words")
+    prefix_size = size - F.ceil(settings.threshold * size - _ROUNDING).cast("int") + 1
+    worded = lines.where(size > 0).withColumn("levels", rarity.scalar())
+    summaries = worded.withColumn("tokens", F.sort_array(F.transform("words", token))).select(
         "place",
         F.xxhash64("tokens").alias("fingerprint"),
         size.alias("size"),
         parities("1L").alias("bits_both"),
-        parities("shiftright(t, 6) & 1").alias("bits_high"),
+        parities("shiftright(w, 6) & 1").alias("bits_high"),
         F.slice("tokens", 1, prefix_size).alias("prefix"),
     )
     sets = summaries.groupBy("fingerprint", "size", "bits_both", "bits_high")
@@ -170,20 +183,9 @@ def _suspects(sets: DataFrame, threshold: float) -> DataFrame:
     return paired.unionByName(postings.where(is_common)).select("id").distinct()
 
 
-def _with_words(sets: DataFrame, texts: DataFrame) -> DataFrame:
-    wanted = sets.groupBy("place.key").agg(F.collect_list(F.struct(*sets.columns)).alias("sets"))
-
-    def completed(lines: Column) -> Column:
-        return F.transform(
-            "sets",
-            lambda one: one.withField("words", F.array_distinct(_words(lines[one.place.line]))),
-        )
-
-    worded = texts.join(wanted, "key").select(F.inline(let(F.split("text", "\n"), completed)))
-    return worded.dropDuplicates(["id"])
-
-
-def _later_matches(suspects: DataFrame, scratch: Scratch, threshold: float) -> DataFrame:
+def _later_matches(
+    suspects: DataFrame, words: DataFrame, scratch: Scratch, threshold: float
+) -> DataFrame:
     """The ids of the suspects that are similar to an earlier one.
 
     One match settles a line. So each line first tries a few of the lines that share a token with
@@ -209,14 +211,15 @@ def _later_matches(suspects: DataFrame, scratch: Scratch, threshold: float) -> D
         meet = _may_match(threshold) & F.expr("x.block = y.block AND y.place < x.place")
         pairs = unsettled.alias("x").join(offered.alias("y"), meet)
         candidates = pairs.select("x.id", F.col("y.id").alias("earlier")).distinct()
-        matched = matched.union(scratch.table(_verified(candidates, suspects, threshold)))
+        matched = matched.union(scratch.table(_verified(candidates, words, threshold)))
         tried, upto = upto, upto * GROWTH
     return matched
 
 
-def _verified(candidates: DataFrame, suspects: DataFrame, threshold: float) -> DataFrame:
-    earlier = suspects.select(F.col("id").alias("earlier"), F.col("words").alias("earlier_words"))
-    both = candidates.join(earlier, "earlier").join(suspects.select("id", "words"), "id")
+def _verified(candidates: DataFrame, words: DataFrame, threshold: float) -> DataFrame:
+    earlier = words.select(F.col("id").alias("earlier"), F.col("words").alias("earlier_words"))
+    both = candidates.join(earlier, "earlier").join(words, "id")
     sizes = F.size("words") + F.size("earlier_words")
-    jaccard = let(F.size(F.array_intersect("words", "earlier_words")), lambda n: n / (sizes - n))
-    return both.where(jaccard >= threshold).select("id").distinct()
+    overlap = F.size(F.array_intersect("words", "earlier_words"))
+    # Left with its repeats, the result needs no partitioning, so Spark may split a line's pairs.
+    return both.where(overlap >= sizes * threshold / (1 + threshold) - _ROUNDING).select("id")

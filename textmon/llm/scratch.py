@@ -15,13 +15,21 @@ class Scratch:
         self._spark = spark
         self._folder = output_folder(spark, None, job)
         self._tables: list[DataFrame] = []
+        self._cached: list[DataFrame] = []
 
     def __enter__(self) -> "Scratch":
         return self
 
     def __exit__(self, *_: object) -> None:
+        for rows in self._cached:
+            rows.unpersist()
         Location(self._spark, self._folder).remove()
 
+    def cached(self, rows: DataFrame) -> DataFrame:
+        """Keep ``rows`` on the executors. This suits rows that a lost one can simply read again."""
+        self._cached.append(rows.persist())
+        return rows
+
     def table(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once, and free the shuffle files that led to them."""
         path, settings = f"{self._folder}/{len(self._tables)}", self._spark.conf
