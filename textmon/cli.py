@@ -6,13 +6,14 @@ import json
 import logging
 from collections.abc import Sequence
 from pathlib import Path
+from types import ModuleType
 
-from textmon.jobs import all_jobs, job_arguments
+from textmon.jobs import JOB_MODULES, all_jobs, job_arguments
 from textmon.session import build_session
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    jobs = all_jobs()
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
+    jobs = all_jobs(modules)
     parser = argparse.ArgumentParser(prog="textmon", description=__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs.items():
