@@ -78,3 +78,10 @@ def test_periodic_texts_and_an_overfull_sieve(spark, monkeypatch):
 
 def test_an_empty_benchmark_hits_nothing(spark):
     assert_equals_brute_force(spark, ["some words"], [])
+
+
+def test_a_very_long_item(spark):
+    item = prose(1, 30_000)
+    docs, benchmark = frame(spark, [f"before {item} after"]), frame(spark, [item], "item_id")
+    (row,) = in_order(find_contamination(docs, benchmark))
+    assert (row.hit_spans, row.containment) == ([{"start": 1, "end": 30_001}], 1.0)

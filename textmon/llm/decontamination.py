@@ -99,8 +99,11 @@ def _probes(benchmark: DataFrame, settings: DecontaminationSettings) -> DataFram
     shingled = text_function(shingle, "width int, whole array<bigint>")("text")
     items = benchmark.select("item_id", F.inline(F.array(shingled))).where("width > 0")
     per_window = settings.window_words - settings.shingle_words + 1
-    starts = F.sequence(F.lit(1), F.greatest(F.size("whole") - per_window + 1, F.lit(1)))
-    parts = F.array_distinct(F.transform(starts, lambda start: F.slice("whole", start, per_window)))
+    span = F.least(F.size("whole"), F.lit(per_window))
+    parts = F.transform(
+        F.sequence(F.lit(0), F.size("whole") - span),
+        lambda start: F.transform(F.sequence(start, start + span - 1), lambda n: F.get("whole", n)),
+    )
     listed = F.posexplode(F.array_prepend(parts, F.col("whole"))).alias("number", "shingles")
     verbatim = F.col("number") > 0
     share = F.when(verbatim, 1.0).otherwise(settings.min_containment)
