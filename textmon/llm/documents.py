@@ -51,6 +51,7 @@ def attach(docs: DataFrame, found: DataFrame, columns: Mapping[str, Column]) ->
     keyed = docs.select(document_key().alias(OWN_KEY), F.struct("*").alias("doc"))
     results = sent_if_small(found).alias("found")
     joined = keyed.join(results, F.col(OWN_KEY) == F.col("found.key"), "left")
+    # Unpacking in the same step would let an input column's name shadow "doc" or "found".
+    added = joined.select("doc", *[column.alias(name) for name, column in columns.items()])
     result = {name.lower(): F.col("doc")[name].alias(name) for name in docs.columns}
-    result |= {name: column.alias(name) for name, column in columns.items()}
-    return joined.select(*result.values())
+    return added.select(*{**result, **dict(zip(columns, columns))}.values())
