@@ -64,3 +64,8 @@ def test_common_words_and_huge_crowds_change_nothing(spark, monkeypatch):
     docs = frame(spark, texts).repartition(3)
     cleaned = deduplicate_lines(docs, LineDedupSettings(rarity_bits=9))
     assert results(cleaned) == brute_force(texts, 0.8)
+
+
+def test_a_document_of_many_lines(spark):
+    texts = ["\n".join(prose(n * n % 331, 6) for n in range(400))]
+    assert results(deduplicate_lines(frame(spark, texts))) == brute_force(texts, 0.8)

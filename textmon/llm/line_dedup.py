@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from textmon.functions.expressions import let
 from textmon.llm.documents import among, attach, keyed_texts
-from textmon.llm.expressions import matches_of, or_empty, or_zero
+from textmon.llm.expressions import matches_of, or_zero
 from textmon.llm.scratch import Scratch
 from textmon.operators.lookups import lookup
 from textmon.sources.workspace import checkpoint
@@ -63,23 +63,21 @@ def deduplicate_lines(
     with Scratch(docs.sparkSession, "line-dedup") as scratch:
         lines = scratch.cached(_hashed_lines(keyed_texts(docs)))
         rarity = checkpoint(_rarity_levels(lines, settings.rarity_bits))
-        sets = scratch.table(_distinct_sets(lines, rarity, settings))
+        sets = scratch.cached(_distinct_sets(lines, rarity, settings))
         suspects = among(sets, scratch.table(_suspects(sets, settings.threshold)), "id")
-        suspects = scratch.table(suspects)
+        suspects = checkpoint(suspects)
         words = lookup(lines, suspects.select("place", "id"), ["place"], spread_by=["place"])
-        words = scratch.table(words.select("id", "words").distinct())
-        lines.unpersist()
+        words = checkpoint(words.select("id", "words").distinct())
         matched = _later_matches(suspects, words, scratch, settings.threshold)
-        kept = among(sets, matched, "id", "left_anti").groupBy("place.key")
-        found = checkpoint(kept.agg(F.collect_list("place.line").alias("kept")))
+        found = checkpoint(_line_masks(among(sets, matched, "id", "left_anti")))
+
+    def stays(line: Column, number: Column) -> Column:
+        mask = F.try_element_at("found.masks", F.shiftright(number, 6))
+        return (F.getbit(mask, number % 64) == 1) | ~line.rlike(WORD)
 
     def rebuilt(lines: Column) -> Column:
-        wordless = F.transform(lines, lambda line, n: F.when(~line.rlike(WORD), n))
-        numbers = F.sort_array(F.concat(or_empty("found.kept"), F.array_compact(wordless)))
-        is_whole = F.size("found.kept") == F.size(lines)
-        remaining = F.when(is_whole, lines).otherwise(F.transform(numbers, lambda n: lines[n]))
         return let(
-            remaining,
+            F.filter(lines, stays),
             lambda left: F.struct(
                 F.array_join(left, "\n").alias("text"),
                 or_zero(F.size(lines)).alias("n_lines"),
@@ -91,6 +89,14 @@ def deduplicate_lines(
     return attach(docs, found, {n: result[n] for n in ("text", "n_lines", "n_removed_lines")})
 
 
+def _line_masks(kept: DataFrame) -> DataFrame:
+    """By ``key``, the numbers of the kept lines as ``masks`` of 64 bits each."""
+    blocks = kept.groupBy("place.key", F.shiftright("place.line", 6).alias("block"))
+    masks = blocks.agg(F.expr("bit_or(shiftleft(1L, place.line % 64)) AS mask"))
+    by_block = F.map_from_entries(F.collect_list(F.struct("block", "mask")))
+    return masks.groupBy("key").agg(by_block.alias("masks"))
+
+
 def _hashed_lines(texts: DataFrame) -> DataFrame:
     """The distinct ``words`` of every line, as hashes, so that texts are tokenised only once."""
     lines = texts.select("key", F.posexplode(F.split("text", "\n")).alias("line", "content"))
@@ -116,7 +122,7 @@ def _rarity_levels(lines: DataFrame, rarity_bits: int) -> DataFrame:
 
 
 def _distinct_sets(lines: DataFrame, rarity: DataFrame, settings: LineDedupSettings) -> DataFrame:
-    """The first line of each word set, which settles all exact repeats without a join.
+    """The first line of each word set, whose hash is its ``id``. This settles all exact repeats.
 
     A token is a word's hash with its rarity level in the top byte, so sorting puts rare ones first.
     """
@@ -134,18 +140,15 @@ def _distinct_sets(lines: DataFrame, rarity: DataFrame, settings: LineDedupSetti
     worded = lines.where(size > 0).withColumn("levels", rarity.scalar())
     summaries = worded.withColumn("tokens", F.sort_array(F.transform("words", token))).select(
         "place",
-        F.xxhash64("tokens").alias("fingerprint"),
+        F.xxhash64("tokens").alias("id"),
         size.alias("size"),
         parities("1L").alias("bits_both"),
         parities("shiftright(w, 6) & 1").alias("bits_high"),
         F.slice("tokens", 1, prefix_size).alias("prefix"),
     )
-    sets = summaries.groupBy("fingerprint", "size", "bits_both", "bits_high")
-    return sets.agg(F.min("place").alias("place"), F.first("prefix").alias("prefix")).select(
-        F.monotonically_increasing_id().alias("id"),
-        *("place", "prefix", "size", "bits_high"),
-        F.col("bits_both").bitwiseXOR(F.col("bits_high")).alias("bits_low"),
-    )
+    shared = [F.first(name).alias(name) for name in ("size", "bits_both", "bits_high", "prefix")]
+    sets = summaries.groupBy("id").agg(F.min("place").alias("place"), *shared)
+    return sets.withColumn("bits_low", F.expr("bits_both ^ bits_high")).drop("bits_both")
 
 
 def _postings(sets: DataFrame, threshold: float) -> DataFrame:
@@ -193,21 +196,21 @@ def _later_matches(
     copies is thus settled without going through its pairs.
     """
     postings = _postings(suspects, threshold)
-    crowds = postings.groupBy("token").agg(F.count("*").alias("crowd")).where("crowd > 1")
+    crowds = postings.groupBy("token").agg(F.count("*").alias("crowd"))
+    crowds = checkpoint(crowds.where("crowd > 1"))
     turn = F.pmod(F.xxhash64("token", "place"), "crowd")
-    postings = scratch.table(postings.join(crowds, "token").withColumn("turn", turn))
-    largest_crowd = postings.agg(F.max("crowd")).first()[0] or 0
+    crowded = lookup(postings, crowds, ["token"], spread_by=["id"])
+    postings = checkpoint(crowded.withColumn("turn", turn))
+    largest_crowd = crowds.agg(F.max("crowd")).first()[0] or 0
 
     matched, tried, upto = suspects.select("id").limit(0), 0, FIRST_TRIES
     while tried < largest_crowd:
         offered = postings.where(F.col("turn").between(tried, upto - 1))
         offered = offered.withColumn("block", F.floor(F.col("turn") / LINES_PER_BLOCK))
         last_block = F.floor((F.least("crowd", F.lit(upto)) - 1) / LINES_PER_BLOCK)
-        unsettled = (
-            postings.where(F.col("crowd") > tried)
-            .join(matched, "id", "left_anti")
-            .withColumn("block", F.explode(F.sequence(F.lit(tried // LINES_PER_BLOCK), last_block)))
-        )
+        blocks = F.explode(F.sequence(F.lit(tried // LINES_PER_BLOCK), last_block))
+        unsettled = among(postings.where(F.col("crowd") > tried), matched, "id", "left_anti")
+        unsettled = unsettled.withColumn("block", blocks)
         meet = _may_match(threshold) & F.expr("x.block = y.block AND y.place < x.place")
         pairs = unsettled.alias("x").join(offered.alias("y"), meet)
         candidates = pairs.select("x.id", F.col("y.id").alias("earlier")).distinct()
