@@ -66,6 +66,22 @@ def test_common_words_and_huge_crowds_change_nothing(spark, monkeypatch):
     assert results(cleaned) == brute_force(texts, 0.8)
 
 
+def test_the_result_is_the_same_when_nothing_fits_a_broadcast(spark, nothing_broadcast):
+    texts = crowded_corpus()[:20]
+    assert results(deduplicate_lines(frame(spark, texts))) == brute_force(texts, 0.8)
+
+
 def test_a_document_of_many_lines(spark):
     texts = ["\n".join(prose(n * n % 331, 6) for n in range(400))]
     assert results(deduplicate_lines(frame(spark, texts))) == brute_force(texts, 0.8)
+
+
+def test_words_end_at_any_other_character_even_in_a_very_long_line(spark):
+    texts = [
+        "Über  die\tBrücke,geht's\u00a0nach 東京 42\n  ",
+        " 42 東京 nach s geht (brücke) die über \nüberdie brückegehts nach東京42",
+        "aé " * 100_000 + "\nAÉ\na é",
+    ]
+    cleaned = results(deduplicate_lines(frame(spark, texts)))
+    assert cleaned == brute_force(texts, 0.8)
+    assert [n_removed for _, _, n_removed in cleaned] == [0, 1, 1]
