@@ -17,7 +17,7 @@ from textmon.functions.expressions import let
 from textmon.llm.documents import among, attach, keyed_texts
 from textmon.llm.expressions import matches_of, or_zero
 from textmon.llm.scratch import Scratch
-from textmon.operators.lookups import lookup
+from textmon.operators.lookups import fits_broadcast, lookup
 from textmon.sources.workspace import checkpoint
 
 # Naming the commonest letters first spares them the look-up of their category.
@@ -64,11 +64,14 @@ def deduplicate_lines(
         lines = scratch.cached(_hashed_lines(keyed_texts(docs)))
         rarity = checkpoint(_rarity_levels(lines, settings.rarity_bits))
         sets = scratch.table(_distinct_sets(lines, rarity, settings))
-        suspects = among(sets, scratch.table(_suspects(sets, settings.threshold)), "id")
-        suspects = checkpoint(suspects)
-        words = lookup(lines, suspects.select("place", "id"), ["place"], spread_by=["place"])
+        met = scratch.table(_met_postings(sets, settings.threshold))
+        suspects = among(sets, scratch.table(met.select("id").distinct()), "id")
+        suspects = scratch.table(suspects.select("place", "id"))
+        few = fits_broadcast(suspects)
+        words = lookup(lines, suspects, ["place"], spread_by=["place"], small=few)
         words = checkpoint(words.select("id", "words").distinct())
-        matched = _later_matches(suspects, words, scratch, settings.threshold)
+        postings = lookup(met, suspects, ["id"], spread_by=["token"], small=few)
+        matched = _later_matches(postings, words, scratch, settings.threshold)
         found = checkpoint(_line_masks(among(sets, matched, "id", "left_anti")))
 
     def stays(line: Column, number: Column) -> Column:
@@ -160,7 +163,7 @@ def _postings(sets: DataFrame, threshold: float) -> DataFrame:
     posted = sets.select("*", F.posexplode("prefix").alias("position", "token"))
     remaining = F.col("size") - F.col("position")
     reach = F.floor(remaining * (1 + threshold) / threshold + _ROUNDING) - F.col("size")
-    return posted.select("token", "id", "place", *_SUMMARY, reach.alias("reach"))
+    return posted.select("token", "id", *_SUMMARY, reach.alias("reach"))
 
 
 def _may_match(threshold: float) -> Column:
@@ -173,37 +176,37 @@ def _may_match(threshold: float) -> Column:
     )
 
 
-def _suspects(sets: DataFrame, threshold: float) -> DataFrame:
-    """The ids of the sets that may have a match. A semi-join stops at a set's first partner.
+def _met_postings(sets: DataFrame, threshold: float) -> DataFrame:
+    """The postings that may lead to a match. A semi-join stops at a posting's first partner.
 
-    Sets with a common word in their prefix are suspects unasked, so no key of this join is hot.
+    The filters are symmetric, so two similar sets both keep the first token that they share.
+    Postings of common words are kept unasked, so no key of this join is hot.
     """
-    postings = _postings(sets, threshold).drop("place")
+    postings = _postings(sets, threshold)
     is_common = F.shiftright("token", _HASH_BITS) >= 2 * math.log2(COMMON_WORD_COUNT)
     rare = postings.where(~is_common)
     is_partner = _may_match(threshold) & F.expr("x.id != y.id")
     paired = rare.alias("x").join(rare.alias("y").hint("merge"), is_partner, "left_semi")
-    return paired.unionByName(postings.where(is_common)).select("id").distinct()
+    return paired.unionByName(postings.where(is_common))
 
 
 def _later_matches(
-    suspects: DataFrame, words: DataFrame, scratch: Scratch, threshold: float
+    postings: DataFrame, words: DataFrame, scratch: Scratch, threshold: float
 ) -> DataFrame:
-    """The ids of the suspects that are similar to an earlier one.
+    """The ids of the posted sets that are similar to an earlier one.
 
     One match settles a line. So each line first tries a few of the lines that share a token with
     it, and only the unsettled ones go on to more, until they have tried all. A huge group of near
     copies is thus settled without going through its pairs.
     """
-    postings = _postings(suspects, threshold)
     crowds = postings.groupBy("token").agg(F.count("*").alias("crowd"))
-    crowds = checkpoint(crowds.where("crowd > 1"))
+    crowds = scratch.table(crowds.where("crowd > 1"))
     turn = F.pmod(F.xxhash64("token", "place"), "crowd")
     crowded = lookup(postings, crowds, ["token"], spread_by=["id"])
-    postings = checkpoint(crowded.withColumn("turn", turn))
+    postings = scratch.table(crowded.withColumn("turn", turn))
     largest_crowd = crowds.agg(F.max("crowd")).first()[0] or 0
 
-    matched, tried, upto = suspects.select("id").limit(0), 0, FIRST_TRIES
+    matched, tried, upto = postings.select("id").limit(0), 0, FIRST_TRIES
     while tried < largest_crowd:
         offered = postings.where(F.col("turn").between(tried, upto - 1))
         offered = offered.withColumn("block", F.floor(F.col("turn") / LINES_PER_BLOCK))
