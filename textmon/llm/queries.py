@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textmon.llm.clustering import ClusterSettings, fit_clustering
 from textmon.llm.decontamination import find_contamination
 from textmon.llm.documents import read_corpus_table
+from textmon.llm.embedding_dedup import EmbeddingDedupSettings, deduplicate_embeddings
 from textmon.llm.jaccard_join import similarity_classes
 from textmon.llm.language_id import fit_language_model
 from textmon.llm.license_templates import CORE_MENTIONS, TEMPLATES
@@ -15,6 +17,10 @@ from textmon.llm.pii import find_personal_data
 from textmon.llm.quality import apply_quality_rules
 from textmon.llm.substring_dedup import deduplicate_substrings
 from textmon.llm.tokens import Tokenizer
+from textmon.llm.vector_codes import CodeSettings, fit_codebooks
+from textmon.llm.vectors import is_complete
+from textmon.operators.lookups import lookup
+from textmon.sources.workspace import checkpoint
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,6 +115,58 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_dedup(
+    spark: SparkSession, data_dir: str, settings: EmbeddingDedupSettings = EmbeddingDedupSettings()
+) -> DataFrame:
+    """Every vector with its near duplicates of the same label, and whether it is to be kept."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    linked = deduplicate_embeddings(vectors, settings, within="label")
+    return linked.select("vec_id", "n_links", "component_id", "kept")
+
+
+def vector_codes(
+    spark: SparkSession, data_dir: str, settings: CodeSettings = CodeSettings()
+) -> DataFrame:
+    """The code of every complete vector, what it and its label lose, and a codebook digest."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings").where(is_complete("embedding"))
+    codebooks = fit_codebooks(vectors, settings)
+    # Inside a struct, null labels are equal.
+    label = F.struct("label").alias("label")
+    coded = checkpoint(codebooks.encode(vectors).select("vec_id", label, "code", "error"))
+    by_label = checkpoint(coded.groupBy("label").agg(F.try_sum("error").alias("label_error")))
+    written = ",".join(map(str, codebooks.entries.flat))
+    return lookup(coded, by_label, ["label"], spread_by=["vec_id"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        *("error", "label_error"),
+        F.sha2(F.lit(written), 256).alias("codebooks_sha256"),
+    )
+
+
+def centroid_clustering(
+    spark: SparkSession, data_dir: str, settings: ClusterSettings = ClusterSettings()
+) -> DataFrame:
+    """The cluster of every complete vector, with the inertia and a digest of its centroid."""
+    is_usable = is_complete("embedding") & (F.size("embedding") == settings.n_dimensions)
+    vectors = read_corpus_table(spark, data_dir, "embeddings").where(is_usable)
+    clustering = fit_clustering(vectors, settings)
+    assigned = checkpoint(clustering.assign(vectors).select("vec_id", "cluster", "distance"))
+    written = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    clusters = checkpoint(
+        clustering.summary(assigned).select(
+            "cluster",
+            F.col("inertia").alias("cluster_inertia"),
+            F.sha2(written, 256).alias("centroid_sha256"),
+        )
+    )
+    (inertia,) = assigned.agg(F.try_sum("distance")).first()
+    return lookup(assigned, clusters, ["cluster"], spread_by=["vec_id"], how="left").select(
+        *("vec_id", "cluster", "distance", "cluster_inertia"),
+        F.lit(inertia).cast("bigint").alias("inertia"),
+        "centroid_sha256",
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
 
