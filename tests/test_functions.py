@@ -1,3 +1,6 @@
+import html
+import json
+import math
 import random
 import re
 import sys
@@ -8,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import brute_force, odd_rows
 from textmon.functions import clock, csv_values, json_values, statistics, text
+from textmon.functions.character_references import decode_references
 from textmon.functions.expressions import band
 from textmon.functions.labels import evaluated_label, served_label
 from textmon.operators.logs import with_event_fields
@@ -48,6 +52,18 @@ def test_cleaning_of_scrambled_markup(spark):
     assert evaluate(spark, text.clean_text("x"), texts) == list(map(brute_force.clean, texts))
 
 
+def test_every_named_reference_is_decoded(spark):
+    texts = [f"&{name} x&{name}y &{name[:-1]}&{name.upper()}" for name in html.entities.html5]
+    assert evaluate(spark, decode_references(F.col("x")), texts) == list(map(html.unescape, texts))
+
+
+def test_numeric_references_are_decoded_at_every_edge(spark):
+    edges = [0xD800, 0xDFFF, 0xFDD0, 0xFDEF, 0xFEFF, 0x1F600, *range(0x10000, 0x130000, 0x10000)]
+    numbers = [*range(0x200), *(edge + step for edge in edges for step in range(-3, 3)), 10**30]
+    texts = [f"&#{n};&#{n}z&#x{n:x};&#X00{n:X}g" for n in numbers] + ["&#;&#x;&#xg&# &&&"]
+    assert evaluate(spark, decode_references(F.col("x")), texts) == list(map(html.unescape, texts))
+
+
 def test_unclosed_tags_take_linear_time(spark):
     texts = ["<" * 1_000_000, "a>" + "<" * 1_000_000]
     for cleaned in (text.clean_text("x"), text.draft_clean_text("x")):
@@ -102,10 +118,13 @@ def test_monstrous_json_fails_no_job(spark):
 
 
 def test_json_values_are_not_converted_between_types(spark):
-    value = F.parse_json("x")
-    readers = ("json_string", "json_integer", "json_number", "json_boolean")
-    typed = F.struct(*[getattr(json_values, reader)(value) for reader in readers])
-    assert evaluate(spark, typed, ['"1"', "1", "1.0", "1e0", "true", "null", "[1]"]) == [
+    def typed(found):
+        readers = ("json_string", "json_integer", "json_number", "json_boolean")
+        return F.struct(*[getattr(json_values, reader)(found["a"]) for reader in readers])
+
+    values = ['"1"', "1", "1.0", "1e0", "true", "null", "[1]", '"true"', str(2**63), "-1e999"]
+    bodies = [f'{{"a": {value}}}' for value in values]
+    assert evaluate(spark, json_values.json_object("x", ["a"], typed), bodies) == [
         ("1", None, None, None),
         (None, 1, 1.0, None),
         (None, None, 1.0, None),
@@ -113,9 +132,31 @@ def test_json_values_are_not_converted_between_types(spark):
         (None, None, None, True),
         (None, None, None, None),
         (None, None, None, None),
+        ("true", None, None, None),
+        (None, None, 2.0**63, None),
+        (None, None, -math.inf, None),
     ]
 
 
+def test_json_strings_come_back_exactly(spark):
+    texts = scrambled_texts([*'"\\ :,{}\né😀', "u0022", '" ', "\\\\"], 2000)
+    bodies = [json.dumps({" a": 1, "a": one}, ensure_ascii=len(one) % 2) for one in texts]
+    parsed = json_values.json_object("x", ["a"], lambda found: json_values.json_string(found["a"]))
+    assert evaluate(spark, parsed, bodies) == texts
+
+
+def test_the_last_of_a_repeated_key_counts_and_no_setting_is_changed(spark):
+    def members(found):
+        values = json_values.json_members(found["a"])
+        return F.transform_values(values, lambda _, value: json_values.json_number(value))
+
+    before = spark.conf.getAll
+    body = '{"a": 0, "a": {"b": 9, "c": 2, "b": 1, "d": 3, "d": null}}'
+    parsed = evaluate(spark, json_values.json_object("x", ["a"], members), [body])
+    assert parsed == [{"b": 1, "c": 2, "d": None}]
+    assert spark.conf.getAll == before and not any("variant" in name for name in before)
+
+
 def test_csv_fields(spark):
     bare_quote = re.compile(r'(^|,)[^",]+"')
     lines = [line for line in scrambled_texts('a ,,""\\', 2000) if not bare_quote.search(line)]

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from textmon.functions.text import clean_text
 from textmon.operators.lookups import lookup
 from textmon.operators.ordering import number_rows
 from textmon.operators.sequences import Encoder
@@ -51,6 +52,18 @@ def test_scoring_takes_one_python_pass_and_no_shuffle(spark, odd_dir, plan_of):
     assert steps.count("ArrowEvalPython") == 1 and "Exchange" not in steps
 
 
+def test_cleaning_needs_no_python_worker(spark, odd_dir, plan_of):
+    cleaned = read_table(spark, odd_dir, "reviews").select(clean_text("text"))
+    assert set(operators(plan_of(cleaned))) <= {"Scan", "ColumnarToRow", "Project"}
+
+
+def test_a_small_spam_model_scores_within_the_row(spark, odd_dir, tmp_path, plan_of, stored_plans):
+    model = spam.packaged_spam_model(spark, odd_dir, str(tmp_path), None)
+    stored_plans.clear()
+    steps = operators(plan_of(model.predict(read_table(spark, odd_dir, "messages"), "message_id")))
+    assert "Exchange" not in steps and "ArrowEvalPython" in steps and not stored_plans
+
+
 def test_request_bodies_are_parsed_and_weighed_once(spark, odd_dir, plan_of):
     plan = plan_of(drift.request_term_vectors(spark, odd_dir))
     assert plan.count("from_json") == 1 and operators(plan).count("ArrowEvalPython") == 1

@@ -1,7 +1,14 @@
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support.tables import assert_rows, rows_of, table_rows, write_table
 from textmon.errors import StageError
+from textmon.functions.text import Cleaning
+from textmon.models.sentiment import SentimentModel
+from textmon.models.spam import SpamModel
+from textmon.models.training import TrainingSettings
+from textmon.operators.sequences import SequenceSettings
 from textmon.plans import sentiment, spam
 from textmon.plans.stages import Stage, StageSwitches, files_fingerprint, run_stages
 
@@ -99,6 +106,63 @@ def test_the_spam_stages_can_run_one_by_one(spark, odd_dir, tmp_path):
         spam.spam_evaluate(spark, odd_dir, str(tmp_path))
 
 
+def test_each_sentiment_stage_goes_on_from_the_one_before(spark, odd_dir, tmp_path):
+    folder, raw = f"{tmp_path}/out", tmp_path / "raw"
+    raw.mkdir()
+    (raw / "train").write_text("text,label\n" + "Good film,1\nBad film,0\n" * 2)
+    (raw / "test").write_text("text,label\nGood,1\n")
+    cased = Cleaning(lowercase=False)
+    sentiment.reviews_prepare(spark, odd_dir, folder, cased, str(raw))
+    sentiment.reviews_tfidf_features(spark, odd_dir, folder)
+    assert spark.read.parquet(f"{folder}/features").count() == 5
+
+    saved = f"{tmp_path}/saved"
+    spark.createDataFrame([("Good", 1.0)], "term string, idf double").write.parquet(saved)
+    sentiment.reviews_tfidf_features(spark, odd_dir, folder, vocabulary_dir=saved)
+    written = files_in(tmp_path / "out/features")
+    fitted = dict(rows_of(sentiment.sentiment_train(spark, odd_dir, folder)))
+    assert fitted.keys() == {"Good", "<intercept>"} and fitted["Good"] > 0
+    assert files_in(tmp_path / "out/features") == written
+    assert SentimentModel.load(spark, f"{folder}/model").cleaning == cased
+
+    (raw / "test").write_text("text,label\nGood,1\nBad,0\n")
+    assert dict(rows_of(sentiment.sentiment_train(spark, odd_dir, folder))).keys() == fitted.keys()
+    assert spark.read.parquet(f"{folder}/features").count() == 6
+
+
+def test_each_spam_stage_goes_on_from_the_one_before(spark, odd_dir, tmp_path):
+    folder, raw = f"{tmp_path}/out", tmp_path / "raw"
+    raw.mkdir()
+    for split in ("train", "test"):
+        rows = pa.table({"text": ["win cash", "see you"], "label": ["spam", "not_spam"]})
+        pq.write_table(rows, raw / split)
+    spam.spam_prepare(spark, odd_dir, folder, raw_dir=str(raw))
+    assert spam.spam_encode_sequences(spark, odd_dir, folder).count() == 4
+
+    saved, tokens = f"{tmp_path}/saved", [("<PAD>", 0), ("<UNK>", 1), ("cash", 2)]
+    spark.createDataFrame(tokens, "token string, token_id bigint").write.parquet(saved)
+    short = spam.SpamSettings(sequences=SequenceSettings(length=3))
+    spam.spam_encode_sequences(spark, odd_dir, folder, short, saved)
+    written = files_in(tmp_path / "out/sequences")
+    brief = spam.SpamSettings(training=TrainingSettings(epochs=1))
+    assert spam.spam_train(spark, odd_dir, folder, brief).first().n_rows == 2
+    assert files_in(tmp_path / "out/sequences") == written
+    model = SpamModel.load(spark, f"{folder}/model")
+    assert model.sequence_length == 3
+    assert_rows(model.vocabulary, tokens)
+
+    trained = files_in(tmp_path / "out/model")
+    assert spam.spam_evaluate(spark, odd_dir, folder).count() == 2
+    assert files_in(tmp_path / "out/model") == trained
+
+
+def test_a_folder_prepared_from_another_table_is_refused(spark, odd_dir, tmp_path):
+    write_table(tmp_path, "reviews", [(1, "train", "a", 0)])
+    sentiment.reviews_prepare(spark, str(tmp_path), f"{tmp_path}/out")
+    with pytest.raises(StageError, match="was prepared from"):
+        sentiment.sentiment_train(spark, odd_dir, f"{tmp_path}/out")
+
+
 def test_a_new_file_changes_the_fingerprint(spark, tmp_path):
     write_table(tmp_path, "reviews", [(1, "train", "a", 0)])
     before = files_fingerprint(spark, str(tmp_path))

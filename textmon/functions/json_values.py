@@ -1,22 +1,29 @@
 """Strict, typed access to JSON text that cannot be trusted.
 
 Spark's JSON functions are forgiving: they take single quotes, ignore whatever follows the first
-value and turn numbers into strings on request. Here a text is valid or it is not, and a field has
-a JSON type that the accessors respect. Fields are carried as ``variant`` values.
+value and give "1" and 1 as the same string. Here a text is valid or it is not, and a field has a
+JSON type that the accessors respect.
+
+To that end every string, keys included, is *marked* with a leading space before it is parsed. A
+value is then carried as text: a string behind its mark, and anything else as its JSON, which never
+starts with a space. A JSON null is a null. Where an object repeats a key, the last value counts.
 """
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from textmon.functions.expressions import as_column
+from textmon.functions.expressions import as_column, let
 
+_MARK = " "
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "malformed",
 }
+# In this order, so that the quotes which are left all open or close a string.
+_MARKING = {"\\\\": "\\u005c", '\\"': "\\u0022", '"': '"' + _MARK}
 
 
 def json_object(
@@ -29,54 +36,72 @@ def json_object(
     The result is null unless ``text`` is one valid JSON object. Use it as a column of its own in
     ``select``: it is a generator of exactly one row, which keeps the optimizer from repeating the
     work in every filter and projection on the result.
-
-    Where an object repeats a key, the last value counts. For nested objects Spark has only a
-    session setting for that, which is switched on here.
     """
-    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    text = as_column(text)
-    # The text is parsed inside a list and followed by its own hash. The hash comes back as the
-    # second and last element only if the text was a single value with nothing behind it.
-    seal = F.xxhash64(text)
-    sealed = F.concat(
-        F.lit('{"items":['), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}")
-    )
-    members = ", ".join(f"`{field}`: variant" for field in [*fields, "_seal"])
-    parsed = F.from_json(sealed, f"items array<struct<{members}>>, malformed string", _STRICT)
+    text, names = as_column(text), list(dict.fromkeys(fields))
+    for plain, marked in _MARKING.items():
+        text = F.replace(text, F.lit(plain), F.lit(marked))
+    # The text is parsed inside a list and followed by a seal, whose unmarked key it cannot forge.
+    # That comes back as the second element only if the text was one value with nothing behind it.
+    sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"seal":true}]}'))
+    members = "".join(f"`{_MARK}{name}`: string, " for name in names)
+    schema = f"items array<struct<{members}seal: boolean>>, malformed string"
 
     def unsealed(document: Column) -> Column:
-        items = document["items"]
-        intact = F.try_variant_get(F.get(items, 1)["_seal"], "$", "bigint") == seal
-        valid = document["malformed"].isNull() & (F.size(items) == 2) & intact
-        return F.when(valid, read(F.get(items, 0)))
+        first, second = (F.get(document["items"], place) for place in (0, 1))
+        valid = document["malformed"].isNull() & first.isNotNull() & second["seal"]
+        return F.when(valid, read(F.struct([first[_MARK + name].alias(name) for name in names])))
 
-    return F.explode(F.transform(F.array(parsed), unsealed))
+    return F.explode(F.transform(F.array(F.from_json(sealed, schema, _STRICT)), unsealed))
 
 
 def json_string(value: Column) -> Column:
     """The value if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    return F.when(value.startswith(_MARK), F.substr(value, F.lit(2)))
 
 
 def json_boolean(value: Column) -> Column:
     """The value if it is true or false, else null."""
-    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
+    return F.when(value.isin("true", "false"), value == "true")
 
 
 def json_integer(value: Column) -> Column:
     """The value if it is a 64-bit number written without fraction or exponent, else null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+    return F.when(~value.startswith(_MARK), value.try_cast("bigint"))
 
 
 def json_number(value: Column) -> Column:
     """The value if it is any JSON number, else null."""
-    kind = F.substring_index(F.schema_of_variant(value), "(", 1)
-    return F.when(kind.isin("BIGINT", "DECIMAL", "DOUBLE"), value.try_cast("double"))
+    # The parser hands on a number beyond double precision as "Infinity", quotes included.
+    return F.when(~value.startswith(_MARK), F.btrim(value, F.lit('"')).try_cast("double"))
 
 
 def is_json_list(value: Column) -> Column:
-    return F.schema_of_variant(value).startswith("ARRAY")
+    return value.startswith("[")
 
 
 def is_json_object(value: Column) -> Column:
-    return F.schema_of_variant(value).startswith("OBJECT")
+    return value.startswith("{")
+
+
+def is_json_blank(value: Column) -> Column:
+    """True for null, false, zero, and an empty string, list or object."""
+    return value.isNull() | value.isin("false", "0", "0.0", "-0.0", _MARK, "[]", "{}")
+
+
+def json_elements(value: Column) -> Column:
+    """The values in a JSON list."""
+    return F.from_json(value, "array<string>")
+
+
+def json_members(value: Column) -> Column:
+    """A JSON object as a map from its keys to their values."""
+
+    def last_of_each_key(members: Column) -> Column:
+        last = F.filter(members, lambda one, n: ~one.key.eqNullSafe(F.get(members, n + 1).key))
+        return F.map_from_arrays(F.transform(last["key"], json_string), last["value"])
+
+    numbered = F.transform(
+        F.map_entries(F.from_json(value, "map<string,string>")),
+        lambda one, n: F.struct(one["key"].alias("key"), n, one["value"].alias("value")),
+    )
+    return let(F.sort_array(numbered), last_of_each_key)

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from textmon.functions.expressions import let
 from textmon.functions.json_values import (
+    is_json_blank,
     is_json_list,
     is_json_object,
     json_boolean,
+    json_elements,
     json_integer,
+    json_members,
     json_number,
     json_string,
 )
@@ -25,9 +28,6 @@ SPAM_WORDS = ("spam", "1", "true")
 POSITIVE_WORDS = ("positive", "pos", "1", "true")
 NEGATIVE_WORDS = ("negative", "neg", "0", "false")
 
-# JSON values that say nothing, so that the next field is asked.
-_BLANK_VALUES = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
-
 
 def spam_probability(answer: Column) -> Column:
     return _probability(answer["probability"], "spam")
@@ -58,12 +58,12 @@ def sentiment(answer: Column, probability: Column) -> Column:
 def _first_stated(answer: Column, *names: str) -> Column:
     """The first field that is not blank, else the last one as it is."""
     *preferred, last = [answer[name] for name in names]
-    stated = [F.when(~F.to_json(value).isin(*_BLANK_VALUES), value) for value in preferred]
+    stated = [F.when(~is_json_blank(value), value) for value in preferred]
     return F.coalesce(*stated, last)
 
 
 def _first_element(value: Column) -> Column:
-    return F.when(is_json_list(value), F.try_variant_get(value, "$[0]", "variant")).otherwise(value)
+    return F.when(is_json_list(value), F.get(json_elements(value), 0)).otherwise(value)
 
 
 def _word(value: Column) -> Column:
@@ -81,13 +81,13 @@ def _polarity(value: Column) -> Column:
 def _probability(stated: Column, positive_class: str) -> Column:
     """A number, the head of a list or a member of an object by class; above 1 it is in percent."""
 
+    def of_class(members: Column) -> Column:
+        is_named = F.map_contains_key(members, positive_class)
+        highest = F.array_max(F.transform(F.map_values(members), json_number))
+        return F.when(is_named, json_number(members[positive_class])).otherwise(highest)
+
     def number(value: Column) -> Column:
-        member = F.try_variant_get(value, f"$.{positive_class}", "variant")
-        members = F.map_values(F.try_variant_get(value, "$", "map<string,variant>"))
-        return (
-            F.when(~is_json_object(value), json_number(_first_element(value)))
-            .when(member.isNotNull(), json_number(member))
-            .otherwise(F.array_max(F.transform(members, json_number)))
-        )
+        plain = let(_first_element(value), json_number)
+        return F.when(is_json_object(value), let(json_members(value), of_class)).otherwise(plain)
 
     return let(let(stated, number), lambda found: F.when(found > 1, found / 100).otherwise(found))

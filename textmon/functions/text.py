@@ -1,14 +1,11 @@
 """Cleaning and tokenising text. A null text gives null throughout."""
 
-import html
 from dataclasses import dataclass, replace
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
+from textmon.functions.character_references import decode_references
 from textmon.functions.expressions import as_column, let
 
 TAG = r"<[^>]+>"
@@ -71,22 +68,6 @@ def _tidy_spacing(text: Column, no_space_before: str = "") -> Column:
     return F.trim(F.regexp_replace(spaced, f" (?=[ {no_space_before}])", ""))
 
 
-def decode_references(text: Column) -> Column:
-    """Decode named and numeric HTML5 character references, which Spark has no function for."""
-
-    @F.arrow_udf(StringType())
-    def unescape(texts: pa.Array) -> pa.Array:
-        has_reference = pc.match_substring(texts, "&").fill_null(False)
-        # Python refuses numbers of thousands of digits; eight are already beyond Unicode.
-        bounded = pc.replace_substring_regex(
-            texts.filter(has_reference), r"&#0*([0-9]{1,8})[0-9]*", r"&#\1"
-        )
-        decoded = pa.array(map(html.unescape, bounded.to_pylist()), texts.type)
-        return pc.replace_with_mask(texts, has_reference, decoded)
-
-    return unescape(text)
-
-
 def word_tokens(text: Column | str) -> Column:
     """The maximal runs of two or more letters, numbers or underscores."""
     return F.regexp_extract_all(text, F.lit(f"[{WORD_CHARACTERS}]{{{MIN_WORD_LENGTH},}}"), 0)

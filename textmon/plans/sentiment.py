@@ -5,8 +5,14 @@ The stages meet in one folder::
     raw/train, raw/test   landed CSV          vocabulary, features   TF-IDF terms and vectors
     quarantine            unusable rows       model                  the package
     cleaned               cleaned corpus      predictions, metrics.json, loss_history, runs
+
+A stage that is run on its own goes on from what the stages before it left there, with the files,
+vocabulary and settings that those were given. Only a setting that is changed from its default makes
+an earlier stage run anew. Where nothing was prepared, the table ``reviews`` is cleaned on the way.
 """
 
+import functools
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 
 import pyarrow as pa
@@ -35,10 +41,16 @@ from textmon.plans.reports import ReleaseCriteria, report_metrics
 from textmon.plans.stages import (
     Stage,
     StageSwitches,
+    adopt_vocabulary,
+    features_stage,
     files_fingerprint,
     fingerprint,
+    follow_preparation,
+    inherited,
     mark_unfinished,
     note_vocabulary,
+    remember_inputs,
+    remembered_inputs,
     require_vocabulary,
     run_stage,
     run_stages,
@@ -79,11 +91,10 @@ def reviews_prepare(
     first landed from the ``reviews`` table.
     """
     folder = output_folder(spark, out_dir, "reviews-prepare")
-    raw = _read_raw(spark, raw_dir) if raw_dir else _land_and_read(spark, data_dir, f"{folder}/raw")
-    mark_unfinished(spark, folder, "prepare")
-    write_parquet(rejected_rows(raw, REVIEWS), f"{folder}/quarantine")
-    cleaned = prepare(raw, REVIEWS, cleaning).select("review_id", "split", "label", "clean_text")
-    return write_splits(cleaned, f"{folder}/cleaned")
+    stage = _prepare_stage(spark, data_dir, folder, cleaning, raw_dir)
+    source = files_fingerprint(spark, raw_dir or table_path(data_dir, "reviews"))
+    run_stage(spark, folder, source, stage, always=True)
+    return _read_cleaned(spark, folder)
 
 
 def reviews_tfidf_vocabulary(
@@ -94,7 +105,12 @@ def reviews_tfidf_vocabulary(
 ) -> DataFrame:
     """Fit the words and word pairs of the train reviews, with their idf, and save them."""
     folder = output_folder(spark, out_dir, "reviews-vocabulary")
-    train = cleaned_corpus(spark, data_dir, REVIEWS, "train", settings.cleaning.for_words())
+    _ask_for_features(spark, folder, settings)
+    prepared, settings = _follow_preparation(spark, data_dir, folder, settings)
+    if prepared:
+        train = _read_cleaned(spark, folder).where("split = 'train'")
+    else:
+        train = cleaned_corpus(spark, data_dir, REVIEWS, "train", settings.cleaning.for_words())
     vectorizer = fit_vectorizer(train, "clean_text", settings.tfidf)
     mark_unfinished(spark, folder, "features")
     return write_parquet(vectorizer.terms, f"{folder}/vocabulary")
@@ -112,11 +128,8 @@ def reviews_tfidf_features(
     The vocabulary is the one saved in ``vocabulary_dir``; without one, it is fitted first.
     """
     folder = output_folder(spark, out_dir, "reviews-features")
-    if vocabulary_dir:
-        mark_unfinished(spark, folder, "features")
-        _write_features(_cleaned_once(spark, data_dir, settings), folder, settings, vocabulary_dir)
-    else:
-        _ensure_features(spark, data_dir, folder, settings)
+    _ask_for_features(spark, folder, settings, vocabulary_dir)
+    _ensure_features(spark, data_dir, folder, settings)
     entries = _read_features(spark, folder).select("review_id", "split", vector_entries("features"))
     named = _read_vectorizer(spark, folder, settings).with_term(entries)
     return named.select("review_id", "split", "term", "term_index", "weight")
@@ -134,7 +147,8 @@ def sentiment_train(
     """
     folder = output_folder(spark, out_dir, "sentiment-train")
     # No later job will look for test features in a folder that the caller did not name.
-    upstream = _ensure_features(spark, data_dir, folder, settings, None if out_dir else "train")
+    split = None if out_dir else "train"
+    upstream, settings = _ensure_features(spark, data_dir, folder, settings, split)
     run_stage(spark, folder, upstream, _train_stage(spark, folder, settings), always=True)
     return SentimentModel.load(spark, f"{folder}/model").coefficients()
 
@@ -181,17 +195,11 @@ def sentiment_end_to_end(
     The result is empty while the last stage is switched off and has no current output.
     """
     folder = output_folder(spark, out_dir, "sentiment")
+    if switches.features:
+        _ask_for_features(spark, folder, settings)
     stages = [
-        Stage(
-            "prepare",
-            settings.cleaning,
-            lambda: reviews_prepare(spark, data_dir, folder, settings.cleaning, raw_dir),
-        ),
-        Stage(
-            "features",
-            settings.tfidf,
-            lambda: _write_features(_read_cleaned(spark, folder), folder, settings),
-        ),
+        _prepare_stage(spark, data_dir, folder, settings.cleaning, raw_dir),
+        _features_stage(spark, folder, settings, lambda: _read_cleaned(spark, folder)),
         _train_stage(spark, folder, settings),
         Stage("evaluate", settings.criteria, lambda: _evaluate(spark, folder, settings)),
     ]
@@ -256,6 +264,27 @@ def sentiment_baseline_model(
     return sized.select("n_train", "n_test", "n_terms", *metrics.drop("n_test").columns)
 
 
+def _prepare_stage(
+    spark: SparkSession, data_dir: str, folder: str, cleaning: Cleaning, raw_dir: str | None
+) -> Stage:
+    def run() -> None:
+        inputs = {"table": table_path(data_dir, "reviews"), "raw_dir": raw_dir}
+        remember_inputs(spark, folder, "prepare", {"cleaning": cleaning}, **inputs)
+        landing = f"{folder}/raw"
+        raw = _read_raw(spark, raw_dir) if raw_dir else _land_and_read(spark, data_dir, landing)
+        write_parquet(rejected_rows(raw, REVIEWS), f"{folder}/quarantine")
+        write_splits(prepare(raw, REVIEWS, cleaning).drop("text"), f"{folder}/cleaned")
+
+    return Stage("prepare", cleaning, run)
+
+
+def _follow_preparation(
+    spark: SparkSession, data_dir: str, folder: str, settings: SentimentSettings
+) -> tuple[str | None, SentimentSettings]:
+    stage = functools.partial(_prepare_stage, spark, data_dir, folder)
+    return follow_preparation(spark, folder, table_path(data_dir, "reviews"), settings, stage)
+
+
 def _land_and_read(spark: SparkSession, data_dir: str, raw_dir: str) -> DataFrame:
     """The train and test rows as they come back from CSV, and the rows of any other split."""
     check_stored_schema(spark, data_dir, "reviews")
@@ -280,22 +309,34 @@ def _cleaned_once(
 
 
 def _read_cleaned(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(CLEANED_SCHEMA).parquet(f"{folder}/cleaned")
+    cleaned = spark.read.schema(CLEANED_SCHEMA).parquet(f"{folder}/cleaned")
+    return cleaned.select("review_id", "split", "label", "clean_text")
 
 
-def _write_features(
-    cleaned: DataFrame, folder: str, settings: SentimentSettings, vocabulary_dir: str | None = None
+def _ask_for_features(
+    spark: SparkSession, folder: str, settings: SentimentSettings, vocabulary_dir: str | None = None
 ) -> None:
-    if vocabulary_dir:
-        # It may be the very table that is replaced below.
-        saved = checkpoint(cleaned.sparkSession.read.parquet(vocabulary_dir))
-        vectorizer = Vectorizer(saved, settings.tfidf.ngram_range)
-    else:
-        vectorizer = fit_vectorizer(cleaned.where("split = 'train'"), "clean_text", settings.tfidf)
-    write_parquet(vectorizer.terms, f"{folder}/vocabulary")
-    # The label stays in its review's row, so vectors and labels cannot slip against each other.
-    write_splits(vectorizer.vectors(cleaned, "clean_text").drop("clean_text"), f"{folder}/features")
-    note_vocabulary(_identity(vectorizer), f"{folder}/features")
+    digest = adopt_vocabulary(spark, vocabulary_dir, folder) if vocabulary_dir else None
+    parts = {"cleaning": settings.cleaning, "tfidf": settings.tfidf}
+    remember_inputs(spark, folder, "features", parts, vocabulary=digest)
+
+
+def _features_stage(
+    spark: SparkSession, folder: str, settings: SentimentSettings, read: Callable[[], DataFrame]
+) -> Stage:
+    def write(adopted: DataFrame | None) -> None:
+        cleaned, tfidf = read(), settings.tfidf
+        if adopted is None:
+            vectorizer = fit_vectorizer(cleaned.where("split = 'train'"), "clean_text", tfidf)
+        else:
+            vectorizer = Vectorizer(adopted, tfidf.ngram_range)
+        write_parquet(vectorizer.terms, f"{folder}/vocabulary")
+        # The label stays in its review's row, so vectors and labels cannot slip against each other.
+        vectors = vectorizer.vectors(cleaned, "clean_text").drop("clean_text")
+        write_splits(vectors, f"{folder}/features")
+        note_vocabulary(_identity(vectorizer), f"{folder}/features")
+
+    return features_stage(spark, folder, settings.tfidf, write)
 
 
 def _ensure_features(
@@ -304,15 +345,17 @@ def _ensure_features(
     folder: str,
     settings: SentimentSettings,
     split: str | None = None,
-) -> str:
-    """Run the features stage straight from the table unless it is current; give its fingerprint."""
-
-    def write() -> None:
-        _write_features(_cleaned_once(spark, data_dir, settings, split), folder, settings)
-
-    source = files_fingerprint(spark, table_path(data_dir, "reviews"))
-    prepared = fingerprint(source, settings.cleaning)
-    return run_stage(spark, folder, prepared, Stage("features", settings.tfidf, write))
+) -> tuple[str, SentimentSettings]:
+    """Write the features unless they are current; give their fingerprint and their settings."""
+    settings = inherited(settings, remembered_inputs(spark, folder, "features"), "tfidf")
+    prepared, settings = _follow_preparation(spark, data_dir, folder, settings)
+    read = functools.partial(_read_cleaned, spark, folder)
+    if prepared is None:
+        source = files_fingerprint(spark, table_path(data_dir, "reviews"))
+        prepared = fingerprint(source, settings.cleaning)
+        read = functools.partial(_cleaned_once, spark, data_dir, settings, split)
+    stage = _features_stage(spark, folder, settings, read)
+    return run_stage(spark, folder, prepared, stage), settings
 
 
 def _identity(vectorizer: Vectorizer) -> DataFrame:

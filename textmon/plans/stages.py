@@ -4,13 +4,16 @@ import hashlib
 import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, is_dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmon.errors import StageError
+from textmon.functions.text import Cleaning
+from textmon.sources.files import write_parquet
 from textmon.sources.storage import Location, commit_manifest, latest_manifest
+from textmon.sources.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +42,7 @@ class Stage:
 
 def files_fingerprint(spark: SparkSession, path: str) -> str:
     """Changes when a file under ``path`` is added, removed or rewritten. No content is read."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(path))
     return _digest(files.select("path", "length", "modificationTime"))
 
 
@@ -88,6 +91,56 @@ def run_stage(
     return wanted
 
 
+def remember_inputs(
+    spark: SparkSession, folder: str, name: str, settings: dict[str, object], **inputs: object
+) -> None:
+    """Note what a stage was told to work from, for the jobs that go on from its output."""
+    parts = {part: asdict(x) if is_dataclass(x) else x for part, x in settings.items()}
+    texts = {key: value and str(value) for key, value in inputs.items()}
+    commit_manifest(spark, f"{folder}/_stages/{name}/inputs", {**texts, "settings": parts})
+
+
+def remembered_inputs(spark: SparkSession, folder: str, name: str) -> dict:
+    return latest_manifest(spark, f"{folder}/_stages/{name}/inputs") or {}
+
+
+def inherited[Settings](settings: Settings, inputs: dict, *parts: str) -> Settings:
+    """Take those ``parts`` of the settings from ``remembered_inputs`` that are at their default."""
+    defaults, changes = type(settings)(), {}
+    for part, noted in inputs.get("settings", {}).items():
+        if part in parts and getattr(settings, part) == getattr(defaults, part):
+            if isinstance(noted, dict):
+                fields = {key: tuple(x) if isinstance(x, list) else x for key, x in noted.items()}
+                noted = replace(getattr(defaults, part), **fields)
+            changes[part] = noted
+    return replace(settings, **changes)
+
+
+def follow_preparation[Settings](
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    settings: Settings,
+    prepare_stage: Callable[[Cleaning, str | None], Stage],
+) -> tuple[str | None, Settings]:
+    """The fingerprint of the corpus prepared in ``folder``, and the settings with its cleaning.
+
+    It is prepared again, from the same files, if those or the cleaning have changed or if the stage
+    stopped midway. The fingerprint is None if nothing was ever prepared there.
+    """
+    inputs = remembered_inputs(spark, folder, "prepare")
+    if not inputs:
+        return None, inherited(settings, remembered_inputs(spark, folder, "features"), "cleaning")
+    if not inputs["raw_dir"] and inputs["table"] != table:
+        raise StageError(f"{folder} was prepared from {inputs['table']}, not from {table}")
+    settings, source = inherited(settings, inputs, "cleaning"), inputs["raw_dir"] or table
+    upstream = _last_run(spark, folder, "prepare").get("upstream")
+    if Location(spark, source).exists():
+        upstream = files_fingerprint(spark, source)
+    stage = prepare_stage(settings.cleaning, inputs["raw_dir"])
+    return run_stage(spark, folder, upstream, stage), settings
+
+
 def mark_unfinished(spark: SparkSession, folder: str, name: str) -> None:
     """To be called before anything of a stage's output in ``folder`` is changed."""
     commit_manifest(spark, f"{folder}/_stages/{name}", {"state": "started"})
@@ -97,6 +150,24 @@ def fingerprint(upstream: str | None, parameters: object) -> str:
     return hashlib.sha256(json.dumps([upstream, repr(parameters)]).encode()).hexdigest()
 
 
+def adopt_vocabulary(spark: SparkSession, vocabulary_dir: str, folder: str) -> str:
+    """Copy a saved vocabulary to ``folder``, where later stages find it, and give its digest."""
+    # It may be the very table that is replaced.
+    saved = checkpoint(spark.read.parquet(str(vocabulary_dir)))
+    return _digest(write_parquet(saved, f"{folder}/adopted_vocabulary"))
+
+
+def features_stage(
+    spark: SparkSession, folder: str, settings: object, write: Callable[[DataFrame | None], None]
+) -> Stage:
+    """``write`` is given the vocabulary that was adopted for the features, or None to fit one."""
+    digest = remembered_inputs(spark, folder, "features").get("vocabulary")
+    if digest is None:
+        return Stage("features", settings, lambda: write(None))
+    path = f"{folder}/adopted_vocabulary"
+    return Stage("features", (settings, digest), lambda: write(spark.read.parquet(path)))
+
+
 def note_vocabulary(vocabulary: DataFrame, features_path: str) -> None:
     """Store with written features a digest of the vocabulary whose numbers they use."""
     note = Location(vocabulary.sparkSession, f"{features_path}/_vocabulary.json")
