@@ -57,6 +57,11 @@ def test_cleaning_needs_no_python_worker(spark, odd_dir, plan_of):
     assert set(operators(plan_of(cleaned))) <= {"Scan", "ColumnarToRow", "Project"}
 
 
+def test_cleaned_text_can_go_straight_into_a_python_function(spark):
+    shout = F.udf(lambda text: text.upper())
+    assert spark.range(1).select(shout(clean_text(F.lit("a &amp; b")))).first()[0] == "A & B"
+
+
 def test_a_small_spam_model_scores_within_the_row(spark, odd_dir, tmp_path, plan_of, stored_plans):
     model = spam.packaged_spam_model(spark, odd_dir, str(tmp_path), None)
     stored_plans.clear()

@@ -44,9 +44,11 @@ def _with_ampersand(piece: Column) -> Column:
     """What an ampersand and the ``piece`` up to the next one stand for."""
 
     def replaced(pattern: str, meaning: Callable[[Column], Column]) -> Column:
+        # The piece is passed along: Spark cannot plan a Python function whose argument has a lambda
+        # that uses the variable of an outer one.
         return let(
-            F.regexp_extract(piece, pattern, 0),
-            lambda found: F.concat(meaning(found), F.substr(piece, F.length(found) + 1)),
+            F.array(F.regexp_extract(piece, pattern, 0), piece),
+            lambda both: F.concat(meaning(both[0]), F.substr(both[1], F.length(both[0]) + 1)),
         )
 
     by_name = F.coalesce(replaced(_NAME, _named), replaced(_BARE_NAME, _named))
