@@ -1,11 +1,20 @@
 """UTC time arithmetic that does not depend on the time zone of the session."""
 
+from dataclasses import dataclass, replace
+from datetime import UTC, datetime, timedelta
+from typing import Self
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_MINUTE = 60_000_000
+MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 MINUTES_PER_DAY = 1440
 
+# A time as an object, as ISO 8601 text, or in microseconds since the epoch.
+Instant = datetime | str | int
+
+_EPOCH = datetime.fromtimestamp(0, UTC)
 _PLAIN_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\z"
 # ISO 8601, extended or basic form: date, hours and minutes, optional seconds, offset.
 _OFFSET_TIME = (
@@ -13,6 +22,48 @@ _OFFSET_TIME = (
 )
 
 
+def epoch_micros(time: Instant) -> int:
+    """Microseconds since the epoch. A time without an offset is taken as UTC."""
+    if isinstance(time, str):
+        time = datetime.fromisoformat(time)
+    if isinstance(time, datetime):
+        return (time.replace(tzinfo=time.tzinfo or UTC) - _EPOCH) // timedelta(microseconds=1)
+    return time
+
+
+def time_literal(time: Instant) -> Column:
+    return F.timestamp_micros(F.lit(epoch_micros(time)))
+
+
+@dataclass(frozen=True)
+class TimeRange:
+    """The times after ``start``, up to and including ``end``. A bound that is None is open.
+
+    Both are held in microseconds since the epoch, however they were given.
+    """
+
+    start: Instant | None = None
+    end: Instant | None = None
+
+    def __post_init__(self) -> None:
+        for name in ("start", "end"):
+            if (time := getattr(self, name)) is not None:
+                object.__setattr__(self, name, epoch_micros(time))
+
+    def holds(self, ts: str) -> Column:
+        after_start = F.lit(self.start is None or F.col(ts) > time_literal(self.start))
+        return after_start & F.lit(self.end is None or F.col(ts) <= time_literal(self.end))
+
+    def overlaps(self, start: int, end: int) -> bool:
+        return (self.start is None or self.start < end) and (self.end is None or start < self.end)
+
+    def for_windows(self, minutes: int, step: int = 1) -> Self:
+        """What the windows of ``minutes`` cover that end in this range on multiples of ``step``."""
+        length, stride = minutes * MICROS_PER_MINUTE, step * MICROS_PER_MINUTE
+        start = None if self.start is None else (self.start // stride + 1) * stride - length
+        return replace(self, start=start, end=self.end and self.end // stride * stride)
+
+
 def ceil_time(ts: Column | str, minutes: int = 1) -> Column:
     """Round up to a multiple of ``minutes``: the end of the window (start, end] that holds it."""
     micros = F.unix_micros(ts)
@@ -33,6 +84,11 @@ def epoch_minute(ts: Column | str) -> Column:
     return F.floor(F.unix_seconds(ts) / 60)
 
 
+def hour_number(ts: Column | str) -> Column:
+    """The hours from the epoch to the end of the hour (start, end] that holds the time."""
+    return (F.unix_seconds(ceil_time(ts, 60)) / 3600).cast("long")
+
+
 def utc_day(ts: Column | str) -> Column:
     """The number of whole days since the epoch."""
     return F.floor(epoch_minute(ts) / MINUTES_PER_DAY).cast("int")

@@ -49,6 +49,16 @@ def tidy_logs(logs: DataFrame) -> DataFrame:
     return logs.withColumn("container", tidied)
 
 
+def in_deliveries(logs: DataFrame, count: int) -> list[DataFrame]:
+    """The logs in ``count`` equal ranges of entry ids, as a collector would have handed them on."""
+    first, last = logs.agg(F.min("entry_id"), F.max("entry_id")).first()
+    if first is None:
+        return []
+    width = (last - first) // count + 1
+    ranges = [(start, min(start + width - 1, last)) for start in range(first, last + 1, width)]
+    return [logs.where(F.col("entry_id").between(*bounds)) for bounds in ranges]
+
+
 def looks_like_event() -> Column:
     line = F.col("line")
     braced = line.startswith("{") & line.endswith("}")
@@ -56,9 +66,15 @@ def looks_like_event() -> Column:
 
 
 def with_event_fields(
-    logs: DataFrame, fields: Sequence[str], types: Mapping[str, str] = FIELD_TYPES
+    logs: DataFrame,
+    fields: Sequence[str],
+    types: Mapping[str, str] = FIELD_TYPES,
+    flag: str | None = None,
 ) -> DataFrame:
-    """Add the named event fields; null where missing, of another type, or the line no event."""
+    """Add the named event fields; null where missing, of another type, or the line no event.
+
+    A further column ``flag``, if it is named, tells whether the line is an event.
+    """
     if not fields:
         return logs
     sources = {name: (name, *FIELD_ALIASES.get(name, ())) for name in fields}
@@ -70,7 +86,8 @@ def with_event_fields(
         return F.struct(*[F.coalesce(*values[name]).alias(name) for name in fields])
 
     event = json_object(F.when(looks_like_event(), F.col("line")), wanted, typed)
-    return logs.select("*", event.alias("_event")).select(*logs.columns, "_event.*")
+    flags = [F.col("_event").isNotNull().alias(flag)] if flag else []
+    return logs.select("*", event.alias("_event")).select(*logs.columns, "_event.*", *flags)
 
 
 @dataclass(frozen=True)
@@ -88,7 +105,11 @@ class Selector:
     types: Mapping[str, str] = field(default_factory=dict)
 
     def event_fields(self) -> list[str]:
-        return [name for name, _ in self._tests() if name not in LOG_COLUMNS]
+        tested = {**self.equals, **self.contains, **self.matches}
+        return [name for name in tested if name not in LOG_COLUMNS]
+
+    def field_types(self) -> dict[str, str]:
+        return {**FIELD_TYPES, **self.types}
 
     def condition(self) -> Column:
         """The full test, for rows that have the event fields as columns."""
@@ -98,7 +119,7 @@ class Selector:
         """What can be told without parsing JSON; it holds for every entry that is selected."""
         tests = [test for name, test in self._tests() if name in LOG_COLUMNS]
         if self.event_fields():
-            line, types = F.col("line"), {**FIELD_TYPES, **self.types}
+            line, types = F.col("line"), self.field_types()
             texts = [*self.equals.items(), *self.contains.items()]
             spelled_out = _all_of(
                 line.contains(text) for name, text in texts if types.get(name, "string") == "string"

@@ -11,7 +11,7 @@ from textmon.operators.alert_rules import AlertRule
 from textmon.operators.logs import Selector
 from textmon.operators.series import covered_minutes
 from textmon.plans.dashboards import DETECTED_DRIFTS, RELOADED_LINE, TASKS
-from textmon.plans.inputs import container_logs
+from textmon.plans.inputs import LogScope, container_logs
 from textmon.sources.files import write_lines, write_parquet
 from textmon.sources.workspace import checkpoint, output_folder
 
@@ -43,12 +43,14 @@ def monitoring_alert_rules(
     data_dir: str,
     out_dir: str | None = None,
     rules: Sequence[AlertRule] = MONITORING_RULES,
+    scope: LogScope = LogScope(),
 ) -> DataFrame:
     """Evaluate the rules for every container and minute in one scan, into the table ``alerts``."""
     folder = output_folder(spark, out_dir, "alert-rules")
-    entries = alert_rules.rule_entries(container_logs(spark, data_dir), rules).distinct()
+    logs = container_logs(spark, data_dir, scope.for_windows(max(rule.minutes for rule in rules)))
+    entries = alert_rules.rule_entries(logs, rules).distinct()
     evaluations = alert_rules.evaluate_rules(alert_rules.minute_counts(entries), rules)
-    return write_parquet(evaluations, f"{folder}/alerts")
+    return write_parquet(evaluations.where(scope.holds("evaluated_at")), f"{folder}/alerts")
 
 
 def model_update_alert_states(

@@ -1,7 +1,8 @@
 """The panels of the service dashboards, computed from the container logs.
 
 Every job narrows the logs to the entries and columns that it needs before it drops copies, so
-that the raw lines are filtered where they are read and not shuffled.
+that the raw lines are filtered where they are read and not shuffled. Its ``scope`` sets a time
+range, and the log store from which to read just that.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmon.functions import events
-from textmon.functions.clock import ceil_time
+from textmon.functions.clock import ceil_time, time_literal
 from textmon.functions.events import SENTIMENT_SERVICE, SPAM_SERVICE
 from textmon.functions.expressions import band, mapped
 from textmon.operators import series
@@ -26,7 +27,7 @@ from textmon.operators.logs import (
 )
 from textmon.operators.ordering import number_rows
 from textmon.operators.requests import PREDICT_ENDPOINT
-from textmon.plans.inputs import container_logs, production_model
+from textmon.plans.inputs import LogScope, container_logs, production_model
 
 TASKS = ("sentiment", "spam")
 CALLS, HIGH_PROBABILITY = "calls", "high_probability"
@@ -69,48 +70,63 @@ TILES = {
 }
 
 
-def drift_event_rates(spark: SparkSession, data_dir: str, minutes: int = 5) -> DataFrame:
+def drift_event_rates(
+    spark: SparkSession, data_dir: str, minutes: int = 5, scope: LogScope = LogScope()
+) -> DataFrame:
     """Chart the count and rate of the sentiment service's drift reports, by outcome."""
-    reports = select_entries(container_logs(spark, data_dir), DRIFT_REPORTS, ["status"])
+    logs = container_logs(spark, data_dir, scope.for_windows(minutes))
+    reports = select_entries(logs, DRIFT_REPORTS, ["status"])
     decided = reports.where(F.col("status").isin(DRIFT_DETECTED, NO_DRIFT))
     by = ["container", "status"]
     rates = series.count_over_time(each_entry_once(decided, by), by, minutes)
-    return rates.withColumnRenamed("n_entries", "n_events")
+    return rates.where(scope.holds("window_end")).withColumnRenamed("n_entries", "n_events")
 
 
-def prediction_volume_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_volume_series(
+    spark: SparkSession, data_dir: str, scope: LogScope = LogScope()
+) -> DataFrame:
     """Chart each API container's predictions in the last hour, and its five-minute rate."""
-    lines = classify_entries(container_logs(spark, data_dir), PREDICTION_LINES.items(), "task")
-    by = ["container"]
+    logs, by = container_logs(spark, data_dir, scope.for_windows(60)), ["container"]
+    lines = classify_entries(logs, PREDICTION_LINES.items(), "task")
     totals = series.step_totals(each_entry_once(lines, by), by, {"n": F.lit(1)})
-    return series.sliding(totals, by, minutes=60).agg(
+    volumes = series.sliding(totals, by, minutes=60).agg(
         F.sum("n").alias("n_last_hour"), series.recent_rate("n", minutes=5).alias("per_second")
     )
+    return volumes.where(scope.holds("window_end"))
 
 
-def mean_value_series(spark: SparkSession, data_dir: str, minutes: int = 5) -> DataFrame:
+def mean_value_series(
+    spark: SparkSession, data_dir: str, minutes: int = 5, scope: LogScope = LogScope()
+) -> DataFrame:
     """Chart the mean prediction probability and the mean reported confidence of each service."""
     sources = {"probability": PREDICTION_EVENTS, "avg_confidence": STATISTICS_EVENTS}
-    logs = container_logs(spark, data_dir)
+    logs = container_logs(spark, data_dir, scope.for_windows(minutes))
     found = classify_entries(logs, sources.items(), "metric", ["service", *sources])
     valued = found.withColumn("value", mapped("metric", {name: F.col(name) for name in sources}))
     entries = each_entry_once(valued.where("service is not null"), ["service", "metric", "value"])
-    return series.mean_over_time(entries, ["service", "metric"], "value", minutes)
+    means = series.mean_over_time(entries, ["service", "metric"], "value", minutes)
+    return means.where(scope.holds("window_end"))
 
 
-def api_calls_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def api_calls_by_status(
+    spark: SparkSession, data_dir: str, scope: LogScope = LogScope()
+) -> DataFrame:
     """Count successful and failed prediction calls per service and minute."""
-    logs = container_logs(spark, data_dir).where(F.col("line").contains(PREDICT_ENDPOINT))
-    calls = logs.withColumns({"app": app_name("container"), "status_type": call_status()})
+    logs = container_logs(spark, data_dir, scope.for_windows(1))
+    lines = logs.where(F.col("line").contains(PREDICT_ENDPOINT))
+    calls = lines.withColumns({"app": app_name("container"), "status_type": call_status()})
     by = ["app", "status_type"]
     entries = each_entry_once(calls.where("app is not null"), by)
     return series.step_totals(entries, by, {"n_calls": F.lit(1)})
 
 
-def model_updater_activity(spark: SparkSession, data_dir: str, minutes: int = 10) -> DataFrame:
+def model_updater_activity(
+    spark: SparkSession, data_dir: str, minutes: int = 10, scope: LogScope = LogScope()
+) -> DataFrame:
     """Count each model updater's idle polls and successful reloads per interval."""
     updaters = [(task, Selector(contains={"container": f"{task}-model-updater"})) for task in TASKS]
-    lines = classify_entries(container_logs(spark, data_dir), updaters, "task")
+    logs = container_logs(spark, data_dir, scope.for_windows(minutes, step=minutes))
+    lines = classify_entries(logs, updaters, "task")
     says = {
         name: F.col("line").contains(mapped("task", {t: text.format(task=t) for t in TASKS}))
         for name, text in (("n_up_to_date", UP_TO_DATE_LINE), ("n_reloads", RELOADED_LINE))
@@ -120,34 +136,55 @@ def model_updater_activity(spark: SparkSession, data_dir: str, minutes: int = 10
     return series.step_totals(each_entry_once(activity, [*by, *says]), by, counts, minutes)
 
 
-def high_probability_events(spark: SparkSession, data_dir: str, above: float = 0.8) -> DataFrame:
+def ui_sessions(spark: SparkSession, data_dir: str, scope: LogScope = LogScope()) -> DataFrame:
+    """Count the new user sessions of the front end per minute."""
+    starts = select_entries(container_logs(spark, data_dir, scope.for_windows(1)), NEW_SESSIONS)
+    return series.step_totals(each_entry_once(starts, []), [], {"n_sessions": F.lit(1)})
+
+
+def high_probability_events(
+    spark: SparkSession, data_dir: str, above: float = 0.8, scope: LogScope = LogScope()
+) -> DataFrame:
     """Search the logs for prediction events with a high probability."""
     fields = ["service", "probability"]
-    predictions = select_entries(container_logs(spark, data_dir), PREDICTION_EVENTS, fields)
+    predictions = select_entries(container_logs(spark, data_dir, scope), PREDICTION_EVENTS, fields)
     return each_entry_once(predictions.where(F.col("probability") > above), ["container", *fields])
 
 
-def drift_report_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List all drift reports of the sentiment service, numbered from the newest."""
+def drift_report_listing(
+    spark: SparkSession, data_dir: str, scope: LogScope = LogScope()
+) -> DataFrame:
+    """List the drift reports of the sentiment service, numbered from the newest."""
     fields = ["status", "p_value", "sample_size"]
-    found = select_entries(container_logs(spark, data_dir), DRIFT_REPORTS, fields)
+    found = select_entries(container_logs(spark, data_dir, scope), DRIFT_REPORTS, fields)
     reports = each_entry_once(found, ["container", *fields])
     return _newest_first(reports, []).select("position", *reports.columns)
 
 
-def low_confidence_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List all logged low-confidence alerts of each service, numbered from the newest."""
-    found = select_entries(container_logs(spark, data_dir), LOW_CONFIDENCE_ALERTS)
+def low_confidence_listing(
+    spark: SparkSession, data_dir: str, scope: LogScope = LogScope()
+) -> DataFrame:
+    """List the logged low-confidence alerts of each service, numbered from the newest."""
+    found = select_entries(container_logs(spark, data_dir, scope), LOW_CONFIDENCE_ALERTS)
     by_app = found.withColumn("app", app_name("service"))
     alerts = each_entry_once(by_app, ["app", "container", "line"])
     listed = _newest_first(alerts, ["app"])
     return listed.select("app", "position", "entry_id", "ts", "container", "line")
 
 
-def dashboard_status_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the tiles: per container, the last value of each count up to now, and its colour."""
-    logs = container_logs(spark, data_dir)
-    now = F.timestamp_seconds(F.lit(next(reversed(series.covered_minutes(logs)), 0)))
+def dashboard_status_tiles(
+    spark: SparkSession, data_dir: str, scope: LogScope = LogScope()
+) -> DataFrame:
+    """Fill the tiles: per container, the last value of each count up to now, and its colour.
+
+    Now is the end of the range; without one, the minute of the last entry.
+    """
+    covered = scope.for_windows(max(tile.minutes for tile in TILES.values()))
+    logs = container_logs(spark, data_dir, covered)
+    if covered.end is None:
+        now = F.timestamp_seconds(F.lit(next(reversed(series.covered_minutes(logs)), 0)))
+    else:
+        now = time_literal(covered.end)
     selectors = [(name, one) for name, tile in TILES.items() for one in tile.selectors]
     by = ["tile", "container"]
     entries = each_entry_once(classify_entries(logs, selectors, "tile"), by)
@@ -155,14 +192,14 @@ def dashboard_status_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     minutes = mapped("tile", {name: tile.minutes for name, tile in TILES.items()})
     counts = series.last_counts(series.step_totals(entries, by, {"n": F.lit(1)}), by, minutes, now)
     colours = {name: band(counts.n_entries, "green", tile.colours) for name, tile in TILES.items()}
-    return counts.withColumn("colour", mapped("tile", colours))
+    return counts.where(scope.holds("window_end")).withColumn("colour", mapped("tile", colours))
 
 
 def logged_text_rescore(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, scope: LogScope = LogScope()
 ) -> DataFrame:
     """Score the texts in the service logs again, to see how many answers a model would change."""
-    logs = container_logs(spark, data_dir)
+    logs = container_logs(spark, data_dir, scope)
     selector = Selector(contains={"container": SENTIMENT_SERVICE, "line": LOGGED_TEXT_START})
     lines = select_entries(logs, selector).select("entry_id", "container", "line").distinct()
     message = F.substr("line", F.instr("line", LOGGED_TEXT_START) + len(LOGGED_TEXT_START))

@@ -100,6 +100,13 @@ WHERE contains(container, task || '-model-updater')
 GROUP BY task, container, window_end HAVING n_up_to_date + n_reloads > 0
 """
 
+UI_SESSIONS = f"""
+WITH {LOG_ENTRIES}
+SELECT minute_end AS window_end, count(*) AS n_sessions
+FROM entries WHERE contains(container, 'ui') AND contains(line, 'New user session started')
+GROUP BY ALL
+"""
+
 HIGH_PROBABILITY_EVENTS = f"""
 WITH {LOG_ENTRIES}
 SELECT entry_id, ts, container, service, probability

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from textmon.functions import events
 from textmon.functions.clock import ceil_time, utc_date
 from textmon.operators.drift import DRIFT_DETECTED
-from textmon.operators.logs import app_name, call_status, with_event_fields
+from textmon.operators.logs import app_name, call_status, in_deliveries, with_event_fields
 from textmon.operators.lookups import fits_broadcast
 from textmon.sources.storage import Location
 from textmon.sources.tables import read_table
@@ -25,13 +25,8 @@ def service_hourly_rollup(
 ) -> DataFrame:
     """Load all logs into the hourly health table, as ``deliveries`` ranges of entry ids."""
     folder = output_folder(spark, out_dir, "hourly-health")
-    logs = read_table(spark, data_dir, "container_logs")
-    first, last = logs.agg(F.min("entry_id"), F.max("entry_id")).first()
-    if first is not None:
-        width = (last - first) // deliveries + 1
-        for start in range(first, last + 1, width):
-            end = min(start + width - 1, last)
-            load_delivery(logs.where(F.col("entry_id").between(start, end)), folder)
+    for delivery in in_deliveries(read_table(spark, data_dir, "container_logs"), deliveries):
+        load_delivery(delivery, folder)
     return health_table(spark, folder).read()
 
 

@@ -1,19 +1,34 @@
 """What several jobs take from the input tables."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmon.errors import ModelError
+from textmon.functions.clock import TimeRange
 from textmon.functions.text import Cleaning
 from textmon.models.sentiment import INTERCEPT, SentimentModel
 from textmon.operators.corpora import CORPORA, REVIEWS, Corpus, prepare, usable_rows
 from textmon.operators.frames import stack
-from textmon.operators.logs import tidy_logs
+from textmon.operators.logs import LOG_COLUMNS, tidy_logs
 from textmon.operators.tfidf import Vectorizer
+from textmon.sources.log_store import LogStore
 from textmon.sources.storage import Location
 from textmon.sources.tables import read_corpus, read_table, table_path
 
 
+@dataclass(frozen=True)
+class LogScope(TimeRange):
+    """Which logs a job looks at: by default all of the table ``container_logs``.
+
+    A listing gives the entries of the range. A chart gives the points of the range, each over its
+    whole window. With ``store_dir``, a ``LogStore``, no other hours are read than these need.
+    """
+
+    store_dir: str | None = None
+
+
 def cleaned_corpus(
     spark: SparkSession,
     data_dir: str,
@@ -70,6 +85,10 @@ def production_vectorizer(spark: SparkSession, data_dir: str) -> Vectorizer:
     return Vectorizer(terms.select("term", "idf"))
 
 
-def container_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+def container_logs(spark: SparkSession, data_dir: str, scope: LogScope = LogScope()) -> DataFrame:
     """The log entries with tidy container names. Copies are dropped later, from narrower rows."""
-    return tidy_logs(read_table(spark, data_dir, "container_logs"))
+    if scope.store_dir is None:
+        return tidy_logs(read_table(spark, data_dir, "container_logs").where(scope.holds("ts")))
+    if not Location(spark, scope.store_dir).exists():
+        raise FileNotFoundError(f"there is no log store in {scope.store_dir}")
+    return LogStore(spark, scope.store_dir).read(scope).select(*LOG_COLUMNS)

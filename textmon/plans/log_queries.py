@@ -1,4 +1,4 @@
-"""Ad-hoc questions to the container logs: any selector, any grouping, any window."""
+"""Ad-hoc questions to the container logs: any selector, grouping, window and time range."""
 
 from collections.abc import Sequence
 from dataclasses import replace
@@ -9,7 +9,7 @@ from textmon.functions import events
 from textmon.operators import series
 from textmon.operators.logs import LOG_COLUMNS, Selector, each_entry_once, select_entries
 from textmon.plans.dashboards import PREDICTION_EVENTS
-from textmon.plans.inputs import container_logs
+from textmon.plans.inputs import LogScope, container_logs
 
 ALERT_EVENTS = Selector(equals={"event": events.MONITORING_ALERT})
 SERVICE_EVENTS = Selector(contains={"event": "", "service": ""})
@@ -20,13 +20,14 @@ def log_search(
     data_dir: str,
     selector: Selector = ALERT_EVENTS,
     columns: Sequence[str] = ("container", "service", *events.ALERT_FIELDS),
+    scope: LogScope = LogScope(),
 ) -> DataFrame:
     """List the selected log entries with any columns and event fields; by default all alerts.
 
     A field that the services do not write is read as a string, unless the selector gives its type.
     """
     fields = [name for name in columns if name not in LOG_COLUMNS]
-    entries = select_entries(container_logs(spark, data_dir), selector, fields)
+    entries = select_entries(container_logs(spark, data_dir, scope), selector, fields)
     return each_entry_once(entries, columns)
 
 
@@ -37,10 +38,12 @@ def service_event_rates(
     by: Sequence[str] = ("service", "event"),
     minutes: int = 5,
     step: int = 1,
+    scope: LogScope = LogScope(),
 ) -> DataFrame:
     """Chart the count and rate of the selected entries; by default of each event per service."""
-    counts = series.count_over_time(log_search(spark, data_dir, selector, by), by, minutes, step)
-    return counts.withColumnRenamed("n_entries", "n_events")
+    entries = log_search(spark, data_dir, selector, by, scope.for_windows(minutes, step))
+    counts = series.count_over_time(entries, by, minutes, step)
+    return counts.where(scope.holds("window_end")).withColumnRenamed("n_entries", "n_events")
 
 
 def event_field_means(
@@ -51,8 +54,9 @@ def event_field_means(
     by: Sequence[str] = ("container",),
     minutes: int = 5,
     step: int = 1,
+    scope: LogScope = LogScope(),
 ) -> DataFrame:
     """Chart the mean of a numeric event field; by default the probability per container."""
     numeric = replace(selector, types={field: "number", **selector.types})
-    entries = log_search(spark, data_dir, numeric, [*by, field])
-    return series.mean_over_time(entries, by, field, minutes, step)
+    entries = log_search(spark, data_dir, numeric, [*by, field], scope.for_windows(minutes, step))
+    return series.mean_over_time(entries, by, field, minutes, step).where(scope.holds("window_end"))
