@@ -5,7 +5,7 @@ of a term are what is left of the number of texts.
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -115,11 +115,14 @@ class TextReference:
     with the shares of the texts ``below`` and ``at_most`` its start. Each term's range is cut into
     cells, about as many as it has steps, and a step is listed in all cells that it reaches. So a
     weight finds its step by an equi-join, and testing only scans the reference.
+
+    The ``settings`` are saved with it, and hold for the checks that bring none of their own.
     """
 
     vectorizer: Vectorizer
     steps: DataFrame
     n_texts: int
+    settings: TextDriftSettings = TextDriftSettings()
 
     @classmethod
     def from_texts(cls, vectorizer: Vectorizer, texts: DataFrame) -> "TextReference":
@@ -153,11 +156,16 @@ class TextReference:
     @classmethod
     def from_bundle(cls, saved: Bundle) -> "TextReference":
         vectorizer = Vectorizer(saved.tables["vocabulary"], saved.settings["ngram_range"])
-        return cls(vectorizer, saved.tables["term_steps"], saved.settings["n_texts"])
+        settings = TextDriftSettings(**saved.settings.get("drift", {}))
+        return cls(vectorizer, saved.tables["term_steps"], saved.settings["n_texts"], settings)
 
     def bundle(self) -> Bundle:
         vocabulary = self.vectorizer.terms.select("term", "term_index", "idf")
-        settings = {"n_texts": self.n_texts, "ngram_range": self.vectorizer.ngram_range}
+        settings = {
+            "n_texts": self.n_texts,
+            "ngram_range": self.vectorizer.ngram_range,
+            "drift": asdict(self.settings),
+        }
         return Bundle({"vocabulary": vocabulary, "term_steps": self.steps}, settings)
 
     def answer_checks(
@@ -204,6 +212,8 @@ class TextReference:
             *samples.columns,
             _status(testable, has_reference).alias("status"),
             (F.col("window_size") * int(has_reference)).alias("sample_size"),
+            (testable.cast("long") * self.vectorizer.size).alias("n_features"),
+            F.coalesce("n_drifted", F.lit(0)).alias("n_drifted"),
             *drift.SUMMARY_FIGURES,
         )
 

@@ -8,14 +8,19 @@ from pyspark.sql import functions as F
 from textmon.functions.events import SENTIMENT_SERVICE, drift_report_event, json_line
 from textmon.operators import drift
 from textmon.operators.corpora import REVIEWS
-from textmon.operators.frames import stack
 from textmon.operators.requests import replica_window, request_texts, text_records
-from textmon.operators.text_drift import TextDriftSettings, corpus_drift_reports, term_ks_tests
+from textmon.operators.text_drift import (
+    TextDriftSettings,
+    TextReference,
+    corpus_drift_reports,
+    term_ks_tests,
+)
 from textmon.operators.windows import ITEM, has_role
 from textmon.plans.inputs import cleaned_corpus, production_vectorizer, train_review_words
 from textmon.plans.references import (
+    ReferenceStore,
+    by_detector,
     feature_samples,
-    load_references,
     monitoring_initialize,
     text_reference,
 )
@@ -25,6 +30,7 @@ from textmon.sources.tables import read_table
 from textmon.sources.workspace import checkpoint, output_folder
 
 FEATURE = ("detector_id", "feature_index")
+COUNTS = ("n_features", "n_drifted")
 
 
 def feature_ks_drift(
@@ -55,37 +61,20 @@ def tabular_drift_report(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    significance: float = drift.SIGNIFICANCE,
-    detector_type: str = "tabular",
+    significance: float | None = None,
+    detector_type: str | None = None,
     reference_dir: str | None = None,
 ) -> DataFrame:
-    """Give each detector one verdict over all its features, and write the reports as JSON.
+    """Give each detector one verdict over its features, and write the reports as JSON.
 
-    The types ``ks`` and ``chi2`` look only at the numeric or only at the categorical features. An
-    unknown type acts as ``ks``.
+    The types ``ks`` and ``chi2`` look only at the numeric or only at the categorical features, and
+    ``tabular`` at all. An unknown type acts as ``ks``. Unless they are given, each detector has the
+    type and significance that were saved with its reference, or else ``tabular`` and 0.05.
     """
     folder = output_folder(spark, out_dir, "tabular-drift")
-    detector_type = drift.known_detector(detector_type)
-    kinds = {"ks": (feature_ks_drift, "distance"), "chi2": (feature_chi2_drift, "statistic")}
-    chosen = kinds.values() if detector_type == "tabular" else [kinds[detector_type]]
-    tests = stack(
-        test(spark, data_dir, reference_dir).withColumnRenamed(score, "score")
-        for test, score in chosen
-    )
-    detectors = feature_samples(spark, data_dir, reference_dir).groupBy("detector_id")
-    sizes = detectors.agg(F.count_if(F.col("side") == "current").alias("sample_size"))
-    summaries = drift.summarise_tests(tests, ["detector_id"], significance)
-    counts = ["n_features", "n_drifted"]
-    status = F.when(F.col("n_features") > 0, drift.verdict(F.col("n_drifted") > 0))
-    reports = checkpoint(
-        sizes.join(summaries, "detector_id", "left")
-        .fillna(0, counts)
-        .withColumn("status", status.otherwise(drift.ERROR))
-        .select("detector_id", "status", "sample_size", *counts, *drift.SUMMARY_FIGURES)
-    )
-    document = _report_document("detector_id", significance, detector_type)
-    add_lines(reports, document, f"{folder}/reports")
-    return reports
+    reports = feature_reports(spark, data_dir, reference_dir, significance, detector_type)
+    add_lines(reports, report_document("detector_id"), f"{folder}/reports")
+    return reports.select("detector_id", "status", "sample_size", *COUNTS, *drift.SUMMARY_FIGURES)
 
 
 def request_term_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,8 +126,8 @@ def corpus_drift_check(
         test = cleaned_corpus(spark, data_dir, REVIEWS, "test").selectExpr("clean_text AS text")
         corpora = {"test_reviews": test, "messages": read_table(spark, data_dir, "messages")}
     reports = checkpoint(corpus_drift_reports(vectorizer, reference, corpora, settings))
-    counted = reports.withColumn("n_features", F.lit(vectorizer.size))
-    add_lines(counted, _report_document("corpus", settings.significance, "ks"), f"{folder}/reports")
+    counted = _with_settings(reports.withColumn("n_features", F.lit(vectorizer.size)), settings)
+    add_lines(counted, report_document("corpus"), f"{folder}/reports")
     return reports
 
 
@@ -146,21 +135,19 @@ def text_drift_check(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    settings: TextDriftSettings = TextDriftSettings(),
+    settings: TextDriftSettings | None = None,
     reference_dir: str | None = None,
 ) -> DataFrame:
-    """Report per sentiment replica whether its latest request texts have drifted."""
+    """Report per sentiment replica whether its latest request texts have drifted.
+
+    Without ``settings``, those that were saved with the reference apply.
+    """
     folder = output_folder(spark, out_dir, "text-drift")
     reference = text_reference(spark, data_dir, reference_dir)
-    window = replica_window(settings.window_size)
-    calls = read_table(spark, data_dir, "api_requests")
-    essentials = checkpoint(window.essentials(text_records(calls, SENTIMENT_SERVICE)))
-    replicas, buffers = window.latest_sizes(essentials), window.latest_items(essentials)
-    texts = essentials.where(has_role(ITEM))
-    tested = reference.reports(replicas, buffers, texts, "replica_id", settings)
-    reports = checkpoint(tested.drop("window_size"))
+    settings = settings or reference.settings
+    reports = replica_reports(read_table(spark, data_dir, "api_requests"), reference, settings)
     add_lines(reports, drift_report_event(settings.significance), f"{folder}/events")
-    return reports
+    return reports.select("replica_id", "status", "sample_size", *drift.SUMMARY_FIGURES)
 
 
 def sampled_reference_drift_check(
@@ -175,26 +162,65 @@ def sampled_reference_drift_check(
     reference_dir = f"{folder}/references"
     if latest_manifest(spark, reference_dir) is None:
         monitoring_initialize(spark, data_dir, reference_dir)
-    settings = TextDriftSettings(**load_references(spark, reference_dir).settings["drift"])
-    return text_drift_check(spark, data_dir, folder, settings, reference_dir)
+    return text_drift_check(spark, data_dir, folder, reference_dir=reference_dir)
 
 
-def _report_document(subject: str, significance: float, detector_type: str) -> Column:
-    details = F.struct(F.lit(detector_type).alias("detector_type"), "p_min", "p_median", "p_std")
+def feature_reports(
+    spark: SparkSession,
+    tables_dir: str,
+    reference_dir: str | None,
+    significance: float | None = None,
+    detector_type: str | None = None,
+) -> DataFrame:
+    """The stored report of each feature detector, with the settings that it was checked by."""
+    samples = feature_samples(spark, tables_dir, reference_dir)
+    size = F.count_if(F.col("side") == "current").alias("sample_size")
+    detectors = samples.groupBy("detector_id").agg(size)
+    settings = {"detector_type": F.lit("tabular"), "significance": F.lit(drift.SIGNIFICANCE)}
+    if reference_dir is not None:
+        saved = by_detector(ReferenceStore(spark, reference_dir).feature_settings())
+        detectors = detectors.join(saved, "detector_id", "left")
+        settings = {name: F.coalesce(name, default) for name, default in settings.items()}
+    if detector_type is not None:
+        settings["detector_type"] = F.lit(drift.known_detector(detector_type))
+    if significance is not None:
+        settings["significance"] = F.lit(significance)
+    return checkpoint(drift.feature_reports(samples, checkpoint(detectors.withColumns(settings))))
+
+
+def replica_reports(
+    calls: DataFrame, reference: TextReference, settings: TextDriftSettings
+) -> DataFrame:
+    """The stored report on each sentiment replica's latest texts, with the settings behind it."""
+    window = replica_window(settings.window_size)
+    essentials = checkpoint(window.essentials(text_records(calls, SENTIMENT_SERVICE)))
+    replicas, buffers = window.latest_sizes(essentials), window.latest_items(essentials)
+    texts = essentials.where(has_role(ITEM))
+    tested = reference.reports(replicas, buffers, texts, "replica_id", settings)
+    return _with_settings(checkpoint(tested.drop("window_size")), settings)
+
+
+def report_document(*subject: str) -> Column:
+    """A row of ``feature_reports`` or ``replica_reports`` as JSON."""
     return json_line(
-        subject,
+        *subject,
         "status",
         (F.col("status") == drift.DRIFT_DETECTED).alias("drift_detected"),
         "p_value",
-        F.lit(significance).alias("threshold"),
+        F.col("significance").alias("threshold"),
         "drift_score",
         "sample_size",
         F.current_timestamp().alias("timestamp"),
-        F.struct("n_features", "n_drifted").alias("feature_drifts"),
-        details.alias("details"),
+        F.struct(*COUNTS).alias("feature_drifts"),
+        F.struct("detector_type", "p_min", "p_median", "p_std").alias("details"),
     )
 
 
+def _with_settings(reports: DataFrame, settings: TextDriftSettings) -> DataFrame:
+    described = {"detector_type": F.lit("ks"), "significance": F.lit(settings.significance)}
+    return reports.withColumns(described)
+
+
 def _numeric_values(spark: SparkSession, data_dir: str, reference_dir: str | None) -> DataFrame:
     samples = feature_samples(spark, data_dir, reference_dir)
     return drift.numeric_observations(samples, ["detector_id"], "numeric_features")

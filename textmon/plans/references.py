@@ -99,8 +99,7 @@ def monitoring_references_set(
     for texts in (train_review_words(spark, data_dir), live):
         store.set_drift_reference("texts", texts=texts, vectorizer=vectorizer)
 
-    name = F.concat(F.lit(DETECTOR_PREFIX), "detector_id")
-    samples = read_table(spark, data_dir, "feature_samples").withColumn("name", name)
+    samples = named_samples(spark, data_dir)
     store.set_feature_references(samples.where("side = 'reference'"), names=samples)
 
     scores = read_table(spark, data_dir, "holdout_scores").where("task = 'sentiment'")
@@ -113,12 +112,16 @@ class ReferenceStore:
     """Named references in one folder. Setting a name replaces it wholly, or not at all.
 
     The text, ratio and output checks take ``folder/name`` as their ``reference_dir``. The feature
-    checks take the folder, and use ``detector_N`` for detector N.
+    checks take the folder, and use ``detector_N`` for detector N. A check goes by the type and the
+    settings that were saved with a reference, unless it is given others.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._bundles = spark, NamedBundles(spark, str(folder))
 
+    def exists(self) -> bool:
+        return self._bundles.exists()
+
     def set_drift_reference(
         self,
         name: str,
@@ -130,7 +133,8 @@ class ReferenceStore:
     ) -> None:
         """From the ``FEATURE_COLUMNS`` of ``features``, or else from the ``text`` of ``texts``."""
         if features is not None:
-            bundle = Bundle({"features": self._feature_rows(features)}, {})
+            one_row = self._spark.range(1, numPartitions=1).select()
+            bundle = Bundle({"features": self._feature_rows(features), "names": one_row}, {})
         elif texts is not None and vectorizer is not None:
             numbered = numbered_texts(texts)
             bundle = TextReference.from_texts(vectorizer, numbered).bundle()
@@ -146,7 +150,8 @@ class ReferenceStore:
         settings: TextDriftSettings = TextDriftSettings(),
     ) -> None:
         """Set every ``name`` of ``names`` at once, to the rows of ``features`` that carry it."""
-        bundle = Bundle({"features": self._feature_rows(features, "name")}, {})
+        names = checkpoint(names.select("name").distinct())
+        bundle = Bundle({"features": self._feature_rows(features, "name"), "names": names}, {})
         self._bundles.save(_with_settings(bundle, settings, detector_type), names)
 
     def set_prediction_reference(self, name: str, probabilities: DataFrame) -> None:
@@ -159,6 +164,20 @@ class ReferenceStore:
         tables = [bundle.tables.get("features") for bundle in self._bundles.load_all()]
         return self._feature_rows(stack([self._no_features(), *filter(None, tables)]), "name")
 
+    def feature_settings(self) -> DataFrame:
+        """``name``, ``detector_type`` and ``significance`` of all feature references."""
+
+        def described(names: DataFrame, detector_type: str, significance: float) -> DataFrame:
+            settings = {"detector_type": detector_type, "significance": float(significance)}
+            return names.select("name", *[F.lit(x).alias(name) for name, x in settings.items()])
+
+        saved = [
+            described(tables["names"], settings["detector_type"], settings["drift"]["significance"])
+            for tables, settings in ((b.tables, b.settings) for b in self._bundles.load_all())
+            if "names" in tables
+        ]
+        return stack([described(self._no_features(), "", 0), *saved])
+
     def describe(self) -> DataFrame:
         """The count, non-zeros and range of the values of each reference's numeric features."""
         rows = self.features().withColumn("side", F.lit("reference"))
@@ -238,10 +257,21 @@ def feature_samples(
     samples = read_table(spark, tables_dir, "feature_samples")
     if reference_dir is None:
         return samples
+    saved = by_detector(ReferenceStore(spark, reference_dir).features())
+    current = samples.where("side != 'reference'")
+    return stack([current, saved.withColumn("side", F.lit("reference"))])
+
+
+def named_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``feature_samples`` with the ``name`` under which a store keeps each row's detector."""
+    name = F.concat(F.lit(DETECTOR_PREFIX), "detector_id")
+    return read_table(spark, tables_dir, "feature_samples").withColumn("name", name)
+
+
+def by_detector(saved: DataFrame) -> DataFrame:
+    """The rows of a store that belong to a detector, with its ``detector_id`` for their name."""
     number = F.regexp_extract("name", f"^{DETECTOR_PREFIX}(-?[0-9]+)$", 1).try_cast("bigint")
-    marks = {"detector_id": number, "side": F.lit("reference")}
-    saved = ReferenceStore(spark, reference_dir).features().withColumns(marks).drop("name")
-    return stack([samples.where("side != 'reference'"), saved.where("detector_id is not null")])
+    return saved.withColumn("detector_id", number).where("detector_id is not null").drop("name")
 
 
 def _with_settings(

@@ -22,6 +22,9 @@ class NamedBundles:
         schema = "name string, bundle string"
         self._catalogue = UpsertTable(spark, f"{folder}/_catalogue", schema, ["name"])
 
+    def exists(self) -> bool:
+        return self._catalogue.next_version() > 0
+
     def save(self, bundle: Bundle, names: DataFrame) -> None:
         """Make ``bundle`` all that there is of ``names``, even of those that have no rows in it."""
         place = f"bundle-{uuid.uuid4().hex[:12]}"
