@@ -1,9 +1,11 @@
+import functools
 import os
 from pathlib import Path
 
 import pytest
 
 from tests.support import odd_rows
+from tests.support.streams import run_with_stops
 from tests.support.tables import write_table
 from textmon.session import build_session
 from textmon.sources.tables import SCHEMAS
@@ -60,6 +62,16 @@ def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture
+def out(tmp_path):
+    return tmp_path / "out"
+
+
+@pytest.fixture
+def feed(spark, tmp_path, out):
+    return functools.partial(run_with_stops, spark, tmp_path / "inbox", out)
+
+
 @pytest.fixture
 def many_slices(spark, monkeypatch):
     """Keep small shuffles in several partitions, as large ones would be."""

@@ -7,11 +7,20 @@ import pytest
 
 from tests.support import brute_force
 from tests.support.brute_force import OutputDrift, PackagedModel, TextDrift, usable, valid_requests
-from tests.support.tables import assert_rows, in_time_order, json_lines, rows_of, table_rows
+from tests.support.tables import (
+    assert_rows,
+    in_time_order,
+    json_lines,
+    rows_of,
+    table_rows,
+    write_table,
+)
 from textmon.operators.logs import with_event_fields
 from textmon.operators.monitors import MonitorSettings
-from textmon.plans import drift, monitoring, references
+from textmon.operators.text_drift import TextDriftSettings
+from textmon.plans import detectors, drift, monitoring, references
 from textmon.plans.inputs import production_vectorizer, train_review_words
+from textmon.streaming.text_drift import scheduled_drift_stream
 
 
 def two_sided_features(data_dir, column):
@@ -282,3 +291,77 @@ def test_snapshots_accumulate_and_their_events_can_be_read_back(spark, odd_dir,
     events = with_event_fields(lines, ["service", "event", "avg_confidence"]).drop("line")
     expected = [(row.service, "prediction_stats", row.avg_confidence) for row in snapshot]
     assert_rows(events, expected * 2)
+
+
+def expected_detector_rows(data_dir, detector):
+    """From plain tests per term or feature, by the detector's own settings."""
+    settings, subjects = detector.settings, {}
+    if detector.watches == "texts":
+        dense = TextDrift(data_dir)
+        for replica, held in brute_force.replay_buffers(data_dir, settings.window_size)[0].items():
+            enough = len(held) >= settings.min_sample_size
+            tests = list(dense.tests([text for _, text in held]).values()) if enough else []
+            subjects[replica] = ("insufficient_data", len(held), tests)
+    else:
+        by_type = {"ks": expected_ks(data_dir), "chi2": expected_chi2(data_dir)}
+        found = by_type.get(detector.detector_type, by_type["ks"] + by_type["chi2"])
+        samples = table_rows(data_dir, "feature_samples")
+        for subject in {row.detector_id for row in samples}:
+            size = sum(row[1:3] == (subject, "current") for row in samples)
+            subjects[subject] = ("error", size, [(t[4], t[-1]) for t in found if t[0] == subject])
+    for subject, (untested, size, tests) in subjects.items():
+        n_drifted = sum(p < settings.significance / len(tests) for _, p in tests)
+        status = ("drift_detected" if n_drifted else "no_drift") if tests else untested
+        mean, least, _, _, score = brute_force.summary_figures(tests) if tests else [None] * 5
+        yield (detector.name, subject, status, size, len(tests), n_drifted, mean, least, score)
+
+
+def test_saved_detectors_check_by_their_own_settings(spark, odd_dir, tmp_path, out):
+    expected = [row for one in detectors.DETECTORS for row in expected_detector_rows(odd_dir, one)]
+    assert_rows(detectors.saved_detector_check(spark, odd_dir, str(out)), expected)
+    described = {
+        (report["detector"], report["threshold"], report["details"]["detector_type"])
+        for report in json_lines(out / "reports")
+    }
+    assert described == {
+        (one.name, one.settings.significance, one.detector_type) for one in detectors.DETECTORS
+    }
+
+    current = [row for row in table_rows(odd_dir, "feature_samples") if row.side != "reference"]
+    write_table(tmp_path, "feature_samples", current)
+    write_table(tmp_path, "api_requests", table_rows(odd_dir, "api_requests"))
+    names = ["text_short", "chi2", "never saved"]
+    later = detectors.load_and_check_detectors(spark, tmp_path, f"{out}/detectors", names)
+    missing = ("never saved", None, "no_reference", 0, 0, 0, None, None, None)
+    assert_rows(later, [*(row for row in expected if row[0] in names), missing])
+
+
+def test_each_feature_reference_keeps_its_type_unless_the_caller_overrides_it(spark, odd_dir, out):
+    store, samples = references.ReferenceStore(spark, out), references.named_samples(spark, odd_dir)
+    reference = samples.where("side = 'reference'")
+    store.set_feature_references(reference, samples, "chi2")
+    strict = TextDriftSettings(significance=0)
+    store.set_drift_reference("detector_1", None, None, reference.where("detector_id = 1"), "ks", strict)
+
+    def tested(**settings):
+        reports = drift.tabular_drift_report(spark, odd_dir, reference_dir=str(out), **settings)
+        return {row.detector_id: row for row in rows_of(reports.where("n_features > 0"))}
+
+    n_ks, n_chi2 = (Counter(t[0] for t in f(odd_dir)) for f in (expected_ks, expected_chi2))
+    as_saved, overridden = tested(), tested(detector_type="tabular", significance=1000)
+    assert {key: row.n_features for key, row in as_saved.items()} == {**n_chi2, 1: n_ks[1]}
+    assert {key: row.n_drifted for key, row in overridden.items()} == n_ks + n_chi2
+    assert as_saved[1].status == "no_drift"
+
+
+def test_text_checks_use_the_saved_window_unless_the_caller_overrides_it(spark, odd_dir, out):
+    texts, vectorizer = train_review_words(spark, odd_dir), production_vectorizer(spark, odd_dir)
+    short = TextDriftSettings(min_sample_size=5, window_size=20)
+    references.ReferenceStore(spark, out).set_drift_reference("a", texts, vectorizer, settings=short)
+
+    def largest_tested(job, **settings):
+        reports = job(spark, odd_dir, reference_dir=f"{out}/a", **settings)
+        return max(row.sample_size for row in rows_of(reports) if row.p_value is not None)
+
+    assert largest_tested(drift.text_drift_check) == largest_tested(scheduled_drift_stream) == 20
+    assert largest_tested(drift.text_drift_check, settings=TextDriftSettings(window_size=60)) == 60

@@ -1,24 +1,19 @@
 """Every stream is fed in several batches, stopped in the middle of one, and resumed."""
 
-import contextlib
 import functools
 import itertools
 import json
-import os
 import random
-import time
 from collections import Counter, defaultdict, deque
-from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
-from pyspark.sql.streaming import DataStreamWriter
 
 from tests.support import brute_force
 from tests.support.brute_force import OutputDrift, PackagedModel, TextDrift, valid_requests
 from tests.support.odd_rows import START
+from tests.support.streams import in_any_order, in_order, polling, state_after
 from tests.support.tables import (
     assert_matches_sql,
     assert_rows,
@@ -30,9 +25,8 @@ from tests.support.tables import (
 )
 from textmon.models.sentiment import SentimentModel
 from textmon.models.spam import SpamModel
-from textmon.operators.monitors import RECORD_SCHEMA, MonitorSettings
-from textmon.plans import dashboards, monitoring_sql
-from textmon.sources import upserts
+from textmon.operators.monitors import MonitorSettings
+from textmon.plans import dashboards, dashboards_sql, monitoring_sql
 from textmon.sources.tables import SCHEMAS
 from textmon.streaming import (
     hot_swap,
@@ -45,71 +39,6 @@ from textmon.streaming import (
     text_drift,
 )
 from textmon.streaming.runner import StreamOptions
-from textmon.streaming.state import CarriedWindows
-
-FILE_BY_FILE = StreamOptions(max_files_per_batch=1)
-
-
-def in_any_order(data_dir, table):
-    """Three deliveries with late rows, and with copies in different deliveries."""
-    rows = table_rows(data_dir, table)
-    random.Random(0).shuffle(rows)
-    return table, [rows[start::3] for start in range(3)]
-
-
-def in_order(data_dir, table, ends_delivery):
-    """Three deliveries in time order; each of the later ones repeats the row just before it."""
-    rows = in_time_order(data_dir, table)
-    cuts = [number for number, row in enumerate(rows) if ends_delivery(row)]
-    first, second = cuts[len(cuts) // 3], cuts[2 * len(cuts) // 3]
-    return table, [rows[: first + 1], rows[first : second + 1], rows[second:]]
-
-
-@pytest.fixture
-def out(tmp_path):
-    return tmp_path / "out"
-
-
-@pytest.fixture
-def feed(spark, tmp_path, out, monkeypatch):
-    """Runs a job over three deliveries, with a stop in each of the last two.
-
-    One stop comes before anything of the batch is committed, the other after all of its output but
-    before Spark has noted it as done.
-    """
-
-    def run(job, data_dir, table, deliveries):
-        inbox = tmp_path / "inbox"
-        for number, rows in enumerate(deliveries):
-            arrival = time.time() - 100 + number
-            os.utime(write_table(inbox, table, rows), (arrival, arrival))
-        for name in set(SCHEMAS) - {table}:
-            (inbox / f"{name}.parquet").symlink_to(Path(data_dir) / f"{name}.parquet")
-
-        attempts, foreach_batch = itertools.count(), DataStreamWriter.foreachBatch
-
-        def stop(*_):
-            raise InterruptedError("stopped on purpose")
-
-        def with_stops(writer, handle):
-            def handle_or_stop(batch, batch_id):
-                attempt = next(attempts)
-                with monkeypatch.context() as patch:
-                    if attempt == 1:
-                        patch.setattr(upserts, "commit_manifest", stop)
-                    handle(batch, batch_id)
-                if attempt in (1, 3):
-                    stop()
-
-            return foreach_batch(writer, handle_or_stop)
-
-        monkeypatch.setattr(DataStreamWriter, "foreachBatch", with_stops)
-        for _ in range(2):
-            with pytest.raises(StreamingQueryException, match="stopped on purpose"):
-                job(spark, str(inbox), str(out), FILE_BY_FILE)
-        return job(spark, str(inbox), str(out), FILE_BY_FILE)
-
-    return run
 
 
 def test_sentiment_serving(spark, feed, odd_dir, out):
@@ -175,8 +104,7 @@ def test_monitor_statistics_from_bounded_state(spark, feed, odd_dir, out):
         monitors.prediction_monitor_stream, odd_dir, *in_any_order(odd_dir, "monitor_feed")
     )
     assert_matches_sql(result, odd_dir, monitoring_sql.PREDICTION_WINDOW_STATS)
-    state = CarriedWindows(spark, str(out), RECORD_SCHEMA, MonitorSettings().window).read()
-    assert state.groupBy("service", "replica_id").count().where("count > 1001").isEmpty()
+    assert state_after(spark, out, 2).where("size(value.groupState.record_id) > 1001").isEmpty()
 
 
 def test_low_confidence_alerts(feed, odd_dir, out):
@@ -227,7 +155,7 @@ def test_what_comes_too_late_for_a_final_answer_is_quarantined(spark, odd_dir, t
     [
         pytest.param(logs.log_ingest_stream, logs_sql.INGESTED_EVENTS, id="ingest"),
         pytest.param(logs.prediction_rate_stream, logs_sql.PREDICTION_RATES, id="rates"),
-        pytest.param(logs.ui_sessions_stream, logs_sql.UI_SESSIONS, id="sessions"),
+        pytest.param(logs.ui_sessions_stream, dashboards_sql.UI_SESSIONS, id="sessions"),
         pytest.param(logs.alert_episodes_stream, logs_sql.ALERT_EPISODES, id="episodes"),
     ],
 )
@@ -370,29 +298,6 @@ def test_references_and_buffers_follow_the_package_in_service(feed, odd_dir, ten
     assert len(json_lines(tmp_path / "out" / "events")) == len(expected)
 
 
-@contextlib.contextmanager
-def polling(spark, data_dir, table, job, *arguments):
-    """Keeps one stream running. Gives a function that delivers a row and waits, and the result."""
-
-    def deliver(row):
-        path = write_table(data_dir / "staging", table, [row])
-        (data_dir / f"{table}.parquet" / path.name).hardlink_to(path)
-        for _ in range(2):
-            query.processAllAvailable()
-
-    (data_dir / f"{table}.parquet").mkdir()
-    with ThreadPoolExecutor() as pool:
-        options = StreamOptions(poll_seconds=1)
-        running = pool.submit(job, spark, str(data_dir), *arguments, options=options)
-        while not spark.streams.active and not running.done():
-            time.sleep(0.1)
-        (query,) = spark.streams.active
-        try:
-            yield deliver, running
-        finally:
-            query.stop()
-
-
 def test_a_polling_stream_takes_in_files_until_it_is_stopped(spark, tmp_path):
     with polling(spark, tmp_path, "container_logs", logs.ui_sessions_stream) as (deliver, job):
         deliver((1, START, "/ui", "stdout", "New user session started"))

@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit this library. The jobs run in any other, too."""
 
-from collections.abc import Mapping
+import contextlib
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import SparkSession
 
@@ -13,7 +14,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Unlike the INT96 default, this type has file statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # The ids that streams remember to recognise copies belong on disk, not on the heap.
+    # The recent ids and the buffers that streams hold belong on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -36,3 +37,17 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextlib.contextmanager
+def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the length of a ``with`` block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from textmon.functions.events import prediction_event
 from textmon.operators import requests
 from textmon.operators.windows import ITEM, has_role
+from textmon.streaming.copies import run_without_copies
 from textmon.streaming.runner import StreamOptions, append_lines, append_rows, read_stream
 
 SPAM_PREDICTIONS = (
@@ -16,14 +17,19 @@ SPAM_PREDICTIONS = (
 SENTIMENT_PREDICTIONS = f"{SPAM_PREDICTIONS}, sentiment string"
 
 
-def service_calls(
-    spark: SparkSession, data_dir: str, service: str, options: StreamOptions
-) -> DataFrame:
-    """The stream of parsed calls to ``service``, each once."""
+def run_service(
+    spark: SparkSession,
+    data_dir: str,
+    service: str,
+    handle_calls: Callable[[DataFrame, int], None],
+    folder: str,
+    options: StreamOptions,
+) -> None:
+    """Pass the parsed calls to ``service`` on in stored batches, each call once."""
     arriving = read_stream(spark, data_dir, "api_requests", options)
-    calls = arriving.where(F.col("service") == service).drop("service")
-    parsed = requests.parse_requests(calls.dropDuplicates(["request_id"]))
-    return parsed.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
+    parsed = requests.parse_requests(arriving.where(F.col("service") == service).drop("service"))
+    calls = parsed.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
+    run_without_copies(calls, ["request_id"], handle_calls, folder, options)
 
 
 def serve_batch(

@@ -14,9 +14,9 @@ from textmon.models.sentiment import SentimentModel
 from textmon.operators import runs
 from textmon.sources.storage import Location, commit_manifest, latest_manifest
 from textmon.sources.tables import read_table
-from textmon.sources.workspace import checkpoint, output_folder
-from textmon.streaming.calls import SENTIMENT_PREDICTIONS, serve_batch, service_calls
-from textmon.streaming.runner import StreamOptions, read_appended, run_stream
+from textmon.sources.workspace import output_folder
+from textmon.streaming.calls import SENTIMENT_PREDICTIONS, run_service, serve_batch
+from textmon.streaming.runner import StreamOptions, read_appended
 
 log = logging.getLogger(__name__)
 
@@ -45,10 +45,9 @@ def serve_with_model_swaps(
 
     def handle(calls: DataFrame, batch_id: int) -> None:
         slot.refresh(batch_id)
-        serve_batch(checkpoint(calls), batch_id, folder, SENTIMENT_SERVICE, slot.predict)
+        serve_batch(calls, batch_id, folder, SENTIMENT_SERVICE, slot.predict)
 
-    stream = service_calls(spark, requests_dir or data_dir, SENTIMENT_SERVICE, options)
-    run_stream(stream, handle, folder, options)
+    run_service(spark, requests_dir or data_dir, SENTIMENT_SERVICE, handle, folder, options)
     return read_appended(spark, f"{folder}/predictions", f"{SENTIMENT_PREDICTIONS}, run_id string")
 
 

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmon.functions.clock import MINUTES_PER_DAY, add_minutes, ceil_time, utc_day
+from textmon.functions.clock import MICROS_PER_HOUR, MINUTES_PER_DAY, add_minutes, utc_day
 from textmon.operators import alert_rules, series
 from textmon.operators.alert_rules import SERIES, AlertRule
 from textmon.operators.frames import stack
@@ -18,25 +18,16 @@ from textmon.plans.dashboards import (
     PREDICTION_EVENTS,
     operations_entries,
 )
+from textmon.plans.log_views import hourly_volumes
+from textmon.sources.log_store import LogStore
 from textmon.sources.upserts import UpsertTable
 from textmon.sources.workspace import checkpoint, output_folder
-from textmon.streaming.runner import (
-    StreamOptions,
-    append_rows,
-    read_appended,
-    read_stream,
-    run_stream,
-)
+from textmon.streaming.copies import run_without_copies
+from textmon.streaming.runner import StreamOptions, append_rows, read_stream, run_stream
 
-LIFTED_FIELDS = "service event status level metric detector sample_size p_value threshold".split()
-EVENTS_SCHEMA = (
-    "entry_id bigint, ts timestamp, container string, log_stream string, service string, "
-    "event string, status string, level string, metric string, detector string, "
-    "sample_size bigint, p_value double, threshold double"
-)
 RATES_SCHEMA = (
     "service string, window_end timestamp, n_events bigint, rate_5m double, rate_1m double, "
-    "mean_probability double"
+    "mean_probability double, n_last_minute bigint, n_values bigint, total double"
 )
 SESSIONS_SCHEMA = "window_end timestamp, n_sessions bigint"
 OPERATIONS_SCHEMA = "metric string, source string, window_end timestamp, n_lines bigint"
@@ -53,18 +44,43 @@ def log_ingest_stream(
     out_dir: str | None = None,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Ship every log line once into ``events``, with the fields of JSON events as columns.
+    """Ship every log line once into the store ``events``, with the fields of JSON events as columns.
 
-    The written table also has the raw ``line``.
+    The store also has the raw ``line``, and any log job can read a time range of it. The stream
+    holds no state: a copy is recognised in the stored hour of its own time.
     """
     folder = output_folder(spark, out_dir, "log-ingest")
-    entries = _logs(spark, data_dir, options).dropDuplicates(["entry_id"])
+    store = LogStore(spark, f"{folder}/events")
+    run_stream(_logs(spark, data_dir, options), lambda logs, _: store.load(logs), folder, options)
+    return store.read().drop("line", "is_event")
+
+
+def log_retention_stream(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    options: StreamOptions = StreamOptions(),
+    retention_hours: float = 24,
+) -> DataFrame:
+    """Hold only the latest hours in the store ``events``, and give their volume per container.
+
+    An hour expires once it ends ``retention_hours`` or more before the latest line so far. Until
+    then it takes in late lines, each once; afterwards it takes none. See ``LogStore.expire``.
+    """
+    retention = round(retention_hours * MICROS_PER_HOUR)
+    if retention <= 0:
+        raise ValueError("the retention must be positive")
+    folder = output_folder(spark, out_dir, "log-retention")
+    store = LogStore(spark, f"{folder}/events")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        append_rows(batch, f"{folder}/events", batch_id)
+    def handle(logs: DataFrame, batch_id: int) -> None:
+        (latest,) = logs.agg(F.unix_micros(F.max("ts"))).first()
+        if latest is not None:
+            store.expire(latest - retention)
+            store.load(logs)
 
-    run_stream(with_event_fields(entries, LIFTED_FIELDS), handle, folder, options)
-    return read_appended(spark, f"{folder}/events", EVENTS_SCHEMA)
+    run_stream(_logs(spark, data_dir, options), handle, folder, options)
+    return hourly_volumes(store.read())
 
 
 def prediction_rate_stream(
@@ -73,22 +89,36 @@ def prediction_rate_stream(
     out_dir: str | None = None,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Keep each service's prediction rate and mean probability over five sliding minutes."""
-    folder = output_folder(spark, out_dir, "prediction-rates")
+    """Keep each service's prediction rate and mean probability over five sliding minutes.
+
+    The table ``series`` also has the sums behind these figures, to which late lines are added.
+    """
+    folder, keys = output_folder(spark, out_dir, "prediction-rates"), ["service", "window_end"]
+    table = UpsertTable(spark, f"{folder}/series", RATES_SCHEMA, keys, by_day="window_end")
+    amounts = {
+        "n_events": F.lit(1),
+        "n_values": F.col("probability").isNotNull().cast("int"),
+        "total": F.col("probability"),
+    }
+    figures = {
+        "rate_5m": F.col("n_events") / 300,
+        "rate_1m": F.col("n_last_minute") / 60,
+        "mean_probability": F.try_divide("total", "n_values"),
+    }
+
+    def handle(events: DataFrame, batch_id: int) -> None:
+        windows = series.sliding(series.step_totals(events, ["service"], amounts), ["service"], 5)
+        added = windows.agg(
+            *[F.sum(name).alias(name) for name in amounts],
+            F.sum(F.expr("if(age = 0, n_events, 0)")).alias("n_last_minute"),
+        )
+        table.upsert(_new_totals(table, checkpoint(added), keys).withColumns(figures), batch_id)
+
     fields = ["service", "probability"]
     found = select_entries(_logs(spark, data_dir, options), PREDICTION_EVENTS, fields)
     narrow = found.where("service is not null").select("entry_id", "ts", *fields)
-    # A stream that updates its results may aggregate only once, so each event is its own total.
-    events = narrow.dropDuplicates(["entry_id"]).select(
-        *fields, ceil_time("ts").alias("window_end"), F.lit(1).alias("n")
-    )
-    rates = series.sliding(events, ["service"], minutes=5).agg(
-        F.sum("n").alias("n_events"),
-        series.recent_rate("n", minutes=5).alias("rate_5m"),
-        F.coalesce(series.recent_rate("n", minutes=1), F.lit(0.0)).alias("rate_1m"),
-        F.avg("probability").alias("mean_probability"),
-    )
-    return _keep_current(rates, RATES_SCHEMA, ["service", "window_end"], folder, options)
+    run_without_copies(narrow, ["entry_id"], handle, folder, options)
+    return table.read().select(*keys, "n_events", *figures)
 
 
 def ui_sessions_stream(
@@ -97,12 +127,17 @@ def ui_sessions_stream(
     out_dir: str | None = None,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Count the new user sessions of the front end per minute."""
-    folder = output_folder(spark, out_dir, "ui-sessions")
+    """Count the new user sessions of the front end per minute, as the lines arrive."""
+    folder, keys = output_folder(spark, out_dir, "ui-sessions"), ["window_end"]
+    table = UpsertTable(spark, f"{folder}/series", SESSIONS_SCHEMA, keys, by_day="window_end")
+
+    def handle(sessions: DataFrame, batch_id: int) -> None:
+        added = checkpoint(series.step_totals(sessions, [], {"n_sessions": F.lit(1)}))
+        table.upsert(_new_totals(table, added, keys), batch_id)
+
     starts = select_entries(_logs(spark, data_dir, options), NEW_SESSIONS).select("entry_id", "ts")
-    sessions = starts.dropDuplicates(["entry_id"])
-    counts = series.step_totals(sessions, [], {"n_sessions": F.lit(1)})
-    return _keep_current(counts, SESSIONS_SCHEMA, ["window_end"], folder, options)
+    run_without_copies(starts, ["entry_id"], handle, folder, options)
+    return table.read()
 
 
 def alert_episodes_stream(
@@ -122,9 +157,9 @@ def alert_episodes_stream(
     counts = UpsertTable(spark, f"{folder}/counts", RULE_COUNTS_SCHEMA, keys, by_day="window_end")
     episodes, reach = _daily_episodes(spark, folder), max(rule.minutes for rule in rules) - 1
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        changed = checkpoint(batch)
-        counts.upsert(changed, batch_id)
+    def handle(entries: DataFrame, batch_id: int) -> None:
+        changed = checkpoint(alert_rules.minute_counts(entries))
+        counts.upsert(_new_totals(counts, changed, keys), batch_id)
         days = F.sequence(utc_day("window_end"), utc_day(add_minutes("window_end", reach)))
         touched = changed.select(*SERIES, F.explode(days).alias("number")).distinct()
         day = F.timestamp_seconds(F.col("number").cast("long") * MINUTES_PER_DAY * 60)
@@ -137,8 +172,7 @@ def alert_episodes_stream(
         episodes.upsert(alert_rules.episodes(own, [*SERIES, "day"]), batch_id)
 
     selected = alert_rules.rule_entries(_logs(spark, data_dir, options), rules)
-    entries = selected.dropDuplicates(["entry_id", "rule"])
-    run_stream(alert_rules.minute_counts(entries), handle, folder, options, "update")
+    run_without_copies(selected, ["entry_id", "rule"], handle, folder, options)
     return read_episodes(spark, folder)
 
 
@@ -164,19 +198,16 @@ def operations_dashboard_stream(
     keys = ["metric", "source", "window_end"]
     table = UpsertTable(spark, f"{folder}/series", OPERATIONS_SCHEMA, keys, by_day="window_end")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        new = checkpoint(batch)
+    def handle(new: DataFrame, batch_id: int) -> None:
         listed = new.where(F.col("metric") == HIGH_PROBABILITY).selectExpr(
             "entry_id", "ts", "source AS container", "service", "probability"
         )
         append_rows(listed, f"{folder}/{HIGH_PROBABILITY}", batch_id)
         added = checkpoint(new.groupBy(*keys).agg(F.count("*").alias("n_lines")))
-        before = table.read(table.days_of(added)).join(added, keys, "semi")
-        totals = stack([before, added]).groupBy(*keys).agg(F.sum("n_lines").alias("n_lines"))
-        table.upsert(totals, batch_id)
+        table.upsert(_new_totals(table, added, keys), batch_id)
 
     entries = operations_entries(_logs(spark, data_dir, options), updater_minutes, above)
-    run_stream(entries.dropDuplicates(["entry_id", "metric"]), handle, folder, options)
+    run_without_copies(entries, ["entry_id", "metric"], handle, folder, options)
     return table.read()
 
 
@@ -190,15 +221,8 @@ def _logs(spark: SparkSession, data_dir: str, options: StreamOptions) -> DataFra
     return tidy_logs(read_stream(spark, data_dir, "container_logs", options))
 
 
-def _keep_current(
-    windows: DataFrame, schema: str, keys: Sequence[str], folder: str, options: StreamOptions
-) -> DataFrame:
-    """Upsert the changed rows of a streaming aggregate into ``series``, and give that table."""
-    table = UpsertTable(windows.sparkSession, f"{folder}/series", schema, keys, by_day="window_end")
-
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        # A replayed batch has to be computed even if its upsert is skipped, to commit its state.
-        table.upsert(checkpoint(changed), batch_id)
-
-    run_stream(windows, handle, folder, options, "update")
-    return table.read()
+def _new_totals(table: UpsertTable, added: DataFrame, keys: list[str]) -> DataFrame:
+    """The sums in the stored rows ``added``, each with what ``table`` holds for its keys."""
+    before = table.read(table.days_of(added)).join(added, keys, "semi")
+    sums = [F.sum(name).alias(name) for name in added.drop(*keys).columns]
+    return stack([before, added]).groupBy(*keys).agg(*sums)

@@ -2,6 +2,7 @@
 
 from textmon.plans.alerts_sql import MONITORING_ALERT_RULES
 from textmon.plans.dashboards_sql import LOG_ENTRIES, window_ends
+from textmon.plans.log_views_sql import LOG_STORE_LOAD
 
 INGESTED_EVENTS = f"""
 WITH {LOG_ENTRIES}
@@ -19,11 +20,8 @@ FROM (SELECT *, {window_ends(5)} AS window_end FROM entries)
 WHERE event = 'prediction' AND service IS NOT NULL GROUP BY service, window_end
 """
 
-UI_SESSIONS = f"""
-WITH {LOG_ENTRIES}
-SELECT minute_end AS window_end, count(*) AS n_sessions
-FROM entries WHERE contains(container, 'ui') AND contains(line, 'New user session started')
-GROUP BY ALL
+RETAINED_VOLUMES = f"""
+SELECT * FROM ({LOG_STORE_LOAD}) QUALIFY hour_end > max(last_ts) OVER () - INTERVAL 24 HOUR
 """
 
 ALERT_EPISODES = f"""

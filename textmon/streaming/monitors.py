@@ -11,6 +11,7 @@ from textmon.operators.windows import CHECK, ITEM, RESET, has_role
 from textmon.plans.references import output_reference
 from textmon.sources.upserts import UpsertTable
 from textmon.sources.workspace import checkpoint, output_folder
+from textmon.streaming.buffers import RingBuffers
 from textmon.streaming.runner import (
     StreamOptions,
     append_lines,
@@ -48,16 +49,13 @@ def prediction_monitor_stream(
     No ids are remembered: a copy is either still in the window, or too old to enter it.
     """
     folder = output_folder(spark, out_dir, "prediction-monitor")
-    windows = CarriedWindows(spark, folder, RECORD_SCHEMA, settings.window)
     table = UpsertTable(spark, f"{folder}/statistics", STATISTICS_SCHEMA, MONITOR)
 
-    def handle(records: DataFrame, batch_id: int) -> None:
-        def publish(essentials: DataFrame) -> None:
-            table.upsert(monitors.window_statistics(essentials, MONITOR, settings), batch_id)
-
-        windows.advance(records, batch_id, publish)
+    def publish(essentials: DataFrame, batch_id: int) -> None:
+        statistics = monitors.window_statistics(essentials, MONITOR, settings)
+        table.upsert(checkpoint(statistics), batch_id)
 
-    run_stream(_records(spark, data_dir, options), handle, folder, options)
+    RingBuffers(_records(spark, data_dir, options), settings.window, folder).run(options, publish)
     return table.read()
 
 

@@ -20,7 +20,7 @@ from textmon.sources.bundles import Bundle, load_bundle, remove_own_superseded,
 from textmon.sources.storage import Location
 from textmon.sources.tables import read_corpus
 from textmon.sources.workspace import checkpoint, output_folder
-from textmon.streaming.calls import SENTIMENT_PREDICTIONS, serve_batch, service_calls
+from textmon.streaming.calls import SENTIMENT_PREDICTIONS, run_service, serve_batch
 from textmon.streaming.runner import (
     StreamOptions,
     append_lines,
@@ -60,8 +60,7 @@ def model_hot_swap_stream(
         serve_batch(calls, step_id, folder, SENTIMENT_SERVICE, predict)
 
     handle = _by_tenure(spark, data_dir, folder, options, serve)
-    stream = service_calls(spark, data_dir, SENTIMENT_SERVICE, options)
-    run_stream(stream, lambda calls, batch_id: handle(checkpoint(calls), batch_id), folder, options)
+    run_service(spark, data_dir, SENTIMENT_SERVICE, handle, folder, options)
     return read_appended(spark, f"{folder}/predictions", f"{SENTIMENT_PREDICTIONS}, run_id string")
 
 

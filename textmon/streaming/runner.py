@@ -1,30 +1,36 @@
-"""What all streams share: triggering, dropping copies, and output that survives a replay."""
+"""What all streams share: triggering, and output that survives a replay."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from textmon.session import temporary_setting
 from textmon.sources.files import write_lines, write_parquet
 from textmon.sources.storage import Location
 from textmon.sources.tables import stream_table
 
 BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
 
+_EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
 
 @dataclass(frozen=True)
 class StreamOptions:
     """How a stream is fed.
 
     Without ``poll_seconds`` it works off the files that are there and stops; with it, it looks for
-    new ones at that interval until it is stopped. No row is ever dropped for being late, for which
-    some streams keep every id in their state store. The streams that need their feed in time order
+    new ones at that interval until it is stopped. The streams that need their feed in time order
     commit a backlog in steps of about ``rows_per_step``.
+
+    No row is ever dropped for being late. ``watermark_minutes`` only says for how much event time
+    ids are held in the state store; a row that is later than that is checked against a table.
     """
 
     max_files_per_batch: int | None = None
     poll_seconds: int | None = None
     rows_per_step: int = 100_000_000
+    watermark_minutes: int = 60
 
 
 def read_stream(
@@ -60,7 +66,9 @@ def run_stream(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{options.poll_seconds} seconds")
-    query = writer.option("checkpointLocation", f"{folder}/checkpoint").start()
+    # No output waits for a watermark, so evicting state can wait for the next batch with rows.
+    with temporary_setting(stream.sparkSession, _EMPTY_BATCHES, "false"):
+        query = writer.option("checkpointLocation", f"{folder}/checkpoint").start()
     try:
         query.awaitTermination()
     finally:

@@ -11,14 +11,14 @@ from textmon.operators.windows import ITEM, has_role
 from textmon.plans.inputs import production_model
 from textmon.plans.spam import packaged_spam_model
 from textmon.sources.upserts import UpsertTable
-from textmon.sources.workspace import checkpoint, output_folder
+from textmon.sources.workspace import output_folder
 from textmon.streaming.calls import (
     SENTIMENT_PREDICTIONS,
     SPAM_PREDICTIONS,
+    run_service,
     serve_batch,
-    service_calls,
 )
-from textmon.streaming.runner import StreamOptions, read_appended, run_stream
+from textmon.streaming.runner import StreamOptions, read_appended
 from textmon.streaming.state import CarriedWindows
 
 REPLICA_STATISTICS = (
@@ -39,9 +39,9 @@ def sentiment_serve_stream(
     model = production_model(spark, data_dir, model_dir)
 
     def handle(calls: DataFrame, batch_id: int) -> None:
-        serve_batch(checkpoint(calls), batch_id, folder, SENTIMENT_SERVICE, model.predict)
+        serve_batch(calls, batch_id, folder, SENTIMENT_SERVICE, model.predict)
 
-    run_stream(service_calls(spark, data_dir, SENTIMENT_SERVICE, options), handle, folder, options)
+    run_service(spark, data_dir, SENTIMENT_SERVICE, handle, folder, options)
     return read_appended(spark, f"{folder}/predictions", SENTIMENT_PREDICTIONS)
 
 
@@ -60,9 +60,9 @@ def spam_serve_stream(
         return model.predict(texts, "request_id")
 
     def handle(calls: DataFrame, batch_id: int) -> None:
-        serve_batch(checkpoint(calls), batch_id, folder, SPAM_SERVICE, predict)
+        serve_batch(calls, batch_id, folder, SPAM_SERVICE, predict)
 
-    run_stream(service_calls(spark, data_dir, SPAM_SERVICE, options), handle, folder, options)
+    run_service(spark, data_dir, SPAM_SERVICE, handle, folder, options)
     return read_appended(spark, f"{folder}/predictions", SPAM_PREDICTIONS)
 
 
@@ -82,15 +82,14 @@ def serve_and_monitor_stream(
     windows = CarriedWindows(spark, folder, record_schema, window)
     table = UpsertTable(spark, f"{folder}/statistics", REPLICA_STATISTICS, window.keys)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(calls: DataFrame, batch_id: int) -> None:
         def publish(essentials: DataFrame) -> None:
             table.upsert(window_statistics(essentials, window.keys, settings), batch_id)
 
-        calls = checkpoint(batch)
         predictions = serve_batch(calls, batch_id, folder, SENTIMENT_SERVICE, model.predict)
         scored = predictions.drop("sentiment").withColumn("role", F.lit(ITEM))
         others = calls.where(~has_role(ITEM)).select(*requests.RECORD_COLUMNS)
         windows.advance(stack([scored, others]), batch_id, publish)
 
-    run_stream(service_calls(spark, data_dir, SENTIMENT_SERVICE, options), handle, folder, options)
+    run_service(spark, data_dir, SENTIMENT_SERVICE, handle, folder, options)
     return table.read()

@@ -1,8 +1,8 @@
 """Count-based windows that are carried from one micro-batch to the next.
 
-Spark's keyed state hands all new rows of a key to one task, and one replica may take a third of
-the traffic. So the windows are kept as a table instead, and every batch advances them with the
-batch operators, which spread a busy key over the cluster.
+``RingBuffers`` give a window as it is after a batch. A stream that needs it as it was at each check
+within the batch, or that makes its records inside the batch, keeps the windows as a table instead,
+and advances them with the batch operators, which spread a busy key over the cluster.
 """
 
 from collections.abc import Callable, Mapping

@@ -11,6 +11,7 @@ from textmon.operators.windows import CHECK, ITEM, RESET, has_role
 from textmon.plans.references import text_reference
 from textmon.sources.bundles import load_bundle, save_bundle
 from textmon.sources.workspace import output_folder
+from textmon.streaming.buffers import RingBuffers
 from textmon.streaming.runner import (
     StreamOptions,
     append_lines,
@@ -37,9 +38,10 @@ def text_buffer_stream(
 ) -> DataFrame:
     """Keep each sentiment replica's latest request texts since its last reset."""
     folder = output_folder(spark, out_dir, "text-buffers")
-    buffers = _buffers(spark, folder, settings)
-    run_stream(_records(spark, data_dir, options), buffers.advance, folder, options)
-    return buffers.window.latest_items(buffers.read()).select(
+    window = requests.replica_window(settings.window_size)
+    buffers = RingBuffers(_records(spark, data_dir, options), window, folder)
+    buffers.run(options)
+    return window.latest_items(buffers.read()).select(
         "replica_id",
         "position",
         "request_id",
@@ -53,10 +55,13 @@ def scheduled_drift_stream(
     data_dir: str,
     out_dir: str | None = None,
     options: StreamOptions = StreamOptions(),
-    settings: TextDriftSettings = TextDriftSettings(),
+    settings: TextDriftSettings | None = None,
     reference_dir: str | None = None,
 ) -> DataFrame:
-    """Answer every drift check in a time-ordered request feed from the buffer at that moment."""
+    """Answer every drift check in a time-ordered request feed from the buffer at that moment.
+
+    Without ``settings``, those that were saved with the reference apply.
+    """
     folder = output_folder(spark, out_dir, "scheduled-drift")
     if reference_dir is None:
         # Saved once, so that neither a batch nor a restart goes through the corpus again.
@@ -64,7 +69,8 @@ def scheduled_drift_stream(
         if load_bundle(spark, reference_dir) is None:
             save_bundle(spark, text_reference(spark, data_dir).bundle(), reference_dir)
     reference = text_reference(spark, data_dir, reference_dir)
-    buffers = _buffers(spark, folder, settings)
+    settings, schema = settings or reference.settings, f"{requests.RECORD_SCHEMA}, text string"
+    buffers = CarriedWindows(spark, folder, schema, requests.replica_window(settings.window_size))
 
     def handle(records: DataFrame, batch_id: int) -> None:
         def answer(checks: DataFrame, items: DataFrame) -> None:
@@ -85,8 +91,3 @@ def _records(
 ) -> DataFrame:
     arriving = read_stream(spark, data_dir, "api_requests", options, ordered)
     return requests.text_records(arriving, SENTIMENT_SERVICE)
-
-
-def _buffers(spark: SparkSession, folder: str, settings: TextDriftSettings) -> CarriedWindows:
-    schema = f"{requests.RECORD_SCHEMA}, text string"
-    return CarriedWindows(spark, folder, schema, requests.replica_window(settings.window_size))
