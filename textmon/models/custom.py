@@ -1,26 +1,41 @@
 """Scoring with a model that the caller brings along."""
 
+import pkgutil
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from pathlib import Path
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textmon.models.artifacts import ship_folder
 from textmon.models.packages import text_column
 
 Predictor = Callable[[list[str]], Sequence[float]]
 
 
 class TextModel(Protocol):
-    """Anything picklable that can load its own files on an executor."""
+    """Anything picklable that can set itself up on an executor. For files, see ``FileModel``."""
 
     def load(self) -> Predictor:
         """Called once per task; the result maps a batch of raw texts to as many probabilities."""
 
 
+@dataclass(frozen=True)
+class FileModel:
+    """A model with files of its own, in a ``folder`` that the executors need not see.
+
+    Once per task, ``read`` gets the executor's copy of the folder and gives the predictor. It may
+    be named as ``module:function``, and is pickled like any function of a job.
+    """
+
+    folder: str
+    read: Callable[[Path], Predictor] | str
+
+
 @dataclass(frozen=True)
 class KeywordModel:
     """A rule-based stand-in for a trained model: one probability with a keyword, one without."""
@@ -37,16 +52,17 @@ class KeywordModel:
         return self.with_keyword if found else self.without_keyword
 
 
-def score_with(texts: DataFrame, model: TextModel) -> DataFrame:
+def score_with(texts: DataFrame, model: TextModel | FileModel) -> DataFrame:
     """Add the ``probability`` that ``model`` gives the column ``text``, or else the first column.
 
     Null texts are not passed to the model and stay null. The job fails unless the model answers
     every text with one number from 0 to 1.
     """
+    load = _loader(texts.sparkSession, model)
 
     @F.arrow_udf("double")
     def probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        predict = model.load()
+        predict = load()
         for batch in batches:
             is_null = batch.is_null().to_numpy(zero_copy_only=False)
             results = np.zeros(len(batch))
@@ -57,6 +73,14 @@ def score_with(texts: DataFrame, model: TextModel) -> DataFrame:
     return texts.withColumn("probability", probability(F.col(text_column(texts)).cast("string")))
 
 
+def _loader(spark: SparkSession, model: TextModel | FileModel) -> Callable[[], Predictor]:
+    if not isinstance(model, FileModel):
+        return model.load
+    read = pkgutil.resolve_name(model.read) if isinstance(model.read, str) else model.read
+    files = ship_folder(spark, model.folder)
+    return lambda: read(files.local_path())
+
+
 def _checked(predict: Predictor, texts: list[str]) -> np.ndarray:
     answers = np.asarray(predict(texts), dtype=np.float64)
     if answers.shape != (len(texts),):

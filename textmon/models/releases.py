@@ -64,9 +64,12 @@ class ReleaseSchedule:
         return self._first if tenure.package_id is None else self._load(tenure.package_id)
 
     def _read_package(self, package_id: int) -> SentimentModel:
-        packages = read_table(self._spark, self._data_dir, "model_packages")
-        own = packages.where(F.col("package_id") == package_id)
-        return SentimentModel.from_terms(own.select("term", "idf", "coefficient"))
+        return package_model(read_table(self._spark, self._data_dir, "model_packages"), package_id)
+
+
+def package_model(packages: DataFrame, package_id: int) -> SentimentModel:
+    own = packages.where(F.col("package_id") == package_id)
+    return SentimentModel.from_terms(own.select("term", "idf", "coefficient"))
 
 
 def release_attempts(releases: DataFrame, packages: DataFrame) -> DataFrame:
@@ -75,6 +78,14 @@ def release_attempts(releases: DataFrame, packages: DataFrame) -> DataFrame:
     Releases are looked for on every whole minute, and only the newest is tried; equal times go by
     ``release_id``, and a release without a time is never due. ``fault`` is null if it takes over.
     """
+    polls = releases.dropna().groupBy(epoch_minute(ceil_time("released_at")).alias("minute"))
+    release = F.struct("released_at", "release_id", "run_id", "package_id", "n_rows")
+    newest = polls.agg(F.max(release).alias("newest")).select("minute", "newest.*")
+    return with_faults(newest, packages).select("minute", "run_id", "package_id", "fault")
+
+
+def with_faults(releases: DataFrame, packages: DataFrame) -> DataFrame:
+    """Add to each release the ``fault`` that keeps its package from loading; null if none does."""
     inspected = packages.groupBy("package_id").agg(
         F.count("*").alias("n_found"),
         F.count_distinct("term").alias("n_distinct"),
@@ -87,8 +98,5 @@ def release_attempts(releases: DataFrame, packages: DataFrame) -> DataFrame:
         .when(F.col("n_distinct") < F.col("n_found"), "repeated_term")
         .when(~F.col("finite"), "not_finite")
     )
-    polls = releases.dropna().groupBy(epoch_minute(ceil_time("released_at")).alias("minute"))
-    release = F.struct("released_at", "release_id", "run_id", "package_id", "n_rows")
-    newest = polls.agg(F.max(release).alias("newest")).select("minute", "newest.*")
-    checked = newest.join(inspected, "package_id", "left")
-    return checked.select("minute", "run_id", "package_id", fault.alias("fault"))
+    checked = releases.join(inspected, "package_id", "left")
+    return checked.select(*releases.columns, fault.alias("fault"))

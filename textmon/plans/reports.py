@@ -18,6 +18,9 @@ class ReleaseCriteria:
     min_accuracy: float = 0.85
     min_f1: float = 0.85
 
+    def are_met(self, metrics: Mapping[str, float]) -> bool:
+        return metrics["accuracy"] >= self.min_accuracy and metrics["f1"] >= self.min_f1
+
 
 def report_metrics(
     predictions: DataFrame,
@@ -35,13 +38,12 @@ def report_metrics(
     summary = checkpoint(cells.select(n_pairs().alias("n_test"), *CELLS, *METRICS))
     row = summary.first()
     metrics = {name: row[name] for name in METRICS}
-    reached = row.accuracy >= criteria.min_accuracy and row.f1 >= criteria.min_f1
     Location(spark, f"{folder}/metrics.json").write_json(
         {
             **metrics,
             "labels": [0, 1],
             "confusion_matrix": [[row.tn, row.fp], [row.fn, row.tp]],
-            "release_criteria": {**asdict(criteria), "reached": reached},
+            "release_criteria": {**asdict(criteria), "reached": criteria.are_met(metrics)},
             "inputs": inputs,
             "run_id": run.run_id,
         }

@@ -1,5 +1,6 @@
 """Small files and folder facts, on whichever file system Spark is configured for."""
 
+import contextlib
 import json
 import uuid
 from typing import Any
@@ -18,6 +19,10 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def uri(self) -> str:
+        """The path with its scheme, which means the same under any default file system."""
+        return self._files.makeQualified(self._path).toUri().toString()
+
     def total_bytes(self) -> int:
         return self._files.getContentSummary(self._path).getLength()
 
@@ -48,6 +53,19 @@ class Location:
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(f"{self._path.toString()} was written by another job")
 
+    def zip_into(self, archive: "Location") -> None:
+        """Stream all files under this folder into a new ZIP file, by their relative paths."""
+        root = self._files.makeQualified(self._path).toUri()
+        entries = self._files.listFiles(self._path, True)
+        packed = self._jvm.java.util.zip.ZipOutputStream(archive._files.create(archive._path, False))
+        with contextlib.closing(packed):
+            while entries.hasNext():
+                path = entries.next().getPath()
+                name = root.relativize(path.toUri()).getPath() or path.getName()
+                packed.putNextEntry(self._jvm.java.util.zip.ZipEntry(name))
+                with contextlib.closing(self._files.open(path)) as content:
+                    content.transferTo(packed)
+
     def remove(self) -> None:
         self._files.delete(self._path, True)
 
