@@ -84,12 +84,8 @@ class SentimentModel:
 
     def score_vectors(self, vectors: DataFrame) -> DataFrame:
         """Replace ``features``, made with this model's vocabulary, by their ``probability``."""
-        factors = Vectors.dense(self.vectorizer.values("coefficient"))
-        scaling = ElementwiseProduct(scalingVec=factors, inputCol="features", outputCol="_products")
-        total = F.aggregate(F.unwrap_udt("_products")["values"], F.lit(0.0), lambda a, b: a + b)
-        products = scaling.transform(vectors)
-        scored = products.withColumn("probability", sigmoid(total + self.intercept))
-        return scored.drop("features", "_products")
+        coefficients = self.vectorizer.values("coefficient")
+        return with_probability(vectors, coefficients, self.intercept).drop("features")
 
     def predict(self, texts: DataFrame, label: str = "label") -> DataFrame:
         """Add what the service answers: ``probability``, the class as ``label``, ``sentiment``."""
@@ -97,6 +93,21 @@ class SentimentModel:
         return labelled.withColumn("sentiment", sentiment_name(label))
 
 
+def with_probability(
+    vectors: DataFrame,
+    coefficients: np.ndarray,
+    intercept: float,
+    features: str = "features",
+    result: str = "probability",
+) -> DataFrame:
+    """Add what a logistic regression makes of a column of ML vectors, without leaving the JVM."""
+    factors = Vectors.dense(coefficients)
+    scaling = ElementwiseProduct(scalingVec=factors, inputCol=features, outputCol="_products")
+    total = F.aggregate(F.unwrap_udt("_products")["values"], F.lit(0.0), lambda a, b: a + b)
+    products = scaling.transform(vectors)
+    return products.withColumn(result, sigmoid(total + intercept)).drop("_products")
+
+
 @dataclass(frozen=True)
 class RegressionSettings:
     """The objective is ``penalty / 2 * |w|^2`` plus the log loss summed over the rows.

@@ -97,17 +97,17 @@ class Vectorizer:
             indexed = self._source.sparkSession.createDataFrame(table).coalesce(1)
         return indexed.select("term", "term_index", *self._source.drop("term").columns)
 
-    def vectors(self, documents: DataFrame, text: str) -> DataFrame:
-        """Add ``features``, a sparse ML vector; it is all zero for a text without known terms."""
+    def vectors(self, documents: DataFrame, text: str, result: str = "features") -> DataFrame:
+        """Add ``result``, a sparse ML vector; it is all zero for a text without known terms."""
         if self._in_memory is None:
-            return self._vectors_by_join(documents, text)
+            return self._vectors_by_join(documents, text, result)
         # Spark ML cannot fit on vectors of size 0.
         size = max(self.size, 1)
 
         def vector(matrix: TermMatrix, weights: np.ndarray, _: pa.Table) -> pa.Array:
             return _sparse_vectors(size, matrix.lists(matrix.term_index), matrix.lists(weights))
 
-        return documents.withColumn("features", self._per_text(text, vector, VectorUDT()))
+        return documents.withColumn(result, self._per_text(text, vector, VectorUDT()))
 
     def weights(self, documents: DataFrame, text: str) -> DataFrame:
         """One row per document and known term: ``term_index``, ``occurrences`` and ``weight``.
@@ -201,7 +201,7 @@ class Vectorizer:
         joined = self._per_text_by_join(documents, text, summed)
         return joined.select(*documents.columns, F.coalesce(result, F.lit(0.0)).alias(result))
 
-    def _vectors_by_join(self, documents: DataFrame, text: str) -> DataFrame:
+    def _vectors_by_join(self, documents: DataFrame, text: str, result: str) -> DataFrame:
         size = self.size
 
         @F.arrow_udf(VectorUDT())
@@ -214,7 +214,7 @@ class Vectorizer:
         )
         entries = F.coalesce("_entries", F.array())
         features = vector(entries["term_index"], entries["weight"])
-        return joined.select(*documents.columns, features.alias("features"))
+        return joined.select(*documents.columns, features.alias(result))
 
     def _per_text_by_join(
         self, documents: DataFrame, text: str, summarise: Callable[[DataFrame], DataFrame]
