@@ -3,20 +3,24 @@
 import dataclasses
 import inspect
 from collections.abc import Callable, Mapping, Sequence
-from types import ModuleType
-from typing import Any, get_args, get_type_hints
+from types import ModuleType, UnionType
+from typing import Any, Union, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame
 
 from textmon.plans import (
     alerts,
+    backtest,
     corpus,
     dashboards,
+    detectors,
     drift,
     evaluation,
     health,
     imports,
     log_queries,
+    log_views,
+    ml_pipelines,
     monitoring,
     references,
     releases,
@@ -24,14 +28,23 @@ from textmon.plans import (
     sentiment,
     spam,
 )
-from textmon.streaming import hot_swap, logs, monitors, released, services, serving, text_drift
+from textmon.streaming import (
+    alerting,
+    hot_swap,
+    logs,
+    monitors,
+    released,
+    services,
+    serving,
+    text_drift,
+)
 
 Job = Callable[..., DataFrame]
 
 JOB_MODULES = (
-    *(imports, corpus, sentiment, spam, evaluation, replay, releases),
-    *(references, drift, monitoring, dashboards, log_queries, alerts, health),
-    *(serving, services, hot_swap, released, monitors, text_drift, logs),
+    *(imports, corpus, sentiment, ml_pipelines, spam, evaluation, replay, releases, backtest),
+    *(references, drift, detectors, monitoring, dashboards, log_queries, log_views, alerts, health),
+    *(serving, services, hot_swap, released, monitors, text_drift, logs, alerting),
 )
 
 
@@ -72,11 +85,16 @@ def _converted(kind: Any, default: Any, value: Any) -> Any:
     if isinstance(value, list):
         item_kind = next(iter(get_args(kind)), None)
         return tuple(_converted(item_kind, None, item) for item in value)
-    kind = type(default) if dataclasses.is_dataclass(default) else kind
-    if not dataclasses.is_dataclass(kind):
+    if not isinstance(value, dict):
         return value
-    defaults = {
-        field.name: getattr(default, field.name, None) for field in dataclasses.fields(kind)
-    }
+    options = get_args(kind) if get_origin(kind) in (Union, UnionType) else (kind,)
+    if mapping := next((one for one in options if get_origin(one) is Mapping), None):
+        return {key: _converted(get_args(mapping)[1], None, item) for key, item in value.items()}
+    classes = [one for one in (type(default), *options) if dataclasses.is_dataclass(one)]
+    if not classes:
+        return value
+    kind = next((one for one in classes if value.keys() <= one.__dataclass_fields__.keys()), None)
+    kind = kind or classes[0]
+    defaults = {field.name: getattr(default, field.name, None) for field in dataclasses.fields(kind)}
     changes = _laid_over(kind, defaults, value)
-    return kind(**changes) if default is None else dataclasses.replace(default, **changes)
+    return dataclasses.replace(default, **changes) if isinstance(default, kind) else kind(**changes)
