@@ -4,12 +4,10 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.llm.support import frame, in_order, prose
 from tests.support.tables import table_rows
 from textmon.llm import queries
-from textmon.llm.documents import read_corpus_table
 from textmon.llm.language_id import PpmSettings, fit_language_model
 
 
@@ -57,12 +55,22 @@ def test_held_out_accuracy(spark, sample_dir):
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]) > 0.97
 
 
-def test_a_pruned_model_keeps_its_bound_and_its_accuracy(spark, sample_dir):
-    docs = read_corpus_table(spark, sample_dir, "documents")
-    model = fit_language_model(docs.where("doc_id % 2 = 0"), PpmSettings(max_grams=4000))
-    assert 2000 < len(model.counts) <= 4000
-    right = F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))
-    assert model.predict(docs.where("doc_id % 2 = 1")).agg(right).first()[0] > 0.95
+@pytest.mark.parametrize("n_broadcast", [0, 1500])
+def test_code_lengths_stay_exact_with_many_languages_beyond_the_broadcast(
+    spark, monkeypatch, nothing_broadcast, n_broadcast
+):
+    monkeypatch.setattr("textmon.llm.language_id.MAX_BROADCAST_GRAMS", n_broadcast)
+    training = {f"l{n:02d}": f"{prose(n, 8)} {chr(0x3B1 + n) * 3}" for n in range(30)}
+    training |= {"big": prose(99, 400), "big twin": prose(99, 400)}
+    model = fit_language_model(frame(spark, list(training.values()), lang=list(training)))
+    texts = [prose(99, 30), training["l07"], "日本 αα wa", prose(100, 20), "", None]
+    docs = frame(spark, texts, bits_per_byte=["stale"] * len(texts))
+    rows = in_order(model.predict(docs.union(docs)))
+    assert [row.lang_pred for row in rows[:4] + rows[8:]] == ["big"] * 2 + ["l07"] * 2 + ["und"] * 4
+    for row in rows[:8]:
+        bits = [textbook_bits([text], row.text, 4) for text in training.values()]
+        assert row.bits_per_byte * len(row.text.encode()) == pytest.approx(min(bits), rel=1e-12)
+        assert row.score == pytest.approx(1 / sum(2 ** (min(bits) - own) for own in bits))
 
 
 def test_ties_and_a_model_that_learned_nothing(spark):

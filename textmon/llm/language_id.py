@@ -6,6 +6,10 @@ longer one (method C, with exclusion). The statistics stay frozen while a text i
 language that needs the fewest bits wins.
 
 A *gram* is a context and its next byte, packed into an integer behind a leading 1 bit.
+
+No context is ever dropped. The commonest ones go to every executor, and code a text within its row.
+Any others stay a table. A code length is a sum over the contexts at every byte, in which each adds
+what it changes against its suffix; so the share of the rare ones comes from a join, and is added.
 """
 
 from dataclasses import dataclass
@@ -13,15 +17,20 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from textmon.functions.expressions import as_column, let
 from textmon.llm.batches import Columns, map_texts, text_function, utf8
-from textmon.llm.scratch import Scratch
+from textmon.llm.documents import KEY_FIELD, attach, keyed_texts
+from textmon.llm.vectors import as_lists
 from textmon.llm.words import Ragged, bounds_of, find_sorted
 from textmon.operators.lookups import lookup
+from textmon.sources.workspace import checkpoint
 
 UNDETERMINED = "und"
+# About 50 MB of trees. This changes the plan only, never a result.
+MAX_BROADCAST_GRAMS = 2_000_000
 
 # A byte that no context has seen is one of 256 values, or the end of the text.
 _ALPHABET = 257
@@ -31,14 +40,9 @@ _PIECE_BYTES = 4 << 20
 
 @dataclass(frozen=True)
 class PpmSettings:
-    """The trees are counted on all training texts, and together keep about ``max_grams`` grams.
-
-    That bounds what is sent to the executors. A language that exceeds its equal share loses its
-    rarest contexts, and codes those bytes in shorter ones.
-    """
+    """``order`` is the length of the longest contexts, in bytes."""
 
     order: int = 4
-    max_grams: int = 2_000_000
 
     def __post_init__(self) -> None:
         if not 0 <= self.order <= 6:
@@ -50,32 +54,38 @@ class LanguageModel:
     """``counts`` has ``lang``, ``gram`` and ``n``, and can be stored and loaded as any table."""
 
     order: int
-    counts: pa.Table
+    counts: DataFrame
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred``, ``score`` (its posterior under equal priors) and ``bits_per_byte``.
 
-        Only ``text`` is read. If it is null or has no letter, or if no language was learned, the
+        Only ``text`` decides. If it is null or has no letter, or if no language was learned, the
         result is ``und`` with a score of 0. A tie goes to the language that sorts first.
         """
-        languages = sorted(self.counts["lang"].unique().to_pylist())
-        trees = [_freeze(self.counts.filter(pc.field("lang") == name)) for name in languages]
+        common, rare = _split_by_frequency(self.counts)
+        languages = sorted(name for (name,) in self.counts.select("lang").distinct().collect())
+        trees = [_freeze(common.filter(pc.field("lang") == name)) for name in languages]
         shared, order = docs.sparkSession.sparkContext.broadcast(trees), self.order
 
-        def identify(texts: pa.Array) -> pa.Array:
-            bits = code_lengths(texts, shared.value, order)
-            fewest = bits.min(axis=0)
-            fields = [np.array(languages)[bits.argmin(axis=0)], 1 / np.exp2(fewest - bits).sum(0)]
-            return pa.StructArray.from_arrays([*fields, fewest], ["lang", "score", "bits"])
+        def code(texts: pa.Array) -> pa.Array:
+            return as_lists(code_lengths(texts, shared.value, order).T)
+
+        bits = text_function(code, "array<double>", _PIECE_BYTES)("text")
+        if rare is not None:
+            features = _rare_features(docs, np.unique(common["gram"].to_numpy() >> 8), order)
+            added = checkpoint(_summed(features, _feature_bits(rare, self.counts)))
+            docs = attach(docs, added, {"bits_per_byte": F.col("found.bits")})
+            of_rare = F.transform(F.lit(languages), lambda name: F.col("bits_per_byte")[name])
+            bits = F.zip_with(bits, of_rare, lambda a, b: a + F.coalesce(b, F.lit(0.0)))
 
         decidable = F.col("text").rlike(r"\p{L}") & F.lit(bool(languages))
-        result = "lang string, score double, bits double"
-        best = text_function(identify, result, _PIECE_BYTES)("text")
+        fewest, names = F.array_min(bits), F.lit(languages).cast("array<string>")
+        best = F.get(names, F.array_position(bits, fewest).cast("int") - 1)
         return docs.withColumns(
             {
-                "lang_pred": F.when(decidable, best["lang"]).otherwise(UNDETERMINED),
-                "score": F.when(decidable, best["score"]).otherwise(0.0),
-                "bits_per_byte": F.when(decidable, best["bits"] / F.octet_length("text")),
+                "lang_pred": F.when(decidable, best).otherwise(UNDETERMINED),
+                "score": F.when(decidable, let(bits, _posterior_of_best)).otherwise(0.0),
+                "bits_per_byte": F.when(decidable, fewest / F.octet_length("text")),
             }
         )
 
@@ -85,21 +95,7 @@ def fit_language_model(labelled: DataFrame, settings: PpmSettings = PpmSettings(
 
     Repeated rows count each time. The texts are counted where they lie; only counts are shuffled.
     """
-    with Scratch(labelled.sparkSession, "language-id") as scratch:
-        counts = scratch.table(_count_grams(labelled, settings.order))
-        contexts = counts.groupBy("lang", F.shiftright("gram", 8).alias("context")).agg(
-            F.floor(4 * F.log2(F.sum("n"))).alias("level"),
-            F.collect_list(F.struct("gram", "n")).alias("grams"),
-        )
-        contexts = scratch.table(contexts)
-        # A context is never more frequent than its suffix, so the kept ones still form trees.
-        levels = contexts.groupBy("lang", "level").agg(F.sum(F.size("grams")).alias("n_grams"))
-        share = settings.max_grams / max(contexts.select("lang").distinct().count(), 1)
-        so_far = F.sum("n_grams").over(Window.partitionBy("lang").orderBy(F.desc("level")))
-        fitting = levels.select("lang", "level", (so_far <= share).alias("fits"))
-        ranked = lookup(contexts, scratch.table(fitting), ["lang", "level"], spread_by=["context"])
-        kept = ranked.where("fits OR context = 1").select("lang", F.inline("grams"))
-        return LanguageModel(settings.order, kept.toArrow())
+    return LanguageModel(settings.order, checkpoint(_count_grams(labelled, settings.order)))
 
 
 def code_lengths(texts: pa.Array, trees: list[tuple], order: int) -> np.ndarray:
@@ -130,6 +126,90 @@ def _count_grams(labelled: DataFrame, order: int) -> DataFrame:
     return suffixes.groupBy("lang", gram.alias("gram")).agg(F.sum("n").alias("n"))
 
 
+def _split_by_frequency(counts: DataFrame) -> tuple[pa.Table, DataFrame | None]:
+    """The counts of the commonest contexts, in all languages, and those of the rest if any.
+
+    A context is never more frequent than its suffix, so the common ones still form trees. Their
+    roots, which have 256 grams at most, are always among them.
+    """
+    if counts.count() <= MAX_BROADCAST_GRAMS:
+        return counts.toArrow(), None
+    frequency = F.sum("n").over(Window.partitionBy(F.shiftright("gram", 8)))
+    levelled = checkpoint(counts.withColumn("level", F.floor(4 * F.log2(frequency))))
+    sizes = sorted(levelled.groupBy("level").count().collect(), reverse=True)
+    n_fitting = np.searchsorted(np.cumsum([n for _, n in sizes]), MAX_BROADCAST_GRAMS, "right")
+    is_rare = (F.col("level") <= sizes[n_fitting].level) & (F.shiftright("gram", 8) > 1)
+    return levelled.where(~is_rare).drop("level").toArrow(), levelled.where(is_rare).drop("level")
+
+
+def _feature_bits(rare: DataFrame, counts: DataFrame) -> DataFrame:
+    """By language, what an occurrence of each rare ``feature`` adds to a code length.
+
+    A context, written negative, adds its escape. A gram takes that back, and puts its own bits in
+    place of those of its suffix.
+    """
+    context = Window.partitionBy("lang", F.shiftright("gram", 8))
+    n_bytes = F.count("*").over(context)
+    mass = F.sum("n").over(context) + n_bytes
+    longest_first = _LEADING_BITS[:0:-1].tolist()
+    lead = F.coalesce(*[F.when(F.col("gram") >= bit, F.lit(bit >> 8)) for bit in longest_first])
+    own = rare.withColumns(
+        {"p": F.col("n") / mass, "p_escape": n_bytes / mass, "suffix": lead + F.col("gram") % lead}
+    )
+    suffixes = counts.select("lang", "gram", F.col("n") / mass).toDF("lang", "suffix", "p_suffix")
+    paired = own.join(suffixes, ["lang", "suffix"], "left").fillna({"p_suffix": 1 / _ALPHABET})
+    escape = -F.log2(F.col("p_escape") / (1 - F.sum(_exact("p_suffix")).over(context)))
+    priced = paired.withColumns({"escape": escape, "first": F.min("gram").over(context)})
+    both = priced.selectExpr(
+        "lang",
+        "stack(2, gram, log2(p_suffix / p) - escape, "
+        "if(gram = first, -shiftright(gram, 8), NULL), escape) AS (feature, bits)",
+    )
+    by_feature = both.where("feature IS NOT NULL").groupBy("feature")
+    return by_feature.agg(F.collect_list(F.struct("lang", "bits")).alias("prices"))
+
+
+def _rare_features(docs: DataFrame, common_contexts: np.ndarray, order: int) -> DataFrame:
+    """Each document's contexts that are not common, and their grams, with how often they occur."""
+    shared = docs.sparkSession.sparkContext.broadcast(common_contexts)
+
+    def find(batch: pa.RecordBatch) -> Columns:
+        longest = _longest_grams(batch["text"], order)
+        grams, places, found = longest.values, np.arange(len(longest.values)), []
+        for _ in range(order + 1):
+            is_rare = (grams > 1) & ~find_sorted(shared.value, grams >> 8)[0]
+            grams, places = grams[is_rare], places[is_rare]
+            rows = np.tile(longest.owners(places), 2)
+            found.append(pa.table({"row": rows, "feature": np.r_[grams, -(grams >> 8)]}))
+            grams = _shortened(grams)
+        groups = pa.concat_tables(found).group_by(["row", "feature"], use_threads=False)
+        rows, features, n = (c.to_numpy() for c in groups.aggregate([([], "count_all")]).columns)
+        return {"key": batch["key"].take(rows), "feature": features, "n": n}
+
+    return map_texts(keyed_texts(docs), find, f"{KEY_FIELD}, feature bigint, n bigint")
+
+
+def _summed(features: DataFrame, prices: DataFrame) -> DataFrame:
+    """For each ``key``, a map from the languages to the ``bits`` that its rare features add."""
+    once = checkpoint(features.distinct())
+    priced = lookup(once, checkpoint(prices), ["feature"], spread_by=["key"])
+    parts = priced.select("key", "n", F.inline("prices")).groupBy("key", "lang")
+    sums = parts.agg(F.sum(_exact(F.col("n") * F.col("bits"))).cast("double").alias("bits"))
+    as_map = F.map_from_entries(F.collect_list(F.struct("lang", "bits")))
+    return sums.groupBy("key").agg(as_map.alias("bits"))
+
+
+def _exact(value: Column | str) -> Column:
+    """As a decimal, whose sum does not depend on the order of the rows."""
+    return as_column(value).cast("decimal(38,22)")
+
+
+def _posterior_of_best(bits: Column) -> Column:
+    fewest = F.array_repeat(F.array_min(bits), F.size(bits))
+    odds = F.zip_with(fewest, bits, lambda least, own: F.pow(2.0, least - own))
+    return 1 / F.aggregate(odds, F.lit(0.0), lambda a, b: a + b)
+
+
 def _longest_grams(texts: pa.Array, order: int) -> Ragged:
     encoded = utf8(texts)
     bounds = bounds_of([len(text) for text in encoded])
