@@ -92,3 +92,11 @@ def test_no_rows_give_no_rows(spark, case):
     operator, column, _ = case
     result = operator(table(spark, []))
     assert column in result.columns and rows_of(result) == []
+
+
+def test_texts_without_ids_stay_apart_when_a_narrow_hash_cannot_tell_them(spark):
+    texts = spark.range(400_000).select(F.format_string("word%d word", "id").alias("text"))
+    by_hash = texts.groupBy(F.hash("text")).agg(F.collect_list("text").alias("texts"))
+    colliding = by_hash.where("size(texts) > 1").first().texts
+    judged = apply_quality_rules(table(spark, [(None, text, None, None) for text in colliding]))
+    assert sorted(row.text for row in rows_of(judged)) == sorted(colliding)

@@ -15,7 +15,7 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 
-KEY_FIELD = "key struct<doc_id: bigint, version: int>"
+KEY_FIELD = "key struct<doc_id: bigint, version: bigint>"
 OWN_KEY = "own_key"
 
 
@@ -25,7 +25,8 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 def document_key(doc_id: str = "doc_id", text: str = "text") -> Column:
     """What identifies and orders a document. Unlike ``doc_id``, it is never null."""
-    return F.struct(F.col(doc_id).cast("bigint").alias("doc_id"), F.hash(text).alias("version"))
+    version = F.xxhash64(text).alias("version")
+    return F.struct(F.col(doc_id).cast("bigint").alias("doc_id"), version)
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
