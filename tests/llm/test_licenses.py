@@ -1,9 +1,13 @@
+import math
+import random
+from collections import Counter
+
 import pytest
 
 from tests.llm.support import frame, in_order, prose, runs_of, words
 from tests.support.tables import table_rows
 from textmon.llm import queries
-from textmon.llm.license_templates import NOTICES, LicenseTemplate
+from textmon.llm.license_templates import NOTICES, TEMPLATES, LicenseTemplate
 from textmon.llm.licenses import LicenseSettings, scan_licenses
 
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2"}
@@ -34,7 +38,7 @@ def test_reworded_notices_count_only_with_their_key_phrases(spark, written_plans
         gpl: [(0, "gpl-3")],
         gpl.replace("version 3", "version 2"): [(0, "gpl-2")],
         "released under the": [],
-        "MIT license, cc by nc CC-BY-NC": [(2, "cc-by-nc"), (5, "cc-by-nc")],
+        "MIT license, cc by nc CC-BY-NC": [(0, "mit"), (2, "cc-by-nc"), (5, "cc-by-nc")],
     }
     scanned = scan_licenses(frame(spark, list(expected)))
     rows = in_order(scanned)
@@ -52,3 +56,38 @@ def test_own_templates_may_overlap_themselves_but_need_words(spark):
     assert [[match["start"] for match in row.license_matches] for row in rows] == [[0, 1], []]
     with pytest.raises(ValueError, match="needs a word"):
         scan_licenses(docs, LicenseSettings((LicenseTemplate("own", "..."),)))
+
+
+def test_headings_short_names_and_tags(spark):
+    tags = {"LGPL-2.1-only": "lgpl", "AGPL-3.0-or-later": "agpl", "MPL-2.0": "mpl-2", "ISC": "isc"}
+    expected = {f"// SPDX-License-Identifier: {tag}": label for tag, label in tags.items()}
+    expected |= {"# MIT License": "mit", "(GPLv3)": "gpl-3", "CC BY-ND 4.0": "cc-by-nd"}
+    rows = in_order(scan_licenses(frame(spark, list(expected))))
+    assert [row.licenses for row in rows] == [[label] for label in expected.values()]
+
+
+def test_the_index_finds_what_trying_every_template_at_every_place_finds(spark):
+    rng, texts, slack = random.Random(0), [], LicenseSettings.slack
+    for number in range(120):
+        kept = [word for word in rng.choice(NOTICES).text.split() if rng.random() > 0.08]
+        reworded = [prose(rng.random(), 2) if rng.random() < 0.08 else word for word in kept]
+        texts.append(f"{prose(number, number % 5)} {' '.join(reworded)} {prose(-number, 3)}")
+    frequency = Counter(word for text in texts for word in set(words(text)))
+
+    def occurs(template, text):
+        wanted, reach = words(template.text), slack if template.key_phrases else 0
+        weights = [math.log((1 + len(texts)) / (1 + frequency[word])) + 1 for word in wanted]
+        phrases = [tuple(words(phrase)) for phrase in template.key_phrases or [template.text]]
+        for start in range(-len(wanted), len(text)):
+            stretch = text[max(start - reach, 0) : start + len(wanted) + reach]
+            if all(phrase in runs_of(stretch, len(phrase)) for phrase in phrases):
+                places = range(start, start + len(wanted))
+                near = (text[max(at - reach, 0) : max(at + reach + 1, 0)] for at in places)
+                found = sum(w for w, word, around in zip(weights, wanted, near) if word in around)
+                if found >= LicenseSettings.min_coverage * sum(weights):
+                    return True
+        return False
+
+    expected = [sorted({t.label for t in TEMPLATES if occurs(t, words(text))}) for text in texts]
+    assert [row.licenses for row in in_order(scan_licenses(frame(spark, texts)))] == expected
+    assert 20 < sum(map(bool, expected)) < 100

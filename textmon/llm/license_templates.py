@@ -22,25 +22,48 @@ CORE_MENTIONS = (
     LicenseTemplate("cc-by-nc", "CC BY-NC"),
 )
 
-# Other usual names and SPDX tags.
+# By label, how the SPDX identifiers of the licence begin.
+SPDX_IDENTIFIERS = {
+    "agpl": "AGPL",
+    "apache-2": "Apache-2.0",
+    "boost": "BSL-1.0",
+    "bsd": "BSD",
+    "epl": "EPL",
+    "gpl-2": "GPL-2.0",
+    "gpl-3": "GPL-3.0",
+    "isc": "ISC",
+    "lgpl": "LGPL",
+    "mit": "MIT",
+    "mpl-2": "MPL-2.0",
+    "unlicense": "Unlicense",
+    "zlib": "Zlib",
+}
+
+# By label, the other usual names of the licence.
+NAMES = {
+    "agpl": ("GNU Affero General Public License", "AGPLv3"),
+    "apache-2": ("Apache License 2.0",),
+    "boost": ("Boost Software License",),
+    "bsd": ("BSD License", "BSD 2-Clause", "BSD 3-Clause"),
+    "cc-by": ("CC BY 3.0", "CC BY 4.0", "Creative Commons Attribution 4.0"),
+    "cc-by-nc": ("Creative Commons Attribution-NonCommercial",),
+    "cc-by-nd": ("CC BY-ND", "Creative Commons Attribution-NoDerivatives"),
+    "cc-by-sa": ("CC BY-SA", "Creative Commons Attribution-ShareAlike"),
+    "cc0": ("CC0 1.0",),
+    "epl": ("Eclipse Public License",),
+    "gfdl": ("GNU Free Documentation License",),
+    "gpl-2": ("GNU General Public License, version 2", "GPLv2", "GPL v2"),
+    "gpl-3": ("GNU General Public License, version 3", "GPLv3", "GPL v3"),
+    "isc": ("ISC License",),
+    "lgpl": ("GNU Lesser General Public License", "LGPLv2", "LGPLv3"),
+    "mit": ("MIT License", "MIT Licence"),
+    "mpl-2": ("Mozilla Public License, version 2.0", "Mozilla Public License 2.0"),
+    "zlib": ("zlib License",),
+}
+
 MENTIONS = (
-    LicenseTemplate("mit", "SPDX-License-Identifier: MIT"),
-    LicenseTemplate("apache-2", "SPDX-License-Identifier: Apache-2.0"),
-    LicenseTemplate("apache-2", "Apache License 2.0"),
-    LicenseTemplate("gpl-2", "SPDX-License-Identifier: GPL-2.0"),
-    LicenseTemplate("gpl-2", "GNU General Public License, version 2"),
-    LicenseTemplate("gpl-3", "SPDX-License-Identifier: GPL-3.0"),
-    LicenseTemplate("gpl-3", "GNU General Public License, version 3"),
-    LicenseTemplate("lgpl", "GNU Lesser General Public License"),
-    LicenseTemplate("agpl", "GNU Affero General Public License"),
-    LicenseTemplate("bsd", "SPDX-License-Identifier: BSD"),
-    LicenseTemplate("mpl-2", "Mozilla Public License, version 2.0"),
-    LicenseTemplate("cc-by", "CC BY 4.0"),
-    LicenseTemplate("cc-by", "Creative Commons Attribution 4.0"),
-    LicenseTemplate("cc-by-sa", "CC BY-SA"),
-    LicenseTemplate("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
-    LicenseTemplate("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
-    LicenseTemplate("cc0", "CC0 1.0"),
+    *(LicenseTemplate(x, f"SPDX-License-Identifier: {tag}") for x, tag in SPDX_IDENTIFIERS.items()),
+    *(LicenseTemplate(label, name) for label, names in NAMES.items() for name in names),
 )
 
 # The opening sentences of the licences' own notices.

@@ -7,7 +7,8 @@ template would start. The template's other words are then intersected with the d
 relative positions, and its key phrases are verified. The texts are never shuffled.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -60,14 +61,21 @@ def scan_licenses(docs: DataFrame, settings: LicenseSettings = LicenseSettings()
     """
     index = _build_index(docs, settings)
     indexed = np.unique(np.concatenate([entry.words[entry.anchors] for entry in index]))
+    templates_of = defaultdict(set)
+    for number, entry in enumerate(index):
+        for word in entry.words[entry.anchors].tolist():
+            templates_of[word].add(number)
     labels = [template.label for template in settings.templates]
 
     def scan(texts: pa.Array) -> pa.Array:
         words = hash_words(texts)
         rare = np.flatnonzero(find_sorted(indexed, words.values)[0])
+        rare = rare[np.argsort(words.values[rare], kind="stable")]
+        present, firsts = np.unique(words.values[rare], return_index=True)
+        places = dict(zip(present.tolist(), np.split(rare, firsts[1:])))
         found = [[] for _ in range(len(texts))]
-        for number, entry in enumerate(index):
-            for text, start, score in _matches(entry, words, rare):
+        for number in set().union(*map(templates_of.get, places)):
+            for text, start, score in _matches(index[number], words, places):
                 found[text].append((start, number, labels[number], score))
         matches = pa.array([sorted(own) for own in found], pa.list_(_MATCH))
         return pa.StructArray.from_arrays([words.sizes, matches], ["n_words", "matches"])
@@ -127,9 +135,12 @@ def _inverse_document_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> np
     return np.log((1 + counts[-1]) / (1 + counts[:-1])) + 1
 
 
-def _matches(entry: _Entry, words: Ragged, rare: np.ndarray) -> list[tuple[int, int, float]]:
-    """Text, start and score of the template's matches. ``rare`` are the places of indexed words."""
-    places = [rare[words.values[rare] == word] for word in entry.words[entry.anchors]]
+def _matches(
+    entry: _Entry, words: Ragged, places_of: Mapping[int, np.ndarray]
+) -> list[tuple[int, int, float]]:
+    """Text, start and score of the template's matches, from the places of the indexed words."""
+    nowhere = np.empty(0, np.int64)
+    places = [places_of.get(word, nowhere) for word in entry.words[entry.anchors].tolist()]
     offsets = np.repeat(entry.anchors, [len(own) for own in places])
     places = np.concatenate(places)
     alignments = np.unique(np.stack([words.owners(places), places - offsets]), axis=1)
