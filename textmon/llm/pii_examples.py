@@ -62,9 +62,13 @@ def planted_examples(docs: DataFrame, n_examples: int) -> DataFrame:
     drawn = docs.select(F.xxhash64("doc_id", "text").alias("draw"), F.col("text").alias("text"))
     start = F.pmod("draw", F.greatest(F.length("text") - _PROSE_CHARS, F.lit(1))).cast("int") + 1
     prose = F.regexp_replace(F.substring("text", start, _PROSE_CHARS), "[0-9@]", "")
-    sample = first_rows(drawn.dropna().select("draw", prose.alias("prose")), ["draw"], n_examples)
+    # Draws are uniform, so the lowest ones are among these few. They alone leave the scan.
+    share = 4 * n_examples / max(docs.count(), 1)
+    lowest = drawn.dropna().where(F.col("draw") <= (2 * share - 1) * 2.0**63)
+    candidates = lowest.select("draw", prose.alias("prose")).distinct()
+    sample = first_rows(candidates, ["draw"], n_examples)
     bare = docs.sparkSession.range(1, numPartitions=1).select("id", F.lit(""))
-    sample = checkpoint(sample.distinct().union(bare).coalesce(1))
+    sample = checkpoint(sample.union(bare).coalesce(1))
     uses = F.sequence(F.lit(1), F.lit(math.ceil(n_examples / sample.count())))
     examples = sample.withColumn("use", F.explode(uses))
     examples = examples.select(F.xxhash64("draw", "use").alias("doc_id"), "prose")
