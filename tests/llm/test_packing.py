@@ -53,6 +53,34 @@ def test_pieces_lie_end_to_end_in_the_shortest_length_that_holds_them(lengths):
     assert all(capacity == SMALL.holding(loads[sequence])[0] for sequence, _, capacity in places)
 
 
+def plain_best_fit(lengths, packing):
+    """Looks at every open sequence for every piece, and tries every length for a new one."""
+    opened, loads, places = [], [], []
+    for number, length in enumerate(lengths):
+
+        def cost_per_token(capacity):
+            load = 0
+            for other in lengths[number:]:
+                load += other if load + other <= capacity else 0
+            return packing.cost(capacity) / load
+
+        if not any(load + length <= size for size, load in zip(opened, loads)):
+            opened.append(min((c for c in packing.capacities if c >= length), key=cost_per_token))
+            loads.append(0)
+        rooms = [(size - load, n) for n, (size, load) in enumerate(zip(opened, loads))]
+        _, sequence = min(room for room in rooms if room[0] >= length)
+        places.append((sequence, loads[sequence]))
+        loads[sequence] += length
+    return [(n, at, min(c for c in packing.capacities if c >= loads[n])) for n, at in places]
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(1, 128), max_size=80))
+def test_best_fit_equals_a_search_of_all_sequences(lengths):
+    lengths.sort(reverse=True)
+    assert best_fit(lengths, SMALL) == plain_best_fit(lengths, SMALL)
+
+
 def test_every_document_comes_back_from_its_sequences(spark, tokenizer, encode):
     texts = [*(prose(seed, seed % 40) for seed in range(150)), None, prose(0, 3000), "tie", "tie"]
     docs = frame(spark, texts).withColumn("doc_id", F.nullif("doc_id", F.lit(5)))

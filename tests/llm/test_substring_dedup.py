@@ -70,3 +70,14 @@ def test_a_crowded_bucket_gives_the_clusters_of_all_its_pairs(spark, tiny_blocks
 def test_bands_are_the_strictest_that_reach_the_recall():
     assert SubstringSettings().banding() == (14, 4)
     assert SubstringSettings(recall=0.99).banding() == (12, 5)
+
+
+def test_banding_alone_finds_paragraphs_right_at_the_threshold(spark):
+    """Every 46th word differs, so no run of 50 words repeats, and the similarity is 0.8004."""
+    originals = [prose(seed, 455, 10**6).split(" ") for seed in range(300)]
+    changed = [[f"x{w}" if n % 46 == 20 else w for n, w in enumerate(own)] for own in originals]
+    texts = [" ".join(own) for own in (*originals, *changed)]
+    first, second = shingle_set(texts[0]), shingle_set(texts[300])
+    assert 0.8 <= len(first & second) / len(first | second) < 0.801
+    cut = [row.has_repeats for row in in_order(deduplicate_substrings(frame(spark, texts)))]
+    assert not any(cut[:300]) and sum(cut[300:]) >= 0.98 * 300

@@ -30,6 +30,8 @@ class Tokenizer:
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None):
+        if not path and "TOKENIZER_DIR" not in os.environ:
+            raise ValueError(f"give a rank file, or a TOKENIZER_DIR with {DEFAULT_VOCABULARY}")
         source = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
         entries = map(bytes.split, source.read_bytes().splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
