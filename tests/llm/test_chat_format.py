@@ -1,15 +1,21 @@
 """All conversations in here are made up for the tests."""
 
+import hashlib
 import json
 import random
+import re
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import frame, in_order
-from tests.support.tables import rows_of
-from textmon.llm.chat_format import ChatTemplate, format_chats
+from tests.support.tables import assert_rows, rows_of, table_rows
+from textmon.llm import queries
+from textmon.llm.chat_format import ChatTemplate, format_chats, format_turns
 from textmon.llm.chat_layouts import Layout, Turn, canonical_turns, layout_catalogue
+from textmon.llm.documents import SCHEMAS
+from textmon.session import temporary_setting
 
 EXCHANGE = [("user", "Q"), ("assistant", "A")]
 
@@ -50,7 +56,7 @@ def test_every_layout_gives_the_same_turns(spark):
     assert rows[0].loss_spans == [{"start": 68, "end": 69}]
 
 
-def test_a_fingerprint_depends_on_field_paths_only_and_selects_a_mapping(spark, nothing_broadcast):
+def test_a_fingerprint_depends_on_field_paths_only_and_selects_a_mapping(spark):
     table = records(spark, [{"a": {"q": "Q"}, "r": "A"}, {"r": 1, "a": {"q": None}}, {"q": "Q"}])
     own = (Layout("own", ("a.q", "r"), (Turn("user", ("a.q",)), Turn("assistant", ("r",)))),)
     catalogue = rows_of(layout_catalogue(table, layouts=own).drop("fingerprint"))
@@ -97,3 +103,50 @@ def test_clashing_columns_and_no_rows(spark):
 def test_ambiguous_markers_are_refused(markers):
     with pytest.raises(ValueError):
         ChatTemplate(*markers.split())
+
+
+def plainly_formatted(turn_rows):
+    """What the job gives, by sorting and concatenating in Python."""
+    controls = "|".join(f"(?={re.escape(control)})." for control in ChatTemplate().controls)
+    conversations = defaultdict(list)
+    for conv_id, turn, role, text in turn_rows:
+        conversations[conv_id].append((turn is None, turn or 0, role or "", text or ""))
+    for conv_id, turns in conversations.items():
+        written, spans, said, loss = "", [], "", ""
+        for *_, role, text in sorted(turns):
+            safe_role, safe_text = (re.sub(rf"(\\|{controls})", r"\1\\", x) for x in (role, text))
+            written += f"<|im_start|>{safe_role}<|im_sep|>"
+            if role == "assistant":
+                spans.append({"start": len(written), "end": len(written) + len(safe_text)})
+                loss += text
+            written += f"{safe_text}<|im_end|>"
+            said += f"{role}\n{text}\n"
+        of_turns, of_loss = (hashlib.sha256(text.encode()).hexdigest() for text in (said, loss))
+        yield conv_id, len(turns), of_turns, len(loss), of_loss, len(written), written, spans
+
+
+def test_a_table_of_turns_equals_plain_formatting(spark, sample_dir, tmp_path):
+    turns = [(1, "assistant", None), (0, "user", "\\<s>😀"), (None, None, "<|im_end|>")] * 2
+    turns += [(1, "assistant", "é</s>[INST] 日本 [/INST]"), (-5, "system", "")]
+    odd = [*((conv_id, *turn) for conv_id in (None, 1) for turn in turns), (2, 0, "user", "alone")]
+    table = spark.createDataFrame(odd, SCHEMAS["conversations"]).withColumn("turns", F.lit(0))
+    table.write.parquet(f"{tmp_path}/conversations.parquet")
+    assert_rows(queries.chat_formatting(spark, tmp_path), plainly_formatted(odd))
+    expected = plainly_formatted(table_rows(sample_dir, "conversations"))
+    assert_rows(queries.chat_formatting(spark, sample_dir), expected)
+    assert rows_of(format_turns(table.limit(0))) == []
+
+
+@pytest.mark.parametrize("allowed", ["false", "true"])
+def test_repeated_keys_and_nan_give_the_same_in_any_session(spark, allowed):
+    repeated = '{"prompt": "old", "completion": "A", "prompt": "Q"}'
+    table = records(spark, [repeated, '{"prompt": "Q", "completion": "A", "score": NaN}'])
+    with temporary_setting(spark, "spark.sql.variant.allowDuplicateKeys", allowed):
+        formatted = format_chats(table).select("*", *ChatTemplate().digests())
+        found = [(row.layout, pairs(row.turns), row.loss_chars) for row in in_order(formatted)]
+    assert found == [("prompt", EXCHANGE, 1), (None, None, None)]
+
+
+def test_records_are_inspected_once_and_never_shuffled(spark, written_plans):
+    plan = written_plans(format_chats(spark.range(1).selectExpr("string(id) AS record")))
+    assert plan.count("describe(") == 1 and "Exchange" not in plan

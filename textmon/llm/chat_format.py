@@ -3,10 +3,14 @@
 import re
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textmon.llm.chat_layouts import LAYOUTS, Layout, canonical_turns
+from textmon.llm.chat_layouts import LAYOUTS, Layout, canonical_turns, conversations_of
+from textmon.llm.words import bounds_of
 
 
 @dataclass(frozen=True)
@@ -45,25 +49,24 @@ class ChatTemplate:
 
     def render(self, turns: Column | str) -> Column:
         """A struct of the formatted ``text`` and the ``spans`` of the trained texts in it."""
-        start, separator, end = self.start, self.separator, self.end
-
-        @F.udf("text string, spans array<struct<start int, end int>>", useArrow=True)
-        def assemble(escaped: list | None):
-            if escaped is None:
-                return None
-            parts, spans, length = [], [], 0
-            for role, text, trained in escaped:
-                parts.append(f"{start}{role}{separator}{text}{end}")
-                length += len(parts[-1])
-                if trained:
-                    spans.append((length - len(end) - len(text), length - len(end)))
-            return "".join(parts), spans
+        start, separator, end = map(F.lit, self.controls[:3])
 
         def prepared(turn: Column) -> Column:
             role, text = (F.coalesce(turn[name], F.lit("")) for name in ("role", "text"))
-            return F.struct(self.escape(role), self.escape(text), role.isin(*self.trained_roles))
+            head = F.concat(start, self.escape(role), separator).alias("head")
+            trained = role.isin(*self.trained_roles).alias("trained")
+            return F.struct(head, self.escape(text).alias("text"), trained)
 
-        return assemble(F.transform(turns, prepared))
+        def span(turn: Column, so_far: Column) -> Column:
+            last = so_far - len(self.end)
+            bounds = F.struct((last - F.length(turn["text"])).alias("start"), last.alias("end"))
+            return F.when(turn["trained"], bounds)
+
+        parts = F.transform(turns, prepared)
+        written = F.transform(parts, lambda turn: F.concat(turn["head"], turn["text"], end))
+        ends = F.arrow_udf(_running_sums, "array<int>")(F.transform(written, lambda x: F.length(x)))
+        spans = F.array_compact(F.zip_with(parts, ends, span))
+        return F.struct(F.array_join(written, "").alias("text"), spans.alias("spans"))
 
     def parse(self, formatted: Column | str) -> Column:
         """The turns that a formatted text was made from."""
@@ -77,12 +80,24 @@ class ChatTemplate:
 
     def masked_texts(self, formatted: Column | str, spans: Column | str) -> Column:
         """What lies under each span of a loss mask, unescaped."""
+        cut_out = F.arrow_udf(_cut_out, "array<string>")
+        return F.transform(cut_out(formatted, spans), lambda text: self.unescape(text))
 
-        @F.udf("array<string>", useArrow=True)
-        def cut_out(text: str | None, places: list | None):
-            return None if text is None else [text[start:end] for start, end in places]
+    def digests(self, formatted: str = "formatted", spans: str = "loss_spans") -> list[Column]:
+        """Sizes and SHA-256 digests of what can be read back, to hold against the source.
 
-        return F.transform(cut_out(formatted, spans), lambda text: self.unescape(text))
+        ``turns_sha256`` covers each role and text with a line feed behind it, and ``loss_sha256``
+        all that lies under the loss mask.
+        """
+        turns, loss = self.parse(formatted), F.array_join(self.masked_texts(formatted, spans), "")
+        lines = F.transform(turns, lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+        return [
+            F.array_size(turns).cast("bigint").alias("n_turns"),
+            F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+            F.length(loss).cast("bigint").alias("loss_chars"),
+            F.sha2(loss, 256).alias("loss_sha256"),
+            F.length(formatted).cast("bigint").alias("formatted_chars"),
+        ]
 
 
 def format_chats(
@@ -98,7 +113,42 @@ def format_chats(
     record that is null, broken or of no known layout. Every row stays, repeated ones too; texts may
     be empty or of any length; input columns with the names of the new ones are replaced.
     """
-    rendered = template.render("turns")
-    return canonical_turns(records, column, layouts).withColumns(
-        {"formatted": rendered["text"], "loss_spans": rendered["spans"]}
-    )
+    return _formatted(canonical_turns(records, column, layouts), template)
+
+
+def format_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Format a table with a row per turn: ``conversations_of`` it, with the same two columns."""
+    return _formatted(conversations_of(turns), template)
+
+
+def _formatted(conversations: DataFrame, template: ChatTemplate) -> DataFrame:
+    made = template.render("turns")
+    return conversations.withColumns({"formatted": made["text"], "loss_spans": made["spans"]})
+
+
+def _running_sums(lists: pa.Array) -> pa.Array:
+    """In column expressions, this would take time in the square of a list's length."""
+    totals, bounds = bounds_of(lists.flatten().to_numpy()), _bounds(lists)
+    sums = totals[1:] - np.repeat(totals[bounds[:-1]], np.diff(bounds))
+    return pa.ListArray.from_arrays(bounds, sums.astype(np.int32), mask=lists.is_null())
+
+
+def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """The parts of each text under its ascending spans, in one pass over the bytes of the batch.
+
+    Spark's ``substring`` would count code points from the start of the text for every span.
+    """
+    whole, bounds, places = texts.fill_null(""), _bounds(spans), spans.flatten()
+    data = pc.binary_join(pa.ListArray.from_arrays([0, len(whole)], whole), "")[0].as_buffer()
+    text_starts = np.repeat(bounds_of(pc.utf8_length(whole).to_numpy())[:-1], np.diff(bounds))
+    ends = [places.field(name).to_numpy() + text_starts for name in ("start", "end")]
+    cuts = np.r_[0, np.column_stack(ends).ravel()]
+    trailing = np.flatnonzero(np.frombuffer(data, np.uint8) >> 6 == 0b10)
+    cuts += np.searchsorted(trailing - np.arange(len(trailing)), cuts, side="right")
+    pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int32)), data)
+    inside = pieces.take(np.arange(1, len(pieces), 2))
+    return pa.ListArray.from_arrays(bounds, inside, mask=texts.is_null())
+
+
+def _bounds(lists: pa.Array) -> np.ndarray:
+    return bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy()).astype(np.int32)

@@ -1,10 +1,11 @@
 """Turning chat and instruction records of many JSON layouts into one list of turns.
 
 A record's fingerprint is the hash of its nested field paths. A corpus has few distinct ones, so a
-mapping is chosen once for each, and joined back to the records. Mappings are plain data: they name
-the paths that hold roles and texts, and become column expressions.
+mapping is chosen once for each, and every record is converted within its row. Mappings are plain
+data: they name the paths that hold roles and texts, and become column expressions.
 """
 
+import hashlib
 import json
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
@@ -14,10 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textmon.functions.expressions import let
 from textmon.llm.expressions import or_empty
-from textmon.operators.lookups import lookup
-from textmon.sources.workspace import checkpoint
 
 
 @dataclass(frozen=True)
@@ -103,62 +101,93 @@ def canonical_turns(
 ) -> DataFrame:
     """Add ``fingerprint``, ``layout`` and ``turns`` (role and text) for the JSON in ``column``.
 
-    The first layout that fits a fingerprint is taken. A record that is null, is no JSON object or
-    fits none keeps its row, with null layout and turns. A null role or text of a message is empty.
-    Repeated records stay repeated, and input columns with the names of the new ones are replaced.
+    The first layout that fits a fingerprint is taken. A record that is null, is no strict JSON
+    object (NaN is not JSON) or fits none keeps its row, with null layout and turns. Where an object
+    repeats a key, the last value counts. A null role or text of a message is empty. Repeated
+    records stay repeated, and input columns with the names of the new ones are replaced. No row is
+    shuffled, so this works on streams as well.
     """
-    catalogue = checkpoint(layout_catalogue(records, column, layouts).drop("paths", "n_records"))
-    marked = records.select(
-        F.struct("*").alias("row"),
-        F.col(column).alias("json"),
-        _fingerprint(_field_paths(column)).alias("fingerprint"),
-    )
-    chosen = lookup(marked, catalogue, ["fingerprint"], spread_by=["json"], how="left")
+    marked = records.select(F.struct("*"), column, _shape(column, layouts))
 
     def mapped(record: Column) -> Column:
+        chosen = F.col("shape.layout")
         options = [
-            F.when(F.col("layout") == one.name, F.concat(*[s.turns(record) for s in one.steps]))
+            F.when(chosen == one.name, F.concat(*[step.turns(record) for step in one.steps]))
             for one in layouts
         ]
         return F.when(record.isNotNull(), F.coalesce(*options))
 
-    row = F.col("row").withField("fingerprint", F.col("fingerprint"))
-    row = row.withField("layout", F.col("layout"))
-    row = row.withField("turns", let(F.try_parse_json("json"), mapped))
-    return chosen.select(row.alias("row")).select("row.*")
+    record = F.try_parse_json(F.coalesce("shape.without_repeats", "json"))
+    # As a generator, the turns are not worked out again in every column that is made from them.
+    turns = F.explode(F.transform(F.array(record), mapped)).alias("turns")
+    converted = marked.toDF("row", "json", "shape").select("row", "shape", turns)
+    row = F.col("row").withField("fingerprint", F.col("shape.fingerprint"))
+    row = row.withField("layout", F.when(F.col("turns").isNotNull(), F.col("shape.layout")))
+    return converted.select(row.withField("turns", F.col("turns")).alias("row")).select("row.*")
+
+
+def conversations_of(turns: DataFrame) -> DataFrame:
+    """``conv_id`` and ``turns``, from rows of ``conv_id``, ``turn``, ``role`` and ``text``.
+
+    Rows go by turn, null turns last, and ties by role and text. A null role or text is empty,
+    repeated rows are repeated turns, rows with a null id are one conversation, and other columns
+    are ignored. A conversation becomes one text, so it has to fit in one task.
+    """
+    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    ordered = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", role, text)))
+    listed = F.transform(ordered, lambda turn: _turn(turn["role"], turn["text"]))
+    return turns.groupBy("conv_id").agg(listed.alias("turns"))
 
 
 def layout_catalogue(
     records: DataFrame, column: str = "record", layouts: tuple[Layout, ...] = LAYOUTS
 ) -> DataFrame:
     """Each ``fingerprint`` with its ``paths``, ``n_records`` and ``layout``, null if none fits."""
-    shapes = records.select(_field_paths(column).alias("paths")).groupBy("paths").count()
-    fitting = [
-        F.when(F.size(F.array_except(F.lit(list(layout.required)), "paths")) == 0, layout.name)
-        for layout in layouts
-    ]
-    return shapes.select(
-        _fingerprint(F.col("paths")).alias("fingerprint"),
-        "paths",
-        F.col("count").alias("n_records"),
-        F.coalesce(*fitting).alias("layout"),
-    )
+    shapes = records.select(_shape(column, layouts).alias("shape")).select("shape.*")
+    counted = shapes.groupBy("fingerprint", "paths", "layout").agg(F.count("*").alias("n_records"))
+    return counted.select("fingerprint", "paths", "n_records", "layout")
+
+
+def _shape(column: str, layouts: tuple[Layout, ...]) -> Column:
+    """A record's sorted ``paths``, such as ``messages[].role``, their hash and its ``layout``.
 
+    These are blind to values, key order and list lengths. A record that repeats a key is also given
+    ``without_repeats``, since what Spark's parser makes of it depends on the session.
+    """
+    required = {layout.name: set(layout.required) for layout in layouts}
+
+    def describe(records: pa.Array) -> pa.Array:
+        chosen, shapes = {}, []
+        for paths, without_repeats in map(_inspected, records.to_pylist()):
+            fingerprint = hashlib.sha256(json.dumps(paths).encode()).hexdigest()
+            if fingerprint not in chosen:
+                fitting = (name for name, needed in required.items() if needed <= set(paths))
+                chosen[fingerprint] = next(fitting, None)
+            shapes.append((paths, fingerprint, chosen[fingerprint], without_repeats))
+        texts = dict.fromkeys(("fingerprint", "layout", "without_repeats"), pa.string())
+        return pa.array(shapes, pa.struct({"paths": pa.list_(pa.string()), **texts}))
+
+    fields = "paths array<string>, fingerprint string, layout string, without_repeats string"
+    return F.arrow_udf(describe, fields)(column)
 
-def _field_paths(column: str) -> Column:
-    """Sorted paths such as ``messages[].role``: blind to values, key order and list lengths."""
 
-    def paths(record: str | None) -> list[str]:
-        try:
-            return sorted(set(_walk(json.loads(record or "null"), "")))
-        except (ValueError, RecursionError):
-            return []
+def _inspected(record: str | None) -> tuple[list[str], str | None]:
+    n_repeats = 0
 
-    @F.arrow_udf("array<string>")
-    def field_paths(records: pa.Array) -> pa.Array:
-        return pa.array(map(paths, records.to_pylist()), pa.list_(pa.string()))
+    def as_object(members: list[tuple[str, Any]]) -> dict:
+        nonlocal n_repeats
+        last_of_each = dict(members)
+        n_repeats += len(members) - len(last_of_each)
+        return last_of_each
 
-    return field_paths(column)
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
+    try:
+        value = json.loads(record or "null", object_pairs_hook=as_object, parse_constant=refuse)
+        return sorted(set(_walk(value, ""))), json.dumps(value) if n_repeats else None
+    except (ValueError, RecursionError):
+        return [], None
 
 
 def _walk(value: Any, path: str) -> Iterator[str]:
@@ -172,10 +201,6 @@ def _walk(value: Any, path: str) -> Iterator[str]:
             yield from _walk(inner, f"{path}[]")
 
 
-def _fingerprint(paths: Column) -> Column:
-    return F.sha2(F.to_json(paths), 256)
-
-
 def _turn(role: Column, text: Column) -> Column:
     return F.struct(role.alias("role"), text.alias("text"))
 

@@ -12,10 +12,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmon.llm.lloyd import Grid, fit_centres, nearest_centres
+from textmon.llm.lloyd import Grid, fit_centres, load_centres, nearest_centres, save_centres
 from textmon.llm.vectors import as_lists, chunks
 
 _NUMBERS_PER_CHUNK = 1 << 18
@@ -42,6 +42,14 @@ class Clustering:
     grid: Grid
     centroids: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Clustering":
+        grid, (centroids,) = load_centres(spark, folder, "centroids")
+        return cls(grid, centroids)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        save_centres(spark, folder, "centroids", self.grid, self.centroids[None])
+
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the nearest ``cluster`` of each ``embedding``, and the squared ``distance`` to it.
 

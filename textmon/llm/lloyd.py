@@ -7,16 +7,18 @@ A round is one scan: every task adds up its own points, and only those sums are
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textmon.errors import ModelError
 from textmon.llm.scratch import Scratch
 from textmon.llm.vectors import as_lists, is_complete
 from textmon.operators.ordering import first_rows
+from textmon.sources.bundles import Bundle, load_bundle, save_bundle
 
 # All centres go to every executor; so many components are 64 MB.
 MAX_CENTRE_COMPONENTS = 1 << 23
@@ -96,6 +98,27 @@ def nearest_centres(rows: DataFrame, grid: Grid, centres: np.ndarray, search: Se
     return assign(F.when(grid.holds("embedding") & F.lit(centres.size > 0), F.col("embedding")))
 
 
+def save_centres(
+    spark: SparkSession, folder: str, kind: str, grid: Grid, centres: np.ndarray
+) -> None:
+    """Write a row per centre, and the grid. A folder in use is left alone, with an error."""
+    parts, numbers = np.indices(centres.shape[:2]).reshape(2, -1)
+    components = as_lists(centres.reshape(-1, grid.width))
+    rows = pa.table({"part": parts, "number": numbers, "centre": components})
+    tables = {"centres": spark.createDataFrame(rows).coalesce(1)}
+    save_bundle(spark, Bundle(tables, {"kind": kind, "grid": asdict(grid)}), str(folder))
+
+
+def load_centres(spark: SparkSession, folder: str, kind: str) -> tuple[Grid, np.ndarray]:
+    saved = load_bundle(spark, str(folder))
+    if saved is None or saved.settings.get("kind") != kind:
+        raise ModelError(f"there are no {kind} in {folder}")
+    grid = Grid(**saved.settings["grid"])
+    rows = saved.tables["centres"].orderBy("part", "number").toArrow()
+    components = rows["centre"].combine_chunks().flatten().to_numpy()
+    return grid, components.reshape(grid.n_parts, -1, grid.width)
+
+
 def _moved(vectors: DataFrame, grid: Grid, centres: np.ndarray, search: Search) -> np.ndarray:
     shared = vectors.sparkSession.sparkContext.broadcast(centres)
     # The place after a centre's last component counts its points.

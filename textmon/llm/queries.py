@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textmon.llm.chat_format import ChatTemplate, format_turns
 from textmon.llm.clustering import ClusterSettings, fit_clustering
 from textmon.llm.decontamination import find_contamination
 from textmon.llm.documents import read_corpus_table
@@ -12,7 +13,7 @@ from textmon.llm.language_id import fit_language_model
 from textmon.llm.license_templates import CORE_MENTIONS, TEMPLATES
 from textmon.llm.licenses import scan_licenses
 from textmon.llm.line_dedup import deduplicate_lines
-from textmon.llm.packing import plan_sequences
+from textmon.llm.packing import pack_sequences, plan_sequences
 from textmon.llm.pii import find_personal_data
 from textmon.llm.quality import apply_quality_rules
 from textmon.llm.substring_dedup import deduplicate_substrings
@@ -74,6 +75,13 @@ def sequence_packing(
     return plan_sequences(_documents(spark, data_dir), Tokenizer(spark, tokenizer_path))
 
 
+def training_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_path: str | None = None
+) -> DataFrame:
+    """The packed sequences themselves: their token ids, and the documents in each."""
+    return pack_sequences(_documents(spark, data_dir), Tokenizer(spark, tokenizer_path))
+
+
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its class of near duplicates and its number of links."""
     classes = similarity_classes(_documents(spark, data_dir))
@@ -94,6 +102,14 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "has_repeats", "n_removed_chars", "removed_spans", "text")
 
 
+def chat_formatting(
+    spark: SparkSession, data_dir: str, template: ChatTemplate = ChatTemplate()
+) -> DataFrame:
+    """Every conversation in the template, with its loss mask and digests of what reads back."""
+    formatted = format_turns(read_corpus_table(spark, data_dir, "conversations"), template)
+    return formatted.select("conv_id", *template.digests(), "formatted", "loss_spans")
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal data in every document. Counts and digest cover the spans proven by format."""
 
@@ -125,11 +141,19 @@ def embedding_dedup(
 
 
 def vector_codes(
-    spark: SparkSession, data_dir: str, settings: CodeSettings = CodeSettings()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: CodeSettings = CodeSettings(),
 ) -> DataFrame:
-    """The code of every complete vector, what it and its label lose, and a codebook digest."""
+    """The code of every complete vector, what it and its label lose, and a codebook digest.
+
+    The codebooks, without which no code can be decoded, are saved in ``out_dir`` if it is given.
+    """
     vectors = read_corpus_table(spark, data_dir, "embeddings").where(is_complete("embedding"))
     codebooks = fit_codebooks(vectors, settings)
+    if out_dir:
+        codebooks.save(spark, out_dir)
     # Inside a struct, null labels are equal.
     label = F.struct("label").alias("label")
     coded = checkpoint(codebooks.encode(vectors).select("vec_id", label, "code", "error"))
@@ -144,12 +168,20 @@ def vector_codes(
 
 
 def centroid_clustering(
-    spark: SparkSession, data_dir: str, settings: ClusterSettings = ClusterSettings()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: ClusterSettings = ClusterSettings(),
 ) -> DataFrame:
-    """The cluster of every complete vector, with the inertia and a digest of its centroid."""
+    """The cluster of every complete vector, with the inertia and a digest of its centroid.
+
+    The centroids are saved in ``out_dir`` if it is given, to assign later vectors to them.
+    """
     is_usable = is_complete("embedding") & (F.size("embedding") == settings.n_dimensions)
     vectors = read_corpus_table(spark, data_dir, "embeddings").where(is_usable)
     clustering = fit_clustering(vectors, settings)
+    if out_dir:
+        clustering.save(spark, out_dir)
     assigned = checkpoint(clustering.assign(vectors).select("vec_id", "cluster", "distance"))
     written = F.array_join(F.col("centroid").cast("array<string>"), ",")
     clusters = checkpoint(

@@ -9,10 +9,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmon.llm.lloyd import Grid, fit_centres, nearest_centres
+from textmon.llm.lloyd import Grid, fit_centres, load_centres, nearest_centres, save_centres
 from textmon.llm.vectors import as_lists, chunks, is_complete
 
 EXACT_FLOAT_BITS = 53
@@ -42,6 +42,14 @@ class Codebooks:
     grid: Grid
     entries: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Codebooks":
+        return cls(*load_centres(spark, folder, "codebooks"))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Never replaces saved codebooks, since the codes made with them would lose their sense."""
+        save_centres(spark, folder, "codebooks", self.grid, self.entries)
+
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the ``code`` of each ``embedding``, a byte per part, and its squared ``error``.
 
