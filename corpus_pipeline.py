@@ -4,15 +4,15 @@ Every stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder of the i
 works on all that the stage before it kept. All but the last return the columns of ``docs``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmon.llm.decontamination import find_contamination
 from textmon.llm.documents import read_corpus_table
-from textmon.llm.jaccard_join import similarity_classes
-from textmon.llm.line_dedup import WORD, deduplicate_lines
+from textmon.llm.jaccard_join import JoinSettings, similarity_classes
+from textmon.llm.line_dedup import deduplicate_lines
 from textmon.llm.packing import plan_sequences
-from textmon.llm.quality import apply_quality_rules
+from textmon.llm.quality import WORD, QualityRules, apply_quality_rules
 from textmon.llm.scratch import Scratch
 from textmon.llm.tokens import Tokenizer
 from textmon.sources.workspace import checkpoint
@@ -24,10 +24,20 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated lines, and the documents that lose their last word to that."""
-    cleaned = deduplicate_lines(_wrapped(docs))
-    kept = cleaned.where((F.col("n_removed_lines") == 0) | F.col("text").rlike(WORD))
-    return _unwrapped(kept, docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Remove repeated lines, and the documents of which that leaves only a scrap.
+
+    A scrap is too short for the quality rules, or so small a part of its text that this was a near
+    copy of earlier ones. Documents that lose no line always stay, null and empty ones too. Repeated
+    rows are one document and stay or go together. ``n_chars``, if it is there, follows the text.
+    """
+    cleaned = deduplicate_lines(_wrapped(docs, F.length("text").alias("chars_before")))
+    is_long_enough = F.regexp_count("text", F.lit(WORD)) >= QualityRules.min_words
+    is_own_text = F.length("text") > (1 - JoinSettings.threshold) * F.col("chars_before")
+    stays = (F.col("n_removed_lines") == 0) | (is_own_text & is_long_enough)
+    kept = _unwrapped(cleaned.where(stays), docs)
+    if "n_chars" not in docs.columns:
+        return kept
+    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +48,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a window of a benchmark item, or most of a whole one."""
+    """Drop the documents that hold a window of a benchmark item, or most of a whole one.
+
+    Null and empty texts hold none, and stay. Repeated rows stay or go together.
+    """
     checked = find_contamination(_wrapped(docs), read_corpus_table(spark, sf_dir, "benchmark"))
     return _unwrapped(checked.where("NOT contaminated AND containment = 0"), docs)
 
@@ -67,7 +80,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return checkpoint(docs)
 
 
-def _wrapped(docs: DataFrame, *needed: str) -> DataFrame:
+def _wrapped(docs: DataFrame, *needed: Column | str) -> DataFrame:
     """Set the other columns aside, where an operator's results cannot replace them."""
     others = F.struct("*").dropFields("text").alias("others")
     return docs.select("doc_id", "text", *needed, others)
