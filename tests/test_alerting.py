@@ -2,14 +2,19 @@
 
 import functools
 from collections import Counter
-from dataclasses import replace
 from datetime import timedelta
 
 import pytest
 
 from tests.support.odd_rows import START
 from tests.support.streams import in_order, polling
-from tests.support.tables import assert_matches_sql, assert_rows, in_time_order, rows_of, write_table
+from tests.support.tables import (
+    assert_matches_sql,
+    assert_rows,
+    in_time_order,
+    rows_of,
+    write_table,
+)
 from textmon.operators.alert_rules import AlertRule
 from textmon.operators.logs import Selector
 from textmon.sources.rule_table import RuleEdit, RuleTable
@@ -47,7 +52,8 @@ def test_edits_batches_and_stops_equal_a_minute_by_minute_evaluation(spark, feed
         RuleEdit(at(90.5), [on("session", 2), on("Predicted", 7, name="reloaded")]),
     ]
     job = functools.partial(alert_notifications_stream, rules=first, planned_edits=edits)
-    result = feed(job, odd_dir, *in_order(odd_dir, "container_logs", lambda row: row.ts.second == 0))
+    deliveries = in_order(odd_dir, "container_logs", lambda row: row.ts.second == 0)
+    result = feed(job, odd_dir, *deliveries)
 
     rules, before, expected = {rule.name: rule for rule in first}, {}, []
     entries = in_time_order(odd_dir, "container_logs")

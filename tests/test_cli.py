@@ -4,10 +4,13 @@ import pytest
 
 from textmon import cli
 from textmon.jobs import all_jobs, job_arguments
+from textmon.models.custom import FileModel
 from textmon.operators.alert_rules import AlertRule
 from textmon.operators.logs import Selector
+from textmon.operators.text_drift import TextDriftSettings
 from textmon.operators.tfidf import TfidfSettings
-from textmon.plans import alerts, sentiment
+from textmon.plans import alerts, backtest, drift, log_queries, sentiment, spam
+from textmon.plans.inputs import LogScope
 
 
 @pytest.fixture
@@ -50,3 +53,14 @@ def test_from_landed_files_to_a_result(spark, command, tmp_path):
     command("spam_dump_ingest", tmp_path, "--config", tmp_path / "config.json", "--result", result)
     splits = [row.split for row in spark.read.parquet(result).collect()]
     assert sorted(splits) == ["test", "test", "train", "train"]
+
+
+def test_optional_and_alternative_settings():
+    given = job_arguments(drift.text_drift_check, {"settings": {"window_size": 20}})
+    assert given == {"settings": TextDriftSettings(window_size=20)}
+    own = {"folder": "/models/mine", "read": "mine:read"}
+    assert job_arguments(spam.custom_model_score, {"model": own}) == {"model": FileModel(**own)}
+    by_release = job_arguments(backtest.release_backtest, {"own_models": {"7": own}})
+    assert by_release == {"own_models": {"7": FileModel(**own)}}
+    scope = {"start": "2025-03-04T09:00", "store_dir": "/logs/events"}
+    assert job_arguments(log_queries.log_search, {"scope": scope}) == {"scope": LogScope(**scope)}

@@ -340,8 +340,8 @@ def test_each_feature_reference_keeps_its_type_unless_the_caller_overrides_it(sp
     store, samples = references.ReferenceStore(spark, out), references.named_samples(spark, odd_dir)
     reference = samples.where("side = 'reference'")
     store.set_feature_references(reference, samples, "chi2")
-    strict = TextDriftSettings(significance=0)
-    store.set_drift_reference("detector_1", None, None, reference.where("detector_id = 1"), "ks", strict)
+    own, strict = reference.where("detector_id = 1"), TextDriftSettings(significance=0)
+    store.set_drift_reference("detector_1", features=own, detector_type="ks", settings=strict)
 
     def tested(**settings):
         reports = drift.tabular_drift_report(spark, odd_dir, reference_dir=str(out), **settings)
@@ -357,7 +357,8 @@ def test_each_feature_reference_keeps_its_type_unless_the_caller_overrides_it(sp
 def test_text_checks_use_the_saved_window_unless_the_caller_overrides_it(spark, odd_dir, out):
     texts, vectorizer = train_review_words(spark, odd_dir), production_vectorizer(spark, odd_dir)
     short = TextDriftSettings(min_sample_size=5, window_size=20)
-    references.ReferenceStore(spark, out).set_drift_reference("a", texts, vectorizer, settings=short)
+    store = references.ReferenceStore(spark, out)
+    store.set_drift_reference("a", texts, vectorizer, settings=short)
 
     def largest_tested(job, **settings):
         reports = job(spark, odd_dir, reference_dir=f"{out}/a", **settings)

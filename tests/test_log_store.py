@@ -60,7 +60,7 @@ def test_a_range_may_be_given_in_any_zone_and_form():
 
 def test_a_late_line_is_found_in_the_files_of_its_own_hour(spark, tmp_path):
     store = LogStore(spark, tmp_path)
-    store.load(delivery(spark, entry(1, 0), entry(2, 30), entry(3, 60), entry(4, 61), entry(5, 500)))
+    store.load(delivery(spark, *map(entry, [1, 2, 3, 4, 5], [0, 30, 60, 61, 500])))
     store.load(delivery(spark, entry(6, 59), entry(7, 501)))
     hour = store.read(TimeRange(at(0), at(60)))
     assert ids_of(hour) == [2, 3, 6] and hours_of(hour.inputFiles()) == [1]
@@ -120,7 +120,9 @@ def test_a_range_equals_the_full_scan_and_reads_only_its_hours(
     assert expected and (hours is None or hours_of(from_store.inputFiles()) == hours)
 
 
-@pytest.mark.parametrize("job", [dashboards.drift_report_listing, dashboards.low_confidence_listing])
+@pytest.mark.parametrize(
+    "job", [dashboards.drift_report_listing, dashboards.low_confidence_listing]
+)
 def test_a_listing_is_numbered_within_its_range(spark, odd_dir, store_dir, job):
     whole = job(spark, odd_dir).where((F.col("ts") > at(60)) & (F.col("ts") <= at(120)))
     for source in (None, store_dir):

@@ -280,3 +280,18 @@ def test_any_event_field_can_be_asked_for(spark, tables):
     for field, mean in (("confidence_std", 0.25), ("latency", 12)):
         means = rows_of(log_queries.event_field_means(spark, tables, Selector(), field))
         assert [row.mean_value for row in means] == [mean] * 5
+
+
+def test_null_counts_tell_missing_values_from_empty_ones(spark, tmp_path):
+    reviews = [(1, "train", None, 1), (2, "train", "", None), (3, "train", None, None)]
+    write_table(tmp_path, "reviews", reviews)
+    write_table(tmp_path, "messages", [(1, "test", "null", None), (2, "test", " ", "")])
+    counts = rows_of(corpus.corpus_null_counts(spark, tmp_path))
+    assert sorted(row[1:] for row in counts) == [
+        ("test", 2, "label", 1),
+        ("test", 2, "message_id", 0),
+        ("test", 2, "text", 0),
+        ("train", 3, "label", 2),
+        ("train", 3, "review_id", 0),
+        ("train", 3, "text", 2),
+    ]

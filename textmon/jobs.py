@@ -82,6 +82,7 @@ def _laid_over(owner: Any, defaults: Mapping[str, Any], settings: Mapping[str, A
 
 
 def _converted(kind: Any, default: Any, value: Any) -> Any:
+    """A JSON object becomes the first dataclass among the allowed ones that has all its fields."""
     if isinstance(value, list):
         item_kind = next(iter(get_args(kind)), None)
         return tuple(_converted(item_kind, None, item) for item in value)
@@ -93,8 +94,11 @@ def _converted(kind: Any, default: Any, value: Any) -> Any:
     classes = [one for one in (type(default), *options) if dataclasses.is_dataclass(one)]
     if not classes:
         return value
-    kind = next((one for one in classes if value.keys() <= one.__dataclass_fields__.keys()), None)
-    kind = kind or classes[0]
-    defaults = {field.name: getattr(default, field.name, None) for field in dataclasses.fields(kind)}
+    kind = next((one for one in classes if value.keys() <= set(_field_names(one))), classes[0])
+    defaults = {name: getattr(default, name, None) for name in _field_names(kind)}
     changes = _laid_over(kind, defaults, value)
     return dataclasses.replace(default, **changes) if isinstance(default, kind) else kind(**changes)
+
+
+def _field_names(kind: type) -> list[str]:
+    return [field.name for field in dataclasses.fields(kind)]

@@ -56,7 +56,7 @@ def probabilities(text: str, packages: Sequence[ShippedPackage]) -> list[Column]
 def _weighted_sums(
     cleaned: Column, vocabularies: list[ShippedFolder], ngram_range: tuple[int, int]
 ) -> Column:
-    """Terms are counted over all vocabularies together. One that a package lacks has idf 0 there."""
+    """Terms are counted over all vocabularies at once; one that a package lacks has idf 0 there."""
 
     @F.arrow_udf("array<double>")
     def weigh(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -134,23 +134,23 @@ def summarise_tests(
 
 
 def feature_reports(samples: DataFrame, detectors: DataFrame) -> DataFrame:
-    """One verdict for each of the stored ``detectors``, over the ``samples`` of its ``detector_id``.
+    """A verdict for each of the stored ``detectors``, over the ``samples`` of its ``detector_id``.
 
     Each has its own ``detector_type`` and ``significance``. Its columns are kept in the result.
     """
-    feature = ["detector_id", "feature_index"]
+    by, feature = ["detector_id"], ["detector_id", "feature_index"]
     types = {name for (name,) in detectors.select("detector_type").distinct().collect()}
     tests = []
     if types != {"chi2"}:
-        numeric = ks_tests(numeric_observations(samples, feature[:1], "numeric_features"), feature)
+        numeric = ks_tests(numeric_observations(samples, by, "numeric_features"), feature)
         tests.append(numeric.withColumns({"test": F.lit("ks"), "score": F.col("distance")}))
     if types != {"ks"}:
-        named = chi2_tests(category_observations(samples, feature[:1], "category_features"), feature)
+        named = chi2_tests(category_observations(samples, by, "category_features"), feature)
         tests.append(named.withColumns({"test": F.lit("chi2"), "score": F.col("statistic")}))
-    own = stack(tests).join(detectors, "detector_id").where("detector_type IN (test, 'tabular')")
-    summaries = summarise_tests(own, ["detector_id"], F.col("significance"))
+    own = stack(tests).join(detectors, by).where("detector_type IN (test, 'tabular')")
+    summaries = summarise_tests(own, by, F.col("significance"))
     status = F.when(F.col("n_features") > 0, verdict(F.col("n_drifted") > 0)).otherwise(ERROR)
-    reports = detectors.join(summaries, "detector_id", "left")
+    reports = detectors.join(summaries, by, "left")
     return reports.fillna(0, ["n_features", "n_drifted"]).withColumn("status", status)
 
 

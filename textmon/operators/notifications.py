@@ -1,4 +1,4 @@
-"""Evaluating a table of rule versions on the logs, and telling when a rule starts or stops firing."""
+"""Evaluating a table of rule versions on the logs, and telling when one starts or stops firing."""
 
 import json
 from collections import defaultdict
@@ -26,15 +26,16 @@ def firing_minutes(
     """Each rule, container and minute of ``period`` at which the version then in force fires.
 
     ``versions`` are stored rows of ``RuleTable.versions``, and ``read_logs`` gives entries without
-    copies. These are counted per minute and distinct selector, however many rules share it; windows,
-    limits and times of validity then come from a join of those counts with the table.
+    copies. These are counted per minute and distinct selector, however many rules share it.
+    Windows, limits and times of validity then come from a join of those counts with the table.
     """
     reaches = dict(versions.groupBy("selector").agg(F.max("minutes")).collect())
     if not reaches:
         return versions.sparkSession.createDataFrame([], FIRING_SCHEMA)
     logs = read_logs(period.for_windows(max(reaches.values())))
     counts = minute_counts(_selected(logs, list(reaches)), ["selector", "container"])
-    paired = counts.join(F.broadcast(versions) if fits_broadcast(versions) else versions, "selector")
+    table = F.broadcast(versions) if fits_broadcast(versions) else versions
+    paired = counts.join(table, "selector")
 
     version = [*SERIES, "valid_from", "valid_until", "limit", "severity"]
     windows = sliding(paired, version, F.col("minutes")).agg(F.sum("n").alias("n_entries"))

@@ -6,6 +6,7 @@ of a term are what is left of the number of texts.
 
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -198,15 +199,10 @@ class TextReference:
         testable = F.lit(has_reference) & (F.col("window_size") >= settings.min_sample_size)
         sample = [sample_id, "window_size"]
         tested = members.where(testable).select(*sample, "request_id")
-        at_zero = checkpoint(
-            self.steps.where("start = 0 AND cell = 0").select(
-                "term_index", "cell_bits", F.struct("below", "at_most").alias("zero")
-            )
-        )
-        located = self._locate(texts, at_zero).join(tested, "request_id").drop("request_id")
+        located = self._locate(texts).join(tested, "request_id").drop("request_id")
         # A sample is one window of texts, so all that follows can stay in one task.
         rows = stack([located, samples.where(testable).select(*sample)]).repartition(sample_id)
-        scores = _all_scores(_present_scores(rows, sample), at_zero, sample)
+        scores = _all_scores(_present_scores(rows, sample), self._at_zero, sample)
         summaries = self._summaries(scores, sample, settings).drop("window_size")
         return samples.join(summaries, sample_id, "left").select(
             *samples.columns,
@@ -217,12 +213,19 @@ class TextReference:
             *drift.SUMMARY_FIGURES,
         )
 
-    def _locate(self, texts: DataFrame, at_zero: DataFrame) -> DataFrame:
+    @cached_property
+    def _at_zero(self) -> DataFrame:
+        """Every term's shares below and at 0, found once for all the checks of a stream."""
+        shares = F.struct("below", "at_most").alias("zero")
+        zero_steps = self.steps.where("start = 0 AND cell = 0")
+        return checkpoint(zero_steps.select("term_index", "cell_bits", shares))
+
+    def _locate(self, texts: DataFrame) -> DataFrame:
         """The non-zero weights of the texts, each with the shares ``below`` and ``at_most`` it."""
         weights = self.vectorizer.weights(texts.select("request_id", "text"), "text")
         values = weights.select("request_id", "term_index", _comparable_weight())
         values = values.where("value != 0")
-        probes = lookup(values, at_zero, ["term_index"], spread_by=["request_id"])
+        probes = lookup(values, self._at_zero, ["term_index"], spread_by=["request_id"])
         probes = checkpoint(probes.withColumn("cell", _cell("value")).drop("cell_bits"))
         probes = F.broadcast(probes) if fits_broadcast(probes) else probes
         found = self.steps.join(probes, ["term_index", "cell"])

@@ -124,5 +124,6 @@ def _figures(scored: DataFrame, candidates: list[Column]) -> list[dict]:
 
 def _failure(error: Exception) -> dict:
     """An error from an executor comes as a traceback, of which the last such line is the cause."""
-    causes = re.findall(r"^[\w.]+(?:Error|Exception): .*", str(error), re.MULTILINE)
-    return {"fault": causes[-1] if causes else f"{type(error).__name__}: {error}".partition("\n")[0]}
+    described = f"{type(error).__name__}: {error}"
+    causes = re.findall(r"^[\w.]+(?:Error|Exception): .*", described, re.MULTILINE)
+    return {"fault": causes[-1] if causes else described}

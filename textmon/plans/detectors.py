@@ -40,7 +40,9 @@ class Detector:
 DETECTORS = (
     Detector("text_default", TEXTS),
     Detector("text_short", TEXTS, TextDriftSettings(0.01, min_sample_size=10, window_size=100)),
-    *[Detector(kind, FEATURES, TextDriftSettings(0.01), kind) for kind in ("ks", "chi2", "tabular")],
+    Detector("ks", FEATURES, TextDriftSettings(0.01), "ks"),
+    Detector("chi2", FEATURES, TextDriftSettings(0.01), "chi2"),
+    Detector("tabular", FEATURES, TextDriftSettings(0.01), "tabular"),
 )
 
 

@@ -131,12 +131,17 @@ class ReferenceStore:
         detector_type: str = "ks",
         settings: TextDriftSettings = TextDriftSettings(),
     ) -> None:
-        """From the ``FEATURE_COLUMNS`` of ``features``, or else from the ``text`` of ``texts``."""
+        """From the ``FEATURE_COLUMNS`` of ``features``, or else from the ``text`` of ``texts``.
+
+        Texts have no categorical features, so their type is always ``ks``.
+        """
         if features is not None:
             one_row = self._spark.range(1, numPartitions=1).select()
             bundle = Bundle({"features": self._feature_rows(features), "names": one_row}, {})
         elif texts is not None and vectorizer is not None:
-            numbered = numbered_texts(texts)
+            if detector_type == "chi2":
+                log.warning("the text reference %s is tested by ks, not by chi2", name)
+            numbered, detector_type = numbered_texts(texts), "ks"
             bundle = TextReference.from_texts(vectorizer, numbered).bundle()
         else:
             raise ValueError(f"the reference {name} needs features, or texts and a vectorizer")

@@ -66,11 +66,12 @@ class HourlyTable:
         if not touched:
             return rows
         stored = self._read_hours(touched).where(F.lit(among))
-        asked, n_asked = rows.where(hour.isin(touched)), sum(map(counts.get, touched))
+        asked = rows.where(hour.isin(touched)).select(self._ids[0])
+        n_asked = sum(map(counts.get, touched))
         if n_asked <= MAX_PROBED_IDS:
-            stored = stored.where(self._is_among(n for (n,) in asked.select(self._ids[0]).collect()))
+            stored = stored.where(self._is_among(number for (number,) in asked.collect()))
         elif n_asked * lookups.ROW_OVERHEAD_BYTES <= lookups.MAX_BROADCAST_BYTES:
-            stored = stored.join(F.broadcast(asked.select(self._ids[0])), self._ids[0], "semi")
+            stored = stored.join(F.broadcast(asked), self._ids[0], "semi")
         return rows.join(stored, self._ids, "anti").select(*rows.columns)
 
     def append(self, rows: DataFrame) -> None:

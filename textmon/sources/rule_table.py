@@ -67,7 +67,8 @@ class RuleTable:
         Of two edits to a rule for the same time, the later one counts.
         """
         latest_first = Window.partitionBy("rule", "valid_from").orderBy(F.desc("revision"))
-        ranked = self._read().repartition("rule").withColumn("_n", F.row_number().over(latest_first))
+        by_rule = self._read().repartition("rule")
+        ranked = by_rule.withColumn("_n", F.row_number().over(latest_first))
         until = F.lead("valid_from").over(Window.partitionBy("rule").orderBy("valid_from"))
         timed = ranked.where("_n = 1").withColumn("valid_until", until)
         return timed.where("selector IS NOT NULL").drop("_n", "revision")

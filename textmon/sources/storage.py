@@ -57,8 +57,8 @@ class Location:
         """Stream all files under this folder into a new ZIP file, by their relative paths."""
         root = self._files.makeQualified(self._path).toUri()
         entries = self._files.listFiles(self._path, True)
-        packed = self._jvm.java.util.zip.ZipOutputStream(archive._files.create(archive._path, False))
-        with contextlib.closing(packed):
+        target = archive._files.create(archive._path, False)
+        with contextlib.closing(self._jvm.java.util.zip.ZipOutputStream(target)) as packed:
             while entries.hasNext():
                 path = entries.next().getPath()
                 name = root.relativize(path.toUri()).getPath() or path.getName()

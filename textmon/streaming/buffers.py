@@ -28,7 +28,7 @@ _MIN_ROWS_PER_TRIM = 50_000
 
 
 class RingBuffers:
-    """The windows over a stream of ``records``, kept in the stream's checkpoint under ``folder``."""
+    """The windows over a stream of ``records``, kept in its checkpoint under ``folder``."""
 
     def __init__(self, records: DataFrame, window: CountWindow, folder: str):
         # As numbers, times pass through pandas untouched by the zone of the session.

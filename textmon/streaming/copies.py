@@ -6,6 +6,7 @@ discard every row that comes later. Here those rows take a side path: they are l
 """
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,8 +49,11 @@ def run_without_copies(
         if n_late:
             unseen = seen.without_stored(rows.where(is_late), among=F.col("batch") < batch_id)
             rows = rows.where(~is_late).unionByName(checkpoint(unseen.distinct()))
-        handle_batch(rows, batch_id)
-        seen.append(noted(rows, batch_id))
+        # A replay ignores the ids of its own batch, so they can be noted while it is handled.
+        with ThreadPoolExecutor(max_workers=1) as beside:
+            noting = beside.submit(seen.append, noted(rows, batch_id))
+            handle_batch(rows, batch_id)
+            noting.result()
         newest = max(newest, latest)
 
     # Both paths read this one shuffle, so the source is scanned and parsed once.

@@ -10,7 +10,7 @@ from textmon.functions.clock import MICROS_PER_HOUR, MINUTES_PER_DAY, add_minute
 from textmon.operators import alert_rules, series
 from textmon.operators.alert_rules import SERIES, AlertRule
 from textmon.operators.frames import stack
-from textmon.operators.logs import select_entries, tidy_logs, with_event_fields
+from textmon.operators.logs import select_entries, tidy_logs
 from textmon.plans.alerts import MONITORING_RULES
 from textmon.plans.dashboards import (
     HIGH_PROBABILITY,
@@ -44,7 +44,7 @@ def log_ingest_stream(
     out_dir: str | None = None,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Ship every log line once into the store ``events``, with the fields of JSON events as columns.
+    """Ship every log line once into the store ``events``, with its event fields as columns.
 
     The store also has the raw ``line``, and any log job can read a time range of it. The stream
     holds no state: a copy is recognised in the stored hour of its own time.
