@@ -8,11 +8,12 @@ discard every row that comes later. Here those rows take a side path: they are l
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmon.functions.clock import MICROS_PER_MINUTE, time_literal
 from textmon.sources.hourly import HourlyTable
+from textmon.sources.storage import commit_manifest, latest_manifest
 from textmon.sources.workspace import checkpoint
 from textmon.streaming.runner import StreamOptions, run_stream
 
@@ -28,12 +29,13 @@ def run_without_copies(
 
     The batches are stored, so they can be read many times. A replayed one has the same rows.
     """
-    key, delay = ["ts", *ids], options.watermark_minutes
+    spark, key = stream.sparkSession, ["ts", *ids]
+    delay = _shortest_delay(spark, f"{folder}/seen", options.watermark_minutes)
 
     def noted(rows: DataFrame, batch_id: int) -> DataFrame:
         return rows.select(*key, F.lit(batch_id).cast("bigint").alias("batch"))
 
-    seen = HourlyTable(stream.sparkSession, f"{folder}/seen", noted(stream, 0).schema, ids)
+    seen = HourlyTable(spark, f"{folder}/seen", noted(stream, 0).schema, ids)
     newest = seen.newest() or 0
 
     def handle_both_paths(batch: DataFrame, batch_id: int) -> None:
@@ -61,3 +63,12 @@ def run_without_copies(
     through_state = timed.dropDuplicates(key).select(F.struct("*"), F.lit(True))
     both = through_state.union(timed.select(F.struct("*"), F.lit(False)))
     run_stream(both.toDF("row", "_through_state"), handle_both_paths, folder, options)
+
+
+def _shortest_delay(spark: SparkSession, folder: str, minutes: int) -> int:
+    """A watermark never moves back, so a resumed stream can shorten its delay but not extend it."""
+    noted = latest_manifest(spark, folder)
+    if noted and noted["watermark_minutes"] <= minutes:
+        return noted["watermark_minutes"]
+    commit_manifest(spark, folder, {"watermark_minutes": minutes})
+    return minutes
