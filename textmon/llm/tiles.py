@@ -118,9 +118,12 @@ def _neighbour_blocks(members: DataFrame, blocks: DataFrame, scratch: Scratch) -
     reaches_all = F.coalesce("probe", F.lit(True))
     present = placed.groupBy("bucket", F.col("block").alias("other"))
     present = scratch.table(present.agg(F.bool_or(reaches_all).alias("has_probe")))
+    # A few narrow rows become many here, so Spark is not left to size the tasks by their input.
+    n_tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = placed.repartition(n_tasks, "id")
     meetings = [
-        placed.where(reaches_all).join(present, "bucket"),
-        placed.where(~reaches_all).join(present.where("has_probe"), "bucket"),
+        lookup(spread.where(own), others, ["bucket"], spread_by=["id"])
+        for own, others in ((reaches_all, present), (~reaches_all, present.where("has_probe")))
     ]
     return stack(meetings).select("id", "other").distinct()
 
