@@ -102,6 +102,33 @@ def test_held_out_precision_recall_and_calibration(spark, span_classifier):
     assert sum(chosen.values()) == pytest.approx(n_right, rel=0.03)
 
 
+def test_hand_annotated_texts_in_shapes_that_training_never_saw(spark, span_classifier):
+    """Brackets mark the personal data."""
+    annotated = [
+        "Reach Dana on [020-7946-0958] before Friday.",
+        "Her landline is [0049 30 901820], his pager [555 0199 2277].",
+        "Questions go to [j.doe {at} example {dot} net] or [pat_lee+news@mail.example.co.uk].",
+        "The gateway answers at [2a00:1450:4001:81b::200e] and [10.0.0.254].",
+        "Charge my Diners [3056 930902 5904] please.",
+        "Wire it to [NL91ABNA0417164300] or [FR14 2004 1010 0505 0001 3M02 606].",
+        "Taxpayer [078 05 1120] filed late; NI number [QQ123456C].",
+        "export PASSPHRASE=[Zq8-xT4v_Lm2Kp9Rw7Yb3Nc6]",
+        "Meet at gate 12 at 14:35 on 3/7/24; the fare is 1 249,00.",
+        "Engine 4G63-T7, chassis batch 2231-9087, made 12 400 rpm.",
+        "See doi 10.1000/182 and RFC 9110, sections 15.5.1 to 15.5.22.",
+        "The population rose from 8,175,133 to 8 804 190 between 2010 and 2020.",
+    ]
+    true = {
+        (number, mark.start() - 2 * n_before, mark.end() - 2 * n_before - 2)
+        for number, text in enumerate(annotated)
+        for n_before, mark in enumerate(re.finditer(r"\[.*?]", text))
+    }
+    docs = frame(spark, [re.sub(r"[][]", "", text) for text in annotated])
+    rows = rows_of(find_personal_data(docs, span_classifier))
+    found = {(row.doc_id, *span[1:]) for row in rows for span in triples(row.pii_spans)}
+    assert found <= true and len(found) / len(true) > 0.8
+
+
 def test_a_fit_needs_examples(spark):
     annotated = planted_examples(frame(spark, []), 10).limit(0)
     with pytest.raises(ValueError, match="too few"):
