@@ -174,14 +174,17 @@ def _verified(tiles: pa.RecordBatch, family: CrossPolytopeHash, threshold: float
     """The answers of some whole tiles, whose vectors all have one length."""
     ids, tables, copies = (tiles[name].to_numpy() for name in ("id", "table", "n_copies"))
     buckets = as_matrix(tiles["buckets"]).reshape(len(tiles), family.n_tables, -1)
-    own = [np.empty((2, 0), np.int64)]
-    for resident, member in _close_pairs(tiles, threshold):
-        there = visits(buckets[member], buckets[resident])
-        back = visits(buckets[resident], buckets[member])
-        first = (there | back).argmax(axis=1)
-        # Two vectors that visit each other meet twice in one table.
-        repeats = back[np.arange(len(first)), first] & (ids[member] < ids[resident])
-        own.append(np.stack([resident, member])[:, (first == tables[resident]) & ~repeats])
+    by_table, own = np.ascontiguousarray(buckets.transpose(1, 2, 0)), [np.empty((2, 0), np.int64)]
+    for pairs in _close_pairs(tiles, threshold):
+        # Close pairs nearly always meet in the first table or two, so few are left for the rest.
+        for table, probes in enumerate(by_table):
+            resident, member = pairs
+            of_resident, of_member = (probes.take(rows, axis=1).T for rows in pairs)
+            there, back = visits(of_member, of_resident), visits(of_resident, of_member)
+            # Two vectors that visit each other meet twice in one table.
+            repeats = back & (ids[member] < ids[resident])
+            own.append(pairs[:, there & (tables[resident] == table) & ~repeats])
+            pairs = pairs[:, ~(there | back)]
 
     left, right = np.hstack(own)
     n_linked = np.zeros(len(tiles), np.int64)
