@@ -6,7 +6,8 @@ traffic. So every scan task first drops what cannot be in a window any more, and
 gives the window exactly, in whatever order the records arrive and however often.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from itertools import chain
 
 import pandas as pd
@@ -67,59 +68,64 @@ class RingBuffers:
         return self._window.essentials(records.repartition(*self._window.keys))
 
     def _buffered(self, emit: bool) -> DataFrame:
-        window, held = self._window, self._records.drop(*self._window.keys).schema
+        keys, held = self._window.keys, self._records.drop(*self._window.keys).schema
         layout = to_arrow_schema(held)
+        trimmer = _Trimmer((), self._window.record_id, self._window.size)
 
         def advance(
             key: tuple, arrived: Iterator[pd.DataFrame], state: GroupState
         ) -> Iterator[pd.DataFrame]:
             before = [pa.table(list(state.get), schema=layout).to_pandas()] if state.exists else []
-            kept = _trimmed(chain(before, arrived), (), window)
+            kept = trimmer.trimmed(chain(before, arrived))
             columns = pa.Table.from_pandas(kept, layout, preserve_index=False, nthreads=1)
             state.update(tuple(columns.to_pydict().values()))
             if emit:
-                yield kept[layout.names].assign(**dict(zip(window.keys, key)))
+                yield kept[layout.names].assign(**dict(zip(keys, key)))
 
         lists = StructType([StructField(field.name, ArrayType(field.dataType)) for field in held])
-        buffers = self._dealt().groupBy(*window.keys, "salt")
+        buffers = self._dealt().groupBy(*keys, "salt")
         return buffers.applyInPandasWithState(
             advance, self._records.schema, lists, "update", GroupStateTimeout.NoTimeout
         )
 
     def _dealt(self) -> DataFrame:
         """A reset goes to all salts of its key. So does the newest record, to wake them all."""
-        window = self._window
+        trimmer = _Trimmer(self._window.keys, self._window.record_id, self._window.size)
 
         def trim(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for first in batches:
-                kept = _trimmed(chain([first], batches), window.keys, window)
-                is_newest = ~kept.duplicated(list(window.keys))
+                kept = trimmer.trimmed(chain([first], batches))
+                is_newest = ~kept.duplicated(list(trimmer.keys))
                 yield kept.assign(to_all=is_newest | (kept["role"] == RESET))
 
         marked = self._records.withColumn("to_all", F.lit(True)).schema
-        own = F.array(F.pmod(F.xxhash64(window.record_id), F.lit(SALTS)))
+        own = F.array(F.pmod(F.xxhash64(trimmer.record_id), F.lit(SALTS)))
         salts = F.when(F.col("to_all"), F.lit(list(range(SALTS)))).otherwise(own)
         trimmed = self._records.mapInPandas(trim, marked)
         return trimmed.withColumn("salt", F.explode(salts)).drop("to_all")
 
 
-def _trimmed(
-    frames: Iterable[pd.DataFrame], keys: Sequence[str], window: CountWindow
-) -> pd.DataFrame:
-    """The essentials of one or more frames. They are trimmed whenever they have doubled."""
-    waiting, limit = [], _MIN_ROWS_PER_TRIM
-    for frame in frames:
-        waiting.append(frame)
-        if sum(map(len, waiting)) >= limit:
-            waiting = [_essentials(pd.concat(waiting), keys, window)]
-            limit = max(limit, 2 * len(waiting[0]))
-    return _essentials(pd.concat(waiting), keys, window)
-
-
-def _essentials(records: pd.DataFrame, keys: Sequence[str], window: CountWindow) -> pd.DataFrame:
-    """What ``CountWindow.essentials`` keeps of these records, newest first."""
-    once = records.drop_duplicates(window.record_id)
-    ordered = once.sort_values(window.order, ascending=False, ignore_index=True)
-    closes, shapes_window = ordered["role"] != ITEM, ordered["role"].isin([ITEM, RESET])
-    groups = closes.groupby([*(ordered[key] for key in keys), shapes_window], sort=False)
-    return ordered[(groups.cumcount() < window.size) & (groups.cumsum() == closes)]
+@dataclass(frozen=True)
+class _Trimmer:
+    """``CountWindow.essentials`` within a task. It holds plain values only, so it can travel."""
+
+    keys: tuple[str, ...]
+    record_id: str
+    size: int
+
+    def trimmed(self, frames: Iterable[pd.DataFrame]) -> pd.DataFrame:
+        """The essentials of some frames, newest first. They are trimmed whenever they double."""
+        waiting, limit = [], _MIN_ROWS_PER_TRIM
+        for frame in frames:
+            waiting.append(frame)
+            if sum(map(len, waiting)) >= limit:
+                waiting = [self._essentials(pd.concat(waiting))]
+                limit = max(limit, 2 * len(waiting[0]))
+        return self._essentials(pd.concat(waiting))
+
+    def _essentials(self, records: pd.DataFrame) -> pd.DataFrame:
+        once = records.drop_duplicates(self.record_id)
+        ordered = once.sort_values(["ts", self.record_id], ascending=False, ignore_index=True)
+        closes, shapes_window = ordered["role"] != ITEM, ordered["role"].isin([ITEM, RESET])
+        groups = closes.groupby([*(ordered[key] for key in self.keys), shapes_window], sort=False)
+        return ordered[(groups.cumcount() < self.size) & (groups.cumsum() == closes)]
