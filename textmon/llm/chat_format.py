@@ -47,26 +47,29 @@ class ChatTemplate:
     def unescape(self, text: Column) -> Column:
         return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
-    def render(self, turns: Column | str) -> Column:
-        """A struct of the formatted ``text`` and the ``spans`` of the trained texts in it."""
-        start, separator, end = map(F.lit, self.controls[:3])
+    def escaped_turns(self, turns: Column | str) -> Column:
+        """For each turn, its ``head`` up to the text, its ``text``, and if it is ``trained``."""
 
         def prepared(turn: Column) -> Column:
             role, text = (F.coalesce(turn[name], F.lit("")) for name in ("role", "text"))
-            head = F.concat(start, self.escape(role), separator).alias("head")
+            head = F.concat(F.lit(self.start), self.escape(role), F.lit(self.separator))
             trained = role.isin(*self.trained_roles).alias("trained")
-            return F.struct(head, self.escape(text).alias("text"), trained)
+            return F.struct(head.alias("head"), self.escape(text).alias("text"), trained)
+
+        return F.transform(turns, prepared)
+
+    def render(self, escaped_turns: Column | str) -> tuple[Column, Column]:
+        """The formatted text, and the spans of the trained texts in it."""
 
         def span(turn: Column, so_far: Column) -> Column:
             last = so_far - len(self.end)
             bounds = F.struct((last - F.length(turn["text"])).alias("start"), last.alias("end"))
             return F.when(turn["trained"], bounds)
 
-        parts = F.transform(turns, prepared)
-        written = F.transform(parts, lambda turn: F.concat(turn["head"], turn["text"], end))
+        end = F.lit(self.end)
+        written = F.transform(escaped_turns, lambda turn: F.concat(turn["head"], turn["text"], end))
         ends = F.arrow_udf(_running_sums, "array<int>")(F.transform(written, lambda x: F.length(x)))
-        spans = F.array_compact(F.zip_with(parts, ends, span))
-        return F.struct(F.array_join(written, "").alias("text"), spans.alias("spans"))
+        return F.array_join(written, ""), F.array_compact(F.zip_with(escaped_turns, ends, span))
 
     def parse(self, formatted: Column | str) -> Column:
         """The turns that a formatted text was made from."""
@@ -122,8 +125,11 @@ def format_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
 
 
 def _formatted(conversations: DataFrame, template: ChatTemplate) -> DataFrame:
-    made = template.render("turns")
-    return conversations.withColumns({"formatted": made["text"], "loss_spans": made["spans"]})
+    # As a generator, the escaping is not repeated in every column that is made from it.
+    once = F.explode(F.array(template.escaped_turns("turns")))
+    text, spans = template.render("formatted")
+    escaped = conversations.withColumn("formatted", once)
+    return escaped.withColumns({"formatted": text, "loss_spans": spans})
 
 
 def _running_sums(lists: pa.Array) -> pa.Array:
