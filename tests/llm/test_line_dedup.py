@@ -62,7 +62,7 @@ def test_common_words_and_huge_crowds_change_nothing(spark, monkeypatch):
     monkeypatch.setattr("textmon.llm.line_dedup.LINES_PER_BLOCK", 5)
     texts = crowded_corpus()
     docs = frame(spark, texts).repartition(3)
-    cleaned = deduplicate_lines(docs, LineDedupSettings(rarity_bits=9))
+    cleaned = deduplicate_lines(docs, LineDedupSettings(listed_words=50))
     assert results(cleaned) == brute_force(texts, 0.8)
 
 

@@ -7,7 +7,6 @@ with sizes that leave room for enough overlap, so only prefixes are joined. A 12
 and what passes them is verified on all its words, which are represented by 56-bit hashes.
 """
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 from textmon.functions.expressions import let
 from textmon.llm.documents import among, attach, keyed_texts
 from textmon.llm.expressions import matches_of, or_zero
+from textmon.llm.rarity import WordRarity, occurs_at_least, word_hash
 from textmon.llm.scratch import Scratch
 from textmon.operators.lookups import fits_broadcast, lookup
 from textmon.sources.workspace import checkpoint
@@ -29,20 +29,19 @@ COMMON_WORD_COUNT = 1 << 14
 FIRST_TRIES, GROWTH = 8, 32
 LINES_PER_BLOCK = 4096
 
-_HASH_BITS = 56
 _ROUNDING = 1e-9
 _SUMMARY = ("size", "bits_low", "bits_high")
 
 
 @dataclass(frozen=True)
 class LineDedupSettings:
-    """Words are counted in 2 ** ``rarity_bits`` hash buckets, whose list goes to every task.
+    """The rarity of at most ``listed_words`` words goes to every task; the others are joined.
 
-    Fewer buckets blur the order of rarity, which costs time but does not change the result.
+    That number changes neither the order of the words nor the result.
     """
 
     threshold: float = 0.8
-    rarity_bits: int = 19
+    listed_words: int = 250_000
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1:
@@ -62,8 +61,7 @@ def deduplicate_lines(
     """
     with Scratch(docs.sparkSession, "line-dedup") as scratch:
         lines = scratch.cached(_hashed_lines(keyed_texts(docs)))
-        rarity = checkpoint(_rarity_levels(lines, settings.rarity_bits))
-        sets = scratch.table(_distinct_sets(lines, rarity, settings))
+        sets = _distinct_sets(lines, settings, scratch)
         met = scratch.table(_met_postings(sets, settings.threshold))
         suspects = among(sets, scratch.table(met.select("id").distinct()), "id")
         suspects = scratch.table(suspects.select("place", "id"))
@@ -103,55 +101,33 @@ def _line_masks(kept: DataFrame) -> DataFrame:
 def _hashed_lines(texts: DataFrame) -> DataFrame:
     """The distinct ``words`` of every line, as hashes, so that texts are tokenised only once."""
     lines = texts.select("key", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    hashes = F.transform(
-        matches_of(F.lower("content"), WORD),
-        lambda word: F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS),
-    )
+    hashes = F.transform(matches_of(F.lower("content"), WORD), word_hash)
     return lines.select(F.struct("key", "line"), F.array_distinct(hashes)).toDF("place", "words")
 
 
-def _bucket(word: Column, rarity_bits: int) -> Column:
-    return F.shiftright(word, _HASH_BITS - rarity_bits).cast("int")
-
-
-def _rarity_levels(lines: DataFrame, rarity_bits: int) -> DataFrame:
-    """One row with an entry per hash bucket: in its top byte, 2 log2 of the lines that have it."""
-    words = lines.select(F.explode_outer("words").alias("word")).dropna()
-    counts = words.groupBy(_bucket(F.col("word"), rarity_bits).alias("id")).count()
-    level = F.shiftleft(F.floor(2 * F.log2(F.coalesce("count", F.lit(1)))), _HASH_BITS)
-    buckets = lines.sparkSession.range(1 << rarity_bits).join(counts, "id", "left")
-    entries = F.sort_array(F.collect_list(F.struct("id", level.alias("level"))))
-    return buckets.agg(entries["level"])
-
-
-def _distinct_sets(lines: DataFrame, rarity: DataFrame, settings: LineDedupSettings) -> DataFrame:
-    """The first line of each word set, whose hash is its ``id``. This settles all exact repeats.
-
-    A token is a word's hash with its rarity level in the top byte, so sorting puts rare ones first.
-    """
-
-    def token(word: Column) -> Column:
-        # Spark sorts an array much faster if its type rules out nulls.
-        level = F.coalesce(F.get("levels", _bucket(word, settings.rarity_bits)), F.lit(0))
-        return level.bitwiseOR(word)
+def _distinct_sets(lines: DataFrame, settings: LineDedupSettings, scratch: Scratch) -> DataFrame:
+    """The first line of each word set, whose hash is its ``id``. This settles all exact repeats."""
 
     def parities(bit: str) -> Column:
         return F.expr(f"aggregate(words, 0L, (bits, w) -> bits ^ shiftleft({bit}, int(w & 63)))")
 
+    def prefix_size(size: Column) -> Column:
+        return size - F.ceil(settings.threshold * size - _ROUNDING).cast("int") + 1
+
     size = F.size("words")
-    prefix_size = size - F.ceil(settings.threshold * size - _ROUNDING).cast("int") + 1
-    worded = lines.where(size > 0).withColumn("levels", rarity.scalar())
-    summaries = worded.withColumn("tokens", F.sort_array(F.transform("words", token))).select(
+    rarity = WordRarity(lines, settings.listed_words, scratch)
+    summaries = rarity.with_prefix(lines.where(size > 0), prefix_size(size)).select(
         "place",
         F.xxhash64("tokens").alias("id"),
         size.alias("size"),
         parities("1L").alias("bits_both"),
         parities("shiftright(w, 6) & 1").alias("bits_high"),
-        F.slice("tokens", 1, prefix_size).alias("prefix"),
+        "prefix",
     )
     shared = [F.first(name).alias(name) for name in ("size", "bits_both", "bits_high", "prefix")]
     sets = summaries.groupBy("id").agg(F.min("place").alias("place"), *shared)
-    return sets.withColumn("bits_low", F.expr("bits_both ^ bits_high")).drop("bits_both")
+    sets = sets.withColumn("bits_low", F.expr("bits_both ^ bits_high")).drop("bits_both")
+    return rarity.settled(sets, prefix_size(F.col("size")), scratch)
 
 
 def _postings(sets: DataFrame, threshold: float) -> DataFrame:
@@ -183,7 +159,7 @@ def _met_postings(sets: DataFrame, threshold: float) -> DataFrame:
     Postings of common words are kept unasked, so no key of this join is hot.
     """
     postings = _postings(sets, threshold)
-    is_common = F.shiftright("token", _HASH_BITS) >= 2 * math.log2(COMMON_WORD_COUNT)
+    is_common = occurs_at_least("token", COMMON_WORD_COUNT)
     rare = postings.where(~is_common)
     is_partner = _may_match(threshold) & F.expr("x.id != y.id")
     paired = rare.alias("x").join(rare.alias("y").hint("merge"), is_partner, "left_semi")
