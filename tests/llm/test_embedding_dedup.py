@@ -74,7 +74,9 @@ def test_links_and_components_equal_those_of_all_pairs(spark):
     assert by_id(result, *RESULTS) == all_pairs_result(vectors, labels)
 
 
-def test_a_crowd_is_cut_into_small_tiles_and_loses_no_link(spark, monkeypatch, nothing_broadcast):
+@pytest.fixture
+def tile_sizes(monkeypatch):
+    """Makes blocks tiny, and lists the number of rows of every tile."""
     sizes, map_groups = [], embedding_dedup.map_groups
 
     def measured(rows, group, *work):
@@ -83,11 +85,35 @@ def test_a_crowd_is_cut_into_small_tiles_and_loses_no_link(spark, monkeypatch, n
 
     monkeypatch.setattr(embedding_dedup, "map_groups", measured)
     monkeypatch.setattr(embedding_dedup, "BLOCK_VECTORS", 8)
+    return sizes
+
+
+def test_a_crowd_is_cut_into_small_tiles_and_loses_no_link(
+    spark, monkeypatch, tile_sizes, nothing_broadcast
+):
     monkeypatch.setattr("textmon.llm.components.LINKS_PER_TASK", 500)
     vectors = planted()
     result = deduplicate_embeddings(vector_frame(spark, vectors))
     assert by_id(result, *RESULTS) == all_pairs_result(vectors, [0] * len(vectors))
-    assert max(sizes) < 40
+    assert max(tile_sizes) < 40
+
+
+def test_a_tight_crowd_is_linked_without_tiles(spark, tile_sizes):
+    loners = random_vectors(0, 50)
+    vectors = [*loners, *around(loners[0], 1, 400, 0.02)]
+    result = deduplicate_embeddings(vector_frame(spark, vectors))
+    assert by_id(result, *RESULTS) == all_pairs_result(vectors, [0] * len(vectors))
+    # Compared pair by pair, the crowd would fill this many rows in every one of the tables.
+    assert sum(tile_sizes) < 400 * 400 / 8
+
+
+def test_cores_keep_their_links_with_their_fringes_and_with_each_other(spark, tile_sizes):
+    (first,), (second,) = pairs_at(0.982, 1, 64, seed=0)
+    cores = [*around(first, 1, 70, 0.04), *around(second, 2, 50, 0.04)]
+    vectors = [*cores, *around(first, 3, 30, 0.19), *cores[:5], *np.multiply(cores[-3:], 1e150)]
+    rows = vector_frame(spark, [list(vector) for vector in vectors], kind=pa.float64())
+    result = deduplicate_embeddings(rows)
+    assert by_id(result, *RESULTS) == all_pairs_result(vectors, [0] * len(vectors))
 
 
 def test_no_pair_below_the_threshold_is_linked(spark):

@@ -4,10 +4,11 @@
 2. In every table, a vector is the *resident* of one bucket and visits a few more. A resident and
    any other member of its bucket are a candidate pair.
 3. Buckets are counted on ids alone. Only those that hold a candidate pair fetch their vectors.
-4. Candidates are verified in *tiles*: a block of a bucket's residents against a block of its
+4. In crowded buckets, tight *cores* are verified as a whole, at a cost in proportion to their size.
+5. Other candidates are verified in *tiles*: a block of a bucket's residents against a block of its
    members. A crowded bucket is many tiles, on as many tasks. A tile answers with one row per linked
    vector, so pairs are never rows, and it counts only the pairs that met in no earlier table.
-5. The tiles' spanning trees are joined to components.
+6. The spanning trees of the cores and tiles are joined to components.
 """
 
 from collections.abc import Iterator
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from textmon.llm.batches import Columns, map_groups
 from textmon.llm.components import connected_components, local_roots
+from textmon.llm.cores import find_cores, without_core_pairs
 from textmon.llm.cross_polytope import CrossPolytopeHash, directions, visits
 from textmon.llm.expressions import or_zero
 from textmon.llm.scratch import Scratch
@@ -28,6 +30,8 @@ from textmon.operators.lookups import lookup
 from textmon.sources.workspace import checkpoint
 
 BLOCK_VECTORS = 512
+# The tiles of a bucket with no more blocks cost less than looking for its core.
+FEW_BLOCKS = 4
 
 _PAIRS_PER_CHUNK = 1 << 16
 _TILE_ANSWER = "id bigint, root bigint, n_linked bigint"
@@ -99,20 +103,31 @@ def _merged(rows: DataFrame) -> DataFrame:
 
 
 def _links(vectors: DataFrame, settings: EmbeddingDedupSettings, scratch: Scratch) -> DataFrame:
-    """What all tiles answer: a vector's ``id``, a ``root`` that it reaches, and ``n_linked``."""
+    """What all cores and tiles answer: an ``id``, a ``root`` that it reaches, and ``n_linked``."""
     largest = vectors.groupBy("space").count().agg(F.max("count")).first()[0] or 0
     family = CrossPolytopeHash.tuned(
         largest, settings.threshold, settings.recall, settings.probes, settings.seed
     )
     signatures = scratch.table(_signatures(vectors, family))
     seats = scratch.table(_seats(signatures, family.n_tables, scratch))
-    members = seats.join(signatures, "id").join(vectors.drop("digest", "first_id"), "id")
+    signed = signatures.join(vectors.drop("digest", "first_id"), "id")
 
     def verify(batch: pa.RecordBatch, _: np.ndarray) -> Columns:
         parts = [_verified(part, family, settings.threshold) for part in by_length(batch, "vector")]
         return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
 
-    return scratch.table(map_groups(_tiled(members), "tile", verify, _TILE_ANSWER))
+    def in_tiles(seated: DataFrame, members: DataFrame) -> DataFrame:
+        tiled = _tiled(_by_vector(seated).join(members, "id"))
+        return scratch.table(map_groups(tiled, "tile", verify, _TILE_ANSWER))
+
+    is_crowded = F.col("n_members") > FEW_BLOCKS * BLOCK_VECTORS
+    crowded = seats.where(is_crowded)
+    if crowded.isEmpty():
+        return in_tiles(seats, signed.withColumn("core", F.col("id")))
+    cores = find_cores(crowded, vectors, settings.threshold, scratch)
+    left = seats.where(~is_crowded).unionByName(without_core_pairs(crowded, cores, scratch))
+    rooted = signed.join(cores.select("id", "root"), "id", "left")
+    return in_tiles(left, rooted.withColumn("core", F.coalesce("root", "id"))).unionByName(cores)
 
 
 def _signatures(vectors: DataFrame, family: CrossPolytopeHash) -> DataFrame:
@@ -129,11 +144,7 @@ def _signatures(vectors: DataFrame, family: CrossPolytopeHash) -> DataFrame:
 
 
 def _seats(signatures: DataFrame, n_tables: int, scratch: Scratch) -> DataFrame:
-    """For every ``id`` in a candidate pair, the buckets with such pairs and their block counts."""
-
-    def n_blocks(count: str) -> Column:
-        return F.ceil(F.col(count) / BLOCK_VECTORS)
-
+    """A row for each ``id`` and ``bucket`` that has a candidate pair, with the bucket's sizes."""
     n_probes = F.expr(f"size(buckets) div {n_tables}").alias("n_probes")
     probes = signatures.select("id", n_probes, F.posexplode("buckets").alias("place", "bucket"))
     postings = probes.selectExpr(
@@ -142,14 +153,18 @@ def _seats(signatures: DataFrame, n_tables: int, scratch: Scratch) -> DataFrame:
     sizes = postings.groupBy("bucket").agg(
         F.count_if("resides").alias("n_residents"), F.count("*").alias("n_members")
     )
-    shared = sizes.where("n_residents > 0 AND n_members > 1").select(
-        "bucket",
-        n_blocks("n_residents").alias("resident_blocks"),
-        n_blocks("n_members").alias("member_blocks"),
-    )
-    seated = lookup(postings, scratch.table(shared), ["bucket"], spread_by=["id"])
-    seat = F.struct(*seated.drop("id").columns)
-    return seated.groupBy("id").agg(F.collect_list(seat).alias("seats"))
+    shared = scratch.table(sizes.where("n_residents > 0 AND n_members > 1"))
+    return lookup(postings, shared, ["bucket"], spread_by=["id"]).withColumn("attends", F.lit(True))
+
+
+def _by_vector(seats: DataFrame) -> DataFrame:
+    """The ``seats`` of every ``id`` as one list, so that it fetches its vector only once."""
+    blocks = [
+        F.ceil(F.col(f"n_{side}s") / BLOCK_VECTORS).alias(f"{side}_blocks")
+        for side in ("resident", "member")
+    ]
+    seat = F.struct("bucket", "table", "resides", "attends", *blocks)
+    return seats.groupBy("id").agg(F.collect_list(seat).alias("seats"))
 
 
 def _tiled(members: DataFrame) -> DataFrame:
@@ -161,12 +176,13 @@ def _tiled(members: DataFrame) -> DataFrame:
     row, column = (F.pmod(F.xxhash64("id"), count) for count in (n_rows, n_columns))
     down = F.sequence(column, n_rows * n_columns - 1, n_columns)
     across = F.sequence(row * n_columns, (row + 1) * n_columns - 1)
-    numbers = F.when(F.col("resides"), F.array_union(down, across)).otherwise(down)
+    resides, attends = F.col("resides"), F.col("attends")
+    numbers = F.when(~resides, down).when(~attends, across).otherwise(F.array_union(down, across))
     return seats.withColumn("number", F.explode(numbers)).select(
         F.xxhash64("bucket", "number").alias("tile"),
-        (F.col("resides") & (F.expr("number div member_blocks") == row)).alias("as_resident"),
-        (F.col("number") % n_columns == column).alias("as_member"),
-        *("table", "id", "space", "n_copies", "vector", "buckets"),
+        (resides & (F.expr("number div member_blocks") == row)).alias("as_resident"),
+        (attends & (F.col("number") % n_columns == column)).alias("as_member"),
+        *("table", "id", "core", "space", "n_copies", "vector", "buckets"),
     )
 
 
@@ -196,9 +212,11 @@ def _verified(tiles: pa.RecordBatch, family: CrossPolytopeHash, threshold: float
 def _close_pairs(tiles: pa.RecordBatch, threshold: float) -> Iterator[np.ndarray]:
     """Row numbers of the candidates that reach the threshold: residents above, members below.
 
+    Pairs within a ``core`` are counted elsewhere; a vector outside all cores is one of its own.
     Tiles of one size are multiplied together, since most have only two or three rows.
     """
-    units, spaces = directions(as_matrix(tiles["vector"])), tiles["space"].to_numpy()
+    units = directions(as_matrix(tiles["vector"]))
+    cores, spaces = tiles["core"].to_numpy(), tiles["space"].to_numpy()
     as_resident, as_member = (np.asarray(tiles[name]) for name in ("as_resident", "as_member"))
     _, starts, sizes = np.unique(tiles["tile"].to_numpy(), return_index=True, return_counts=True)
     for size in np.unique(sizes):
@@ -207,7 +225,7 @@ def _close_pairs(tiles: pa.RecordBatch, threshold: float) -> Iterator[np.ndarray
         is_candidate = as_resident[rows][:, :, None] & as_member[rows][:, None, :]
         tile, *ends = np.nonzero(is_candidate & (cosines >= threshold))
         resident, member = rows[tile, ends[0]], rows[tile, ends[1]]
-        valid = (resident != member) & (spaces[resident] == spaces[member])
+        valid = (cores[resident] != cores[member]) & (spaces[resident] == spaces[member])
         pairs = np.column_stack([resident[valid], member[valid]])
         yield from (chunk.T for chunk in chunks(pairs, _PAIRS_PER_CHUNK))
 
