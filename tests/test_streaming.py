@@ -23,13 +23,13 @@ from tests.support.tables import (
     table_rows,
     write_table,
 )
+from textmon.models.registry import Registry
 from textmon.models.sentiment import SentimentModel
 from textmon.models.spam import SpamModel
 from textmon.operators.monitors import MonitorSettings
 from textmon.plans import dashboards, dashboards_sql, monitoring_sql
 from textmon.sources.tables import SCHEMAS
 from textmon.streaming import (
-    hot_swap,
     logs,
     logs_sql,
     monitors,
@@ -323,8 +323,8 @@ def test_a_running_stream_takes_a_release_over_once_its_package_works(spark, tmp
 
     publish("old", 2.0)
     release("new", 200)
-    job, arguments = hot_swap.serve_with_model_swaps, (str(registry), 1, str(out))
-    with polling(spark, tmp_path, "api_requests", job, *arguments) as (deliver, _):
+    job = functools.partial(released.model_hot_swap_stream, registry=Registry(str(registry), 1))
+    with polling(spark, tmp_path, "api_requests", job, str(out)) as (deliver, _):
         deliver(request())
         publish("new", float("nan"))
         deliver(request())
@@ -332,10 +332,10 @@ def test_a_running_stream_takes_a_release_over_once_its_package_works(spark, tmp
         deliver(request())
     release("never published", 300)
     write_table(tmp_path, "api_requests", [request()])
-    resumed = sorted(rows_of(job(spark, str(tmp_path), *arguments)))
+    resumed = sorted(rows_of(job(spark, str(tmp_path), str(out))))
     assert [(row.run_id, row.sentiment) for row in resumed] == [
         *[("old", "positive")] * 2,
         *[("new", "negative")] * 2,
     ]
-    attempts = [json.loads(path.read_text()) for path in sorted(out.glob("swaps/*.json"))]
-    assert ["error" in attempt for attempt in attempts] == [True, True, False, True]
+    attempts = json.loads((out / "swaps.json").read_text())
+    assert [bool(attempt["fault"]) for attempt in attempts] == [True, True, False, True]

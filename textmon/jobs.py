@@ -30,7 +30,6 @@ from textmon.plans import (
 )
 from textmon.streaming import (
     alerting,
-    hot_swap,
     logs,
     monitors,
     released,
@@ -44,7 +43,7 @@ Job = Callable[..., DataFrame]
 JOB_MODULES = (
     *(imports, corpus, sentiment, ml_pipelines, spam, evaluation, replay, releases, backtest),
     *(references, drift, detectors, monitoring, dashboards, log_queries, log_views, alerts, health),
-    *(serving, services, hot_swap, released, monitors, text_drift, logs, alerting),
+    *(serving, services, released, monitors, text_drift, logs, alerting),
 )
 
 

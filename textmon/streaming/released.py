@@ -1,12 +1,13 @@
 """The sentiment service under a table of releases: models and references change while it runs."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmon.functions.events import SENTIMENT_SERVICE, drift_report_event
+from textmon.models.registry import Registry, RegistrySchedule
 from textmon.models.releases import ReleaseSchedule, Tenure
 from textmon.models.sentiment import SentimentModel
 from textmon.operators import requests
@@ -45,13 +46,21 @@ def model_hot_swap_stream(
     data_dir: str,
     out_dir: str | None = None,
     options: StreamOptions = StreamOptions(),
+    registry: Registry | None = None,
 ) -> DataFrame:
     """Score each sentiment request with the model that was released and sound at its time.
 
     ``model_terms`` serves first, with a null ``run_id``. The releases are read again before every
     batch; ``swaps.json`` lists the attempts, and why a damaged package left the old model serving.
+
+    With a ``registry``, the stream serves as one deployment instead: the newest production run of
+    its experiment takes over before the next batch, once its package loads and works.
     """
     folder = output_folder(spark, out_dir, "released-serving")
+    if registry:
+        schedule = RegistrySchedule(spark, data_dir, registry, f"{folder}/serving")
+    else:
+        schedule = ReleaseSchedule(spark, data_dir, production_model(spark, data_dir))
 
     def serve(calls: DataFrame, step_id: int, tenure: Tenure, model: SentimentModel) -> None:
         def predict(texts: DataFrame) -> DataFrame:
@@ -59,7 +68,7 @@ def model_hot_swap_stream(
 
         serve_batch(calls, step_id, folder, SENTIMENT_SERVICE, predict)
 
-    handle = _by_tenure(spark, data_dir, folder, options, serve)
+    handle = _by_tenure(spark, schedule, folder, options, serve)
     run_service(spark, data_dir, SENTIMENT_SERVICE, handle, folder, options)
     return read_appended(spark, f"{folder}/predictions", f"{SENTIMENT_PREDICTIONS}, run_id string")
 
@@ -100,22 +109,22 @@ def monitoring_reinitialize_stream(
     arriving = read_stream(spark, data_dir, "api_requests", options, ordered=True)
     roles = {**requests.ENDPOINT_ROLES, REINITIALIZE_ENDPOINT: RESET}
     stream = requests.text_records(arriving, SENTIMENT_SERVICE, roles)
-    handle = _by_tenure(spark, data_dir, folder, options, monitor)
+    schedule = ReleaseSchedule(spark, data_dir, production_model(spark, data_dir))
+    handle = _by_tenure(spark, schedule, folder, options, monitor)
     run_stream(stream.where(has_role(ITEM, RESET, CHECK)), handle, folder, options)
     return read_appended(spark, f"{folder}/reports", CHECKS_SCHEMA)
 
 
 def _by_tenure(
     spark: SparkSession,
-    data_dir: str,
+    schedule: ReleaseSchedule | RegistrySchedule,
     folder: str,
     options: StreamOptions,
     handle: Callable[[DataFrame, int, Tenure, SentimentModel], None],
 ) -> Handler:
     """Cut batches where the model changes, and hand each step over with its model."""
-    schedule = ReleaseSchedule(spark, data_dir, production_model(spark, data_dir))
 
-    def changes() -> list[int]:
+    def changes() -> Sequence[int]:
         Location(spark, f"{folder}/swaps.json").write_json(schedule.refresh())
         return schedule.changes
 
