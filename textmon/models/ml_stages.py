@@ -51,7 +51,8 @@ def sentiment_pipeline(
     classifier = PenalisedRegression(
         penalty=regression.penalty, maxIter=regression.max_iterations, tol=regression.tolerance
     )
-    return Pipeline(stages=[_cleaner(cleaning), weighing, classifier, _answers(threshold)])
+    cleaner = TextCleaner.of(cleaning.for_words())
+    return Pipeline(stages=[cleaner, weighing, classifier, _answers(threshold)])
 
 
 def as_pipeline_model(model: SentimentModel) -> PipelineModel:
@@ -59,7 +60,7 @@ def as_pipeline_model(model: SentimentModel) -> PipelineModel:
     vectorizer, terms = model.vectorizer, model.vectorizer.terms
     coefficients = _numbered(terms.sparkSession, vectorizer.values("coefficient"))
     stages = [
-        _cleaner(model.cleaning),
+        TextCleaner.of(model.cleaning.for_words()),
         TfidfModel(terms.select("term", "idf"), ngramRange=vectorizer.ngram_range),
         PenalisedRegressionModel(coefficients, intercept=model.intercept),
         _answers(model.threshold),
@@ -67,11 +68,11 @@ def as_pipeline_model(model: SentimentModel) -> PipelineModel:
     return PipelineModel(stages)
 
 
-def _param(name: str, converter: Any, doc: str) -> Param:
+def param(name: str, converter: Any, doc: str) -> Param:
     return Param(Params._dummy(), name, doc, converter)
 
 
-class _Stage(HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
+class KeywordStage(HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
     """Takes its parameters as keyword arguments."""
 
     DEFAULTS: ClassVar[dict[str, Any]]
@@ -82,7 +83,7 @@ class _Stage(HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWrit
         self._set(**params)
 
 
-class _Fitted(_Stage, Model):
+class FittedStage(KeywordStage, Model):
     """A stage whose learned values are a ``table``, which is saved as Parquet by its parameters."""
 
     def __init__(self, table: DataFrame | None = None, **params: Any):
@@ -104,18 +105,22 @@ class _FittedWriter(DefaultParamsWriter):
 
 
 class _FittedReader(DefaultParamsReader):
-    def load(self, path: str) -> _Fitted:
+    def load(self, path: str) -> FittedStage:
         stage = super().load(path)
         stage.table = self.sparkSession.read.parquet(f"{path}/data")
         return stage
 
 
-class TextCleaner(_Stage, Transformer):
+class TextCleaner(KeywordStage, Transformer):
     """Applies ``clean_text``."""
 
-    steps = _param("steps", TypeConverters.toListString, "the fields of Cleaning that are on")
+    steps = param("steps", TypeConverters.toListString, "the fields of Cleaning that are on")
     DEFAULTS = {"inputCol": "text", "outputCol": "clean_text", "steps": list(asdict(Cleaning()))}
 
+    @classmethod
+    def of(cls, cleaning: Cleaning) -> "TextCleaner":
+        return cls(steps=[step for step, is_on in asdict(cleaning).items() if is_on])
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         chosen = dict.fromkeys(self.getOrDefault(self.steps), True)
         cleaning = Cleaning(**dict.fromkeys(self.DEFAULTS["steps"], False) | chosen)
@@ -123,10 +128,10 @@ class TextCleaner(_Stage, Transformer):
 
 
 class _HasNgramRange(Params):
-    ngramRange = _param("ngramRange", TypeConverters.toListInt, "fewest and most words of a term")
+    ngramRange = param("ngramRange", TypeConverters.toListInt, "fewest and most words of a term")
 
 
-class TfidfModel(_Fitted, _HasNgramRange):
+class TfidfModel(FittedStage, _HasNgramRange):
     """Turns cleaned texts into unit-length vectors over its table of ``term`` and ``idf``."""
 
     DEFAULTS = {
@@ -140,12 +145,12 @@ class TfidfModel(_Fitted, _HasNgramRange):
         return vectorizer.vectors(dataset, self.getInputCol(), self.getOutputCol())
 
 
-class Tfidf(_Stage, Estimator, _HasNgramRange):
+class Tfidf(KeywordStage, Estimator, _HasNgramRange):
     """Fits a vocabulary as ``fit_vectorizer`` does."""
 
-    maxTerms = _param("maxTerms", TypeConverters.toInt, "how many of the commonest terms to keep")
-    minDocs = _param("minDocs", TypeConverters.toInt, "the fewest documents that a term is in")
-    maxDocShare = _param("maxDocShare", TypeConverters.toFloat, "the largest share that it is in")
+    maxTerms = param("maxTerms", TypeConverters.toInt, "how many of the commonest terms to keep")
+    minDocs = param("minDocs", TypeConverters.toInt, "the fewest documents that a term is in")
+    maxDocShare = param("maxDocShare", TypeConverters.toFloat, "the largest share that it is in")
     DEFAULTS = {
         **TfidfModel.DEFAULTS,
         "maxTerms": TfidfSettings.max_terms,
@@ -160,10 +165,10 @@ class Tfidf(_Stage, Estimator, _HasNgramRange):
         return self._copyValues(TfidfModel(terms.select("term", "idf")))
 
 
-class PenalisedRegressionModel(_Fitted):
+class PenalisedRegressionModel(FittedStage):
     """Gives vectors the probability of class 1, by its table of ``index`` and ``coefficient``."""
 
-    intercept = _param("intercept", TypeConverters.toFloat, "the linear score of a zero vector")
+    intercept = param("intercept", TypeConverters.toFloat, "the linear score of a zero vector")
     DEFAULTS = {"inputCol": "features", "outputCol": "probability", "intercept": 0.0}
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
@@ -172,10 +177,10 @@ class PenalisedRegressionModel(_Fitted):
         return with_probability(dataset, coefficients, self.getOrDefault(self.intercept), *columns)
 
 
-class PenalisedRegression(_Stage, Estimator, HasLabelCol, HasMaxIter, HasTol):
+class PenalisedRegression(KeywordStage, Estimator, HasLabelCol, HasMaxIter, HasTol):
     """Logistic regression as in ``fit_regression``: the penalty weighs against the summed loss."""
 
-    penalty = _param("penalty", TypeConverters.toFloat, "the factor of half the squared weights")
+    penalty = param("penalty", TypeConverters.toFloat, "the factor of half the squared weights")
     DEFAULTS = {
         "inputCol": "features",
         "outputCol": "probability",
@@ -193,10 +198,6 @@ class PenalisedRegression(_Stage, Estimator, HasLabelCol, HasMaxIter, HasTol):
         return self._copyValues(PenalisedRegressionModel(coefficients, intercept=fitted.intercept))
 
 
-def _cleaner(cleaning: Cleaning) -> TextCleaner:
-    return TextCleaner(steps=[step for step, on in asdict(cleaning.for_words()).items() if on])
-
-
 def _answers(threshold: float) -> SQLTransformer:
     statement = f"""
         SELECT *, int(probability >= {float(threshold)!r}D) AS predicted,

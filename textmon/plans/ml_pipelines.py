@@ -1,19 +1,22 @@
-"""The sentiment model as a Spark ML pipeline: exporting it, scoring with it, and tuning it."""
+"""Both classifiers as Spark ML pipelines: exporting them, scoring with them, and tuning them."""
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.param import Param
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmon.models.ml_stages import as_pipeline_model, sentiment_pipeline
-from textmon.operators.corpora import REVIEWS, usable_rows
+from textmon.models.spam_stages import as_spam_pipeline_model, spam_pipeline
+from textmon.operators.corpora import MESSAGES, REVIEWS, prepare, usable_rows
 from textmon.plans.inputs import production_model
 from textmon.plans.sentiment import SentimentSettings
+from textmon.plans.spam import SpamSettings, packaged_spam_model
 from textmon.sources.files import write_parquet
 from textmon.sources.storage import Location
 from textmon.sources.tables import read_corpus
@@ -59,18 +62,87 @@ def sentiment_cross_validation(
     what it is tested on. The best settings are fitted on all train rows and saved as ``pipeline``.
     """
     folder = output_folder(spark, out_dir, "sentiment-tuning")
-    pipeline_dir = _new_pipeline_dir(spark, folder)
     parts = (settings.cleaning, settings.tfidf, settings.regression, settings.threshold)
     pipeline = sentiment_pipeline(*parts)
-    cleaner, tfidf, regression, answers = pipeline.getStages()
+    _, tfidf, regression, _ = pipeline.getStages()
     train = usable_rows(read_corpus(spark, data_dir, "reviews"), REVIEWS).where("split = 'train'")
-    fold = F.pmod(F.xxhash64("clean_text"), F.lit(n_folds)).cast("int").alias("fold")
-    cleaned = checkpoint(cleaner.transform(train).select("clean_text", "label", fold))
+    grid = {
+        "max_terms": (tfidf.maxTerms, vocabulary_sizes or [settings.tfidf.max_terms]),
+        "penalty": (regression.penalty, list(map(float, penalties))),
+    }
+    return _tuned(pipeline, train.select("text", "label"), grid, n_folds, folder)
+
+
+def spam_pipeline_score(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
+    pipeline_dir: str | None = None,
+) -> DataFrame:
+    """Score every raw message with the ``PipelineModel`` that is saved in ``pipeline_dir``.
+
+    Without one, the package in ``model_dir``, or else a model that is trained now, is first
+    exported as such to ``out_dir/pipeline``. An export never replaces another.
+    """
+    folder = output_folder(spark, out_dir, "spam-pipeline")
+    if pipeline_dir is None:
+        pipeline_dir = _new_pipeline_dir(spark, folder)
+        model = packaged_spam_model(spark, data_dir, folder, model_dir)
+        as_spam_pipeline_model(model).save(pipeline_dir)
+    messages = read_corpus(spark, data_dir, "messages").select("message_id", "text")
+    scored = PipelineModel.load(str(pipeline_dir)).transform(messages)
+    return write_parquet(scored.drop("text"), f"{folder}/predictions")
+
+
+def spam_cross_validation(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: SpamSettings = SpamSettings(),
+    min_frequencies: Sequence[int] = (1, 3),
+    lengths: Sequence[int] = (),
+    n_folds: int = 3,
+) -> DataFrame:
+    """Compare vocabulary cut-offs and sequence lengths by their ROC area on held-out folds.
+
+    The copies of a campaign share a fold, so none is tested on a model that has learned it by
+    heart. The best settings are fitted on all train messages and saved as ``pipeline``.
+    """
+    folder = output_folder(spark, out_dir, "spam-tuning")
+    parts = (settings.cleaning, settings.sequences, settings.training, settings.threshold)
+    pipeline = spam_pipeline(*parts)
+    encoder = pipeline.getStages()[1]
+    messages = prepare(read_corpus(spark, data_dir, "messages"), MESSAGES, settings.cleaning)
+    train = messages.where("split = 'train'").select("message_id", "text", "label")
+    grid = {
+        "min_frequency": (encoder.minFrequency, min_frequencies),
+        "length": (encoder.length, lengths or [settings.sequences.length]),
+    }
+    return _tuned(pipeline, train, grid, n_folds, folder)
+
+
+def _tuned(
+    pipeline: Pipeline,
+    train: DataFrame,
+    grid: Mapping[str, tuple[Param, Sequence]],
+    n_folds: int,
+    folder: str,
+) -> DataFrame:
+    """Cross-validate the stages between cleaning and answering, and save the best pipeline.
+
+    ``grid`` gives for each column of the result a parameter and the values to try.
+    """
+    spark, (cleaner, *learners, answers) = train.sparkSession, pipeline.getStages()
+    pipeline_dir = _new_pipeline_dir(spark, folder)
+    fold = F.pmod(F.xxhash64("clean_text"), F.lit(n_folds)).cast("int")
+    cleaned = checkpoint(cleaner.transform(train).drop("text").withColumn("fold", fold))
 
-    grid = list(itertools.product(vocabulary_sizes or [settings.tfidf.max_terms], penalties))
+    params, choices = zip(*grid.values())
+    trials = list(itertools.product(*choices))
     search = CrossValidator(
-        estimator=pipeline.setStages([tfidf, regression]),
-        estimatorParamMaps=[{tfidf.maxTerms: n, regression.penalty: p} for n, p in grid],
+        estimator=Pipeline(stages=learners),
+        estimatorParamMaps=[dict(zip(params, trial)) for trial in trials],
         evaluator=BinaryClassificationEvaluator(rawPredictionCol="probability"),
         numFolds=n_folds,
         foldCol="fold",
@@ -80,11 +152,10 @@ def sentiment_cross_validation(
 
     best = search.avgMetrics.index(max(search.avgMetrics))
     scores = {
-        "max_terms": [n for n, _ in grid],
-        "penalty": [float(penalty) for _, penalty in grid],
+        **dict(zip(grid, zip(*trials))),
         "mean_auc": search.avgMetrics,
         "auc_std": search.stdMetrics,
-        "is_best": [place == best for place in range(len(grid))],
+        "is_best": [place == best for place in range(len(trials))],
     }
     return write_parquet(spark.createDataFrame(pa.table(scores)).coalesce(1), f"{folder}/scores")
 
