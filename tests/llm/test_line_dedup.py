@@ -62,7 +62,14 @@ def test_common_words_and_huge_crowds_change_nothing(spark, monkeypatch):
     monkeypatch.setattr("textmon.llm.line_dedup.LINES_PER_BLOCK", 5)
     texts = crowded_corpus()
     docs = frame(spark, texts).repartition(3)
-    cleaned = deduplicate_lines(docs, LineDedupSettings(listed_words=50))
+    cleaned = deduplicate_lines(docs, LineDedupSettings(rarity_bits=9))
+    assert results(cleaned) == brute_force(texts, 0.8)
+
+
+def test_a_corpus_that_fills_the_buckets_gets_the_same_result(spark, monkeypatch):
+    monkeypatch.setattr("textmon.llm.rarity.MAX_LISTED_WORDS", 50)
+    texts = crowded_corpus()
+    cleaned = deduplicate_lines(frame(spark, texts), LineDedupSettings(rarity_bits=1))
     assert results(cleaned) == brute_force(texts, 0.8)
 
 

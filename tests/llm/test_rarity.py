@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.tables import rows_of
-from textmon.llm.rarity import HASH_BITS, MIN_RANKED_COUNT, WordRarity
+from textmon.llm.rarity import HASH_BITS, MIN_RANKED_COUNT, rank_words
 from textmon.llm.scratch import Scratch
 
 
@@ -20,7 +20,8 @@ def word_sets():
 
 
 @pytest.mark.parametrize("max_listed", [0, 25, 1000])
-def test_prefixes_follow_the_exact_counts_however_few_words_are_listed(spark, max_listed):
+def test_full_buckets_give_way_to_exact_counts(spark, monkeypatch, max_listed):
+    monkeypatch.setattr("textmon.llm.rarity.MAX_LISTED_WORDS", max_listed)
     sets = word_sets()
     counts = Counter(word for words in sets for word in words)
 
@@ -30,7 +31,7 @@ def test_prefixes_follow_the_exact_counts_however_few_words_are_listed(spark, ma
 
     rows = spark.createDataFrame(pa.table({"id": range(len(sets)), "words": sets}))
     with Scratch(spark, "rarity") as scratch:
-        rarity = WordRarity(rows, max_listed, scratch)
+        rarity = rank_words(rows, 1, scratch)
         settled = rarity.settled(rarity.with_prefix(rows, F.lit(3)), F.lit(3), scratch)
         prefixes = dict(rows_of(settled.select("id", "prefix")))
     assert [list(prefixes[n]) for n in range(len(sets))] == [

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from textmon.functions.expressions import let
 from textmon.llm.documents import among, attach, keyed_texts
 from textmon.llm.expressions import matches_of, or_zero
-from textmon.llm.rarity import WordRarity, occurs_at_least, word_hash
+from textmon.llm.rarity import occurs_at_least, rank_words, word_hash
 from textmon.llm.scratch import Scratch
 from textmon.operators.lookups import fits_broadcast, lookup
 from textmon.sources.workspace import checkpoint
@@ -35,13 +35,13 @@ _SUMMARY = ("size", "bits_low", "bits_high")
 
 @dataclass(frozen=True)
 class LineDedupSettings:
-    """The rarity of at most ``listed_words`` words goes to every task; the others are joined.
+    """Words are counted in 2 ** ``rarity_bits`` hash buckets, whose list goes to every task.
 
-    That number changes neither the order of the words nor the result.
+    A corpus that fills the buckets has its words counted exactly. Neither changes the result.
     """
 
     threshold: float = 0.8
-    listed_words: int = 250_000
+    rarity_bits: int = 19
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1:
@@ -115,7 +115,7 @@ def _distinct_sets(lines: DataFrame, settings: LineDedupSettings, scratch: Scrat
         return size - F.ceil(settings.threshold * size - _ROUNDING).cast("int") + 1
 
     size = F.size("words")
-    rarity = WordRarity(lines, settings.listed_words, scratch)
+    rarity = rank_words(lines, settings.rarity_bits, scratch)
     summaries = rarity.with_prefix(lines.where(size > 0), prefix_size(size)).select(
         "place",
         F.xxhash64("tokens").alias("id"),

@@ -1,18 +1,23 @@
-"""Ordering words from rare to common by their exact counts, for a vocabulary of any size.
+"""Ordering words from rare to common, for a corpus and a vocabulary of any size.
 
 A word is a 56-bit hash, and its *level* is 2 log2 of its count. Its *token* has the level in the
-top byte, so sorting tokens puts rare words first. The commonest words make up nearly all
-occurrences; their levels are listed in every task. All other words are rarer than those, and get
-their levels by a join, in which none of them can be a hot key.
+top byte, so sorting tokens puts rare words first. Any order gives a prefix join the same result;
+a better one spares it comparisons.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textmon.llm.expressions import or_zero
 from textmon.llm.scratch import Scratch
 from textmon.sources.workspace import checkpoint
 
 HASH_BITS = 56
+# Once most buckets are this full, the comparisons that they cause cost more than exact counts.
+FULL_BUCKET_COUNT = 1 << 10
+MAX_LISTED_WORDS = 250_000
 # Words rarer than this are all as good as unique. They have level 0, and go by their hashes.
 MIN_RANKED_COUNT = 4
 
@@ -26,17 +31,57 @@ def occurs_at_least(token: Column | str, count: int) -> Column:
     return F.shiftright(token, HASH_BITS) >= _level(F.lit(count))
 
 
-class WordRarity:
-    """The levels of all ``words`` of some rows. At most ``max_listed`` go to every task."""
+def rank_words(rows: DataFrame, bucket_bits: int, scratch: Scratch) -> "BucketRarity | ExactRarity":
+    """Count all ``words`` of the rows: in hash buckets, and exactly if those hide the rare ones."""
+    words = rows.select(F.explode_outer("words").alias("word")).dropna()
+    buckets = BucketRarity(words, bucket_bits)
+    return ExactRarity(words, scratch) if buckets.are_full() else buckets
+
+
+class BucketRarity:
+    """A word has the level of its hash bucket. The list of all buckets goes to every task."""
+
+    def __init__(self, words: DataFrame, bucket_bits: int):
+        counts = words.groupBy(_bucket(F.col("word"), bucket_bits).alias("id")).count()
+        level = F.shiftleft(_level(F.coalesce("count", F.lit(1))), HASH_BITS)
+        buckets = words.sparkSession.range(1 << bucket_bits).join(counts, "id", "left")
+        entries = F.sort_array(F.collect_list(F.struct("id", level.alias("level"))))
+        self._listed = checkpoint(buckets.agg(entries["level"].alias("levels")))
+        self._bucket_bits = bucket_bits
+
+    def are_full(self) -> bool:
+        full = F.filter("levels", lambda level: occurs_at_least(level, FULL_BUCKET_COUNT))
+        return self._listed.select(2 * F.size(full) > F.size("levels")).first()[0]
+
+    def with_prefix(self, rows: DataFrame, length: Column) -> DataFrame:
+        """Add the sorted ``tokens`` of each row's ``words``, and a ``prefix`` of them."""
+
+        def token(word: Column) -> Column:
+            level = F.get("levels", _bucket(word, self._bucket_bits))
+            # Spark sorts an array much faster if its type rules out nulls.
+            return F.coalesce(level, F.lit(0)).bitwiseOR(word)
+
+        return _with_prefix(rows, self._listed, token, length)
+
+    def settled(self, sets: DataFrame, length: Column, scratch: Scratch) -> DataFrame:
+        """Store ``sets``, whose prefixes are final as they are."""
+        return scratch.table(sets)
+
+
+class ExactRarity:
+    """A word has the level of its own count.
 
-    def __init__(self, rows: DataFrame, max_listed: int, scratch: Scratch):
-        words = rows.select(F.explode_outer("words").alias("word")).dropna()
+    The commonest words make up nearly all occurrences, and are listed in every task. All others are
+    rarer than those, and get their levels by a join, in which none of them can be a hot key.
+    """
+
+    def __init__(self, words: DataFrame, scratch: Scratch):
         ranked = words.groupBy("word").count().where(F.col("count") >= MIN_RANKED_COUNT)
         levels = scratch.table(ranked.select("word", _level(F.col("count")).alias("level")))
         # A level is below 128, which bounds this list.
         sizes = sorted(levels.groupBy("level").count().collect())
         n_listed, highest_joined = sum(n_words for _, n_words in sizes), 0
-        while n_listed > max_listed:
+        while n_listed > MAX_LISTED_WORDS:
             highest_joined, n_words = sizes.pop(0)
             n_listed -= n_words
         is_listed = F.col("level") > highest_joined
@@ -52,13 +97,11 @@ class WordRarity:
         """
 
         def token(word: Column) -> Column:
-            return _token(word, F.get("levels", self._bucket(word))[word])
+            return _token(word, F.get("levels", _bucket(word, self._bucket_bits))[word])
 
         if self._joined is not None:
             length = F.greatest(length, F.size(F.filter("tokens", _is_unlisted)))
-        listed = rows.withColumn("levels", self._listed.scalar())
-        ordered = listed.withColumn("tokens", F.sort_array(F.transform("words", token)))
-        return ordered.drop("levels").withColumn("prefix", F.slice("tokens", 1, length))
+        return _with_prefix(rows, self._listed, token, length)
 
     def settled(self, sets: DataFrame, length: Column, scratch: Scratch) -> DataFrame:
         """Store ``sets``, which have a unique ``id``, with their rarest tokens as ``prefix``."""
@@ -78,14 +121,23 @@ class WordRarity:
     def _hash_table(self, levels: DataFrame) -> DataFrame:
         """One row with a tiny map for each hash bucket, since Spark searches a map key by key."""
         entries = F.map_from_entries(F.collect_list(F.struct("word", "level"))).alias("entries")
-        filled = levels.groupBy(self._bucket(F.col("word")).alias("id")).agg(entries)
+        filled = levels.groupBy(_bucket(F.col("word"), self._bucket_bits).alias("id")).agg(entries)
         buckets = levels.sparkSession.range(1 << self._bucket_bits).join(filled, "id", "left")
         numbered = F.collect_list(F.struct("id", "entries"))
         in_order = F.array_sort(numbered, lambda a, b: (a["id"] - b["id"]).cast("int"))
         return buckets.agg(in_order["entries"])
 
-    def _bucket(self, word: Column) -> Column:
-        return F.shiftright(word, HASH_BITS - self._bucket_bits).cast("int")
+
+def _with_prefix(
+    rows: DataFrame, listed: DataFrame, token: Callable[[Column], Column], length: Column
+) -> DataFrame:
+    tokens = F.sort_array(F.transform("words", token))
+    ordered = rows.withColumn("levels", listed.scalar()).withColumn("tokens", tokens)
+    return ordered.drop("levels").withColumn("prefix", F.slice("tokens", 1, length))
+
+
+def _bucket(word: Column, bucket_bits: int) -> Column:
+    return F.shiftright(word, HASH_BITS - bucket_bits).cast("int")
 
 
 def _level(count: Column) -> Column:
@@ -93,8 +145,7 @@ def _level(count: Column) -> Column:
 
 
 def _token(word: Column, level: Column) -> Column:
-    # Spark sorts an array much faster if its type rules out nulls.
-    return F.shiftleft(F.coalesce(level, F.lit(0).cast("bigint")), HASH_BITS).bitwiseOR(word)
+    return F.shiftleft(or_zero(level), HASH_BITS).bitwiseOR(word)
 
 
 def _is_unlisted(token: Column) -> Column:
