@@ -16,6 +16,7 @@ from textmon.llm.line_dedup import deduplicate_lines
 from textmon.llm.pii import find_personal_data
 from textmon.llm.quality import apply_quality_rules
 from textmon.llm.substring_dedup import deduplicate_substrings
+from textmon.session import temporary_setting
 
 PLAIN, LONG = prose(1, 80), "\n".join(prose(seed, 400) for seed in range(100, 250))
 ROWS = [
@@ -72,7 +73,18 @@ def case(request):
     return lambda docs: operator(docs, *extra), column, expected
 
 
-def test_every_odd_row_gets_its_defined_result(spark, case):
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_plan(request, spark):
+    """Small tables are broadcast, but the tables of a large corpus are all joined by shuffles."""
+    if request.param == "broadcast":
+        yield
+        return
+    request.getfixturevalue("nothing_broadcast")
+    with temporary_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        yield
+
+
+def test_every_odd_row_gets_its_defined_result(spark, case, either_plan):
     operator, column, expected = case
     result = operator(table(spark, ROWS).withColumn(column, F.lit("stale"))).toArrow()
     assert len(set(result.column_names)) == len(result.column_names)
