@@ -5,12 +5,14 @@ import pytest
 from textmon import cli
 from textmon.jobs import all_jobs, job_arguments
 from textmon.models.custom import FileModel
+from textmon.models.registry import Registry
 from textmon.operators.alert_rules import AlertRule
 from textmon.operators.logs import Selector
 from textmon.operators.text_drift import TextDriftSettings
 from textmon.operators.tfidf import TfidfSettings
 from textmon.plans import alerts, backtest, drift, log_queries, sentiment, spam
 from textmon.plans.inputs import LogScope
+from textmon.streaming.released import model_hot_swap_stream
 
 
 @pytest.fixture
@@ -64,3 +66,5 @@ def test_optional_and_alternative_settings():
     assert by_release == {"own_models": {"7": FileModel(**own)}}
     scope = {"start": "2025-03-04T09:00", "store_dir": "/logs/events"}
     assert job_arguments(log_queries.log_search, {"scope": scope}) == {"scope": LogScope(**scope)}
+    followed = {"registry": {"folder": "/models", "deployment_id": 7}}
+    assert job_arguments(model_hot_swap_stream, followed) == {"registry": Registry("/models", 7)}
