@@ -20,8 +20,8 @@ from textmon.llm.scratch import Scratch
 from textmon.operators.lookups import fits_broadcast, lookup
 from textmon.sources.workspace import checkpoint
 
-# Naming the commonest letters first spares them the look-up of their category.
-WORD = r"[a-z\p{L}\p{M}\p{N}]+"
+# With the categories in a class of their own, the commonest letters are settled by the first test.
+WORD = r"[a-z[\p{L}\p{M}\p{N}]]+"
 
 # The lines of a word that occurs more often than this never meet in one task.
 COMMON_WORD_COUNT = 1 << 14
@@ -139,16 +139,22 @@ def _postings(sets: DataFrame, threshold: float) -> DataFrame:
     posted = sets.select("*", F.posexplode("prefix").alias("position", "token"))
     remaining = F.col("size") - F.col("position")
     reach = F.floor(remaining * (1 + threshold) / threshold + _ROUNDING) - F.col("size")
-    return posted.select("token", "id", *_SUMMARY, reach.alias("reach"))
+    # No value is null. Types that say so spare every comparison of two postings its null checks.
+    values = [or_zero(name).alias(name) for name in ("id", *_SUMMARY, "reach")]
+    return posted.withColumn("reach", reach).select("token", *values)
 
 
 def _may_match(threshold: float) -> Column:
-    """Whether the postings ``x`` and ``y`` pass the filters. Each unequal bit is a missing word."""
+    """Whether the postings ``x`` and ``y`` pass the filters. Each unequal bit is a missing word.
+
+    The bitmaps come first, since they turn down nearly every pair.
+    """
     differences = (1 - threshold) / (1 + threshold) + _ROUNDING
     return F.expr(
-        f"""x.token = y.token AND y.size <= x.reach AND x.size <= y.reach
+        f"""x.token = y.token
         AND bit_count(x.bits_low ^ y.bits_low) + bit_count(x.bits_high ^ y.bits_high)
-            <= (x.size + y.size) * {differences}d"""
+            <= (x.size + y.size) * {differences}d
+        AND y.size <= x.reach AND x.size <= y.reach"""
     )
 
 
