@@ -20,6 +20,8 @@ from textmon.operators.requests import PREDICT_ENDPOINT
 
 # Any other name is that of a field of the JSON event in ``line``.
 LOG_COLUMNS = ("entry_id", "ts", "container", "log_stream", "line")
+# Stored logs come with this struct of event fields, which need not be parsed from ``line`` again.
+STORED_FIELDS = "_stored"
 JSON_TYPES = {
     "string": json_string,
     "integer": json_integer,
@@ -97,15 +99,23 @@ class Selector:
     Each mapping goes from ``container``, ``log_stream``, ``line`` or an event field to the text
     that it must equal or contain, or to a regular expression that must match all of it. ``types``
     gives one of the ``JSON_TYPES`` to further fields, whether they are tested or only asked for.
+    ``above`` and ``below`` are strict bounds on numeric event fields; a missing value meets none.
     """
 
     equals: Mapping[str, str] = field(default_factory=dict)
     contains: Mapping[str, str] = field(default_factory=dict)
     matches: Mapping[str, str] = field(default_factory=dict)
     types: Mapping[str, str] = field(default_factory=dict)
+    above: Mapping[str, float] = field(default_factory=dict)
+    below: Mapping[str, float] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        for name in (*self.above, *self.below):
+            if self.field_types().get(name) not in ("integer", "number"):
+                raise ValueError(f"{name} has a bound, so its type must be integer or number")
 
     def event_fields(self) -> list[str]:
-        tested = {**self.equals, **self.contains, **self.matches}
+        tested = {**self.equals, **self.contains, **self.matches, **self.above, **self.below}
         return [name for name in tested if name not in LOG_COLUMNS]
 
     def field_types(self) -> dict[str, str]:
@@ -115,10 +125,13 @@ class Selector:
         """The full test, for rows that have the event fields as columns."""
         return _all_of(test for _, test in self._tests())
 
-    def precondition(self) -> Column:
-        """What can be told without parsing JSON; it holds for every entry that is selected."""
-        tests = [test for name, test in self._tests() if name in LOG_COLUMNS]
-        if self.event_fields():
+    def precondition(self, known: Collection[str] = ()) -> Column:
+        """What can be told without parsing JSON; it holds for every entry that is selected.
+
+        The ``known`` event fields are columns already, and are tested in full.
+        """
+        tests = [test for name, test in self._tests() if name in LOG_COLUMNS or name in known]
+        if any(name not in known for name in self.event_fields()):
             line, types = F.col("line"), self.field_types()
             texts = [*self.equals.items(), *self.contains.items()]
             spelled_out = _all_of(
@@ -133,6 +146,8 @@ class Selector:
             *[(name, F.col(name) == text) for name, text in self.equals.items()],
             *[(name, F.col(name).contains(text)) for name, text in self.contains.items()],
             *[(name, F.col(name).rlike(rf"\A(?:{re})\z")) for name, re in self.matches.items()],
+            *[(name, F.col(name) > bound) for name, bound in self.above.items()],
+            *[(name, F.col(name) < bound) for name, bound in self.below.items()],
         ]
 
 
@@ -173,9 +188,17 @@ def call_status() -> Column:
 
 def _candidates(logs: DataFrame, selectors: list[Selector], fields: Sequence[str]) -> DataFrame:
     needed = dict.fromkeys([*fields, *[name for one in selectors for name in one.event_fields()]])
-    possible = functools.reduce(operator.or_, [one.precondition() for one in selectors])
     types = FIELD_TYPES | {name: kind for one in selectors for name, kind in one.types.items()}
-    return with_event_fields(logs.where(possible), list(needed), types)
+    known = [name for name in _stored_fields(logs, types) if name in needed]
+    possible = functools.reduce(operator.or_, [one.precondition(known) for one in selectors])
+    narrowed = logs.select("*", *[f"{STORED_FIELDS}.{name}" for name in known]).where(possible)
+    return with_event_fields(narrowed, [name for name in needed if name not in known], types)
+
+
+def _stored_fields(logs: DataFrame, types: Mapping[str, str]) -> list[str]:
+    """Those that were stored with the type that is now asked for."""
+    names = logs.schema[STORED_FIELDS].dataType.names if STORED_FIELDS in logs.columns else []
+    return [name for name in names if types.get(name, "string") == FIELD_TYPES.get(name, "string")]
 
 
 def _all_of(tests: Iterable[Column]) -> Column:

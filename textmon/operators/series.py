@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from textmon.functions.clock import add_minutes, ceil_time
+from textmon.functions.clock import MICROS_PER_MINUTE, TimeRange, add_minutes, ceil_time
 
 
 def step_totals(
@@ -72,8 +72,16 @@ def last_counts(totals: DataFrame, by: Sequence[str], minutes: Column, now: Colu
     return inside.groupBy(*by, F.col("_end").alias("window_end")).agg(F.sum("n").alias("n_entries"))
 
 
-def covered_minutes(entries: DataFrame) -> range:
-    """Every minute end, in epoch seconds, from that of the first entry to that of the last."""
-    ends = [F.unix_seconds(ceil_time(extreme("ts"))) for extreme in (F.min, F.max)]
-    first, last = entries.agg(*ends).first()
-    return range(0) if first is None else range(first, last + 1, 60)
+def covered_minutes(entries: DataFrame, period: TimeRange = TimeRange()) -> range:
+    """Every minute end of ``period``, in epoch seconds.
+
+    Where the period is open, they begin with that of the first entry, or end with that of the last.
+    """
+    if period.start is None or period.end is None:
+        ends = [F.unix_seconds(ceil_time(extreme("ts"))) for extreme in (F.min, F.max)]
+        first, last = entries.agg(*ends).first()
+    if period.start is not None:
+        first = (period.start // MICROS_PER_MINUTE + 1) * 60
+    if period.end is not None:
+        last = period.end // MICROS_PER_MINUTE * 60
+    return range(0) if first is None or last is None else range(first, last + 1, 60)

@@ -1,6 +1,7 @@
 """Alert rules on the container logs."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from textmon.operators import alert_rules
 from textmon.operators.alert_rules import AlertRule
 from textmon.operators.logs import Selector
 from textmon.operators.series import covered_minutes
-from textmon.plans.dashboards import DETECTED_DRIFTS, RELOADED_LINE, TASKS
+from textmon.plans.dashboards import DETECTED_DRIFTS, RELOADED_LINE, STATISTICS_EVENTS, TASKS
 from textmon.plans.inputs import LogScope, container_logs
 from textmon.sources.files import write_lines, write_parquet
 from textmon.sources.workspace import checkpoint, output_folder
@@ -37,6 +38,15 @@ MODEL_UPDATE_RULES = tuple(
     AlertRule(f"{task}_model_updated", _reloads(task), minutes=1, severity="info") for task in TASKS
 )
 
+# A report's p-value is the mean over all terms, which is about 0.5 or more unless many have moved.
+_BROAD_DRIFTS = replace(DETECTED_DRIFTS, below={"p_value": 0.5})
+# A monitor whose window is empty reports a confidence of 0.
+_UNSURE = replace(STATISTICS_EVENTS, above={"avg_confidence": 0}, below={"avg_confidence": 0.6})
+VALUE_RULES = (
+    AlertRule("broad_drift", _BROAD_DRIFTS, minutes=5, severity="critical"),
+    AlertRule("low_mean_confidence", _UNSURE, minutes=5),
+)
+
 
 def monitoring_alert_rules(
     spark: SparkSession,
@@ -47,10 +57,20 @@ def monitoring_alert_rules(
 ) -> DataFrame:
     """Evaluate the rules for every container and minute in one scan, into the table ``alerts``."""
     folder = output_folder(spark, out_dir, "alert-rules")
-    logs = container_logs(spark, data_dir, scope.for_windows(max(rule.minutes for rule in rules)))
-    entries = alert_rules.rule_entries(logs, rules).distinct()
-    evaluations = alert_rules.evaluate_rules(alert_rules.minute_counts(entries), rules)
-    return write_parquet(evaluations.where(scope.holds("evaluated_at")), f"{folder}/alerts")
+    return write_parquet(_evaluations(spark, data_dir, rules, scope), f"{folder}/alerts")
+
+
+def value_alert_episodes(
+    spark: SparkSession,
+    data_dir: str,
+    rules: Sequence[AlertRule] = VALUE_RULES,
+    scope: LogScope = LogScope(),
+) -> DataFrame:
+    """Find when a container reported drift with a low mean p-value, or a low mean confidence.
+
+    An episode that reaches beyond the time range is cut to it.
+    """
+    return alert_rules.episodes(_evaluations(spark, data_dir, rules, scope))
 
 
 def model_update_alert_states(
@@ -58,14 +78,29 @@ def model_update_alert_states(
     data_dir: str,
     out_dir: str | None = None,
     rules: Sequence[AlertRule] = MODEL_UPDATE_RULES,
+    scope: LogScope = LogScope(),
 ) -> DataFrame:
-    """Give the model-updated rules a state at every minute, and notify when one starts firing."""
+    """Give the model-updated rules a state at every minute, and notify when one starts firing.
+
+    All minutes of a time range get a state, also those after the last line. A rule that already
+    fired in the minute before the range does not notify again.
+    """
     folder = output_folder(spark, out_dir, "model-update-alerts")
-    logs = container_logs(spark, data_dir)
+    with_minute_before = scope.for_windows(max(rule.minutes for rule in rules) + 1)
+    logs = container_logs(spark, data_dir, with_minute_before)
     counts = alert_rules.minute_counts(alert_rules.rule_entries(logs, rules).distinct(), ["rule"])
     evaluations = checkpoint(alert_rules.evaluate_rules(counts, rules, ["rule"]))
-    starts = alert_rules.episodes(evaluations, ["rule"])
+    starts = alert_rules.episodes(evaluations, ["rule"]).where(scope.holds("started_at"))
     write_lines(starts, json_line("rule", "severity", "started_at"), f"{folder}/notifications")
 
-    states = alert_rules.with_quiet_minutes(evaluations, rules, covered_minutes(logs))
+    states = alert_rules.with_quiet_minutes(evaluations, rules, covered_minutes(logs, scope))
     return states.select("rule", "evaluated_at", F.col("n_entries").alias("n_lines"), "state")
+
+
+def _evaluations(
+    spark: SparkSession, data_dir: str, rules: Sequence[AlertRule], scope: LogScope
+) -> DataFrame:
+    logs = container_logs(spark, data_dir, scope.for_windows(max(rule.minutes for rule in rules)))
+    entries = alert_rules.rule_entries(logs, rules).distinct()
+    evaluations = alert_rules.evaluate_rules(alert_rules.minute_counts(entries), rules)
+    return evaluations.where(scope.holds("evaluated_at"))

@@ -40,3 +40,25 @@ FROM (SELECT *, unnest(['sentiment', 'spam']) AS task FROM minutes) LEFT JOIN en
  AND contains(line, task || '-api reloaded successfully')
 GROUP BY task, evaluated_at
 """
+
+VALUE_ALERT_EPISODES = f"""
+WITH {LOG_ENTRIES},
+selected AS (
+    SELECT 'broad_drift' AS rule, 'critical' AS severity, container, minute_end
+    FROM entries WHERE is_drift_report AND status = 'drift_detected' AND p_value < 0.5
+    UNION ALL
+    SELECT 'low_mean_confidence', 'warning', container, minute_end
+    FROM entries WHERE event = 'prediction_stats' AND avg_confidence > 0 AND avg_confidence < 0.6
+),
+firing AS (
+    SELECT rule, severity, container, minute_end + to_minutes(age) AS evaluated_at, count(*) AS n
+    FROM (SELECT *, unnest(range(5)) AS age FROM selected) GROUP BY ALL
+),
+runs AS (
+    SELECT *, evaluated_at - to_minutes(row_number() OVER in_order) AS run
+    FROM firing WINDOW in_order AS (PARTITION BY rule, container ORDER BY evaluated_at)
+)
+SELECT rule, container, min(evaluated_at) AS started_at,
+       max(evaluated_at) + to_minutes(1) AS resolved_at, severity, max(n) AS peak_entries
+FROM runs GROUP BY rule, container, severity, run
+"""

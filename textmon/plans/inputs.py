@@ -11,7 +11,7 @@ from textmon.functions.text import Cleaning
 from textmon.models.sentiment import INTERCEPT, SentimentModel
 from textmon.operators.corpora import CORPORA, REVIEWS, Corpus, prepare, usable_rows
 from textmon.operators.frames import stack
-from textmon.operators.logs import LOG_COLUMNS, tidy_logs
+from textmon.operators.logs import tidy_logs
 from textmon.operators.tfidf import Vectorizer
 from textmon.sources.log_store import LogStore
 from textmon.sources.storage import Location
@@ -91,4 +91,4 @@ def container_logs(spark: SparkSession, data_dir: str, scope: LogScope = LogScop
         return tidy_logs(read_table(spark, data_dir, "container_logs").where(scope.holds("ts")))
     if not Location(spark, scope.store_dir).exists():
         raise FileNotFoundError(f"there is no log store in {scope.store_dir}")
-    return LogStore(spark, scope.store_dir).read(scope).select(*LOG_COLUMNS)
+    return LogStore(spark, scope.store_dir).entries(scope)

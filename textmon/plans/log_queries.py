@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from textmon.functions import events
 from textmon.operators import series
@@ -13,6 +14,8 @@ from textmon.plans.inputs import LogScope, container_logs
 
 ALERT_EVENTS = Selector(equals={"event": events.MONITORING_ALERT})
 SERVICE_EVENTS = Selector(contains={"event": "", "service": ""})
+ALL_EVENTS = Selector(contains={"event": ""})
+EVENT_LABELS = ("container", "log_stream", "service", "event", "status", "metric", "detector")
 
 
 def log_search(
@@ -60,3 +63,20 @@ def event_field_means(
     numeric = replace(selector, types={field: "number", **selector.types})
     entries = log_search(spark, data_dir, numeric, [*by, field], scope.for_windows(minutes, step))
     return series.mean_over_time(entries, by, field, minutes, step).where(scope.holds("window_end"))
+
+
+def event_label_sets(
+    spark: SparkSession,
+    data_dir: str,
+    selector: Selector = ALL_EVENTS,
+    labels: Sequence[str] = EVENT_LABELS,
+    scope: LogScope = LogScope(),
+) -> DataFrame:
+    """List the label sets that selectors can pick, with their events and when they were seen.
+
+    From a store, no line is read for the default labels.
+    """
+    entries = log_search(spark, data_dir, selector, labels, scope)
+    return entries.groupBy(*labels).agg(
+        F.count("*").alias("n_events"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+    )

@@ -21,3 +21,11 @@ SELECT container, window_end, count(*) AS n_values, avg(probability) AS mean_val
 FROM (SELECT *, {window_ends(5)} AS window_end FROM entries)
 WHERE event = 'prediction' AND probability IS NOT NULL GROUP BY ALL
 """
+
+EVENT_LABEL_SETS = f"""
+WITH {LOG_ENTRIES}
+SELECT container, log_stream, service, event, status, metric,
+       coalesce(detector, detector_type) AS detector,
+       count(*) AS n_events, min(ts) AS first_ts, max(ts) AS last_ts
+FROM entries WHERE event IS NOT NULL GROUP BY ALL
+"""

@@ -4,9 +4,10 @@ import logging
 from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from textmon.functions.clock import MICROS_PER_HOUR, Instant, epoch_micros, hour_number
-from textmon.operators.logs import LOG_COLUMNS, with_event_fields
+from textmon.functions.clock import MICROS_PER_HOUR, Instant, TimeRange, epoch_micros, hour_number
+from textmon.operators.logs import LOG_COLUMNS, STORED_FIELDS, with_event_fields
 from textmon.sources.hourly import HourlyTable
 from textmon.sources.storage import Location, commit_manifest, latest_manifest
 from textmon.sources.tables import SCHEMAS
@@ -39,6 +40,14 @@ class LogStore(HourlyTable):
         expired = self._last_expired()
         return [hour for hour in super().hours() if expired is None or hour > expired]
 
+    def entries(self, period: TimeRange = TimeRange()) -> DataFrame:
+        """The logs of a period, for selectors to work on.
+
+        Their tests of lifted fields reach the Parquet reader, and the lines are read only if
+        something else is needed of them.
+        """
+        return self.read(period).select(*LOG_COLUMNS, F.struct(*LIFTED_FIELDS).alias(STORED_FIELDS))
+
     def load(self, logs: DataFrame) -> None:
         """Add those of these tidied log rows that are neither stored already nor expired."""
         if (expired := self._last_expired()) is not None:

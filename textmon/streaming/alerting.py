@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from textmon.functions.clock import MICROS_PER_MINUTE, TimeRange, epoch_micros, time_literal
 from textmon.operators.alert_rules import AlertRule
 from textmon.operators.frames import stack
-from textmon.operators.logs import LOG_COLUMNS, Selector, tidy_logs
+from textmon.operators.logs import Selector, tidy_logs
 from textmon.operators.notifications import FIRING_SCHEMA, firing_minutes, state_changes
 from textmon.plans.alerts import MONITORING_RULES
 from textmon.plans.dashboards import RELOADED_LINE, TASKS
@@ -130,15 +130,12 @@ class _Notifier:
             due = epoch_micros(edit.valid_from or 0)
             if period.overlaps(due - 1, due):
                 self._rules.apply(edit)
-        parts = [firing_minutes(self._read_logs, checkpoint(self._rules.versions()), period)]
+        parts = [firing_minutes(self._store.entries, checkpoint(self._rules.versions()), period)]
         if self._number:
             carried = f"{self._folder}/firing/batch={self._number - 1}"
             parts.append(self._spark.read.schema(FIRING_SCHEMA).parquet(carried))
         return checkpoint(stack(parts))
 
-    def _read_logs(self, period: TimeRange) -> DataFrame:
-        return self._store.read(period).select(*LOG_COLUMNS)
-
     def _commit(self, notifications: DataFrame, firing: DataFrame, until: int) -> None:
         append_rows(notifications, f"{self._folder}/notifications", self._number)
         still_firing = firing.where(F.col("evaluated_at") == time_literal(until))
