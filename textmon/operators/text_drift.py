@@ -1,9 +1,10 @@
 """Drift of texts: one Kolmogorov-Smirnov test per term, on the term's TF-IDF weights.
 
-Nearly all weights are 0, since a text has few of the terms. Only the others become rows; the zeros
+Nearly all weights are 0, since a text has few of the terms. Only the others are kept; the zeros
 of a term are what is left of the number of texts.
 """
 
+import math
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from functools import cached_property
@@ -12,21 +13,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textmon.functions.statistics import ks_p_value, ratio
-from textmon.operators import drift
+from textmon.operators import drift, weight_blocks
 from textmon.operators.frames import stack
 from textmon.operators.lookups import fits_broadcast, lookup
 from textmon.operators.ordering import running_totals
 from textmon.operators.tfidf import Vectorizer
+from textmon.operators.weight_blocks import WEIGHT_SCALE, comparable_weight
 from textmon.operators.windows import CountWindow
 from textmon.sources.bundles import Bundle
 from textmon.sources.workspace import checkpoint
 
-# Weights are compared at nine decimals, so that rounding noise does not split ties.
-WEIGHT_SCALE = 1e9
-
-# No scaled weight is as far from zero as this.
-_FAR = 1 << 30
-
 
 @dataclass(frozen=True)
 class TextDriftSettings:
@@ -46,7 +42,7 @@ def term_ks_tests(
     weights = dict(zip(drift.SIDES, (reference, current)))
     sizes = dict(zip(drift.SIDES, (n_reference, n_current)))
     found = [
-        rows.select("term_index", _comparable_weight(), F.lit(side).alias("side"))
+        rows.select("term_index", comparable_weight(), F.lit(side).alias("side"))
         for side, rows in weights.items()
     ]
     counts = (
@@ -112,10 +108,8 @@ def numbered_texts(texts: DataFrame) -> DataFrame:
 class TextReference:
     """The distribution of every term's weights in reference texts, to test small samples against.
 
-    It is sorted once, when it is made. A row of ``steps`` holds from ``start`` to before ``end``,
-    with the shares of the texts ``below`` and ``at_most`` its start. Each term's range is cut into
-    cells, about as many as it has steps, and a step is listed in all cells that it reaches. So a
-    weight finds its step by an equi-join, and testing only scans the reference.
+    It is sorted once, when it is made. ``steps`` has its ``weight_blocks``, and for every term a
+    row without a block, with ``n_texts``. A weight is tested by a binary search in its block.
 
     The ``settings`` are saved with it, and hold for the checks that bring none of their own.
     """
@@ -128,31 +122,11 @@ class TextReference:
     @classmethod
     def from_texts(cls, vectorizer: Vectorizer, texts: DataFrame) -> "TextReference":
         """``texts`` has an id column and ``text``."""
-        n_texts, start = texts.count(), F.col("value")
-        weights = vectorizer.weights(texts, "text")
-        found = weights.select("term_index", _comparable_weight(), F.lit(1).alias("one"))
-        points = stack([found, _for_every_term(texts.sparkSession, vectorizer.size, [-_FAR, 0])])
-        counts = points.groupBy("term_index", "value").agg(F.count("one").alias("n"))
-        amounts = {"rank": F.col("n"), "step": F.lit(1)}
-        ranked = checkpoint(
-            running_totals(counts, ["term_index"], ["value"], amounts, largest_group=n_texts + 2)
-        )
-
-        ends = ranked.select("term_index", (F.col("step") - 1).alias("step"), start.alias("end"))
-        n_without = n_texts - F.col("rank_total")
-        n_at_most = F.col("rank") + F.when(start >= 0, n_without).otherwise(0)
-        n_equal = F.col("n") + F.when(start == 0, n_without).otherwise(0)
-        steps = ranked.join(ends, ["term_index", "step"], "left").select(
-            "term_index",
-            start.alias("start"),
-            F.coalesce("end", F.lit(_FAR)).alias("end"),
-            n_equal.alias("n"),
-            ratio(n_at_most - n_equal, F.lit(n_texts)).alias("below"),
-            ratio(n_at_most, F.lit(n_texts)).alias("at_most"),
-            (32 - F.floor(F.log2("step_total"))).cast("int").alias("cell_bits"),
-        )
-        cells = F.sequence(_cell("start"), _cell("end - 1"))
-        return cls(vectorizer, steps.withColumn("cell", F.explode(cells)), n_texts)
+        n_texts = texts.count()
+        terms = _for_every_term(texts.sparkSession, vectorizer.size, [n_texts])
+        sizes = terms.select("term_index", F.col("value").cast("long").alias("n_texts"))
+        blocks = weight_blocks.sorted_blocks(vectorizer, texts, n_texts)
+        return cls(vectorizer, stack([blocks, sizes]), n_texts)
 
     @classmethod
     def from_bundle(cls, saved: Bundle) -> "TextReference":
@@ -202,7 +176,7 @@ class TextReference:
         located = self._locate(texts).join(tested, "request_id").drop("request_id")
         # A sample is one window of texts, so all that follows can stay in one task.
         rows = stack([located, samples.where(testable).select(*sample)]).repartition(sample_id)
-        scores = _all_scores(_present_scores(rows, sample), self._at_zero, sample)
+        scores = _all_scores(_present_scores(self._with_shares(rows), sample), self._terms, sample)
         summaries = self._summaries(scores, sample, settings).drop("window_size")
         return samples.join(summaries, sample_id, "left").select(
             *samples.columns,
@@ -214,25 +188,48 @@ class TextReference:
         )
 
     @cached_property
-    def _at_zero(self) -> DataFrame:
-        """Every term's shares below and at 0, found once for all the checks of a stream."""
-        shares = F.struct("below", "at_most").alias("zero")
-        zero_steps = self.steps.where("start = 0 AND cell = 0")
-        return checkpoint(zero_steps.select("term_index", "cell_bits", shares))
+    def _terms(self) -> DataFrame:
+        """Every term's blocks, and its shares below and at 0, found once for all checks."""
+        block = F.when(F.col("n").isNotNull(), F.struct("start", "n"))
+        terms = self.steps.groupBy("term_index").agg(
+            F.collect_list(block).alias("blocks"),
+            F.sum(F.expr("if(start < 0, n, 0)")).alias("n_negative"),
+            (self.n_texts - F.sum(F.expr("ifnull(n, 0)"))).alias("n_zero"),
+        )
+        shares = F.struct(*self._shares(F.col("n_negative"), F.col("n_zero"))).alias("zero")
+        return checkpoint(terms.select("term_index", "blocks", "n_zero", shares))
+
+    @cached_property
+    def _has_few_terms(self) -> bool:
+        return fits_broadcast(self._terms)
+
+    def _with_term(self, rows: DataFrame, spread_by: str, *columns: str) -> DataFrame:
+        terms, small = self._terms.select("term_index", *columns), self._has_few_terms
+        return lookup(rows, terms, ["term_index"], spread_by=[spread_by], how="left", small=small)
 
     def _locate(self, texts: DataFrame) -> DataFrame:
-        """The non-zero weights of the texts, each with the shares ``below`` and ``at_most`` it."""
-        weights = self.vectorizer.weights(texts.select("request_id", "text"), "text")
-        values = weights.select("request_id", "term_index", _comparable_weight())
-        values = values.where("value != 0")
-        probes = lookup(values, self._at_zero, ["term_index"], spread_by=["request_id"])
-        probes = checkpoint(probes.withColumn("cell", _cell("value")).drop("cell_bits"))
-        probes = F.broadcast(probes) if fits_broadcast(probes) else probes
-        found = self.steps.join(probes, ["term_index", "cell"])
-        return found.where("start <= value AND value < end").select(
-            *("request_id", "term_index", "value", "zero", "at_most"),
-            F.expr("if(value = start, below, at_most) AS below"),
-        )
+        """The non-zero weights of the texts, each with its rank among those of the reference."""
+        texts = checkpoint(texts.select("request_id", "text"))
+        weights = self.vectorizer.weights(texts, "text")
+        values = weights.select("request_id", "term_index", comparable_weight()).where("value != 0")
+        start = F.expr("array_max(filter(blocks.start, first -> first <= value))")
+        probes = self._with_term(values, "request_id", "blocks").withColumn("start", start)
+        n_before = F.expr("aggregate(blocks, 0L, (sum, b) -> sum + if(b.start < start, b.n, 0))")
+        blocks = self._with_term(self.steps.where("n IS NOT NULL"), "start", "blocks")
+        blocks = blocks.withColumn("n_before", n_before)
+        # The further copies of the reference are together no larger than the texts they serve.
+        n_parts = math.ceil(texts.count() / max(self.n_texts, weight_blocks.VALUES_PER_BLOCK))
+        return weight_blocks.ranks(blocks, probes.drop("blocks"), "request_id", max(n_parts, 1))
+
+    def _with_shares(self, located: DataFrame) -> DataFrame:
+        """Turn ranks into the shares ``below`` and ``at_most``, and add those of ``zero``."""
+        rows = self._with_term(located, "value", "n_zero", "zero")
+        shares = self._shares(F.expr("n_below + if(value > 0, n_zero, 0)"), F.col("n_equal"))
+        return rows.select("*", *shares).drop("n_below", "n_equal", "n_zero")
+
+    def _shares(self, n_below: Column, n_equal: Column) -> list[Column]:
+        counts = {"below": n_below, "at_most": n_below + n_equal}
+        return [ratio(count, F.lit(self.n_texts)).alias(name) for name, count in counts.items()]
 
     def _summaries(
         self, scores: DataFrame, sample: list[str], settings: TextDriftSettings
@@ -258,8 +255,11 @@ class TextReference:
 
 def weight_counts(steps: DataFrame) -> DataFrame:
     """From a reference's ``steps``, each weight of a term as ``value``, with its ``n`` texts."""
-    once = steps.where((F.col("cell") == _cell("start")) & (F.col("n") > 0))
-    return once.withColumn("value", F.col("start") / WEIGHT_SCALE)
+    term = steps.drop("start", "n", "packed", "n_texts").columns
+    found = weight_blocks.block_values(steps.where("n IS NOT NULL").select(*term, "packed"))
+    zeros = steps.groupBy(*term).agg(F.expr("max(n_texts) - ifnull(sum(n), 0) AS n"))
+    counts = stack([found, zeros.where("n > 0").withColumn("value", F.lit(0))])
+    return counts.withColumn("value", F.col("value") / WEIGHT_SCALE)
 
 
 def _present_scores(located: DataFrame, sample: list[str]) -> DataFrame:
@@ -306,14 +306,6 @@ def _status(testable: Column, has_reference: bool) -> Column:
     return F.when(testable, drift.verdict(F.col("n_drifted") > 0)).otherwise(untested)
 
 
-def _cell(value: str) -> Column:
-    return F.expr(f"shiftright({value}, cell_bits)")
-
-
-def _comparable_weight() -> Column:
-    return F.rint(F.col("weight") * WEIGHT_SCALE).cast("int").alias("value")
-
-
 def _for_every_term(spark: SparkSession, n_terms: int, values: list[int]) -> DataFrame:
     index = F.col("id").cast("int").alias("term_index")
     terms = spark.range(n_terms, numPartitions=1)

@@ -1,5 +1,6 @@
 """The sentiment service under a table of releases: models and references change while it runs."""
 
+import functools
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
@@ -17,10 +18,11 @@ from textmon.operators.text_drift import TextDriftSettings, TextReference
 from textmon.operators.windows import CHECK, ITEM, RESET, CountWindow, has_role
 from textmon.plans.inputs import production_model, train_review_words
 from textmon.plans.references import output_reference, text_reference
+from textmon.plans.stages import files_fingerprint
 from textmon.sources.bundles import Bundle, load_bundle, remove_own_superseded, save_bundle
 from textmon.sources.storage import Location
-from textmon.sources.tables import read_corpus
-from textmon.sources.workspace import output_folder
+from textmon.sources.tables import read_corpus, table_path
+from textmon.sources.workspace import checkpoint, output_folder
 from textmon.streaming.calls import SENTIMENT_PREDICTIONS, run_service, serve_batch
 from textmon.streaming.runner import (
     StreamOptions,
@@ -40,6 +42,8 @@ CHECKS_SCHEMA = (
     "output_status string, output_p_value double"
 )
 
+Reviews = Callable[[], tuple[DataFrame, DataFrame]]
+
 
 def model_hot_swap_stream(
     spark: SparkSession,
@@ -91,6 +95,7 @@ def monitoring_reinitialize_stream(
     reference_dir = f"{folder}/references"
     window = requests.replica_window(max(texts.window_size, outputs.window_size))
     schema = f"{requests.RECORD_SCHEMA}, text string, probability double"
+    reviews = stored_reviews(spark, data_dir)
 
     def monitor(records: DataFrame, step_id: int, tenure: Tenure, model: SentimentModel) -> None:
         def answer(checks: DataFrame, items: DataFrame) -> None:
@@ -101,7 +106,7 @@ def monitoring_reinitialize_stream(
             plain = {"text_status": "status", "text_p_value": "p_value"}
             append_lines(written.withColumnsRenamed(plain), event, f"{folder}/events", step_id)
 
-        _ensure_references(spark, data_dir, reference_dir, tenure, model)
+        _ensure_references(spark, reviews, reference_dir, tenure, model)
         state = f"{folder}/buffers/since={tenure.package_since or 'start'}"
         scored = _rounded(model.score(records))
         CarriedWindows(spark, state, schema, window).answer_checks(scored, step_id, answer)
@@ -135,14 +140,26 @@ def _by_tenure(
     return in_time_steps(handle_step, options, changes)
 
 
+def stored_reviews(spark: SparkSession, data_dir: str) -> Reviews:
+    """Gives the cleaned train and the raw test reviews, read again only when their files change."""
+
+    @functools.lru_cache(maxsize=1)
+    def read(version: str) -> tuple[DataFrame, DataFrame]:
+        test = usable_rows(read_corpus(spark, data_dir, "reviews"), REVIEWS).where("split = 'test'")
+        splits = (train_review_words(spark, data_dir), test.select("review_id", "text"))
+        return tuple(map(checkpoint, splits))
+
+    return lambda: read(files_fingerprint(spark, table_path(data_dir, "reviews")))
+
+
 def _ensure_references(
-    spark: SparkSession, data_dir: str, folder: str, tenure: Tenure, model: SentimentModel
+    spark: SparkSession, reviews: Reviews, folder: str, tenure: Tenure, model: SentimentModel
 ) -> None:
     saved = load_bundle(spark, folder)
     if saved and saved.settings["package_id"] == tenure.package_id:
         return
-    texts = TextReference.from_texts(model.vectorizer, train_review_words(spark, data_dir)).bundle()
-    test = usable_rows(read_corpus(spark, data_dir, "reviews"), REVIEWS).where("split = 'test'")
+    train, test = reviews()
+    texts = TextReference.from_texts(model.vectorizer, train).bundle()
     tables = {**texts.tables, "probabilities": _rounded(model.score(test)).select("probability")}
     settings = {**texts.settings, "package_id": tenure.package_id}
     save_bundle(spark, Bundle(tables, settings), folder, replace=True)
