@@ -11,7 +11,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from textmon.functions.statistics import sigmoid
-from textmon.functions.term_batches import count_known_terms
+from textmon.functions.term_batches import count_known_terms, text_slices
 from textmon.functions.text import Cleaning, clean_text
 from textmon.models.artifacts import ShippedFolder, ship_folder
 from textmon.models.parameters import matrix_to_lists
@@ -68,7 +68,7 @@ def _weighted_sums(
             for name in ("idf", "coefficient")
         )
         del tables, aligned
-        for texts in batches:
+        for texts in (part for batch in batches for part in text_slices(batch)):
             counts = count_known_terms(texts, terms, ngram_range)
             sums = [
                 counts.sums(counts.unit_weights(idf) * factors[counts.term_index])
