@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from tests.support.tables import assert_rows, rows_of
+from textmon.models import spam_stages
 from textmon.models.training import TrainingSettings, train
 
 N_TOKENS = 3000
@@ -50,3 +51,8 @@ def test_blocks_tasks_and_runs_do_not_change_the_model(sequences, monkeypatch):
     cut_up = train(sequences, "id", N_TOKENS, settings)
     assert_rows(cut_up.parameters.rows, rows_of(plain.parameters.rows))
     assert [e.loss for e in cut_up.history] == pytest.approx([e.loss for e in plain.history])
+
+
+def test_a_fit_fetches_only_the_bias_whatever_its_exchanges(sequences, fetched):
+    spam_stages.SequenceClassifier(idCol="id", epochs=1, exchangesPerEpoch=4).fit(sequences)
+    assert sum(fetched) == 1
