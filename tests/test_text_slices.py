@@ -52,3 +52,8 @@ def test_slices_keep_every_text_whole_and_in_order(expected, monkeypatch):
 def test_training_counts_in_slices(run_in_slices):
     coefficients = dict(run_in_slices("sentiment_train"))
     assert coefficients["good"] > 0 > coefficients["bad"]
+
+
+def test_scheduled_checks_count_in_slices(run_in_slices):
+    (report,) = run_in_slices("scheduled_drift_stream")
+    assert (report.request_id, report.sample_size, report.drift_score) == (60, 60, 0)
