@@ -57,3 +57,8 @@ def test_training_counts_in_slices(run_in_slices):
 def test_scheduled_checks_count_in_slices(run_in_slices):
     (report,) = run_in_slices("scheduled_drift_stream")
     assert (report.request_id, report.sample_size, report.drift_score) == (60, 60, 0)
+
+
+def test_a_drift_check_counts_in_slices(run_in_slices):
+    (report,) = run_in_slices("text_drift_check")
+    assert (report.status, report.sample_size, report.drift_score) == ("no_drift", 60, 0)
