@@ -62,3 +62,7 @@ def test_scheduled_checks_count_in_slices(run_in_slices):
 def test_a_drift_check_counts_in_slices(run_in_slices):
     (report,) = run_in_slices("text_drift_check")
     assert (report.status, report.sample_size, report.drift_score) == ("no_drift", 60, 0)
+
+
+def test_tuning_counts_in_slices(run_in_slices):
+    assert [row.mean_auc for row in run_in_slices("sentiment_cross_validation")] == [1, 1, 1]
