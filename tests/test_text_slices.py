@@ -66,3 +66,8 @@ def test_a_drift_check_counts_in_slices(run_in_slices):
 
 def test_tuning_counts_in_slices(run_in_slices):
     assert [row.mean_auc for row in run_in_slices("sentiment_cross_validation")] == [1, 1, 1]
+
+
+def test_vocabulary_sizes_add_up_over_slices(run_in_slices):
+    expected = [("message_tokens", 0, 0), ("review_pairs", 560, 6), ("review_tokens", 600, 5)]
+    assert sorted(run_in_slices("vocabulary_size_approx")) == expected
