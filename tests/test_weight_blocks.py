@@ -62,3 +62,11 @@ def test_the_reviews_are_read_again_only_when_they_change(spark, tmp_path):
     assert reviews() is reviews()
     write_table(tmp_path, "reviews", [(3, "train", "fine", 1)])
     assert [split.count() for split in reviews()] == [2, 1]
+
+
+def test_a_saved_reference_takes_a_few_bytes_per_weight(spark, vectorizer, out):
+    texts = random_texts(spark, 3000, 100)
+    saved = TextReference.from_texts(vectorizer, texts).bundle()
+    saved.tables["term_steps"].write.parquet(str(out))
+    n_bytes = sum(path.stat().st_size for path in out.glob("*.parquet"))
+    assert n_bytes < 4 * vectorizer.weights(texts, "text").count()
