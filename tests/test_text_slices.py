@@ -71,3 +71,8 @@ def test_tuning_counts_in_slices(run_in_slices):
 def test_vocabulary_sizes_add_up_over_slices(run_in_slices):
     expected = [("message_tokens", 0, 0), ("review_pairs", 560, 6), ("review_tokens", 600, 5)]
     assert sorted(run_in_slices("vocabulary_size_approx")) == expected
+
+
+def test_setting_references_counts_in_slices(run_in_slices):
+    expected = [("texts", term, 60, 30, 0, 1, None) for term in ("bad", "good")]
+    assert sorted(run_in_slices("monitoring_references_set")) == expected
