@@ -56,3 +56,19 @@ def test_blocks_tasks_and_runs_do_not_change_the_model(sequences, monkeypatch):
 def test_a_fit_fetches_only_the_bias_whatever_its_exchanges(sequences, fetched):
     spam_stages.SequenceClassifier(idCol="id", epochs=1, exchangesPerEpoch=4).fit(sequences)
     assert sum(fetched) == 1
+
+
+def test_more_exchanges_start_no_more_jobs(spark, sequences):
+    def newest_job(group):
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+        spark.sparkContext.range(1, numSlices=1).count()
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        sequences.count()
+        return max(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    marks = [newest_job("before training")]
+    for n in (1, 8):
+        train(sequences, "id", N_TOKENS, TrainingSettings(epochs=1, exchanges_per_epoch=n))
+        marks.append(newest_job(f"after {n} exchanges"))
+    few, many = np.diff(marks)
+    assert many == few
