@@ -72,3 +72,9 @@ def test_more_exchanges_start_no_more_jobs(spark, sequences):
         marks.append(newest_job(f"after {n} exchanges"))
     few, many = np.diff(marks)
     assert many == few
+
+
+def test_a_fitted_stage_fetches_each_row_once_to_score(sequences, fetched):
+    model = spam_stages.SequenceClassifier(idCol="id", epochs=2).fit(sequences)
+    assert model.transform(sequences).where("probability BETWEEN 0 AND 1").count() == 400
+    assert [size for size in fetched if size > 1] == [N_TOKENS]
