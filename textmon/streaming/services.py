@@ -72,7 +72,8 @@ def monitored_services_stream(
     def handle(calls: DataFrame, step_id: int) -> None:
         if windows.has_taken(step_id):
             return
-        new = checkpoint(windows.unseen(calls.withColumn("record_id", calls.request_id), step_id))
+        unseen = windows.unseen(calls.withColumn("record_id", calls.request_id), step_id, _parsed)
+        new = checkpoint(unseen.withColumn("body", F.when(unseen.reason.isNotNull(), unseen.body)))
         records = _served(new, step_id, folder, models)
         counted = _counted(windows.with_carried(records), settings)
         is_due = has_role(ITEM) & (F.col("ordinal") % settings.alert_every == 0)
@@ -86,11 +87,16 @@ def monitored_services_stream(
         windows.commit(_carried_over(counted, settings.window), step_id)
 
     arriving = read_stream(spark, data_dir, "api_requests", options, ordered=True)
-    stream = requests.parse_requests(arriving.where(F.col("service").isin(*models)), ENDPOINT_ROLES)
+    # Every use of a batch computes all its columns, so bodies are parsed only within a step.
+    stream = arriving.where(F.col("service").isin(*models))
     run_stream(stream, in_time_steps(handle, options), folder, options)
     return read_appended(spark, f"{folder}/monitored", MONITORED_SCHEMA)
 
 
+def _parsed(calls: DataFrame) -> DataFrame:
+    return requests.parse_requests(calls, ENDPOINT_ROLES)
+
+
 def _served(
     calls: DataFrame,
     step_id: int,

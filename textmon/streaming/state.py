@@ -80,10 +80,18 @@ class CarriedWindows:
             answer(checks, counted.where(has_role(ITEM)))
         self.commit(self.window.essentials(counted.select(*records.columns)), batch_id)
 
-    def unseen(self, records: DataFrame, batch_id: int) -> DataFrame:
-        """The records of an ordered feed's next batch that are neither copies nor late."""
+    def unseen(
+        self,
+        records: DataFrame,
+        batch_id: int,
+        parse: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The records of an ordered feed's next batch that are neither copies nor late.
+
+        ``parse`` runs once the copies are gone, so the columns that it adds are never shuffled.
+        """
         carried = self.read()
-        new = records.distinct().join(carried, self.window.record_id, "left_anti")
+        new = parse(records.distinct().join(carried, self.window.record_id, "left_anti"))
         return quarantine_late(new, carried, self.window, self._folder, batch_id)
 
     def with_carried(self, records: DataFrame) -> DataFrame:
