@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from tests.support.tables import assert_rows, rows_of
-from textmon.models import spam_stages
+from textmon.models import exchanges, spam_stages
 from textmon.models.training import TrainingSettings, train
 
 N_TOKENS = 3000
@@ -78,3 +78,20 @@ def test_a_fitted_stage_fetches_each_row_once_to_score(sequences, fetched):
     model = spam_stages.SequenceClassifier(idCol="id", epochs=2).fit(sequences)
     assert model.transform(sequences).where("probability BETWEEN 0 AND 1").count() == 400
     assert [size for size in fetched if size > 1] == [N_TOKENS]
+
+
+@pytest.mark.parametrize(("network", "n_tasks"), [("bag", 2), ("lstm", 4)])
+def test_an_exchange_starts_only_the_tasks_that_its_work_needs(
+    network, n_tasks, sequences, monkeypatch
+):
+    deliver, widths = exchanges._deliver, set()
+
+    def deliver_and_note(addressed, n_partitions):
+        widths.add(n_partitions)
+        return deliver(addressed, n_partitions)
+
+    monkeypatch.setattr(exchanges, "_deliver", deliver_and_note)
+    sizes = {"embedding_size": 2, "hidden_size": 2, "rows_per_shard": 25, "exchanges_per_epoch": 1}
+    training = train(sequences, "id", N_TOKENS, TrainingSettings(network, epochs=1, **sizes))
+    assert training.n_shards == 16
+    assert widths == {1, n_tasks}
