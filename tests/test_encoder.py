@@ -1,7 +1,11 @@
 """What encoding and scoring texts moves between the driver, the JVM and Python."""
 
+import numpy as np
 import pytest
 
+from textmon.models.networks import BagOfTokens, logistic
+from textmon.models.parameters import Parameters
+from textmon.models.spam import SpamModel
 from textmon.models.spam_stages import TokenSequencesModel
 from textmon.operators.sequences import Encoder
 
@@ -50,3 +54,13 @@ def test_a_stage_and_its_copies_fetch_their_vocabulary_once(vocabulary, texts, f
         assert ids_of(user().transform(texts)) == [[7, 1], [5, 0], [0, 0], [0, 0]]
     assert len(fetched_bytes) == 1
     assert ids_of(stage.transform(texts, {stage.length: 1})) == [[7], [5], [0], [0]]
+
+
+def test_texts_are_encoded_and_scored_in_one_pass_through_python(vocabulary, texts, capsys):
+    weights = vocabulary.selectExpr("token_id", "array(float(token_id % 4)) AS values")
+    parameters = Parameters.from_tokens(weights, np.zeros((1, 1), np.float32))
+    scored = SpamModel(BagOfTokens(), parameters, vocabulary, 3).score(texts, "id")
+    scored.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    expected = [logistic(7 / 3**0.5), logistic(1), 0.5, None]
+    assert [row.probability for row in sorted(scored.collect())] == pytest.approx(expected)
