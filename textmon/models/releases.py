@@ -69,7 +69,12 @@ class ReleaseSchedule:
 
 def package_model(packages: DataFrame, package_id: int) -> SentimentModel:
     own = packages.where(F.col("package_id") == package_id)
-    return SentimentModel.from_terms(own.select("term", "idf", "coefficient"))
+    # The intercept and the terms are fetched one after the other, and share this one scan.
+    own.persist()
+    try:
+        return SentimentModel.from_terms(own.select("term", "idf", "coefficient"))
+    finally:
+        own.unpersist()
 
 
 def release_attempts(releases: DataFrame, packages: DataFrame) -> DataFrame:

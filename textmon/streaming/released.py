@@ -8,19 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmon.functions.events import SENTIMENT_SERVICE, drift_report_event
+from textmon.functions.text import Cleaning, clean_text
 from textmon.models.registry import Registry, RegistrySchedule
 from textmon.models.releases import ReleaseSchedule, Tenure
 from textmon.models.sentiment import SentimentModel
 from textmon.operators import requests
 from textmon.operators.corpora import REVIEWS, usable_rows
-from textmon.operators.monitors import MonitorSettings
+from textmon.operators.monitors import MonitorSettings, OutputReference
 from textmon.operators.text_drift import TextDriftSettings, TextReference
 from textmon.operators.windows import CHECK, ITEM, RESET, CountWindow, has_role
 from textmon.plans.inputs import production_model, train_review_words
 from textmon.plans.references import output_reference, text_reference
 from textmon.plans.stages import files_fingerprint
 from textmon.sources.bundles import Bundle, load_bundle, remove_own_superseded, save_bundle
-from textmon.sources.storage import Location
+from textmon.sources.storage import Location, latest_manifest
 from textmon.sources.tables import read_corpus, table_path
 from textmon.sources.workspace import checkpoint, output_folder
 from textmon.streaming.calls import SENTIMENT_PREDICTIONS, run_service, serve_batch
@@ -43,6 +44,8 @@ CHECKS_SCHEMA = (
 )
 
 Reviews = Callable[[], tuple[DataFrame, DataFrame]]
+Cleaner = Callable[[DataFrame, Cleaning], DataFrame]
+References = Callable[[], tuple[TextReference, OutputReference]]
 
 
 def model_hot_swap_stream(
@@ -96,17 +99,20 @@ def monitoring_reinitialize_stream(
     window = requests.replica_window(max(texts.window_size, outputs.window_size))
     schema = f"{requests.RECORD_SCHEMA}, text string, probability double"
     reviews = stored_reviews(spark, data_dir)
+    # Packages differ in their terms, but can share the cleaning of the test reviews.
+    cleaned = functools.lru_cache(maxsize=1)(_cleaned)
+    references = loaded_references(spark, data_dir, reference_dir)
 
     def monitor(records: DataFrame, step_id: int, tenure: Tenure, model: SentimentModel) -> None:
         def answer(checks: DataFrame, items: DataFrame) -> None:
-            results = _check(checks, items, window, data_dir, reference_dir, texts, outputs)
+            results = _check(checks, items, window, references, texts, outputs)
             written = append_rows(_with_run_id(results, tenure), f"{folder}/reports", step_id)
             extra = {name: F.col(name) for name in ("run_id", "output_status", "output_p_value")}
             event = drift_report_event(texts.significance, checked_at=F.col("ts"), **extra)
             plain = {"text_status": "status", "text_p_value": "p_value"}
             append_lines(written.withColumnsRenamed(plain), event, f"{folder}/events", step_id)
 
-        _ensure_references(spark, reviews, reference_dir, tenure, model)
+        _ensure_references(spark, reviews, cleaned, reference_dir, tenure, model)
         state = f"{folder}/buffers/since={tenure.package_since or 'start'}"
         scored = _rounded(model.score(records))
         CarriedWindows(spark, state, schema, window).answer_checks(scored, step_id, answer)
@@ -152,15 +158,35 @@ def stored_reviews(spark: SparkSession, data_dir: str) -> Reviews:
     return lambda: read(files_fingerprint(spark, table_path(data_dir, "reviews")))
 
 
+def loaded_references(spark: SparkSession, data_dir: str, folder: str) -> References:
+    """Gives the text and output references in ``folder``, loaded again only once replaced."""
+
+    @functools.lru_cache(maxsize=1)
+    def load(version: str) -> tuple[TextReference, OutputReference]:
+        return text_reference(spark, data_dir, folder), output_reference(spark, data_dir, folder)
+
+    return lambda: load(str(latest_manifest(spark, folder)))
+
+
+def _cleaned(texts: DataFrame, cleaning: Cleaning) -> DataFrame:
+    return checkpoint(texts.withColumn("text", clean_text("text", cleaning.for_words())))
+
+
 def _ensure_references(
-    spark: SparkSession, reviews: Reviews, folder: str, tenure: Tenure, model: SentimentModel
+    spark: SparkSession,
+    reviews: Reviews,
+    cleaned: Cleaner,
+    folder: str,
+    tenure: Tenure,
+    model: SentimentModel,
 ) -> None:
     saved = load_bundle(spark, folder)
     if saved and saved.settings["package_id"] == tenure.package_id:
         return
     train, test = reviews()
     texts = TextReference.from_texts(model.vectorizer, train).bundle()
-    tables = {**texts.tables, "probabilities": _rounded(model.score(test)).select("probability")}
+    scored = model.score_cleaned(cleaned(test, model.cleaning), "text")
+    tables = {**texts.tables, "probabilities": _rounded(scored).select("probability")}
     settings = {**texts.settings, "package_id": tenure.package_id}
     save_bundle(spark, Bundle(tables, settings), folder, replace=True)
     remove_own_superseded(spark, folder)
@@ -170,20 +196,18 @@ def _check(
     checks: DataFrame,
     items: DataFrame,
     window: CountWindow,
-    data_dir: str,
-    reference_dir: str,
+    references: References,
     texts: TextDriftSettings,
     outputs: MonitorSettings,
 ) -> DataFrame:
     """Test the latest texts and the latest probabilities of each check's window."""
-    spark = checks.sparkSession
+    for_texts, for_outputs = references()
 
     def latest(size: int) -> tuple[DataFrame, CountWindow]:
         narrowed = checks.withColumn("window_size", F.least("window_size", F.lit(size)))
         return narrowed, replace(window, size=size)
 
-    reference = text_reference(spark, data_dir, reference_dir)
-    of_texts = reference.answer_checks(*latest(texts.window_size), items, texts).select(
+    of_texts = for_texts.answer_checks(*latest(texts.window_size), items, texts).select(
         *("request_id", "ts", "replica_id", "sample_size", "drift_score"),
         F.col("status").alias("text_status"),
         F.col("p_value").alias("text_p_value"),
@@ -193,8 +217,7 @@ def _check(
     samples, narrower = latest(outputs.window_size)
     samples = samples.withColumns({"window_id": F.col("request_id"), "service": served})
     predictions = items.drop("text").withColumn("service", served)
-    reference = output_reference(spark, data_dir, reference_dir)
-    of_outputs = reference.test_windows(samples, narrower, predictions, outputs).select(
+    of_outputs = for_outputs.test_windows(samples, narrower, predictions, outputs).select(
         "request_id",
         F.col("sample_size").alias("n_predictions"),
         F.col("status").alias("output_status"),
