@@ -4,9 +4,11 @@ from collections import Counter, defaultdict
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import brute_force
 from tests.support.brute_force import OutputDrift, PackagedModel, TextDrift, usable, valid_requests
+from tests.support.odd_rows import START
 from tests.support.tables import (
     assert_rows,
     in_time_order,
@@ -120,6 +122,28 @@ def test_ks_per_term_equals_the_dense_test(spark, data_dir, many_slices):
     assert_rows(drift.term_ks_drift(spark, data_dir), expected)
 
 
+def test_ks_per_term_reads_each_review_once(spark, tmp_path, monkeypatch):
+    n_scanned = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(_):
+        n_scanned.add(1)
+        return True
+
+    # These reviews and requests are made up for the test.
+    texts = [(1, "GOOD"), (1, "GOOD"), (None, "other"), (2, ""), (3, None)]
+    write_table(tmp_path, "reviews", [(number, "train", text, 1) for number, text in texts])
+    request = (1, START, "sentiment-api", 1, "/predict", '{"text": "good"}')
+    write_table(tmp_path, "api_requests", [request, request])
+    write_table(tmp_path, "model_terms", [("good", 1.0, 2.0), ("bad", 1.0, -2.0)])
+    train = train_review_words(spark, tmp_path).where(counted.asNondeterministic()("review_id"))
+    monkeypatch.setattr(drift, "train_review_words", lambda *_: train)
+
+    tests = drift.term_ks_drift(spark, tmp_path).drop("p_value", "drifted")
+    assert_rows(tests, [("good", 2, 1, 0.5), ("bad", 0, 0, 0.0)])
+    assert n_scanned.value == 4
+
+
 def expected_text_reports(data_dir, review_ids=None):
     dense, (buffers, _) = TextDrift(data_dir, review_ids), brute_force.replay_buffers(data_dir, 500)
     return [(replica, *dense.report(buffer)) for replica, buffer in buffers.items()]

@@ -91,6 +91,8 @@ def term_ks_drift(
     vectorizer = production_vectorizer(spark, data_dir)
     train = train_review_words(spark, data_dir)
     live = checkpoint(_sentiment_texts(spark, data_dir))
+    # The reviews are counted as well as weighed, and both need their texts.
+    train = checkpoint(train)
     tests = term_ks_tests(
         vectorizer.weights(train, "text"),
         vectorizer.weights(live, "text"),
