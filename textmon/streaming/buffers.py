prediction_monitor_stream: cheaper buffer updates

Symptom: Keeping the monitor windows took 2,954 CPU seconds a GB, 2,497 of them in Python.
Evidence: At ten times sf0.1, the stateful stage took 30 of 35 task seconds with 1 s of JVM CPU; it set up a pandas deduplication, sort, grouping and table conversion for each of some 4,000 small buffers.
Fix: Trim and store a buffer from its column arrays, with the same order, null handling and state layout.
Effect: at 1 GB of input CPU 600 -> 510 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 271 -> 271 MB; at 6 GB of input CPU 2160 -> 1622 s, shuffle 0.64 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 276 -> 276 MB; with hot keys, at 1 GB of input CPU 571 -> 534 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 271 -> 271 MB.

@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -77,10 +78,11 @@ class RingBuffers:
         ) -> Iterator[pd.DataFrame]:
             before = [pa.table(list(state.get), schema=layout).to_pandas()] if state.exists else []
             kept = trimmer.trimmed(chain(before, arrived))
-            columns = pa.Table.from_pandas(kept, layout, preserve_index=False, nthreads=1)
-            state.update(tuple(columns.to_pydict().values()))
+            columns = {name: kept[name].to_numpy() for name in layout.names}
+            typed = [pa.array(columns[x.name], x.type, from_pandas=True) for x in layout]
+            state.update(tuple(column.to_pylist() for column in typed))
             if emit:
-                yield kept[layout.names].assign(**dict(zip(keys, key)))
+                yield pd.DataFrame(columns | dict(zip(keys, key)))
 
         lists = StructType([StructField(field.name, ArrayType(field.dataType)) for field in held])
         buffers = self._dealt().groupBy(*keys, "salt")
@@ -124,8 +126,23 @@ class _Trimmer:
         return self._essentials(pd.concat(waiting))
 
     def _essentials(self, records: pd.DataFrame) -> pd.DataFrame:
+        if not self.keys:
+            return self._essentials_of_one_key(records)
         once = records.drop_duplicates(self.record_id)
         ordered = once.sort_values(["ts", self.record_id], ascending=False, ignore_index=True)
         closes, shapes_window = ordered["role"] != ITEM, ordered["role"].isin([ITEM, RESET])
         groups = closes.groupby([*(ordered[key] for key in self.keys), shapes_window], sort=False)
         return ordered[(groups.cumcount() < self.size) & (groups.cumsum() == closes)]
+
+    def _essentials_of_one_key(self, records: pd.DataFrame) -> pd.DataFrame:
+        """This runs for every buffer, where setting up a pandas sort and grouping costs most."""
+        ids, times, roles = (records[name].to_numpy() for name in (self.record_id, "ts", "role"))
+        once = np.unique(ids, return_index=True)[1]
+        # The last of these decides first, and a null counts as oldest.
+        order = [part[once] for part in (ids, pd.notna(ids), times, pd.notna(times))]
+        newest_first = once[np.lexsort(order)[::-1]]
+        is_reset = roles[newest_first] == RESET
+        shapes_window = is_reset | (roles[newest_first] == ITEM)
+        in_window = (shapes_window.cumsum() <= self.size) & (is_reset.cumsum() == is_reset)
+        is_newest_other = (~shapes_window).cumsum() <= min(self.size, 1)
+        return records.take(newest_first[np.where(shapes_window, in_window, is_newest_other)])
